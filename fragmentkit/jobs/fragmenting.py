@@ -61,7 +61,7 @@ def fragment_and_insert(
         concurrently(
             warehouse.spark,
             lambda: layouts.by_range.insert(inserts, id_column="insert_id"),
-            lambda: layouts.round_robin.insert(inserts, ["insert_id"], id_column="insert_id"),
+            lambda: layouts.round_robin.insert(inserts, "insert_id"),
         )
 
     steps = (load, fragment, insert)

@@ -73,9 +73,7 @@ class Layout(ABC):
                 lambda: self._write_metadata(description),
             )
 
-    def _unseen(self, rows: DataFrame, id_column: str | None) -> DataFrame:
-        """One row for each id that the layout does not hold yet; all rows if they have no id."""
-        if id_column is None:
-            return rows
+    def _unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """One row for each id that the layout does not hold yet."""
         once, stored = rows.dropDuplicates([id_column]), self.rows()
         return once.join(stored.select(id_column), id_column, "left_anti") if id_column in stored.columns else once

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fragmentkit.layouts.base import Layout
 from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT, RangeScheme
 from fragmentkit.operators.selection import first_rows
-from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import materialize, scratch_scope
 from fragmentkit.sources.warehouse import FILE, rejected
 
@@ -60,14 +59,10 @@ class RangeLayout(Layout):
         """
         with self.warehouse.transaction():
             scheme = self.scheme()
-            accepted, misfits = self._unseen(scheme.route(rows), id_column), scheme.misfits(rows)
+            accepted, misfits = scheme.route(rows), scheme.misfits(rows)
             if id_column:
-                misfits = misfits.dropDuplicates([id_column])
-            concurrently(
-                self.warehouse.spark,
-                lambda: self.warehouse.append(self.name, accepted),
-                lambda: self.warehouse.append(rejected(self.name), misfits),
-            )
+                accepted, misfits = self._unseen(accepted, id_column), misfits.dropDuplicates([id_column])
+            self.warehouse.append_all({self.name: accepted, rejected(self.name): misfits})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Merge rows into a layout with one row per key; a row wins only with a greater `version`.

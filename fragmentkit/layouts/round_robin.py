@@ -1,16 +1,15 @@
 """A table dealt over its fragments row by row, so that their sizes differ by at most one."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmentkit.errors import require_positive_int
 from fragmentkit.functions.literals import literal_table
 from fragmentkit.layouts.base import Layout
 from fragmentkit.layouts.scheme import FRAGMENT
-from fragmentkit.operators.ordering import Numbered, number_in_file_order, number_rows
+from fragmentkit.operators.ordering import Numbered, number_by_sequence, number_in_file_order
 
 _TURN = "_turn"
 
@@ -40,10 +39,10 @@ class RoundRobinLayout(Layout):
 
     scheme_name = "round_robin"
 
-    def create(self, rows: DataFrame, order_by: Sequence[str | Column], fragment_count: int = 5) -> None:
-        """Replace the layout by `rows`, dealt in the given order however they are stored."""
+    def create(self, rows: DataFrame, sequence: str, fragment_count: int = 5) -> None:
+        """Replace the layout by `rows`, dealt in the order of a unique integer column however they are stored."""
         require_positive_int(fragment_count, "the fragment count")
-        self._deal(number_rows(rows, order_by, _TURN), Rotation(fragment_count))
+        self._deal(number_by_sequence(rows, sequence, _TURN), Rotation(fragment_count))
 
     def create_in_file_order(self, loaded: DataFrame, fragment_count: int = 5) -> None:
         """Like `create`, for a table loaded with `keep_file_order`. Its rows need no sorting."""
@@ -66,13 +65,14 @@ class RoundRobinLayout(Layout):
     def fragment_count(self) -> int:
         return self.rotation().fragment_count
 
-    def insert(self, rows: DataFrame, order_by: Sequence[str | Column], id_column: str | None = None) -> None:
-        """Append rows in the given order, going on where the rotation stopped.
+    def insert(self, rows: DataFrame, sequence: str, may_repeat: bool = True) -> None:
+        """Append rows in the order of an integer id, `sequence`, going on where the rotation stopped.
 
-        With `id_column`, which is never null, an id that is offered again takes no turn.
+        An id that is offered again takes no turn. If all ids are known to be new, `may_repeat=False` saves the check.
         """
         with self.warehouse.transaction():
-            self._deal(number_rows(self._unseen(rows, id_column), order_by, _TURN), self.rotation(), append=True)
+            new_rows = self._unseen(rows, sequence) if may_repeat else rows
+            self._deal(number_by_sequence(new_rows, sequence, _TURN), self.rotation(), append=True)
 
     def _deal(self, numbered: Numbered, before: Rotation, append: bool = False) -> None:
         fragment = F.expr(f"int(({_TURN} - 1 + {before.next_insert}) % {before.fragment_count})")

@@ -35,8 +35,9 @@ def answer_queries(rows: DataFrame, queries: DataFrame, scheme: RangeScheme = FI
         "query_id", "stack(2, min_rating, -1, max_rating, 1) AS (value, side)", "0 AS size", "0 AS units"
     )
     sequence = values.unionByName(bounds, allowMissingColumns=True)
-    totals = with_totals_before(sequence, ["value", "side", "query_id"], {"rank": "size", "total": "units"})
-    spans = totals.where("side != 0").groupBy("query_id").agg(
+    totalled = with_totals_before(sequence, ["value", "side", "query_id"], {"rank": "size", "total": "units"})
+    at_bounds = totalled.rows.where("side != 0")
+    spans = at_bounds.groupBy("query_id").agg(
         F.expr("min(rank) + 1 AS first_rank"), F.expr("max(rank) AS last_rank"), F.expr("sum(side * total) AS total")
     )
 

@@ -5,16 +5,20 @@ its members rated them, and a user gets the first movies of that ranking that ar
 scored against the whole catalogue, and no two movies or users are paired, so the work is linear in the ratings.
 """
 
+import math
+
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.functions.literals import literal_table
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.operators.ordering import number_rows
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.scratch import materialize
+from fragmentkit.plans.sizing import spread
 
 # How many of the most rated movies describe a user's taste. All other movies are still ranked and recommended.
 LANDMARKS = 500
@@ -45,21 +49,22 @@ def recommend_movies(
 def taste_groups(rated: DataFrame, popularity: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each user's `taste` and number of `rated` movies. Users with no landmark share the extra group `groups`."""
     landmarks = popularity.orderBy(F.desc("raters"), "movieid").limit(LANDMARKS).collect()
-    words = literal_table(rated.sparkSession, [(row.movieid, str(row.movieid)) for row in landmarks], "movieid bigint, word string")
-    profiles = materialize(
-        rated.join(F.broadcast(words), "movieid", "left")
-        .groupBy("userid")
-        .agg(F.count("*").alias("rated"), F.collect_list("word").alias("words"))
-    )
+    vocabulary = [str(row.movieid) for row in landmarks]
+    words = F.expr(f"collect_list(if(movieid IN ({', '.join(vocabulary) or 'NULL'}), string(movieid), NULL)) AS words")
+    profiles = materialize(rated.groupBy("userid").agg(F.count("*").alias("rated"), words))
     described = profiles.where("size(words) > 0")
     undescribed = profiles.where("size(words) = 0").selectExpr("userid", "rated", f"{groups} AS taste")
     if not landmarks:
         return undescribed
-    vocabulary = [str(row.movieid) for row in landmarks]
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(described)
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    model = KMeans(k=groups, seed=seed, maxIter=12, distanceMeasure="cosine", predictionCol="taste").fit(vectors)
-    return materialize(model.transform(vectors).select("userid", "rated", "taste").union(undescribed))
+    # The more users rate a movie, the less it says about any one of them.
+    weights = [math.log(math.e + landmarks[0].raters / row.raters) for row in landmarks]
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"),
+        KMeans(k=groups, seed=seed, initMode="random", maxIter=10, distanceMeasure="cosine", predictionCol="taste"),
+    ]
+    clustered = Pipeline(stages=stages).fit(spread(described)).transform(described)
+    return materialize(clustered.select("userid", "rated", "taste").union(undescribed))
 
 
 def _rankings(grouped: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:

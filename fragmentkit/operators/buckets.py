@@ -42,7 +42,7 @@ def equal_width_bucket(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
     """
     require_positive_int(count, "the bucket count")
     low, high = key_bounds((rows, key)).first()
-    edges = [] if low is None else equal_width_edges(low, high, count)
+    edges = equal_width_edges(0, 0, count) if low is None else equal_width_edges(low, high, count)
     keyed = rows.where(_usable(rows, key).isNotNull())
     return keyed.withColumn("bucket", interval_index(key, edges, closed_above=False))
 
@@ -50,9 +50,8 @@ def equal_width_bucket(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
 def equal_depth_ranges(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
     """At most `count` key ranges of nearly equal row count. A key is never split, so some may be missing."""
     require_positive_int(count, "the fragment count")
-    total = rows.where(F.col(quoted(key)).isNotNull()).count()
-    placed = with_totals_before(key_counts(rows, key), ["key"], {"before": "row_count"})
-    return placed.groupBy(F.expr(f"int(before * {count} div {max(total, 1)})").alias("fragment")).agg(
+    placed, totals = with_totals_before(key_counts(rows, key), ["key"], {"before": "row_count"})
+    return placed.groupBy(F.expr(f"int(before * {count} div {totals['row_count']}) AS fragment")).agg(
         F.min("key").alias("min_key"),
         F.max("key").alias("max_key"),
         F.count("*").alias("key_count"),

@@ -67,7 +67,7 @@ def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, count: int = 10,
 def _averages(ratings: DataFrame) -> DataFrame:
     """Count, mean and median by movie. The median is read off running counts, so no task holds a movie's ratings."""
     histogram = ratings.groupBy("movieid", "rating").agg(F.count("*").alias("copies"))
-    placed = with_totals_before(histogram, ["movieid", "rating"], {"before": "copies"})
+    placed = with_totals_before(histogram, ["movieid", "rating"], {"before": "copies"}).rows
     totals = placed.groupBy("movieid").agg(
         F.min("before").alias("start"),
         F.sum("copies").alias("rating_count"),

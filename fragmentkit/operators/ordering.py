@@ -20,6 +20,7 @@ POSITION = "position"
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits, below the partition number.
 ROW_BITS = 33
+SEQUENCE_BLOCK_BITS = 14
 
 
 class Numbered(NamedTuple):
@@ -29,6 +30,13 @@ class Numbered(NamedTuple):
     total: int
 
 
+class Totalled(NamedTuple):
+    """Rows with running totals, and the grand total of each summed column."""
+
+    rows: DataFrame
+    totals: dict[str, int]
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], column: str = POSITION) -> Numbered:
     """Sort rows and number them in a new first column. The order among equal keys is open.
 
@@ -55,19 +63,34 @@ def sort_rows(rows: DataFrame, key: str, keep_nulls: bool = False) -> DataFrame:
     return number_rows(kept, [column.asc_nulls_last()]).rows
 
 
-def with_totals_before(rows: DataFrame, order_by: Sequence[str | Column], totals: Mapping[str, str]) -> DataFrame:
-    """Add the sums of integer columns over all earlier rows; `totals` maps each new column to its source.
+def with_totals_before(rows: DataFrame, order_by: Sequence[str | Column], sums: Mapping[str, str]) -> Totalled:
+    """Add the sums of integer columns over all earlier rows; `sums` maps each new column to its source.
 
     `order_by` must tell all rows apart.
     """
     ranges = checkpoint(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-    sums = ranges.groupBy("_range").agg(*(F.sum(source).alias(name) for name, source in totals.items())).collect()
+    range_sums = ranges.groupBy("_range").agg(*(F.sum(source).alias(source) for source in sums.values())).collect()
+    starts = {source: _starts({row["_range"]: int(row[source]) for row in range_sums}) for source in sums.values()}
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    added = {}
-    for name, source in totals.items():
-        starts = number_array(_starts({row["_range"]: int(row[name]) for row in sums}))
-        added[name] = starts[F.col("_range")] + F.sum(source).over(so_far) - F.col(source)
-    return ranges.withColumns(added).drop("_range")
+    added = {
+        name: number_array(starts[source])[F.col("_range")] + F.sum(source).over(so_far) - F.col(source)
+        for name, source in sums.items()
+    }
+    return Totalled(ranges.withColumns(added).drop("_range"), {source: starts[source][-1] for source in starts})
+
+
+def number_by_sequence(rows: DataFrame, sequence: str, column: str = POSITION) -> Numbered:
+    """Like `number_rows`, for an integer column that is unique and never null, though it may have gaps.
+
+    A block of consecutive values cannot hold more rows than values. So blocks are numbered on their own, and the
+    rows need neither sampling nor a checkpoint.
+    """
+    blocked = rows.withColumn("_block", F.shiftright(quoted(sequence), SEQUENCE_BLOCK_BITS))
+    blocks = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
+    placed, totals = with_totals_before(blocks, ["_block"], {"_before": "_size"})
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_block").orderBy(quoted(sequence)))
+    numbered = blocked.join(placed.drop("_size"), "_block").select(position.alias(column), *map(quoted, rows.columns))
+    return Numbered(numbered, totals["_size"])
 
 
 def file_order_columns() -> list[Column]:
@@ -82,10 +105,10 @@ def number_in_file_order(rows: DataFrame, column: str = POSITION) -> Numbered:
     """
     block = ["file_path", "block_start"]
     blocks = rows.groupBy(*block).agg(F.count("*").alias("size"), F.min("scan_id").alias("first_id"))
-    placed = with_totals_before(blocks, [natural_order(F.col("file_path")), *block], {"before": "size"})
+    placed, totals = with_totals_before(blocks, [natural_order(F.col("file_path")), *block], {"before": "size"})
     shifts = placed.select(*block, F.expr("before + 1 - first_id AS _shift"))
     numbered = rows.join(shifts, block).select(F.expr("scan_id + _shift").alias(column), "*")
-    return Numbered(numbered.drop(*block, "scan_id", "_shift"), rows.count())
+    return Numbered(numbered.drop(*block, "scan_id", "_shift"), totals["size"])
 
 
 def _starts(sizes: Mapping[int, int]) -> list[int]:

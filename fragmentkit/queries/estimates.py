@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT
 from fragmentkit.operators import estimates
-from fragmentkit.queries.inputs import read_table
-from fragmentkit.queries.tagged import read_records
+from fragmentkit.queries.inputs import read_table, read_tagged_records
 from fragmentkit.sources.ratings import RATING_COLUMNS
 
 
@@ -28,7 +27,7 @@ def approx_heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines the join of the mixed input's R and S lines will write."""
-    records = read_records(spark, data_dir)
+    records = read_tagged_records(spark, data_dir)
     size = estimates.estimate_join_size(records.where("tag = 'R'"), records.where("tag = 'S'"), "join_key")
     return size.withColumnsRenamed({"left_rows": "r_lines", "right_rows": "s_lines"})
 

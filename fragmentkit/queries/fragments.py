@@ -81,7 +81,7 @@ def round_robin_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings as stored after dealing them over five fragments in load order."""
     warehouse = new_warehouse(spark, data_dir)
     layout = Layouts.of(warehouse).round_robin
-    layout.create(warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), ["load_seq"])
+    layout.create(warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), "load_seq")
     return layout.rows()
 
 
@@ -95,8 +95,8 @@ def round_robin_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts as stored after continuing the rotation of the ratings' round-robin layout."""
     warehouse = new_warehouse(spark, data_dir)
     layout, columns = Layouts.of(warehouse).round_robin, ["insert_id", *RATING_COLUMNS]
-    layout.create(warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), ["load_seq"])
-    layout.insert(warehouse.read("rating_inserts").select(*columns), ["insert_id"], id_column="insert_id")
+    layout.create(warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), "load_seq")
+    layout.insert(warehouse.read("rating_inserts").select(*columns), "insert_id")
     return layout.rows().where("insert_id IS NOT NULL").select(*columns, FRAGMENT)
 
 
@@ -113,7 +113,7 @@ def range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, layouts = warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), Layouts.of(warehouse)
     with warehouse.transaction():
         concurrently(
-            spark, lambda: layouts.by_range.create(ratings), lambda: layouts.round_robin.create(ratings, ["load_seq"])
+            spark, lambda: layouts.by_range.create(ratings), lambda: layouts.round_robin.create(ratings, "load_seq")
         )
     matches = lookup.range_query(layouts, *RATING_RANGE).drop("load_seq")
     write_lines(lookup.report_lines(matches), f"{warehouse.path}/{RANGE_REPORT}")

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from fragmentkit.plans.scratch import new_folder
 from fragmentkit.session import configure
 from fragmentkit.sources.archives import unpack_bodies
+from fragmentkit.sources.tagged import tagged_records
 from fragmentkit.sources.warehouse import Warehouse
 
+RECORD_COLUMNS = ("line_no", "tag", "join_key", "line")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
+def read_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tagged_records(read_table(spark, data_dir, "tagged_lines")).select(*RECORD_COLUMNS)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

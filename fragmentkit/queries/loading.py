@@ -57,7 +57,9 @@ def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_TEXT_SQL = """
-SELECT concat(userid, ',', movieid, ',', if(isnan(rating), 'NaN', rating::VARCHAR), ',') AS line FROM ratings"""
+SELECT concat(userid, ',', movieid, ',', if(isnan(rating), 'NaN', replace(rating::VARCHAR, 'inf', 'Infinity')), ',')
+       AS line
+FROM ratings"""
 
 
 def export_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from fragmentkit.jobs.mixed_join import join_mixed_text
 from fragmentkit.operators.tagged_joins import join_relations, join_totals, unmatched_lines
-from fragmentkit.queries.inputs import new_warehouse, read_table
+from fragmentkit.queries.inputs import RECORD_COLUMNS, new_warehouse, read_tagged_records
 from fragmentkit.queries.sql_parts import TAGGED_PAIRS, TAGGED_RECORDS
 from fragmentkit.sources import tagged
 from fragmentkit.sources.archives import unpack_lines
 from fragmentkit.sources.text import write_lines
 
-RECORD_COLUMNS = ("line_no", "tag", "join_key", "line")
-
 # Where an R line has its town and an S line its amount, and how an amount is written.
 TOWN_FIELD, AMOUNT_FIELD = 4, 2
 AMOUNT = r"\A-?\d{1,12}\z"
@@ -45,7 +43,7 @@ FROM {TAGGED_PAIRS} JOIN {TAGGED_RECORDS} t ON t.join_key = r.join_key AND t.tag
 def tagged_three_way_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of an R, an S and a T line with equal keys, also written to a text folder."""
     warehouse = new_warehouse(spark, data_dir)
-    joined = join_relations(read_records(spark, data_dir), ("R", "S", "T"))
+    joined = join_relations(read_tagged_records(spark, data_dir), ("R", "S", "T"))
     write_lines(joined, f"{warehouse.path}/joined")
     return joined
 
@@ -56,7 +54,7 @@ SELECT * FROM {TAGGED_RECORDS} WHERE tag IN ('R', 'S') QUALIFY count(DISTINCT ta
 
 def tagged_unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The R and S lines that their join drops for lack of a partner."""
-    return unmatched_lines(read_records(spark, data_dir))
+    return unmatched_lines(read_tagged_records(spark, data_dir))
 
 
 TAGGED_JOIN_TOTALS_SQL = f"""
@@ -70,9 +68,5 @@ def tagged_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The S lines' amounts, totalled by the town of the R lines that they join."""
     amount = tagged.field(AMOUNT_FIELD)
     whole_amount = F.when(amount.rlike(AMOUNT), amount.try_cast("bigint"))
-    totals = join_totals(read_records(spark, data_dir), tagged.field(TOWN_FIELD), whole_amount)
+    totals = join_totals(read_tagged_records(spark, data_dir), tagged.field(TOWN_FIELD), whole_amount)
     return totals.withColumnRenamed("group", "town")
-
-
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged.tagged_records(read_table(spark, data_dir, "tagged_lines")).select(*RECORD_COLUMNS)

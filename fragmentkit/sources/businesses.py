@@ -10,10 +10,9 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from fragmentkit.functions.numbers import decimal_number
-from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import cached
 from fragmentkit.session import configure
-from fragmentkit.sources.warehouse import Warehouse, rejected
+from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 ENVELOPE = "BusinessRecords"
 BUSINESS_COLUMNS = ("name", "full_address", "city", "state", "categories", "latitude", "longitude")
@@ -65,26 +64,19 @@ def unloadable_files(elements: DataFrame) -> DataFrame:
     return elements.where(F.col("status") != LOADED).drop("record_no", "record")
 
 
-def store_elements(warehouse: Warehouse, table: str, elements: DataFrame, append: bool = False) -> None:
-    """Store parsed files as a collection, its quarantine and its load log, all at once."""
-    write = warehouse.append if append else warehouse.replace
+def collection_tables(table: str, elements: DataFrame) -> dict[str, DataFrame]:
+    """Parsed files as the rows of a collection, of its quarantine and of its load log, by table name."""
     log = elements.groupBy("file_name", "status").agg(
         F.count_if(_is_record()).alias("records_loaded"),
         F.count_if(F.col("record_no").isNotNull() & ~_is_record()).alias("elements_skipped"),
     )
-    with warehouse.transaction():
-        concurrently(
-            warehouse.spark,
-            lambda: write(table, business_records(elements)),
-            lambda: write(rejected(table), unloadable_files(elements)),
-            lambda: write(f"{table}_load_log", log),
-        )
+    return {table: business_records(elements), rejected(table): unloadable_files(elements), load_log(table): log}
 
 
 def load_businesses(warehouse: Warehouse, table: str, path: str) -> None:
-    """Replace a collection by the records of the JSON files at `path`."""
+    """Replace a collection, its quarantine and its load log from the JSON files at `path`."""
     with cached(parse_files(read_files(warehouse.spark, path))) as elements:
-        store_elements(warehouse, table, elements)
+        warehouse.replace_all(collection_tables(table, elements))
 
 
 def _is_record() -> Column:

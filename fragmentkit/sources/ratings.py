@@ -16,7 +16,7 @@ from fragmentkit.sources.text import (
     load_lines,
     with_status,
 )
-from fragmentkit.sources.warehouse import Warehouse, rejected
+from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
 
@@ -55,7 +55,7 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
     Rows, rejected lines and log entries are published together, so after any stop a file is either wholly
     loaded and listed, or neither. Listed files are not read again.
     """
-    spark, files, log = warehouse.spark, TextFiles.of(source), f"{table}_load_log"
+    spark, files, log = warehouse.spark, TextFiles.of(source), load_log(table)
     with warehouse.transaction():
         lines = files.lines(spark)
         if warehouse.has(log):

@@ -14,8 +14,9 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 from fragmentkit.errors import ConcurrentWriteError
 from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.text import quoted
+from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.sources.locations import Location
 
 FILE = "_file"
@@ -36,6 +38,11 @@ def rejected(table: str) -> str:
     return f"{table}_rejected"
 
 
+def load_log(table: str) -> str:
+    """The name of the table that tells what became of each file offered to `table`."""
+    return f"{table}_load_log"
+
+
 def metadata(table: str) -> str:
     """The name of the table that describes the fragments of `table`."""
     return f"{table}_metadata"
@@ -128,6 +135,16 @@ class Warehouse:
             self.ensure(name, rows.schema, partition_by)
             self.swap_files(name, [], rows)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`replace` several tables as one change, writing them side by side."""
+        with self.transaction():
+            concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`append` to several tables as one change, writing them side by side."""
+        with self.transaction():
+            concurrently(self.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
+
     def swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some files of a table, as named by `read_with_files`."""
         with self.transaction():

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.scheme import FIVE_STARS, RangeScheme
-from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.sources.businesses import parse_files, store_elements
+from fragmentkit.sources.businesses import collection_tables, parse_files
 from fragmentkit.sources.ratings import RATING_COLUMNS, parse_rating_lines
 from fragmentkit.sources.text import LOADED
 from fragmentkit.sources.warehouse import Warehouse, rejected
@@ -25,20 +24,20 @@ def load_rating_lines(
     judged = parsed.select("file_name", F.when(~is_accepted, F.col("line")).alias("line"), *RATING_COLUMNS)
 
     def append(batch: DataFrame) -> None:
-        accepted, refused = batch.where("line IS NULL"), batch.where("line IS NOT NULL")
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.append(layout.name, scheme.route(accepted.select(*RATING_COLUMNS))),
-            lambda: warehouse.append(rejected(layout.name), refused.select("file_name", "line")),
-        )
+        accepted = scheme.route(batch.where("line IS NULL").select(*RATING_COLUMNS))
+        refused = batch.where("line IS NOT NULL").select("file_name", "line")
+        warehouse.append_all({layout.name: accepted, rejected(layout.name): refused})
 
     return start_stream(judged, warehouse, f"load_{layout.name}", append, pace)
 
 
 def load_business_files(files: DataFrame, warehouse: Warehouse, table: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append the records of arriving files (`file_name`, `body`) to a collection, and log every file."""
+    elements = parse_files(files)
+    for name, rows in collection_tables(table, elements).items():
+        warehouse.ensure(name, rows.schema)
 
-    def append(elements: DataFrame) -> None:
-        store_elements(warehouse, table, elements, append=True)
+    def append(batch: DataFrame) -> None:
+        warehouse.append_all(collection_tables(table, batch))
 
-    return start_stream(parse_files(files), warehouse, f"load_{table}", append, pace)
+    return start_stream(elements, warehouse, f"load_{table}", append, pace)
