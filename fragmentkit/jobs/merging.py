@@ -1,6 +1,7 @@
 """Merging deliveries into stored tables. Merging the same delivery again leaves a table as it is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fragmentkit.operators.merges import business_listings, has_business_keys, merge_businesses, merge_movies
 from fragmentkit.plans.concurrency import concurrently
@@ -35,11 +36,20 @@ def merge_business_uploads(warehouse: Warehouse, table: str, files: DataFrame) -
             warehouse.spark,
             lambda: _store(warehouse, table, merge_businesses(listings)),
             lambda: warehouse.replace(rejected(table), unloadable_files(elements)),
-            lambda: warehouse.append(f"{table}_set_aside", listings.where(~has_business_keys())),
+            lambda: _set_aside(warehouse, f"{table}_set_aside", listings.where(~has_business_keys())),
         )
     return actions
 
 
+def _set_aside(warehouse: Warehouse, table: str, listings: DataFrame) -> None:
+    """Add the listings that no earlier merge has set aside."""
+    if warehouse.has(table):
+        identity = F.struct("business_id", "file_id", "record_no")
+        known = warehouse.read(table).select(identity.alias("_known"))
+        listings = listings.join(known, identity == F.col("_known"), "left_anti")
+    warehouse.append(table, listings)
+
+
 def _store(warehouse: Warehouse, table: str, merged: DataFrame) -> DataFrame:
     actions = materialize(merged)
     warehouse.replace(table, actions.drop("action"))

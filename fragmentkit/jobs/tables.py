@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fragmentkit.layouts.scheme import FRAGMENT
 from fragmentkit.operators.buckets import equal_depth_ranges, route_by_ranges
 from fragmentkit.operators.joins import equi_join
 from fragmentkit.operators.ordering import sort_rows
-from fragmentkit.operators.spatial.fragments import balanced_spatial_fragments, fragment_boxes
+from fragmentkit.operators.search import Point
+from fragmentkit.operators.spatial.fragments import balanced_spatial_fragments, fragment_boxes, fragments_in_reach
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import scratch_scope
 from fragmentkit.sources.movies import load_movies
@@ -88,3 +90,9 @@ def partition_by_place(warehouse: Warehouse, table: str, output: str, splits: in
         stored = warehouse.read(output)
         warehouse.replace(metadata(output), fragment_boxes(stored))
     return stored
+
+
+def read_near(warehouse: Warehouse, table: str, point: Point, miles: float) -> DataFrame:
+    """Only those fragments of a table from `partition_by_place` that a search around a point has to read."""
+    fragments = fragments_in_reach(warehouse.read(metadata(table)), *map(float, point), miles)
+    return warehouse.read(table).where(F.col(FRAGMENT).isin(fragments))

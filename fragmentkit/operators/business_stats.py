@@ -8,6 +8,7 @@ from fragmentkit.errors import require_positive_int
 from fragmentkit.functions.categories import category_set
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.scratch import materialize
+from fragmentkit.plans.sizing import cores
 from fragmentkit.sources.businesses import parse_files
 
 # The JSON type of a variant `value`, told by the first letters of its Spark type.
@@ -40,8 +41,7 @@ def frequent_category_sets(businesses: DataFrame, one_in: int = 200) -> DataFram
     total = max(baskets.count(), 1)
     # Half a business below the needed count, so that no rounding of the share can move the threshold.
     support = (-(-total // one_in) - 0.5) / total
-    cores = businesses.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=cores).fit(baskets).freqItemsets
+    found = FPGrowth(minSupport=support, numPartitions=cores(businesses.sparkSession)).fit(baskets).freqItemsets
     return found.selectExpr(
         "array_join(sort_array(items), '|') AS category_set", "size(items) AS set_size", "freq AS business_count"
     )

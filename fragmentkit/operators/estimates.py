@@ -13,6 +13,7 @@ from fragmentkit.functions.literals import literal_table, number_array, number_l
 from fragmentkit.functions.text import quoted
 from fragmentkit.operators.join_profiles import join_key_counts
 from fragmentkit.operators.selection import is_at_most, keys_at_ranks
+from fragmentkit.plans.scratch import materialize
 
 ALL_GROUPS = -1
 
@@ -121,8 +122,15 @@ def stratified_sample(rows: DataFrame, group: str, id_column: str, one_in: int =
     require_positive_int(one_in, "one_in")
     sizes = dict(rows.groupBy(group).count().collect())
     quotas = {g: -(-size // one_in) for g, size in sizes.items()}
-    lots, order = rows.withColumn("_lot", F.xxhash64(id_column, F.lit(seed))), ["_lot", id_column]
-    drawn = lots.where(is_at_most(group, order, keys_at_ranks(lots, group, order, quotas, sizes))).drop("_lot")
+    lots, order = rows.withColumn("_lot", F.xxhash64(id_column, F.lit(seed)) / 2.0**64 + 0.5), ["_lot", id_column]
+    # Lots are even over [0, 1], so the winners lie among the lowest few, but for a chance of ten standard deviations.
+    cutoffs = {g: (quotas[g] + 10 * math.sqrt(quotas[g]) + 50) / size for g, size in sizes.items()}
+    shortlist = materialize(lots.where(F.col("_lot") <= number_lookup(cutoffs, F.col(group))))
+    listed = dict(shortlist.groupBy(group).count().collect())
+    if any(listed.get(g, 0) < quota for g, quota in quotas.items()):
+        shortlist, listed = lots, sizes
+    last_drawn = keys_at_ranks(shortlist, group, order, quotas, listed)
+    drawn = shortlist.where(is_at_most(group, order, last_drawn)).drop("_lot")
     weight = number_lookup({g: sizes[g] / quotas[g] for g in sizes}, F.col(group))
     return drawn.withColumn("weight", weight.cast("double"))
 

@@ -10,7 +10,7 @@ from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.salts import row_salt
 from fragmentkit.functions.text import quoted
 from fragmentkit.plans.scratch import materialize
-from fragmentkit.plans.sizing import fits_broadcast, shuffle_partitions
+from fragmentkit.plans.sizing import fits_broadcast, shuffle_partitions, spread_larger
 
 # One row in this many is looked at to find the hot keys.
 SAMPLE_STEP = 100
@@ -26,7 +26,7 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     A right-hand column whose name is taken gets the suffix `_right`.
     """
     renamed = _free_names(left.columns, right.columns)
-    right = right.withColumnsRenamed(renamed)
+    left, right = spread_larger(left, right.withColumnsRenamed(renamed))
     return balanced_join(left, right, [left_key], right_on=[renamed.get(right_key, right_key)])
 
 
@@ -56,7 +56,8 @@ def balanced_join(
     if costly_left:
         left = materialize(left)
     left_hash, right_hash = _key_hashes(left, right, left_keys, right_keys)
-    grids = _plan_grids(left.select(left_hash), right.select(right_hash), may_copy_left=how == "inner")
+    shuffled_left = _with_keys(left, left_keys) if how == "inner" else left
+    grids = _plan_grids(shuffled_left.select(left_hash), _with_keys(right, right_keys).select(right_hash), how)
     if not grids:
         return _join(left, right, left_keys, right_keys, how)
 
@@ -75,6 +76,10 @@ def _join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: l
     return left.join(right, equal, how)
 
 
+def _with_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+
+
 def _key_hashes(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> list[Column]:
     """A hash of each side's key, taken in the type that both sides share so that equal keys hash alike."""
     shared = left.select(*map(quoted, left_keys)).union(right.select(*map(quoted, right_keys))).schema
@@ -84,7 +89,7 @@ def _key_hashes(left: DataFrame, right: DataFrame, left_keys: list[str], right_k
     ]
 
 
-def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, may_copy_left: bool) -> list[tuple[int, int, int]]:
+def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, how: str) -> list[tuple[int, int, int]]:
     """The key hash, grid rows and grid columns of each hot key."""
     sides = [
         hashes.sample(1 / SAMPLE_STEP, seed=0).toDF("key_hash").withColumn("is_left", F.lit(is_left))
@@ -101,8 +106,8 @@ def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, may_copy_left:
     max_tiles, grids = 8 * shuffle_partitions(left_hashes.sparkSession), []
     for key_hash, left_rows, right_rows in hot:
         tiles = min(math.ceil(left_rows * right_rows / ROWS_PER_TILE), max_tiles)
-        # Square tiles need the fewest copies.
-        columns = min(max(int(math.sqrt(tiles * right_rows / left_rows)), 1), tiles) if may_copy_left else 1
+        # Square tiles need the fewest copies. A left join must not copy a left row, which could miss in each tile.
+        columns = min(max(int(math.sqrt(tiles * right_rows / left_rows)), 1), tiles) if how == "inner" else 1
         grids.append((key_hash, math.ceil(tiles / columns), columns))
     return grids
 

@@ -46,7 +46,8 @@ def batch_city_search(businesses: DataFrame, requests: DataFrame) -> DataFrame:
 
 def fold_case(text: Column) -> Column:
     """A spelling that all texts share which a pattern, ignoring case, cannot tell apart."""
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))))
+    # Lower-casing İ leaves a combining dot, though patterns take it for a plain i.
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
 
 def required_texts(pattern: Column) -> Column:

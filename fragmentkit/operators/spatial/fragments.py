@@ -1,9 +1,11 @@
 """Fragments of equal size that are compact on the map."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.functions.geo import has_place, with_place
+from fragmentkit.functions.geo import EARTH_RADIUS_MILES, has_place, with_place
 from fragmentkit.operators.selection import SORTABLE_ROWS, is_at_most, keys_at_ranks
 from fragmentkit.plans.scratch import materialize
 
@@ -40,3 +42,19 @@ def fragment_boxes(fragmented: DataFrame) -> DataFrame:
         F.min("lon").alias("min_longitude"),
         F.max("lon").alias("max_longitude"),
     )
+
+
+def fragments_in_reach(boxes: DataFrame, latitude: float, longitude: float, miles: float) -> list[int]:
+    """The fragments among `fragment_boxes` that can hold a place within `miles` of a point."""
+    # The margin keeps rounding from cutting off a place on the very rim.
+    north_south = math.degrees(miles / EARTH_RADIUS_MILES) + 1e-9
+    if abs(latitude) + abs(north_south) < 90:
+        east_west = math.degrees(math.asin(math.sin(math.radians(north_south)) / math.cos(math.radians(latitude))))
+    else:
+        east_west = 180
+    return sorted(
+        box.fragment
+        for box in boxes.collect()
+        if box.min_latitude - north_south <= latitude <= box.max_latitude + north_south
+        and (longitude - box.min_longitude + east_west) % 360 <= box.max_longitude - box.min_longitude + 2 * east_west
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan about one task for this many bytes until every core has one.
-BYTES_PER_SCAN_TASK = 4 << 20
+SMALLEST_SCAN_BYTES = 4 << 20
+PACKED_TASK_BYTES = 64 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,11 +18,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input over all cores ahead of costly per-row work. A large input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_SCAN_TASK else rows
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks, *by) if estimated_bytes(rows) < tasks * SMALLEST_SCAN_BYTES else rows
+
+
+def spread_larger(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`spread` the side of a join that will not be broadcast, since even small inputs can give many pairs."""
+    return (spread(left), right) if estimated_bytes(left) >= estimated_bytes(right) else (left, spread(right))
+
+
+def pack(rows: DataFrame) -> DataFrame:
+    """Merge the tasks of a scan over many tiny files, without a shuffle, so that it writes fewer files."""
+    tasks = max(cores(rows.sparkSession), estimated_bytes(rows) // PACKED_TASK_BYTES)
+    return rows.coalesce(min(tasks, 2**31 - 1))

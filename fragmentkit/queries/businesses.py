@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fragmentkit.jobs.business_reports import load_and_search, write_city_report, write_nearby_report
+from fragmentkit.jobs.tables import partition_by_place, read_near
 from fragmentkit.operators import business_stats, pattern_search, search
 from fragmentkit.plans.scratch import new_folder
 from fragmentkit.queries.inputs import labelled_reports, new_warehouse, read_table, unpack_business_files
@@ -62,6 +63,20 @@ def nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("business_id", "name", "line")
 
 
+FRAGMENTED_NEARBY_SEARCH_SQL = f"""
+SELECT business_id, name, {_DISTANCE} AS distance_miles FROM {placed("businesses")}
+WHERE {_HAS_CATEGORIES} AND distance_miles <= 100"""
+
+
+def fragmented_nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of `nearby_search` with their distances, read from only the spatial fragments in reach."""
+    warehouse = new_warehouse(spark, data_dir)
+    partition_by_place(warehouse, "businesses", "businesses_by_place")
+    in_reach = read_near(warehouse, "businesses_by_place", POINT, RADIUS_MILES)
+    matches = search.nearby_search(in_reach, CATEGORIES, POINT, RADIUS_MILES)
+    return matches.select("business_id", "name", "distance_miles")
+
+
 CATEGORY_FILTER_SQL = f"SELECT business_id, name, city, state FROM businesses WHERE {_HAS_CATEGORIES}"
 
 

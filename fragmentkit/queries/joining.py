@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fragmentkit.jobs.tables import join_and_dump, join_tables
 from fragmentkit.operators import join_profiles
 from fragmentkit.operators.movie_stats import audit_movie_keys
+from fragmentkit.operators.verification import verify_join
 from fragmentkit.queries.inputs import new_warehouse, read_table
 from fragmentkit.queries.sql_parts import GOOD_MOVIE_LINES, GOOD_RATING_LINES
 from fragmentkit.sources.archives import unpack_lines
@@ -30,6 +31,17 @@ def parallel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_tables(new_warehouse(spark, data_dir), "ratings", "movies", "movieid", "movieid1", "rated_movies")
 
 
+VERIFY_JOINED_TABLE_SQL = f"""
+SELECT count(*) AS due_rows, count(*) AS output_rows, 0 AS keys_short, 0 AS keys_over, true AS is_sound
+FROM ({PARALLEL_JOIN_SQL})"""
+
+
+def verify_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored output of `parallel_join` has the due number of rows for every movie id."""
+    ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    return verify_join(ratings, movies, parallel_join(spark, data_dir), "movieid", "movieid1")
+
+
 JOIN_TWO_LARGE_TABLES_SQL = "SELECT * FROM orders JOIN lineitem ON o_orderkey = l_orderkey"
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fragmentkit.jobs.merging import merge_business_uploads, merge_movie_lines
 from fragmentkit.jobs.tables import export_table
-from fragmentkit.queries.inputs import new_warehouse, unpack_business_files, with_file_id
+from fragmentkit.queries.inputs import new_warehouse, read_table, unpack_business_files, with_file_id
 from fragmentkit.queries.sql_parts import BUSINESS_RECORDS, GOOD_MOVIE_LINES, GOOD_RATING_LINES, IS_RATING_LINE, number
 from fragmentkit.sources import businesses, movies, ratings
 from fragmentkit.sources.archives import unpack_lines, unpack_named_files
+from fragmentkit.sources.text import rejected_lines
 
 LOAD_RATINGS_SQL = f"SELECT userid, movieid, rating FROM {GOOD_RATING_LINES}"
 
@@ -36,6 +37,22 @@ def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.withColumn("table_rows", F.lit(warehouse.read("ratings").count()).cast("bigint"))
 
 
+RATING_LINE_FAULTS_SQL = rf"""
+SELECT file_name,
+       CASE WHEN len(f) != 4 THEN 'field_count' WHEN NOT f[1] ~ '\d{{1,18}}' THEN 'userid'
+            WHEN NOT f[2] ~ '\d{{1,18}}' THEN 'movieid' WHEN NOT f[3] ~ '-?\d+(\.\d+)?' THEN 'rating'
+            ELSE 'time' END AS fault,
+       count(*) AS line_count, min(line) AS example
+FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines)
+WHERE NOT {IS_RATING_LINE} AND line NOT IN ('', chr(13)) GROUP BY ALL"""
+
+
+def rating_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered rating file, how many lines the loader rejects for which fault, with an example."""
+    parsed = ratings.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    return ratings.line_faults(rejected_lines(parsed))
+
+
 LOAD_MOVIES_SQL = f"SELECT movieid1, title, genre FROM {GOOD_MOVIE_LINES}"
 
 

@@ -7,6 +7,7 @@ from fragmentkit.jobs.tables import partition_by_depth, sort_and_dump, sort_tabl
 from fragmentkit.operators import buckets
 from fragmentkit.operators.joins import equi_join
 from fragmentkit.operators.ordering import POSITION, number_rows
+from fragmentkit.operators.verification import verify_sort
 from fragmentkit.queries.fragments import RATING_RANGE
 from fragmentkit.queries.inputs import new_warehouse, read_table
 from fragmentkit.sources.archives import unpack_lines
@@ -27,6 +28,16 @@ def parallel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_table(new_warehouse(spark, data_dir), "ratings", "rating", "sorted_ratings")
 
 
+VERIFY_SORTED_TABLE_SQL = """
+SELECT count(rating) AS output_rows, 0 AS bad_positions, 0 AS inversions, true AS same_rows, true AS is_sound
+FROM ratings"""
+
+
+def verify_sorted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored output of `parallel_sort` holds the right rows, in order and numbered without gaps."""
+    return verify_sort(read_table(spark, data_dir, "ratings"), parallel_sort(spark, data_dir), "rating")
+
+
 RANGE_JOIN_SORT_REPORT_SQL = """
 SELECT row_number() OVER (ORDER BY title NULLS LAST, rating, load_seq) AS position,
        title, rating, load_seq, userid, movieid

@@ -10,6 +10,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Building ICU's case tables stalls every new executor for several seconds; the JVM's own are ready.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Spark would start a task for every path that it lists, which costs more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 STARTUP_SETTINGS = {

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fragmentkit.functions.numbers import decimal_number
 from fragmentkit.plans.scratch import cached
+from fragmentkit.plans.sizing import pack
 from fragmentkit.session import configure
+from fragmentkit.sources.text import FILE_NAME, LOADED
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 ENVELOPE = "BusinessRecords"
@@ -22,7 +24,7 @@ RECORD_SCHEMA = """struct<
     name: string, full_address: string, city: string, state: string,
     categories: array<string>, latitude: string, longitude: string>"""
 
-LOADED, NO_RECORDS_ARRAY, UNREADABLE = "loaded", "no_records_array", "unreadable"
+NO_RECORDS_ARRAY, UNREADABLE = "no_records_array", "unreadable"
 
 _END_MARK = "end of file"
 
@@ -32,7 +34,7 @@ def read_files(
 ) -> DataFrame:
     """One row per file: `file_name` and `body`."""
     scan = (reader or spark.read).schema("value string").text(path, wholetext=True)
-    return scan.selectExpr("_metadata.file_name", "value AS body")
+    return scan.selectExpr(FILE_NAME, "value AS body")
 
 
 def parse_files(files: DataFrame, record_type: str = RECORD_SCHEMA) -> DataFrame:
@@ -75,7 +77,7 @@ def collection_tables(table: str, elements: DataFrame) -> dict[str, DataFrame]:
 
 def load_businesses(warehouse: Warehouse, table: str, path: str) -> None:
     """Replace a collection, its quarantine and its load log from the JSON files at `path`."""
-    with cached(parse_files(read_files(warehouse.spark, path))) as elements:
+    with cached(parse_files(pack(read_files(warehouse.spark, path)))) as elements:
         warehouse.replace_all(collection_tables(table, elements))
 
 

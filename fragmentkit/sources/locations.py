@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,8 @@ class Location:
     """A path, resolved with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop_path = self._path_class(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -23,7 +25,8 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern."""
-        return len(self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}")) or ())
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.hadoop_path.toString())
+        return len(self.file_system.globStatus(self._path_class(f"{folder}/{pattern}")) or ())
 
     def has(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path.suffix(f"/{name}"))

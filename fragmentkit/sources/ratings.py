@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragmentkit.operators.ordering import file_order_columns
-from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.plans.scratch import materialize
 from fragmentkit.sources.text import (
     LOADED,
     REJECTED,
@@ -14,14 +12,16 @@ from fragmentkit.sources.text import (
     TextFiles,
     line_status,
     load_lines,
+    rejected_lines,
     with_status,
 )
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
 
-# A good line: two ids that fit 64 bits, a decimal rating, a time, and perhaps a carriage return.
-RATING_LINE = r"\A\d{1,18}::\d{1,18}::-?\d+(\.\d+)?::\d+\r?\z"
+# The fields of a good line: two ids that fit 64 bits, a decimal rating, and a time with perhaps a carriage return.
+FIELD_FORMATS = {"userid": r"\d{1,18}", "movieid": r"\d{1,18}", "rating": r"-?\d+(?:\.\d+)?", "time": r"\d+\r?"}
+RATING_LINE = rf"\A{'::'.join(FIELD_FORMATS.values())}\z"
 
 INSERT_SCHEMA = "insert_id bigint, userid bigint, movieid bigint, rating double, rated_at timestamp"
 
@@ -37,6 +37,19 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_faults(quarantine: DataFrame) -> DataFrame:
+    """Why lines were rejected, to tell their sender: a `line_count` and an `example` by `file_name` and `fault`.
+
+    The fault is `field_count`, or else the name of the first field that is badly written.
+    """
+    fields = F.split("line", "::")
+    fault = F.when(F.size(fields) != len(FIELD_FORMATS), "field_count")
+    for index, (name, pattern) in enumerate(FIELD_FORMATS.items()):
+        fault = fault.when(~F.get(fields, index).rlike(rf"\A{pattern}\z"), name)
+    totals = F.count("*").alias("line_count"), F.min("line").alias("example")
+    return quarantine.groupBy("file_name", fault.alias("fault")).agg(*totals)
+
+
 def load_ratings(
     warehouse: Warehouse, table: str, source: str | TextFiles, keep_file_order: bool = False
 ) -> LoadCounts:
@@ -62,22 +75,11 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
             unlisted = files.names(spark).join(warehouse.read(log), "file_name", "left_anti").collect()
             lines = lines.where(F.col("file_name").isin([row.file_name for row in unlisted]))
         parsed = parse_rating_lines(lines)
-        concurrently(
-            spark,
-            lambda: warehouse.append(table, with_status(parsed, LOADED).select(*RATING_COLUMNS)),
-            lambda: _account_for_lines(warehouse, parsed, log, rejected(table)),
-        )
+        good = with_status(parsed, LOADED).select(*RATING_COLUMNS)
+        warehouse.append_all({table: good, rejected(table): rejected_lines(parsed), log: _log_entries(parsed)})
     return warehouse.read(log)
 
 
-def _account_for_lines(warehouse: Warehouse, parsed: DataFrame, log: str, quarantine: str) -> None:
-    """Fill the log and the quarantine from one scan, in which only rejected lines keep their text."""
-    status = F.col("status")
-    kept_text = F.when(status == REJECTED, F.col("line")).alias("line")
-    tally = materialize(parsed.groupBy("file_name", "status", kept_text).agg(F.count("*").alias("copies")))
+def _log_entries(parsed: DataFrame) -> DataFrame:
     totals = {"rows_loaded": LOADED, "lines_skipped": SKIPPED, "lines_rejected": REJECTED}
-    entries = tally.groupBy("file_name").agg(
-        *(F.sum(F.when(status == s, F.col("copies")).otherwise(0)).alias(name) for name, s in totals.items())
-    )
-    warehouse.append(log, entries)
-    warehouse.append(quarantine, with_status(tally, REJECTED).drop("status"))
+    return parsed.groupBy("file_name").agg(*(F.count_if(F.col("status") == s).alias(n) for n, s in totals.items()))

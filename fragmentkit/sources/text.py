@@ -17,6 +17,11 @@ from fragmentkit.sources.warehouse import Warehouse, rejected
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
+# The name of a scanned file, which Spark reports with URL escapes, and that of a folder of parts.
+FILE_NAME = """if(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')),
+    _metadata.file_name) AS file_name"""
+FOLDER_NAME = "coalesce(file_name, '') AS file_name"
+
 # The entries that Spark itself leaves in a folder of text output.
 TEXT_OUTPUT_ENTRIES = "{part-*.txt,_SUCCESS,_temporary,.*.crc}"
 
@@ -42,7 +47,7 @@ class TextFiles:
         schema = "value string, file_name string" if in_parts else "value string"
         scan = (reader or spark.read).schema(schema).text(self.path, lineSep=self.line_end)
         return scan.selectExpr(
-            "coalesce(file_name, '') AS file_name" if in_parts else "_metadata.file_name",
+            FOLDER_NAME if in_parts else FILE_NAME,
             "value AS line",
             "_metadata.file_path",
             "_metadata.file_block_start AS block_start",
@@ -53,8 +58,8 @@ class TextFiles:
         reader = spark.read.format("binaryFile")
         if self._in_parts(spark):
             scan = reader.schema("path string, file_name string").load(self.path)
-            return scan.selectExpr("coalesce(file_name, '') AS file_name").distinct()
-        return reader.load(self.path).select("_metadata.file_name")
+            return scan.selectExpr(FOLDER_NAME).distinct()
+        return reader.load(self.path).selectExpr(FILE_NAME)
 
     def _in_parts(self, spark: SparkSession) -> bool:
         return Location(spark, self.path).count("file_name=*") > 0

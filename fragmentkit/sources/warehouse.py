@@ -52,7 +52,7 @@ class Warehouse:
     """The tables under `path`.
 
     A name that the warehouse lacks is looked up read-only: as `<inputs>/<name>.parquet` if `inputs` is
-    given, and then in Spark's catalog.
+    given, and then in Spark's catalog. Appending to one of the `inputs` first copies it into the warehouse.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: str | None = None):
@@ -92,7 +92,7 @@ class Warehouse:
         """The table as it is now; later changes do not alter the returned DataFrame."""
         if self.has(name):
             return self.read_with_files(name).drop(FILE)
-        if self._inputs and Location(self.spark, self._inputs).has(f"{name}.parquet"):
+        if self._is_input(name):
             return self.spark.read.parquet(f"{self._inputs}/{name}.parquet")
         if self.spark.catalog.tableExists(name):
             return self.spark.table(name)
@@ -127,11 +127,14 @@ class Warehouse:
         """Make `rows` the whole content of a table."""
         with self.transaction():
             self.drop(name)
-            self.append(name, rows, partition_by)
+            self.ensure(name, rows.schema, partition_by)
+            self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add `rows` to a table, creating it if need be. A column that only some rows have reads as null."""
         with self.transaction():
+            if not self.has(name) and self._is_input(name):
+                self.replace(name, self.read(name), partition_by)
             self.ensure(name, rows.schema, partition_by)
             self.swap_files(name, [], rows)
 
@@ -177,6 +180,9 @@ class Warehouse:
         with self.transaction():
             self._draft["progress"][job] = value
 
+    def _is_input(self, name: str) -> bool:
+        return bool(self._inputs) and Location(self.spark, self._inputs).has(f"{name}.parquet")
+
     def _state(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.scheme import FIVE_STARS, RangeScheme
+from fragmentkit.plans.sizing import pack
 from fragmentkit.sources.businesses import collection_tables, parse_files
 from fragmentkit.sources.ratings import RATING_COLUMNS, parse_rating_lines
 from fragmentkit.sources.text import LOADED
 from fragmentkit.sources.warehouse import Warehouse, rejected
-from fragmentkit.streaming.sink import CATCH_UP, Pace, start_stream
+from fragmentkit.streaming.sink import start_stream
 
 
 def load_rating_lines(
-    lines: DataFrame, layout: RangeLayout, scheme: RangeScheme = FIVE_STARS, pace: Pace = CATCH_UP
+    lines: DataFrame, layout: RangeLayout, scheme: RangeScheme = FIVE_STARS, interval: str | None = None
 ) -> StreamingQuery:
     """Append arriving lines (`file_name`, `line`) to their range fragments, and quarantine all others."""
     warehouse, parsed = layout.warehouse, parse_rating_lines(lines)
@@ -28,16 +29,16 @@ def load_rating_lines(
         refused = batch.where("line IS NOT NULL").select("file_name", "line")
         warehouse.append_all({layout.name: accepted, rejected(layout.name): refused})
 
-    return start_stream(judged, warehouse, f"load_{layout.name}", append, pace)
+    return start_stream(judged, warehouse, f"load_{layout.name}", append, interval)
 
 
-def load_business_files(files: DataFrame, warehouse: Warehouse, table: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def load_business_files(files: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
     """Append the records of arriving files (`file_name`, `body`) to a collection, and log every file."""
     elements = parse_files(files)
     for name, rows in collection_tables(table, elements).items():
         warehouse.ensure(name, rows.schema)
 
     def append(batch: DataFrame) -> None:
-        warehouse.append_all(collection_tables(table, batch))
+        warehouse.append_all(collection_tables(table, pack(batch)))
 
-    return start_stream(elements, warehouse, f"load_{table}", append, pace)
+    return start_stream(elements, warehouse, f"load_{table}", append, interval)

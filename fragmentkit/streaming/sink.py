@@ -1,12 +1,12 @@
 """Applying each batch of a stream to a warehouse exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fragmentkit.plans.scratch import cached, scratch_scope
+from fragmentkit.plans.sizing import cores
 from fragmentkit.session import overridden
 from fragmentkit.sources.warehouse import Warehouse
 
@@ -18,20 +18,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream runs.
-
-    Without `interval` it works through what has arrived and stops; with one, such as "1 minute", it keeps going.
-    `partitions` defaults to one per core. Spark fixes it at the first start, so allow for growth.
-    """
-
-    interval: str | None = None
-    partitions: int | None = None
-
-
-CATCH_UP = Pace()
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_stream(
@@ -39,7 +26,7 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[DataFrame], None],
-    pace: Pace = CATCH_UP,
+    interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream whose batches change the warehouse through `apply_batch`.
@@ -47,6 +34,10 @@ def start_stream(
     A batch's changes are published together with its number. Spark replays the last batch after a stop, and
     the number tells whether it was published already. The checkpoint lies inside the warehouse, because the
     two are valid only together.
+
+    Without `interval` the stream works through what has arrived and stops; with one, such as "1 minute", it
+    keeps going. State gets `spark.sql.shuffle.partitions` partitions, or one per core if that is not set. Spark
+    fixes this number at the first start, so allow for growth.
     """
     spark, job = warehouse.spark, f"stream:{name}"
 
@@ -60,9 +51,7 @@ def start_stream(
             apply_batch(batch)
             warehouse.record_progress(job, number)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
-    tasks = str(pace.partitions or spark.sparkContext.defaultParallelism)
-    sizes = {"spark.sql.shuffle.partitions": tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with overridden(spark, STATE_SETTINGS | sizes):
+    with overridden(spark, {**STATE_SETTINGS, _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(cores(spark))}):
         return writer.start(checkpointLocation=f"{warehouse.path}/_streams/{name}")
