@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from fragmentkit.jobs import business_reports, fragmenting, mixed_join, tables
 from fragmentkit.session import get_session
 from fragmentkit.sources.businesses import read_files
-from fragmentkit.sources.ratings import INSERT_SCHEMA, append_rating_files
+from fragmentkit.sources.ratings import append_rating_files
+from fragmentkit.sources.schemas import TABLE_SCHEMAS
 from fragmentkit.sources.text import TextFiles
 from fragmentkit.sources.warehouse import Warehouse
 from fragmentkit.streaming import inserts, loads
@@ -100,7 +101,7 @@ def watch_businesses(warehouse: Warehouse, args: Arguments) -> None:
 
 def watch_inserts(warehouse: Warehouse, args: Arguments) -> None:
     """Route the inserts that arrive in a folder as Parquet files into the range layout, each once."""
-    feed = parquet_feed(warehouse.spark, args.folder, INSERT_SCHEMA)
+    feed = parquet_feed(warehouse.spark, args.folder, TABLE_SCHEMAS["rating_inserts"])
     inserts.insert_by_range(feed, fragmenting.Layouts.of(warehouse).by_range, interval=args.every).awaitTermination()
 
 

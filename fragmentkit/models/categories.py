@@ -22,7 +22,7 @@ def predict_categories(businesses: DataFrame, folds: int = 5) -> DataFrame:
     named = businesses.where("name IS NOT NULL").select(
         "business_id",
         category_set().alias("categories"),
-        F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("words"),
+        F.array_distinct(F.regexp_extract_all(F.upper("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("words"),
         own_fold.otherwise(folds).cast("int").alias("fold"),
     )
     hints = materialize(_word_hints(named.where(F.col("fold") < folds), folds))

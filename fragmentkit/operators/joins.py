@@ -14,7 +14,7 @@ from fragmentkit.plans.sizing import fits_broadcast, shuffle_partitions, spread_
 
 # One row in this many is looked at to find the hot keys.
 SAMPLE_STEP = 100
-# A key is cut into tiles of about this many input or output rows, up to a few tiles per shuffle partition.
+# A key is cut into tiles of about this many input or output rows, up to one tile per shuffle partition.
 ROWS_PER_TILE = 50_000
 # Only this many of the hottest keys are tiled, which bounds the broadcast plan. The rest join as usual.
 MAX_TILED_KEYS = 10_000
@@ -53,11 +53,11 @@ def balanced_join(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return _join(left, right, left_keys, right_keys, how)
 
+    left, right = _with_keys(left, left_keys) if how == "inner" else left, _with_keys(right, right_keys)
     if costly_left:
         left = materialize(left)
     left_hash, right_hash = _key_hashes(left, right, left_keys, right_keys)
-    shuffled_left = _with_keys(left, left_keys) if how == "inner" else left
-    grids = _plan_grids(shuffled_left.select(left_hash), _with_keys(right, right_keys).select(right_hash), how)
+    grids = _plan_grids(left.select(left_hash), right.select(right_hash), how)
     if not grids:
         return _join(left, right, left_keys, right_keys, how)
 
@@ -103,22 +103,27 @@ def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, how: str) -> li
     work = F.expr("left_rows * right_rows")
     hot = sizes.where(work > ROWS_PER_TILE).orderBy(work.desc()).limit(MAX_TILED_KEYS).collect()
 
-    max_tiles, grids = 8 * shuffle_partitions(left_hashes.sparkSession), []
+    max_tiles, grids = shuffle_partitions(left_hashes.sparkSession), []
     for key_hash, left_rows, right_rows in hot:
         tiles = min(math.ceil(left_rows * right_rows / ROWS_PER_TILE), max_tiles)
         # Square tiles need the fewest copies. A left join must not copy a left row, which could miss in each tile.
         columns = min(max(int(math.sqrt(tiles * right_rows / left_rows)), 1), tiles) if how == "inner" else 1
-        grids.append((key_hash, math.ceil(tiles / columns), columns))
+        grids.append((key_hash, tiles // columns, columns))
     return grids
 
 
 def _with_tiles(
     rows: DataFrame, key_hash: Column, plan: DataFrame, name: str, first: str, step: str, count: str
 ) -> DataFrame:
-    """Copy each row to `count` tiles, `step` apart from tile `first`. A key without a grid has only tile 0."""
-    planned = rows.withColumn("_salt", row_salt(rows)).join(plan, key_hash == F.col("_key_hash"), "left")
-    copies = planned.selectExpr("*", f"explode_outer(sequence(0, {count} - 1)) AS _copy")
-    return copies.selectExpr(*map(quoted, rows.columns), f"coalesce({first} + _copy * {step}, 0) AS {name}")
+    """Send each row to `count` tiles, `step` apart from tile `first`. A key without a grid has only tile 0.
+
+    A key's tiles are consecutive partitions, starting where its hash points, so no two of them share a task.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    hashed = rows.withColumns({"_salt": row_salt(rows), "_key_hash": key_hash})
+    copies = hashed.join(plan, "_key_hash", "left").selectExpr("*", f"explode_outer(sequence(0, {count} - 1)) AS _copy")
+    tile = f"int((pmod(_key_hash, {partitions}) + coalesce({first} + _copy * {step}, 0)) % {partitions}) AS {name}"
+    return copies.selectExpr(*map(quoted, rows.columns), tile).repartitionById(partitions, name)
 
 
 def _free_names(taken: Sequence[str], wanted: Sequence[str]) -> dict[str, str]:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fragmentkit.functions.literals import number_array
 from fragmentkit.functions.salts import row_salt
 from fragmentkit.functions.text import natural_order, quoted
-from fragmentkit.plans.scratch import checkpoint
+from fragmentkit.operators.joins import balanced_join
+from fragmentkit.plans.scratch import checkpoint, materialize
 
 POSITION = "position"
 
@@ -106,8 +107,8 @@ def number_in_file_order(rows: DataFrame, column: str = POSITION) -> Numbered:
     block = ["file_path", "block_start"]
     blocks = rows.groupBy(*block).agg(F.count("*").alias("size"), F.min("scan_id").alias("first_id"))
     placed, totals = with_totals_before(blocks, [natural_order(F.col("file_path")), *block], {"before": "size"})
-    shifts = placed.select(*block, F.expr("before + 1 - first_id AS _shift"))
-    numbered = rows.join(shifts, block).select(F.expr("scan_id + _shift").alias(column), "*")
+    shifts = materialize(placed.select(*block, F.expr("before + 1 - first_id AS _shift")))
+    numbered = balanced_join(rows, shifts, block).select(F.expr("scan_id + _shift").alias(column), "*")
     return Numbered(numbered.drop(*block, "scan_id", "_shift"), totals["size"])
 
 

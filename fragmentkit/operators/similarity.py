@@ -37,24 +37,18 @@ def similar_movies(
         F.count("*").alias("fans"), F.bit_or(F.coalesce(bit.cast("bigint"), F.lit(0))).alias("mask")
     )
     movies = materialize(movies.where(F.col("fans") >= min_shared_fans))
-    others = movies.toDF("other_movieid", "other_fans", "other_mask")
 
-    light_likes = balanced_join(likes.where(~F.col("userid").isin(heavy_users)), movies.select("movieid"), ["movieid"])
-    pairs = _shared_likes(light_likes)
+    pairs = _shared_likes(balanced_join(likes.where(~F.col("userid").isin(heavy_users)), movies, ["movieid"]))
     if len(heavy_users) >= min_shared_fans:
         pairs = pairs.union(_best_by_heavy_fans(movies, len(heavy_users), count, min_shared_fans))
-    pairs = pairs.groupBy("movieid", "other_movieid").agg(F.sum("light_fans").alias("light_fans"))
-    hopeful = pairs.where(F.col("light_fans") >= min_shared_fans - len(heavy_users))
-
-    described = balanced_join(hopeful, movies, ["movieid"], costly_left=True)
     scored = (
-        balanced_join(described, others, ["other_movieid"], costly_left=True)
-        .withColumn("shared_fans", F.expr("light_fans + bit_count(mask & other_mask)"))
+        pairs.groupBy("first", "second")
+        .agg(F.expr("sum(light_fans) + max(heavy_fans) AS shared_fans"), F.max("all_fans").alias("all_fans"))
         .where(F.col("shared_fans") >= min_shared_fans)
         .selectExpr(
-            "stack(2, movieid, other_movieid, other_movieid, movieid) AS (movieid, other_movieid)",
+            "stack(2, first, second, second, first) AS (movieid, other_movieid)",
             "shared_fans",
-            "shared_fans / (fans + other_fans - shared_fans) AS similarity",
+            "shared_fans / (all_fans - shared_fans) AS similarity",
         )
     )
     best = first_rows(scored, ["movieid"], [F.desc("similarity"), "other_movieid"], count, rank="similar_rank")
@@ -62,10 +56,10 @@ def similar_movies(
 
 
 def _shared_likes(likes: DataFrame) -> DataFrame:
-    """One row for each user and two movies that they like, the smaller id first."""
+    """One row for each user and two movies that they like."""
     likes = materialize(likes)
-    both = balanced_join(spread(likes), likes.withColumnRenamed("movieid", "other_movieid"), ["userid"])
-    return both.where("movieid < other_movieid").selectExpr("movieid", "other_movieid", "1 AS light_fans")
+    both = balanced_join(spread(likes), _as_other(likes), ["userid"])
+    return _as_pairs(both.where("movieid < other_movieid"), light_fans=1)
 
 
 def _best_by_heavy_fans(movies: DataFrame, bits: int, count: int, min_shared_fans: int) -> DataFrame:
@@ -77,12 +71,21 @@ def _best_by_heavy_fans(movies: DataFrame, bits: int, count: int, min_shared_fan
     eligible = movies.where(F.bit_count("mask") >= min_shared_fans)
     leaders = first_rows(eligible, ["mask"], ["fans", "movieid"], count + 1)
     set_bits = f"explode(filter(sequence(0, {bits - 1}), i -> bit_get(mask, i) = 1)) AS bit"
-    met = balanced_join(
-        spread(eligible).selectExpr("movieid", "mask", set_bits),
-        leaders.selectExpr("movieid AS leader", "mask AS leader_mask", set_bits),
-        ["bit"],
-    )
-    qualified = met.withColumn("common", F.expr("mask & leader_mask")).where(
-        f"(common & -common) = shiftleft(1L, bit) AND bit_count(common) >= {min_shared_fans} AND movieid != leader"
+    seekers, partners = spread(eligible).selectExpr("*", set_bits), _as_other(leaders.selectExpr("*", set_bits))
+    met = balanced_join(seekers, partners, ["bit"]).withColumn("common", F.expr("mask & other_mask"))
+    once = met.where("(common & -common) = shiftleft(1L, bit) AND movieid != other_movieid")
+    return _as_pairs(once.where(F.bit_count("common") >= min_shared_fans), light_fans=0)
+
+
+def _as_other(movies: DataFrame) -> DataFrame:
+    return movies.withColumnsRenamed({name: f"other_{name}" for name in ("movieid", "fans", "mask")})
+
+
+def _as_pairs(joined: DataFrame, light_fans: int) -> DataFrame:
+    return joined.selectExpr(
+        "least(movieid, other_movieid) AS first",
+        "greatest(movieid, other_movieid) AS second",
+        "fans + other_fans AS all_fans",
+        "bit_count(mask & other_mask) AS heavy_fans",
+        f"{light_fans} AS light_fans",
     )
-    return qualified.selectExpr("least(movieid, leader)", "greatest(movieid, leader)", "0")

@@ -15,7 +15,7 @@ from fragmentkit.functions.literals import number_sql
 from fragmentkit.functions.text import text_key
 from fragmentkit.operators.components import connected_components
 from fragmentkit.operators.joins import balanced_join
-from fragmentkit.operators.spatial.blocks import BlockIndex, bounding_box, chord_to_box
+from fragmentkit.operators.spatial.blocks import BlockIndex, bounding_box, chord_to_box, prepare_probes
 from fragmentkit.operators.spatial.grid import CUBE, pairs_within, with_cube
 from fragmentkit.plans.scratch import materialize
 
@@ -132,4 +132,4 @@ def _crowded_links(crowded: DataFrame, miles: float, same: Sequence[str]) -> Dat
     facing = balanced_join(crowded, doubtful.drop("area"), ["cell"]).where(chord_to_box() <= chord + CHORD_SLACK)
     probes = facing.selectExpr("layer", "site AS probe", "lat", "lon", "cell", "area").withColumn("miles", F.lit(miles))
     index = BlockIndex(crowded.selectExpr("cell AS layer", "site", "lat", "lon", "weight"))
-    return linked.union(index.nearest(materialize(probes)).select("cell", "layer", "area"))
+    return linked.union(index.nearest(prepare_probes(probes)).select("cell", "layer", "area"))

@@ -12,7 +12,7 @@ from fragmentkit.functions.categories import category_set
 from fragmentkit.functions.geo import located, with_unit_vector
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.operators.selection import first_rows
-from fragmentkit.operators.spatial.blocks import BlockIndex
+from fragmentkit.operators.spatial.blocks import BlockIndex, prepare_probes
 from fragmentkit.operators.spatial.grid import CUBE, join_cube_side, pairs_within, with_cube
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import materialize
@@ -74,7 +74,7 @@ def _count_in_crowds(crowded: DataFrame, miles: float) -> DataFrame:
     """A whole block's rivals are worked out once for each category set that asks, not once for each site."""
     sites = crowded.selectExpr("0 AS layer", "site", "weight", *_SITE_KEY)
     index = BlockIndex(sites)
-    cover = index.cover(sites.withColumnRenamed("site", "probe").withColumn("miles", F.lit(miles)))
+    cover = index.cover(_as_probes(sites, miles))
     block = ["layer", "height", "block"]
     whole = materialize(cover.blocks.select("probe", "categories", *block))
     contents = index.block_weights("categories").withColumnRenamed("categories", "other_categories")
@@ -93,6 +93,10 @@ def _nearest_in_crowds(crowded: DataFrame, miles: float) -> DataFrame:
     """The two nearest sites in each of a site's categories; one of them may be the site itself."""
     sites = crowded.selectExpr("explode(categories) AS layer", "site", "weight", "lat", "lon")
     index = BlockIndex(first_rows(sites, ["layer", "lat", "lon"], ["site"], 2))
-    nearest = index.nearest(sites.withColumnRenamed("site", "probe").withColumn("miles", F.lit(miles)), 2)
+    nearest = index.nearest(_as_probes(sites, miles), 2)
     others = nearest.where("probe != other_site")
     return materialize(others.selectExpr("probe", "0 AS rivals", "distance_miles", "other_site"))
+
+
+def _as_probes(sites: DataFrame, miles: float) -> DataFrame:
+    return prepare_probes(sites.withColumnRenamed("site", "probe").withColumn("miles", F.lit(miles)))

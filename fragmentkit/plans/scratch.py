@@ -48,6 +48,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own.file_system.delete(own.hadoop_path, True)
 
 
+@contextmanager
+def outliving_scope() -> Iterator[None]:
+    """Keep the intermediate tables written inside the block when the surrounding `scratch_scope` ends."""
+    token = _scope_folder.set(None)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table and return a scan of it.
 

@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from fragmentkit.plans.scratch import new_folder
 from fragmentkit.session import configure
 from fragmentkit.sources.archives import unpack_bodies
+from fragmentkit.sources.schemas import TABLE_SCHEMAS
 from fragmentkit.sources.tagged import tagged_records
 from fragmentkit.sources.warehouse import Warehouse
+from fragmentkit.streaming.feeds import parquet_feed
 
 RECORD_COLUMNS = ("line_no", "tag", "join_key", "line")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(table_path(data_dir, name))
+    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_records(read_table(spark, data_dir, "tagged_lines")).select(*RECORD_COLUMNS)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return parquet_feed(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
 def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """An empty warehouse that can also read the tables of `data_dir` by name."""
-    return Warehouse(configure(spark), new_folder(spark, "warehouse"), inputs=str(data_dir))
+    return Warehouse(configure(spark), new_folder(spark, "warehouse"), str(data_dir), TABLE_SCHEMAS)
 
 
 def unpack_business_files(spark: SparkSession, data_dir: str) -> str:

@@ -39,8 +39,10 @@ def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_LINE_FAULTS_SQL = rf"""
 SELECT file_name,
-       CASE WHEN len(f) != 4 THEN 'field_count' WHEN NOT f[1] ~ '\d{{1,18}}' THEN 'userid'
-            WHEN NOT f[2] ~ '\d{{1,18}}' THEN 'movieid' WHEN NOT f[3] ~ '-?\d+(\.\d+)?' THEN 'rating'
+       CASE WHEN len(f) != 4 THEN 'field_count'
+            WHEN NOT regexp_full_match(f[1], '\d{{1,18}}') THEN 'userid'
+            WHEN NOT regexp_full_match(f[2], '\d{{1,18}}') THEN 'movieid'
+            WHEN NOT regexp_full_match(f[3], '-?\d+(\.\d+)?') THEN 'rating'
             ELSE 'time' END AS fault,
        count(*) AS line_count, min(line) AS example
 FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines)

@@ -23,8 +23,6 @@ RATING_COLUMNS = ("userid", "movieid", "rating")
 FIELD_FORMATS = {"userid": r"\d{1,18}", "movieid": r"\d{1,18}", "rating": r"-?\d+(?:\.\d+)?", "time": r"\d+\r?"}
 RATING_LINE = rf"\A{'::'.join(FIELD_FORMATS.values())}\z"
 
-INSERT_SCHEMA = "insert_id bigint, userid bigint, movieid bigint, rating double, rated_at timestamp"
-
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the `RATING_COLUMNS`, which have meaning only on good lines. The time is dropped."""

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,14 +52,17 @@ def metadata(table: str) -> str:
 class Warehouse:
     """The tables under `path`.
 
-    A name that the warehouse lacks is looked up read-only: as `<inputs>/<name>.parquet` if `inputs` is
-    given, and then in Spark's catalog. Appending to one of the `inputs` first copies it into the warehouse.
+    A name that the warehouse lacks is looked up read-only: as `<inputs>/<name>.parquet`, with its entry in
+    `schemas` if it has one, and then in Spark's catalog. Appending to one of the `inputs` first copies it here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, inputs: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, inputs: str | None = None, schemas: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._inputs = inputs
+        self._schemas = schemas or {}
         self._versions = Location(spark, f"{self.path}/_versions")
         self._published: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
         self._draft: dict[str, Any] | None = None
@@ -93,7 +97,7 @@ class Warehouse:
         if self.has(name):
             return self.read_with_files(name).drop(FILE)
         if self._is_input(name):
-            return self.spark.read.parquet(f"{self._inputs}/{name}.parquet")
+            return self.spark.read.load(f"{self._inputs}/{name}.parquet", "parquet", self._schemas.get(name))
         if self.spark.catalog.tableExists(name):
             return self.spark.table(name)
         raise LookupError(f"there is no table named {name!r}")
@@ -106,9 +110,10 @@ class Warehouse:
             return literal_table(self.spark, [], schema.add(FILE, "string"))
         columns = [quoted(column) for column in schema.names]
         reader = self.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", f"{self.path}/{name}")
-        scan = reader.parquet(*(f"{self.path}/{name}/{folder}" for folder in table["folders"]))
+        scan = reader.parquet(*(self._folder(name, write_id) for write_id in table["folders"]))
         rows = scan.select(*columns, _file_name().alias(FILE))
-        return rows.where(~F.col(FILE).isin(table["retired"])) if table["retired"] else rows
+        retired = [file for files in table["folders"].values() for file in files]
+        return rows.where(~F.col(FILE).isin(retired)) if retired else rows
 
     def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless one of that name exists."""
@@ -119,8 +124,7 @@ class Warehouse:
                 self._draft["tables"][name] = {
                     "schema": schema.toNullable().jsonValue(),
                     "partition_by": partition_by,
-                    "folders": [],
-                    "retired": [],
+                    "folders": {},
                 }
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -153,10 +157,10 @@ class Warehouse:
         with self.transaction():
             table = self._draft["tables"][name]
             schema = _widened(StructType.fromJson(table["schema"]), rows.schema.toNullable())
-            folder = f"{_WRITE}={uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.path}/{name}/{folder}", partitionBy=table["partition_by"])
-            table["folders"].append(folder)
-            table["retired"].extend(files)
+            write_id = uuid.uuid4().hex
+            rows.write.parquet(self._folder(name, write_id), partitionBy=table["partition_by"])
+            self._retire(name, table, files)
+            table["folders"][write_id] = []
             table["schema"] = schema.jsonValue()
 
     def compact(self, name: str) -> None:
@@ -180,6 +184,17 @@ class Warehouse:
         with self.transaction():
             self._draft["progress"][job] = value
 
+    def _retire(self, name: str, table: dict[str, Any], files: Sequence[str]) -> None:
+        """Each listed folder keeps the names of its files that no longer count, until none of them does."""
+        pattern = "*/part-*" if table["partition_by"] else "part-*"
+        for write_id, retired in groupby(sorted(files), key=lambda file: file.split("/")[0]):
+            table["folders"][write_id].extend(retired)
+            if len(table["folders"][write_id]) == Location(self.spark, self._folder(name, write_id)).count(pattern):
+                del table["folders"][write_id]
+
+    def _folder(self, name: str, write_id: str) -> str:
+        return f"{self.path}/{name}/{_WRITE}={write_id}"
+
     def _is_input(self, name: str) -> bool:
         return bool(self._inputs) and Location(self.spark, self._inputs).has(f"{name}.parquet")
 

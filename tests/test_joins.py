@@ -38,6 +38,7 @@ def test_hot_key_is_spread_and_no_pair_is_lost_or_doubled(spark, as_if_large, le
     balanced, plain = balanced_join(left, right, ["key"], how), left.join(right, "key", how)
     assert balanced.columns == plain.columns and fingerprint(balanced) == fingerprint(plain)
     assert largest_task_share(balanced) < 0.3 < 0.9 < largest_task_share(plain)
+    assert plan_of(balanced).count(") Exchange") == 2
 
 
 def test_left_join_never_doubles_a_left_row(spark, as_if_large):

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fragmentkit.jobs.tables import partition_by_place, read_near
 from fragmentkit.operators.search import with_distance
-from fragmentkit.operators.spatial.blocks import BlockIndex
+from fragmentkit.operators.spatial.blocks import BlockIndex, prepare_probes
 from fragmentkit.operators.spatial.clusters import districts, duplicate_groups
 from fragmentkit.operators.spatial.competitors import nearby_competitors
 from fragmentkit.operators.spatial.fragments import balanced_spatial_fragments
-from fragmentkit.queries import places
+from fragmentkit.operators.spatial.searches import NearbySummariser
+from fragmentkit.plans.scratch import scratch_scope
+from fragmentkit.queries import places, streams
 from tests.comparing import assert_matches_sql
 
 
@@ -65,7 +67,7 @@ def test_work_in_a_crowd_is_far_below_its_pairs(spark):
         "0 AS layer", "id AS site", "40 + id % 200 / 2e4 AS lat", "50 + id div 200 / 2e4 AS lon", "1 AS weight"
     )
     probes = sites.where("site % 401 = 0").withColumnRenamed("site", "probe").withColumn("miles", F.lit(0.4))
-    cover = BlockIndex(sites).cover(probes)
+    cover = BlockIndex(sites).cover(prepare_probes(probes))
     blocks, in_blocks = cover.blocks.agg(F.count("*"), F.sum("block_weight")).first()
     assert 10 * (blocks + cover.pairs.count()) < in_blocks
 
@@ -79,6 +81,16 @@ def test_many_copies_of_one_listing_are_never_paired(spark):
     assert duplicate_groups(copies).drop("business_id").distinct().collect() == [(0, 200_000)]
 
 
+def test_index_outlives_its_batch_and_rare_categories_are_still_answered(spark, data_root, monkeypatch):
+    tables = f"{data_root}/sf0.01"
+    requests = spark.read.parquet(f"{tables}/search_requests.parquet").where("kind = 'nearby'")
+    summariser = NearbySummariser(spark.read.parquet(f"{tables}/businesses.parquet"))
+    with scratch_scope(spark):
+        summariser.summarise(requests.where("request_id % 8 != 0"))
+    monkeypatch.delattr(NearbySummariser, "_add_layers")
+    assert_matches_sql(summariser.summarise(requests), streams.STREAM_NEARBY_SEARCH_SQL, tables)
+
+
 def test_search_reads_few_fragments_and_misses_nothing(spark, warehouse, crowds):
     warehouse.replace("shops", spark.read.parquet(f"{crowds}/businesses.parquet"))
     stored = partition_by_place(warehouse, "shops", "by_place", splits=4)
