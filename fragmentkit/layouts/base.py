@@ -73,7 +73,9 @@ class Layout(ABC):
                 lambda: self._write_metadata(description),
             )
 
-    def _unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """One row for each id that the layout does not hold yet."""
-        once, stored = rows.dropDuplicates([id_column]), self.rows()
-        return once.join(stored.select(id_column), id_column, "left_anti") if id_column in stored.columns else once
+    def _new_to(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+        """One row for each id that the table does not hold yet."""
+        once = rows.dropDuplicates([id_column])
+        if self.warehouse.has(table) and id_column in (stored := self.warehouse.read(table)).columns:
+            return once.join(stored.select(id_column), id_column, "left_anti")
+        return once

@@ -59,10 +59,10 @@ class RangeLayout(Layout):
         """
         with self.warehouse.transaction():
             scheme = self.scheme()
-            accepted, misfits = scheme.route(rows), scheme.misfits(rows)
+            additions = {self.name: scheme.route(rows), rejected(self.name): scheme.misfits(rows)}
             if id_column:
-                accepted, misfits = self._unseen(accepted, id_column), misfits.dropDuplicates([id_column])
-            self.warehouse.append_all({self.name: accepted, rejected(self.name): misfits})
+                additions = {table: self._new_to(table, added, id_column) for table, added in additions.items()}
+            self.warehouse.append_all(additions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
         """Merge rows into a layout with one row per key; a row wins only with a greater `version`.

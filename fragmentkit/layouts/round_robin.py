@@ -71,7 +71,7 @@ class RoundRobinLayout(Layout):
         An id that is offered again takes no turn. If all ids are known to be new, `may_repeat=False` saves the check.
         """
         with self.warehouse.transaction():
-            new_rows = self._unseen(rows, sequence) if may_repeat else rows
+            new_rows = self._new_to(self.name, rows, sequence) if may_repeat else rows
             self._deal(number_by_sequence(new_rows, sequence, _TURN), self.rotation(), append=True)
 
     def _deal(self, numbered: Numbered, before: Rotation, append: bool = False) -> None:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from fragmentkit.errors import require_positive_int
 from fragmentkit.layouts.scheme import HIGHEST_RATING, LOWEST_RATING
-from fragmentkit.operators.joins import ROWS_PER_TILE, balanced_join
+from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import cached, materialize
 from fragmentkit.plans.sizing import shuffle_partitions
 
+# Every sweep visits every partition twice, so small inputs are not cut finer than this.
+MIN_PARTITION_ROWS = 100_000
+
 
 class Offsets(NamedTuple):
     """`users` and `movies` have their id, `rating_count` and `offset`."""
@@ -35,7 +38,9 @@ class Offsets(NamedTuple):
         return known.select(*pairs.columns, clipped.alias("predicted_rating"))
 
 
-def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, hot_rows: int = ROWS_PER_TILE) -> Offsets:
+def fit_offsets(
+    ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, partition_rows: int = MIN_PARTITION_ROWS
+) -> Offsets:
     """Fit offsets to one rating per user and movie, by alternating least squares from user offsets of 0.
 
     In each sweep, first every movie's offset and then every user's becomes the sum of what the other offsets
@@ -48,9 +53,11 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, hot_
     total, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
     residuals = ratings.select("userid", "movieid", (F.col("rating") - mean).alias("residual"))
-    hot_rows = max(hot_rows, total // shuffle_partitions(spark))
+    partitions = min(shuffle_partitions(spark), total // partition_rows + 1)
     by_user, by_movie = concurrently(
-        spark, lambda: _Side(residuals, "userid", hot_rows), lambda: _Side(residuals, "movieid", hot_rows)
+        spark,
+        lambda: _Side(residuals, "userid", partitions, total),
+        lambda: _Side(residuals, "movieid", partitions, total),
     )
     offset = F.expr("sum(residual - offset)") / (F.count("*") + damping)
     totals = F.count("*").alias("rating_count"), offset.alias("offset")
@@ -68,13 +75,13 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, hot_
 class _Side:
     """Ratings partitioned by one key, ready to be joined with that key's offsets again and again.
 
-    A key with more than `hot_rows` ratings is salted over all partitions. `hot_rows` is at least a partition's
-    fair share, so there are no more such keys than partitions.
+    A key with more than a partition's fair share of the ratings is salted over all partitions. There cannot be
+    more such keys than partitions.
     """
 
-    def __init__(self, residuals: DataFrame, key: str, hot_rows: int):
-        partitions = shuffle_partitions(residuals.sparkSession)
-        hot_keys = [row[key] for row in residuals.groupBy(key).count().where(F.col("count") > hot_rows).collect()]
+    def __init__(self, residuals: DataFrame, key: str, partitions: int, total: int):
+        overfull = residuals.groupBy(key).count().where(F.col("count") > total / partitions)
+        hot_keys = [row[key] for row in overfull.collect()]
         self._salts = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
         self._on = [key, "salt"] if hot_keys else [key]
         if hot_keys:

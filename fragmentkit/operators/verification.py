@@ -24,10 +24,11 @@ def verify_sort(source: DataFrame, output: DataFrame, key: str) -> DataFrame:
         F.expr("min(if(is_own, key, NULL)) < max(if(is_own, NULL, key)) AS is_inverted"),
     )
     checksum = F.xxhash64(F.to_json(F.struct(*map(quoted, source.columns)))).cast("decimal(20,0)")
+    due = source.where(f"{name} IS NOT NULL")
     evidence = (
         slots.selectExpr("holders", "holders > 1 OR NOT follows AS is_bad", "is_inverted")
         .unionByName(output.select(checksum.alias("checksum")), allowMissingColumns=True)
-        .unionByName(source.where(f"{name} IS NOT NULL").select((-checksum).alias("checksum")), allowMissingColumns=True)
+        .unionByName(due.select((-checksum).alias("checksum")), allowMissingColumns=True)
     )
     report = evidence.selectExpr(
         "coalesce(sum(holders), 0) AS output_rows",

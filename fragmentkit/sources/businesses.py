@@ -32,7 +32,7 @@ _END_MARK = "end of file"
 def read_files(
     spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None
 ) -> DataFrame:
-    """One row per file: `file_name` and `body`."""
+    """One row per file: `file_name` and `body`. Spark passes over files of length 0."""
     scan = (reader or spark.read).schema("value string").text(path, wholetext=True)
     return scan.selectExpr(FILE_NAME, "value AS body")
 

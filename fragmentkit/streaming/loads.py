@@ -32,7 +32,9 @@ def load_rating_lines(
     return start_stream(judged, warehouse, f"load_{layout.name}", append, interval)
 
 
-def load_business_files(files: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None) -> StreamingQuery:
+def load_business_files(
+    files: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the records of arriving files (`file_name`, `body`) to a collection, and log every file."""
     elements = parse_files(files)
     for name, rows in collection_tables(table, elements).items():

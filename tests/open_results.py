@@ -1,7 +1,7 @@
 """Checks for the queries whose result no single SQL statement gives.
 
 Each takes a DuckDB connection with the input tables and the query's `result`. A `check_` holds on any input.
-A `judge_` asks for accuracy, and so needs tables that there is something to learn from.
+An `accuracy_of_` needs tables that there is something to learn from.
 """
 
 import math
@@ -166,7 +166,7 @@ def check_predict_ratings(database):
     assert_equal_sql(database, in_range, f"{columns} FROM {HELD_OUT}")
 
 
-def judge_predict_ratings(database):
+def accuracy_of_predict_ratings(database):
     ratio = f"""
         SELECT sqrt(sum(pow(rating - predicted_rating, 2))
                     / sum(pow(rating - coalesce(mean, (SELECT avg(rating) FROM {TRAINING})), 2)))
@@ -188,7 +188,7 @@ def check_recommend_movies(database):
     assert_equal_sql(database, sound_picks, due)
 
 
-def judge_recommend_movies(database):
+def accuracy_of_recommend_movies(database):
     training = set(rows(database, f"SELECT userid, movieid FROM {TRAINING}"))
     held_out = rows(database, f"SELECT userid, movieid FROM {HELD_OUT}")
     popular = [m for (m,) in rows(database, f"SELECT movieid FROM {TRAINING} GROUP BY 1 ORDER BY count(*) DESC, 1")]
@@ -203,18 +203,17 @@ def check_predict_business_category(database):
     assert_equal_sql(database, f"SELECT business_id, is_labelled FROM result WHERE {known}", expected)
 
 
-def judge_predict_business_category(database):
-    labelled = rows(database, "SELECT predicted_category, categories FROM result NATURAL JOIN businesses WHERE is_labelled")
+def accuracy_of_predict_business_category(database):
+    guesses = "SELECT predicted_category, categories FROM result NATURAL JOIN businesses WHERE is_labelled"
+    labelled = rows(database, guesses)
     by_commonest = max(Counter(category for _, own in labelled for category in set(own) - {None}).values())
     assert sum(predicted in own for predicted, own in labelled) >= by_commonest + 0.25 * len(labelled)
 
 
 def check_business_regions(database):
     assert_equal_sql(database, "SELECT business_id FROM result", f"SELECT business_id FROM {placed('businesses')}")
-    found = rows(
-        database,
-        f"SELECT region_no, lat, lon, centre_latitude, centre_longitude FROM result NATURAL JOIN {placed('businesses')}",
-    )
+    columns = "region_no, lat, lon, centre_latitude, centre_longitude"
+    found = rows(database, f"SELECT {columns} FROM result NATURAL JOIN {placed('businesses')}")
     if not found:
         return
     region, *degrees = np.array(found).T

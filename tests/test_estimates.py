@@ -1,4 +1,4 @@
-"""Sketches, samples and key buckets on inputs that are larger or more skewed than the given tables."""
+"""Sketches, samples and key buckets on inputs that are larger or more skewed than the sample tables."""
 
 import math
 

@@ -25,7 +25,7 @@ def test_salting_hot_users_and_movies_leaves_offsets_unchanged(spark, as_if_larg
     draw = random.Random(9)
     pairs = {(0, i) for i in range(300)} | {(i, 0) for i in range(300)} | {(i, i * 7 % 300) for i in range(300)}
     ratings = [(user, movie, draw.randint(0, 10) / 2) for user, movie in sorted(pairs)]
-    model = fit_offsets(spark.createDataFrame(ratings, ["userid", "movieid", "rating"]), sweeps=3, hot_rows=10)
+    model = fit_offsets(spark.createDataFrame(ratings, ["userid", "movieid", "rating"]), sweeps=3, partition_rows=10)
     assert_same_rows(model.movie_scores(), plain_movie_scores(ratings, sweeps=3))
     strangers = model.predict(spark.createDataFrame([(-1, -1)], ["userid", "movieid"]))
     assert strangers.first().predicted_rating == model.mean

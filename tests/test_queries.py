@@ -1,4 +1,4 @@
-"""Every named query on the given tables, on awkward ones and on empty ones.
+"""Every named query on the sample tables, on awkward ones and on empty ones.
 
 A query is compared with its SQL if it has any, and otherwise with its check in `open_results`.
 """
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 import fragmentkit.queries
+from fragmentkit.operators import joins
 from tests import open_results
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.comparing import assert_same_rows, connect
@@ -41,11 +42,11 @@ def find_queries() -> dict:
 QUERIES = find_queries()
 
 
-@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, data_root, tmp_path_factory):
     """A folder of tables and the coming result of each selected query on it; a few run at a time."""
     kind, folder = request.param, Path(data_root) / "sf0.01"
-    if kind != "given":
+    if kind != "sample":
         like, folder = folder, tmp_path_factory.mktemp(kind)
         (write_awkward_tables if kind == "awkward" else write_empty_tables)(folder, like)
 
@@ -57,9 +58,14 @@ def runs(request, spark, data_root, tmp_path_factory):
         return plan_of(result), result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield kind, folder, {case["name"]: pool.submit(run, case["name"]) for case in selected if case["runs"] == kind}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        if kind == "awkward":
+            # Every key with more than a few rows counts as hot, so all joins are cut into tiles.
+            patch.setattr(joins, "SAMPLE_STEP", 1)
+            patch.setattr(joins, "ROWS_PER_TILE", 4)
+        pool = ThreadPoolExecutor(4)
+        yield kind, folder, {case["name"]: pool.submit(run, case["name"]) for case in selected if case["runs"] == kind}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -75,6 +81,6 @@ def test_query(name, runs):
         else:
             database.register("result", result)
             getattr(open_results, f"check_{name}")(database)
-        if kind == "given":
+        if kind == "sample":
             assert result.num_rows > 0
-            getattr(open_results, f"judge_{name}", lambda _: None)(database)
+            getattr(open_results, f"accuracy_of_{name}", lambda _: None)(database)

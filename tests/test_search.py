@@ -61,7 +61,8 @@ def test_plain_text_is_found_in_usual_patterns(spark, pattern, texts):
 
 def test_batch_of_random_patterns_equals_trying_each_on_every_city(spark):
     draw = random.Random(4)
-    pieces = [*"abcABßİıςΣ𝄞 " * 3, *".^$|?*+()[]{}\\", "{0}", "{1,2}", "[^a]", "[a|b]", "(?:", "(?x)", r"\Q", r"\b", r"\."]
+    pieces = [*"abcABßİıςΣ𝄞 " * 3, *".^$|?*+()[]{}\\"]
+    pieces += ["{0}", "{1,2}", "[^a]", "[a|b]", "(?:", "(?x)", r"\Q", r"\b", r"\."]
     patterns = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(4000)]
     patterns += [f"({pattern})" for pattern in patterns[:1000]]
     cities = sorted({"".join(draw.choices("abcABẞiIσ𝄞 .", k=draw.randint(0, 8))) for _ in range(300)})

@@ -18,7 +18,10 @@ from tests.helpers import read_output, write_files
 
 
 def test_rating_lines_are_loaded_skipped_or_quarantined(warehouse, tmp_path):
-    files = {"a.dat": "user::movie::rating::time\n007::20::4.50::1\r\n\r\n\n1::2::9::1", "b.dat": "1::2::3,5::1\n1::2\n"}
+    files = {
+        "a.dat": "user::movie::rating::time\n007::20::4.50::1\r\n\r\n\n1::2::9::1",
+        "b.dat": "1::2::3,5::1\n1::2\n",
+    }
     folder = write_files(tmp_path / "in", files)
     (tmp_path / "in" / "c.dat.gz").write_bytes(gzip.compress(b"3::4::0::1\n"))
     for _ in range(2):
@@ -76,8 +79,8 @@ def test_business_files_are_loaded_logged_and_quarantined(warehouse, tmp_path):
     load_businesses(warehouse, "shops", write_files(tmp_path / "in", files))
     stored = warehouse.read("shops").select("record_no", "name", "categories", "latitude", "longitude")
     assert_same_rows(stored, [(1, "Café", None, 41.5, 50.0), (0, "Inn", None, None, None)])
-    quarantined = [("cut.json", files["cut.json"], "unreadable"), ("other.json", files["other.json"], "no_records_array")]
-    assert_same_rows(warehouse.read("shops_rejected"), quarantined)
+    faults = {"cut.json": "unreadable", "other.json": "no_records_array"}
+    assert_same_rows(warehouse.read("shops_rejected"), [(name, files[name], fault) for name, fault in faults.items()])
     loaded = warehouse.read("shops_load_log").where("status = 'loaded'").drop("status")
     assert_same_rows(loaded, [("good.json", 1, 1), ("twice.json", 1, 0)])
 
