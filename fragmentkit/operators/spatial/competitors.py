@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragmentkit.functions.categories import category_set
-from fragmentkit.functions.geo import located, with_unit_vector
+from fragmentkit.functions.geo import CHORD_SLACK, located, with_unit_vector
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.operators.spatial.blocks import BlockIndex, prepare_probes
@@ -22,6 +22,9 @@ CROWDED_SITES = 2048
 
 _SITE_KEY = ["lat", "lon", "categories"]
 _OVERLAP = "arrays_overlap(categories, other_categories)"
+# One hashed bit per category. Sites without a common bit share no category, which is quicker to see.
+_BITS = "aggregate(categories, 0L, (bits, category) -> bits | shiftleft(1L, hash(category))) AS bits"
+_COMPETE = f"(bits & other_bits) != 0 AND {_OVERLAP}"
 
 
 def nearby_competitors(businesses: DataFrame, miles: float = 0.25, crowded_sites: int = CROWDED_SITES) -> DataFrame:
@@ -29,7 +32,7 @@ def nearby_competitors(businesses: DataFrame, miles: float = 0.25, crowded_sites
     listed = materialize(located(businesses).select("business_id", "lat", "lon", category_set().alias("categories")))
     trading = listed.where("size(categories) > 0")
     folded = trading.groupBy(*_SITE_KEY).agg(F.min("business_id").alias("site"), F.count("*").alias("weight"))
-    sites = materialize(with_unit_vector(folded))
+    sites = materialize(with_unit_vector(folded).selectExpr("*", _BITS))
 
     findings = _findings(sites, miles, crowded_sites)
     rivals = findings.groupBy("site").agg(
@@ -66,15 +69,26 @@ def _findings(sites: DataFrame, miles: float, crowded_sites: int) -> DataFrame:
 
 
 def _compare(probes: DataFrame, sites: DataFrame, miles: float) -> DataFrame:
-    pairs = pairs_within(probes, sites, miles).where(f"site != other_site AND {_OVERLAP}")
-    return pairs.selectExpr("site", "other_weight AS rivals", "distance_miles AS miles", "other_site AS rival")
+    """Count rivals and find the shortest chord, then look again that far for who is there.
+
+    Picking the least distance and id in one go would make Spark sort all the pairs.
+    """
+    is_rival = f"site != other_site AND {_COMPETE}"
+    totals = F.sum("other_weight").alias("rivals"), (F.min("chord") + CHORD_SLACK).alias("reach")
+    counts = pairs_within(probes, sites, miles).where(is_rival).groupBy("site").agg(*totals)
+    contested = materialize(probes.join(counts, "site"))
+    closest = pairs_within(contested, sites, miles).where(is_rival)
+    return closest.selectExpr("site", "0L AS rivals", "distance_miles AS miles", "other_site AS rival").union(
+        contested.selectExpr("site", "rivals", "NULL", "NULL")
+    )
 
 
 def _count_in_crowds(crowded: DataFrame, miles: float) -> DataFrame:
     """A whole block's rivals are worked out once for each category set that asks, not once for each site."""
-    sites = crowded.selectExpr("0 AS layer", "site", "weight", *_SITE_KEY)
+    sites = crowded.selectExpr("0 AS layer", "site", "weight", "bits", *_SITE_KEY)
     index = BlockIndex(sites)
-    cover = index.cover(_as_probes(sites, miles))
+    # The smallest blocks are quicker to open than to look up.
+    cover = index.cover(_as_probes(sites, miles), min_height=2)
     block = ["layer", "height", "block"]
     whole = materialize(cover.blocks.select("probe", "categories", *block))
     contents = index.block_weights("categories").withColumnRenamed("categories", "other_categories")
@@ -83,7 +97,7 @@ def _count_in_crowds(crowded: DataFrame, miles: float) -> DataFrame:
     counts = (
         balanced_join(whole, block_rivals, [*block, "categories"])
         .select("probe", "rivals")
-        .union(cover.pairs.where(_OVERLAP).select("probe", "other_weight"))
+        .union(cover.pairs.where(_COMPETE).select("probe", "other_weight"))
         .union(sites.selectExpr("site", "-weight"))
     )
     return materialize(counts.groupBy("probe").agg(F.sum("rivals").alias("rivals"))).selectExpr("*", "NULL", "NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fragmentkit.functions.geo import EARTH_RADIUS_MILES, has_place, with_place
 from fragmentkit.operators.selection import SORTABLE_ROWS, is_at_most, keys_at_ranks
+from fragmentkit.plans.barriers import with_columns_once
 from fragmentkit.plans.scratch import materialize
 
 NO_PLACE = -1
@@ -27,7 +28,7 @@ def balanced_spatial_fragments(businesses: DataFrame, splits: int = 6, sortable_
         halves = {fragment: (size + 1) // 2 for fragment, size in sizes.items()}
         medians = keys_at_ranks(places, "fragment", key, halves, sizes, sortable_rows)
         half = F.col("fragment") * 2 + (~is_at_most("fragment", key, medians)).cast("int")
-        places, routed = places.withColumn("fragment", half), routed.withColumn("fragment", half)
+        places, routed = (with_columns_once(rows, {"fragment": half}) for rows in (places, routed))
         sizes = {2 * f + upper: (size + 1 - upper) // 2 for f, size in sizes.items() for upper in (0, 1)}
     return routed.fillna({"fragment": NO_PLACE})
 
