@@ -7,7 +7,7 @@ goes to a new folder, and becomes visible only when a small version file lists i
     <warehouse>/_versions/0000000007.json
 
 So a failed run leaves the earlier tables readable, and a table, its quarantine and a note of progress change
-together. Nothing is ever deleted. One writer at a time may use a warehouse.
+together. Nothing is ever deleted. Any number may read a warehouse, but only one `Warehouse` object may write.
 """
 
 import copy
@@ -16,8 +16,10 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from itertools import groupby
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,26 +67,30 @@ class Warehouse:
         self._schemas = schemas or {}
         self._versions = Location(spark, f"{self.path}/_versions")
         self._published: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
-        self._draft: dict[str, Any] | None = None
+        self._draft: ContextVar[dict[str, Any] | None] = ContextVar("draft", default=None)
+        self._writing = Lock()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes of the block at once, or none if it fails.
 
-        Reads inside the block see its changes, so they can be checked first. Inner blocks join the outer.
+        Only reads inside the block see its changes, so they can be checked first. Inner blocks, also those run
+        through `concurrently`, join the outer one. Other threads, such as other streams, wait for their turn.
         """
-        if self._draft is not None:
+        if self._draft.get():
             yield
             return
-        self._draft = copy.deepcopy(self._state())
-        try:
-            yield
-            self._draft["version"] += 1
-            if not self._versions.publish_text(_version_file(self._draft["version"]), json.dumps(self._draft)):
+        with self._writing:
+            draft = copy.deepcopy(self._state())
+            token = self._draft.set(draft)
+            try:
+                yield
+            finally:
+                self._draft.reset(token)
+            draft["version"] += 1
+            if not self._versions.publish_text(_version_file(draft["version"]), json.dumps(draft)):
                 raise ConcurrentWriteError(f"{self.path} was changed by another writer")
-            self._published = self._draft
-        finally:
-            self._draft = None
+            self._published = draft
 
     def tables(self) -> list[str]:
         return sorted(self._state()["tables"])
@@ -117,22 +123,15 @@ class Warehouse:
 
     def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless one of that name exists."""
-        if not re.fullmatch(r"[A-Za-z]\w*", name):
-            raise ValueError(f"a table name is a letter followed by letters, digits or _, got {name!r}")
-        if not self.has(name):
-            with self.transaction():
-                self._draft["tables"][name] = {
-                    "schema": schema.toNullable().jsonValue(),
-                    "partition_by": partition_by,
-                    "folders": {},
-                }
+        with self.transaction():
+            self._state()["tables"].setdefault(name, _empty_table(name, schema, partition_by))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make `rows` the whole content of a table."""
+        table = _empty_table(name, rows.schema, partition_by)
+        self._add_folder(name, table, rows)
         with self.transaction():
-            self.drop(name)
-            self.ensure(name, rows.schema, partition_by)
-            self.append(name, rows)
+            self._state()["tables"][name] = table
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add `rows` to a table, creating it if need be. A column that only some rows have reads as null."""
@@ -155,25 +154,21 @@ class Warehouse:
     def swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some files of a table, as named by `read_with_files`."""
         with self.transaction():
-            table = self._draft["tables"][name]
-            schema = _widened(StructType.fromJson(table["schema"]), rows.schema.toNullable())
-            write_id = uuid.uuid4().hex
-            rows.write.parquet(self._folder(name, write_id), partitionBy=table["partition_by"])
+            table = self._state()["tables"][name]
+            self._add_folder(name, table, rows)
             self._retire(name, table, files)
-            table["folders"][write_id] = []
-            table["schema"] = schema.jsonValue()
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in small files."""
         with self.transaction():
-            partition_by = self._draft["tables"][name]["partition_by"]
+            partition_by = self._state()["tables"][name]["partition_by"]
             columns = [partition_by] if partition_by else []
             self.replace(name, self.read(name).hint("rebalance", *columns), partition_by)
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse, if it is there. Its files stay for readers that are still running."""
         with self.transaction():
-            self._draft["tables"].pop(name, None)
+            self._state()["tables"].pop(name, None)
 
     def progress(self, job: str) -> Any:
         """What `record_progress` last noted for a job, or None."""
@@ -182,7 +177,14 @@ class Warehouse:
     def record_progress(self, job: str, value: Any) -> None:
         """Note a JSON value. Inside a transaction, the note exists exactly if the other changes do."""
         with self.transaction():
-            self._draft["progress"][job] = value
+            self._state()["progress"][job] = value
+
+    def _add_folder(self, name: str, table: dict[str, Any], rows: DataFrame) -> None:
+        schema = _widened(StructType.fromJson(table["schema"]), rows.schema.toNullable())
+        write_id = uuid.uuid4().hex
+        rows.write.parquet(self._folder(name, write_id), partitionBy=table["partition_by"])
+        table["folders"][write_id] = []
+        table["schema"] = schema.jsonValue()
 
     def _retire(self, name: str, table: dict[str, Any], files: Sequence[str]) -> None:
         """Each listed folder keeps the names of its files that no longer count, until none of them does."""
@@ -199,17 +201,24 @@ class Warehouse:
         return bool(self._inputs) and Location(self.spark, self._inputs).has(f"{name}.parquet")
 
     def _state(self) -> dict[str, Any]:
-        if self._draft is not None:
-            return self._draft
-        latest, step = self._published["version"], 1
+        if draft := self._draft.get():
+            return draft
+        state = self._published
+        latest, step = state["version"], 1
         while step:
             if self._versions.has(_version_file(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
-        if latest != self._published["version"]:
-            self._published = json.loads(self._versions.read_text(_version_file(latest)))
-        return self._published
+        if latest != state["version"]:
+            state = self._published = json.loads(self._versions.read_text(_version_file(latest)))
+        return state
+
+
+def _empty_table(name: str, schema: StructType, partition_by: str | None) -> dict[str, Any]:
+    if not re.fullmatch(r"[A-Za-z]\w*", name):
+        raise ValueError(f"a table name is a letter followed by letters, digits or _, got {name!r}")
+    return {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "folders": {}}
 
 
 def _version_file(version: int) -> str:

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fragmentkit.errors import IntegrityError
 from fragmentkit.plans.scratch import cached, scratch_scope
 from fragmentkit.plans.sizing import cores
 from fragmentkit.session import overridden
+from fragmentkit.sources.locations import Location
 from fragmentkit.sources.warehouse import Warehouse
 
 # State on disk, with only the changes of each batch going to the checkpoint, so that it may outgrow memory.
@@ -39,11 +41,13 @@ def start_stream(
     keeps going. State gets `spark.sql.shuffle.partitions` partitions, or one per core if that is not set. Spark
     fixes this number at the first start, so allow for growth.
     """
-    spark, job = warehouse.spark, f"stream:{name}"
+    spark, job, checkpoint = warehouse.spark, f"stream:{name}", f"{warehouse.path}/_streams/{name}"
+    published = warehouse.progress(job)
+    if published is not None and not Location(spark, checkpoint).has(f"offsets/{published}"):
+        raise IntegrityError(f"{checkpoint} lacks batch {published}, which is published; going on would double rows")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        published = warehouse.progress(job)
-        if published is not None and number <= published:
+        if number == warehouse.progress(job):
             # Reading the batch is what rebuilds the stream's own state.
             batch.write.format("noop").mode("append").save()
             return
@@ -54,4 +58,4 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
     with overridden(spark, {**STATE_SETTINGS, _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(cores(spark))}):
-        return writer.start(checkpointLocation=f"{warehouse.path}/_streams/{name}")
+        return writer.start(checkpointLocation=checkpoint)
