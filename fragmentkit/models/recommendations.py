@@ -21,7 +21,7 @@ from fragmentkit.plans.scratch import materialize
 from fragmentkit.plans.sizing import spread
 
 # How many of the most rated movies describe a user's taste. All other movies are still ranked and recommended.
-LANDMARKS = 500
+LANDMARKS = 2000
 # The weight of overall popularity beside a group's own counts, for a group of average size.
 POPULARITY_WEIGHT = 0.2
 # A ranking is searched in pages of this many places, which bounds every list that is built for a user.
@@ -57,7 +57,7 @@ def taste_groups(rated: DataFrame, popularity: DataFrame, groups: int, seed: int
     if not landmarks:
         return undescribed
     # The more users rate a movie, the less it says about any one of them.
-    weights = [math.log(math.e + landmarks[0].raters / row.raters) for row in landmarks]
+    weights = [1 / math.sqrt(row.raters) for row in landmarks]
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
         ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"),

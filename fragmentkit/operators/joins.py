@@ -53,7 +53,9 @@ def balanced_join(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return _join(left, right, left_keys, right_keys, how)
 
-    left, right = _with_keys(left, left_keys) if how == "inner" else left, _with_keys(right, right_keys)
+    right = _without_null_keys(right, right_keys)
+    if how == "inner":
+        left = _without_null_keys(left, left_keys)
     if costly_left:
         left = materialize(left)
     left_hash, right_hash = _key_hashes(left, right, left_keys, right_keys)
@@ -61,10 +63,10 @@ def balanced_join(
     if not grids:
         return _join(left, right, left_keys, right_keys, how)
 
-    plan = F.broadcast(literal_table(left.sparkSession, grids, "_key_hash bigint, _rows int, _columns int"))
+    plan = F.broadcast(literal_table(left.sparkSession, grids, "_key_hash bigint, _row_count int, _column_count int"))
     right_tile = "_tile" if left_keys == right_keys else "_right_tile"
-    left = _with_tiles(left, left_hash, plan, "_tile", "pmod(_salt, _rows) * _columns", "1", "_columns")
-    right = _with_tiles(right, right_hash, plan, right_tile, "pmod(_salt, _columns)", "_columns", "_rows")
+    left = _into_tiles(left, left_hash, plan, "_tile", picks="_row", visits="_column")
+    right = _into_tiles(right, right_hash, plan, right_tile, picks="_column", visits="_row")
     joined = _join(left, right, [*left_keys, "_tile"], [*right_keys, right_tile], how)
     return joined.drop("_tile", right_tile)
 
@@ -76,7 +78,7 @@ def _join(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: l
     return left.join(right, equal, how)
 
 
-def _with_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _without_null_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
@@ -91,12 +93,10 @@ def _key_hashes(left: DataFrame, right: DataFrame, left_keys: list[str], right_k
 
 def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, how: str) -> list[tuple[int, int, int]]:
     """The key hash, grid rows and grid columns of each hot key."""
-    sides = [
-        hashes.sample(1 / SAMPLE_STEP, seed=0).toDF("key_hash").withColumn("is_left", F.lit(is_left))
-        for hashes, is_left in ((left_hashes, True), (right_hashes, False))
-    ]
+    left, right = (hashes.sample(1 / SAMPLE_STEP, seed=0).toDF("key_hash") for hashes in (left_hashes, right_hashes))
+    sightings = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
     # One sighting says nothing about a key's size, so it is not counted.
-    sizes = sides[0].union(sides[1]).groupBy("key_hash").agg(
+    sizes = sightings.groupBy("key_hash").agg(
         F.expr(f"greatest(1D, (count_if(is_left) - 1) * {SAMPLE_STEP}) AS left_rows"),
         F.expr(f"greatest(1D, (count_if(NOT is_left) - 1) * {SAMPLE_STEP}) AS right_rows"),
     )
@@ -112,18 +112,22 @@ def _plan_grids(left_hashes: DataFrame, right_hashes: DataFrame, how: str) -> li
     return grids
 
 
-def _with_tiles(
-    rows: DataFrame, key_hash: Column, plan: DataFrame, name: str, first: str, step: str, count: str
-) -> DataFrame:
-    """Send each row to `count` tiles, `step` apart from tile `first`. A key without a grid has only tile 0.
+def _into_tiles(rows: DataFrame, key_hash: Column, plan: DataFrame, name: str, picks: str, visits: str) -> DataFrame:
+    """Shuffle rows to their tiles: a row `picks` one place along one axis of its grid and `visits` all along the other.
 
     A key's tiles are consecutive partitions, starting where its hash points, so no two of them share a task.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    hashed = rows.withColumns({"_salt": row_salt(rows), "_key_hash": key_hash})
-    copies = hashed.join(plan, "_key_hash", "left").selectExpr("*", f"explode_outer(sequence(0, {count} - 1)) AS _copy")
-    tile = f"int((pmod(_key_hash, {partitions}) + coalesce({first} + _copy * {step}, 0)) % {partitions}) AS {name}"
-    return copies.selectExpr(*map(quoted, rows.columns), tile).repartitionById(partitions, name)
+    tile = f"int((pmod(_key_hash, {partitions}) + _row * _column_count + _column) % {partitions}) AS {name}"
+    return (
+        rows.withColumns({"_salt": row_salt(rows), "_key_hash": key_hash})
+        .join(plan, "_key_hash", "left")
+        .fillna({"_row_count": 1, "_column_count": 1})
+        .withColumn(picks, F.expr(f"pmod(_salt, {picks}_count)"))
+        .withColumn(visits, F.expr(f"explode(sequence(0, {visits}_count - 1))"))
+        .selectExpr(*map(quoted, rows.columns), tile)
+        .repartitionById(partitions, name)
+    )
 
 
 def _free_names(taken: Sequence[str], wanted: Sequence[str]) -> dict[str, str]:

@@ -13,6 +13,7 @@ from fragmentkit.operators.search import IGNORE_CASE
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import materialize
+from fragmentkit.plans.sizing import spread_larger
 
 GRAM_LENGTH = 4
 
@@ -35,7 +36,8 @@ def batch_city_search(businesses: DataFrame, requests: DataFrame) -> DataFrame:
         lambda: materialize(requests.select("city_pattern").dropna().distinct().where(compiles)),
         lambda: materialize(_city_grams(businesses)),
     )
-    candidates = balanced_join(_rarest_grams(patterns, city_grams), city_grams, ["gram"], costly_left=True)
+    pattern_grams = materialize(_rarest_grams(patterns, city_grams))
+    candidates = balanced_join(*spread_larger(pattern_grams, city_grams), ["gram"])
     matches = candidates.where(F.rlike("city", _regex())).select("city_pattern", "city", "size").distinct()
     totals = F.sum("size").alias("business_count"), F.count("*").alias("city_count")
     answers = patterns.join(matches.groupBy("city_pattern").agg(*totals), "city_pattern", "left").fillna(0)

@@ -73,7 +73,7 @@ FROM (SELECT (SELECT count(*) FROM source) AS source_rows, (SELECT count(*) FROM
 
 
 def verify_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the range layout is complete, disjoint and correctly placed, judged by the trusted copy."""
+    """Whether the range layout is complete, disjoint and correctly placed, compared with the trusted copy."""
     archive = read_table(spark, data_dir, "fragment_rows")
     source = _trusted(archive).where(TWELFTHS.covers())
     return audit.verify_fragmentation(source, _copy(archive, "range"), TWELFTHS.count, TWELFTHS.fragment())

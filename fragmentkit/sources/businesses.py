@@ -13,7 +13,7 @@ from fragmentkit.functions.numbers import decimal_number
 from fragmentkit.plans.scratch import cached
 from fragmentkit.plans.sizing import pack
 from fragmentkit.session import configure
-from fragmentkit.sources.text import FILE_NAME, LOADED
+from fragmentkit.sources.text import FILE_NAME, LOADED, TextFiles
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 ENVELOPE = "BusinessRecords"
@@ -37,6 +37,12 @@ def read_files(
     return scan.selectExpr(FILE_NAME, "value AS body")
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Files with one record per line, which can be split at any size. Each line is treated as a tiny file."""
+    lines = TextFiles(path).lines(spark).where(F.col("line").rlike(r"\S"))
+    return lines.select("file_name", F.concat(F.lit(f'{{"{ENVELOPE}": ['), "line", F.lit("]}")).alias("body"))
+
+
 def parse_files(files: DataFrame, record_type: str = RECORD_SCHEMA) -> DataFrame:
     """One row per element of each file's records array, or a single row for a file without any.
 
@@ -52,8 +58,8 @@ def parse_files(files: DataFrame, record_type: str = RECORD_SCHEMA) -> DataFrame
     opened = parsed.withColumns({"_is_json": is_json, "_elements": F.when(is_json, elements)})
     has_array = F.col("_elements").isNotNull()
     status = F.when(has_array, LOADED).when(F.col("_is_json"), NO_RECORDS_ARRAY).otherwise(UNREADABLE)
-    judged = opened.withColumns({"status": status, "body": F.when(~has_array, F.col("body"))})
-    return judged.select(*files.columns, "status", F.posexplode_outer("_elements").alias("record_no", "record"))
+    sorted_out = opened.withColumns({"status": status, "body": F.when(~has_array, F.col("body"))})
+    return sorted_out.select(*files.columns, "status", F.posexplode_outer("_elements").alias("record_no", "record"))
 
 
 def business_records(elements: DataFrame) -> DataFrame:
@@ -75,9 +81,10 @@ def collection_tables(table: str, elements: DataFrame) -> dict[str, DataFrame]:
     return {table: business_records(elements), rejected(table): unloadable_files(elements), load_log(table): log}
 
 
-def load_businesses(warehouse: Warehouse, table: str, path: str) -> None:
+def load_businesses(warehouse: Warehouse, table: str, path: str, json_lines: bool = False) -> None:
     """Replace a collection, its quarantine and its load log from the JSON files at `path`."""
-    with cached(parse_files(pack(read_files(warehouse.spark, path)))) as elements:
+    files = read_json_lines(warehouse.spark, path) if json_lines else read_files(warehouse.spark, path)
+    with cached(parse_files(pack(files))) as elements:
         warehouse.replace_all(collection_tables(table, elements))
 
 

@@ -22,14 +22,14 @@ def load_rating_lines(
     layout.ensure(parsed.select(*RATING_COLUMNS), scheme)
     scheme = layout.scheme()
     is_accepted = F.coalesce((F.col("status") == LOADED) & scheme.covers(), F.lit(False))
-    judged = parsed.select("file_name", F.when(~is_accepted, F.col("line")).alias("line"), *RATING_COLUMNS)
+    sorted_out = parsed.select("file_name", F.when(~is_accepted, F.col("line")).alias("line"), *RATING_COLUMNS)
 
     def append(batch: DataFrame) -> None:
         accepted = scheme.route(batch.where("line IS NULL").select(*RATING_COLUMNS))
         refused = batch.where("line IS NOT NULL").select("file_name", "line")
         warehouse.append_all({layout.name: accepted, rejected(layout.name): refused})
 
-    return start_stream(judged, warehouse, f"load_{layout.name}", append, interval)
+    return start_stream(sorted_out, warehouse, f"load_{layout.name}", append, interval)
 
 
 def load_business_files(

@@ -85,6 +85,13 @@ def test_business_files_are_loaded_logged_and_quarantined(warehouse, tmp_path):
     assert_same_rows(loaded, [("good.json", 1, 1), ("twice.json", 1, 0)])
 
 
+def test_bad_json_line_spoils_only_itself(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"all.jsonl": '{"name": "Inn"}\r\n{"name": "Cu\n\n{"name": "Bar"}'})
+    load_businesses(warehouse, "shops", folder, json_lines=True)
+    assert_same_rows(warehouse.read("shops").select("name"), [("Inn",), ("Bar",)])
+    assert warehouse.read("shops_rejected").count() == 1
+
+
 def test_unpacked_lines_read_back_exactly(spark):
     lines = [("plain",), ("",), ("ends\r",), ("two\nlines",), ("\n",)]
     assert_same_rows(unpack_lines(spark.createDataFrame(lines, "line string")).lines(spark).select("line"), lines)
