@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 
 from fragmentkit.jobs import business_reports, fragmenting, mixed_join, tables
 from fragmentkit.session import get_session
-from fragmentkit.sources.businesses import read_files
 from fragmentkit.sources.ratings import append_rating_files
 from fragmentkit.sources.schemas import TABLE_SCHEMAS
 from fragmentkit.sources.text import TextFiles
@@ -95,7 +94,7 @@ def watch_ratings(warehouse: Warehouse, args: Arguments) -> None:
 
 def watch_businesses(warehouse: Warehouse, args: Arguments) -> None:
     """Load the business JSON files that arrive in a folder into the collection."""
-    files = read_files(warehouse.spark, args.folder, file_feed(warehouse.spark))
+    files = TextFiles(args.folder).bodies(warehouse.spark, file_feed(warehouse.spark))
     loads.load_business_files(files, warehouse, "businesses", args.every).awaitTermination()
 
 

@@ -1,11 +1,9 @@
 """Deliveries that are archived as tables of lines or bodies, unpacked into the files that the loaders read."""
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,28 +25,26 @@ def unpack_named_files(lines: DataFrame) -> TextFiles:
 def unpack_bodies(files: DataFrame) -> str:
     """Write each `body` as the file `file_name` of a new folder, and return the folder.
 
-    Spark's writers cannot name their files, so the tasks write them through Arrow. A file gets its name only
-    when it is complete, which makes a repeated task harmless.
+    Spark's writer needs a folder for each name, which is slow for many small files. So on a mounted file system the
+    tasks write the files themselves. A file gets its name only when complete, which makes a repeated task harmless.
     """
-    folder = new_folder(files.sparkSession, "delivery")
-    location = Location(files.sparkSession, folder)
-    location.file_system.mkdirs(location.hadoop_path)
-    uri = re.sub(r"^s3[an]:", "s3:", location.uri())
+    folder, files = new_folder(files.sparkSession, "delivery"), files.select("file_name", "body")
+    mounted = Location(files.sparkSession, folder).mounted_path()
+    if mounted is None:
+        files.write.partitionBy("file_name").text(folder)
+        return folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
+        draft = mounted / f".draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"], batch["body"], strict=True):
-                with file_system.open_output_stream(draft) as stream:
-                    # The line feed keeps an empty body visible: Spark does not list files of length 0.
-                    stream.write(body.as_buffer())
-                    stream.write(b"\n")
-                file_system.move(draft, f"{root}/{name}")
+                # The line feed keeps an empty body visible: Spark does not list files of length 0.
+                draft.write_bytes(body.as_buffer().to_pybytes() + b"\n")
+                draft.replace(draft.with_name(name.as_py()))
             yield batch.select(["file_name"])
 
-    written = files.select("file_name", "body").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    mounted.mkdir(parents=True)
+    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
     return folder
 
 

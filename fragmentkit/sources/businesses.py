@@ -6,14 +6,12 @@ and let one field of the wrong type spoil its neighbours.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from fragmentkit.functions.numbers import decimal_number
 from fragmentkit.plans.scratch import cached
 from fragmentkit.plans.sizing import pack
 from fragmentkit.session import configure
-from fragmentkit.sources.text import FILE_NAME, LOADED, TextFiles
+from fragmentkit.sources.text import LOADED, TextFiles
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 ENVELOPE = "BusinessRecords"
@@ -29,14 +27,6 @@ NO_RECORDS_ARRAY, UNREADABLE = "no_records_array", "unreadable"
 _END_MARK = "end of file"
 
 
-def read_files(
-    spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
-    """One row per file: `file_name` and `body`. Spark passes over files of length 0."""
-    scan = (reader or spark.read).schema("value string").text(path, wholetext=True)
-    return scan.selectExpr(FILE_NAME, "value AS body")
-
-
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files with one record per line, which can be split at any size. Each line is treated as a tiny file."""
     lines = TextFiles(path).lines(spark).where(F.col("line").rlike(r"\S"))
@@ -83,7 +73,7 @@ def collection_tables(table: str, elements: DataFrame) -> dict[str, DataFrame]:
 
 def load_businesses(warehouse: Warehouse, table: str, path: str, json_lines: bool = False) -> None:
     """Replace a collection, its quarantine and its load log from the JSON files at `path`."""
-    files = read_json_lines(warehouse.spark, path) if json_lines else read_files(warehouse.spark, path)
+    files = read_json_lines(warehouse.spark, path) if json_lines else TextFiles(path).bodies(warehouse.spark)
     with cached(parse_files(pack(files))) as elements:
         warehouse.replace_all(collection_tables(table, elements))
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +15,10 @@ class Location:
         self.hadoop_path = self._path_class(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
-
-    def exists(self) -> bool:
-        return self.file_system.exists(self.hadoop_path)
+    def mounted_path(self) -> Path | None:
+        """The path for plain file operations, or None on a file system that only Spark's connectors can reach."""
+        uri = self.file_system.makeQualified(self.hadoop_path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)

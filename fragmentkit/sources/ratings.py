@@ -71,6 +71,8 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
         lines = files.lines(spark)
         if warehouse.has(log):
             unlisted = files.names(spark).join(warehouse.read(log), "file_name", "left_anti").collect()
+            if not unlisted:
+                return warehouse.read(log)
             lines = lines.where(F.col("file_name").isin([row.file_name for row in unlisted]))
         parsed = parse_rating_lines(lines)
         good = with_status(parsed, LOADED).select(*RATING_COLUMNS)

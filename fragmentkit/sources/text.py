@@ -15,6 +15,8 @@ from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.sources.locations import Location
 from fragmentkit.sources.warehouse import Warehouse, rejected
 
+Reader = DataFrameReader | DataStreamReader
+
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
 # The name of a scanned file, which Spark reports with URL escapes, and that of a folder of parts.
@@ -31,7 +33,7 @@ class TextFiles:
     """A text file, a folder of them, or a glob.
 
     Only `line_end` ends a line, so by default a carriage return is data. A file that is too large for one
-    writer may come as a folder of parts named `file_name=<name>`.
+    writer may come as a folder of parts named `file_name=<name>`. Pass a stream `reader` to get a stream.
     """
 
     path: str
@@ -41,28 +43,26 @@ class TextFiles:
     def of(cls, source: "str | TextFiles") -> "TextFiles":
         return source if isinstance(source, cls) else cls(source)
 
-    def lines(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+    def lines(self, spark: SparkSession, reader: Reader | None = None) -> DataFrame:
         """One row per line: `file_name`, `line`, and the `file_path` and `block_start` it was read from."""
-        in_parts = self._in_parts(spark)
-        schema = "value string, file_name string" if in_parts else "value string"
-        scan = (reader or spark.read).schema(schema).text(self.path, lineSep=self.line_end)
-        return scan.selectExpr(
-            FOLDER_NAME if in_parts else FILE_NAME,
-            "value AS line",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS block_start",
-        )
+        by_line = (reader or spark.read).format("text").option("lineSep", self.line_end)
+        origin = "_metadata.file_path", "_metadata.file_block_start AS block_start"
+        return self._scan(spark, by_line, "value string", "value AS line", *origin)
+
+    def bodies(self, spark: SparkSession, reader: Reader | None = None) -> DataFrame:
+        """One row per file: `file_name` and `body`. Spark passes over files of length 0."""
+        whole = (reader or spark.read).format("text").option("wholetext", True)
+        return self._scan(spark, whole, "value string", "value AS body")
 
     def names(self, spark: SparkSession) -> DataFrame:
         """The `file_name` of every file, from the folder listing alone."""
-        reader = spark.read.format("binaryFile")
-        if self._in_parts(spark):
-            scan = reader.schema("path string, file_name string").load(self.path)
-            return scan.selectExpr(FOLDER_NAME).distinct()
-        return reader.load(self.path).selectExpr(FILE_NAME)
-
-    def _in_parts(self, spark: SparkSession) -> bool:
-        return Location(spark, self.path).count("file_name=*") > 0
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._scan(spark, spark.read.format("binaryFile"), schema).distinct()
+
+    def _scan(self, spark: SparkSession, reader: Reader, schema: str, *columns: str) -> DataFrame:
+        if Location(spark, self.path).count("file_name=*"):
+            return reader.schema(f"{schema}, file_name string").load(self.path).selectExpr(FOLDER_NAME, *columns)
+        return reader.schema(schema).load(self.path).selectExpr(FILE_NAME, *columns)
 
 
 class LoadCounts(NamedTuple):

@@ -90,6 +90,16 @@ def test_business_search_writes_both_reports(tmp_path, run):
     assert (read_output(tmp_path / "city"), read_output(tmp_path / "near")) == (["CRÊPE$$SOUTH TEMPE$"], ["CRÊPE"])
 
 
+def test_catching_up_twice_loads_everything_once(warehouse, tmp_path, rating_files, data_root, run):
+    uploads = write_files(tmp_path / "uploads", {"b.json": '{"BusinessRecords": [{"name": "Inn"}]}'})
+    for _ in range(2):
+        assert run("append-ratings", "ratings", rating_files) == run("watch-businesses", uploads) == 0
+        assert run("watch-inserts", f"{data_root}/sf0.001/rating_inserts.parquet") == 0
+    assert (warehouse.read("ratings").count(), warehouse.read("businesses").count()) == (4, 1)
+    insert_ids = warehouse.read("range_ratings").select("insert_id")
+    assert insert_ids.count() == insert_ids.distinct().count() > 0
+
+
 def test_merging_movies_again_changes_nothing(spark, warehouse):
     warehouse.replace("movies", spark.sql("SELECT 1L AS movieid1, 'Old' AS title, 'A' AS genre"))
     lines = spark.createDataFrame([(1, "1_New_A"), (2, "2_Other_\\N"), (3, "broken")], "line_no bigint, line string")

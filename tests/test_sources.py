@@ -3,12 +3,14 @@
 import gzip
 import json
 import random
+from collections import Counter
 
 import pytest
 
 from fragmentkit.errors import IntegrityError
-from fragmentkit.sources.archives import unpack_lines
+from fragmentkit.sources.archives import unpack_bodies, unpack_lines, unpack_named_files
 from fragmentkit.sources.businesses import load_businesses
+from fragmentkit.sources.locations import Location
 from fragmentkit.sources.movies import load_movies
 from fragmentkit.sources.ratings import append_rating_files, line_faults, load_ratings
 from fragmentkit.sources.tagged import load_tagged_records
@@ -45,7 +47,7 @@ def test_each_rating_file_is_appended_once_even_after_a_stop(warehouse, tmp_path
     append_rating_files(warehouse, "ratings", folder)
     write_files(tmp_path / "in", {"b+c.dat": "2::2::2::2\n\n2::2::2::2\n"})
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr("fragmentkit.sources.locations.Location.publish_text", lambda *_: 1 / 0)
+        patch.setattr(Location, "publish_text", lambda *_: 1 / 0)
         append_rating_files(warehouse, "ratings", folder)
     for _ in range(2):
         log = append_rating_files(warehouse, "ratings", folder)
@@ -54,6 +56,15 @@ def test_each_rating_file_is_appended_once_even_after_a_stop(warehouse, tmp_path
         assert_same_rows(warehouse.read("ratings_rejected"), [("day 1.dat", "bad")])
 
 
+def test_files_that_come_as_folders_of_parts_are_appended_once(spark, warehouse):
+    lines = [(name, "1::1::1::1") for name in ("", "007", "7", "a/b: 100%.dat", "7", "new")]
+    for offered in (lines[:1], lines[:5], lines, lines):
+        files = unpack_named_files(spark.createDataFrame(offered, ["file_name", "line"]))
+        log = append_rating_files(warehouse, "ratings", files)
+        assert_same_rows(log.select("file_name", "rows_loaded"), Counter(name for name, _ in offered).items())
+        assert warehouse.read("ratings").count() == len(offered)
+
+
 def test_movie_quotes_are_data_and_null_has_its_own_spelling(warehouse, tmp_path):
     folder = write_files(tmp_path / "in", {"m.dat": '1_"Open, (1990)_A|B\n\\N__\\N\n\n2_under_score_A\n'})
     assert load_movies(warehouse, "movies", folder) == (2, 1, 1)
@@ -97,6 +108,14 @@ def test_unpacked_lines_read_back_exactly(spark):
     assert_same_rows(unpack_lines(spark.createDataFrame(lines, "line string")).lines(spark).select("line"), lines)
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_unpacked_bodies_keep_their_names_on_any_file_system(spark, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    folder = unpack_bodies(spark.createDataFrame([("1.json", "{\n}"), ("-2.json", "")], ["file_name", "body"]))
+    assert_same_rows(TextFiles(folder).bodies(spark), [("1.json", "{\n}\n"), ("-2.json", "\n")])
+
+
 def test_ratings_print_in_their_shortest_form(spark):
     draw = random.Random(3)
     values = [round(10 ** draw.uniform(-2.9, 6.9), draw.randint(3, 18)) for _ in range(5000)]
