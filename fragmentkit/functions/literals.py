@@ -12,21 +12,19 @@ from pyspark.sql.types import StructType
 Number = int | float
 
 
-def number_sql(value: Number | None) -> str:
+def number_sql(value: Number) -> str:
     """SQL text for exactly this number: a double, a bigint, or a decimal if it is too large for that."""
-    if value is None:
-        return "NULL"
     if isinstance(value, int):
         return f"{value}L" if -(2**63) <= value < 2**63 else f"{value}BD"
     return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
-def number_array(values: Iterable[Number | None]) -> Column:
+def number_array(values: Iterable[Number]) -> Column:
     """A constant array. It is sent to the JVM as one expression, not with one call for each element."""
     return F.expr(f"array({', '.join(map(number_sql, values))})")
 
 
-def number_lookup(values: Mapping[int, Number | None], key: Column) -> Column:
+def number_lookup(values: Mapping[int, Number], key: Column) -> Column:
     """`values[key]`, or null for a key that is not listed."""
     if not values:
         return F.lit(None)

@@ -77,6 +77,7 @@ class RangeLayout(Layout):
             met = stored.join(offered.select(*keys, F.struct(*version).alias("_offered")), keys)
             duels = materialize(met.select(*keys, FILE, (F.col("_offered") > F.struct(*version)).alias("_won")))
             won, lost = duels.where("_won"), duels.where("NOT _won")
+            # At most one name per file of the table, all of which Spark has just listed.
             files = [row[FILE] for row in won.select(FILE).distinct().collect()]
             kept = stored.where(F.col(FILE).isin(files)).drop(FILE).join(won, keys, "left_anti")
             self.warehouse.swap_files(self.name, files, kept.unionByName(offered.join(lost, keys, "left_anti")))

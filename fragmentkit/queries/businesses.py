@@ -9,6 +9,7 @@ from fragmentkit.plans.scratch import new_folder
 from fragmentkit.queries.inputs import labelled_reports, new_warehouse, read_table, unpack_business_files
 from fragmentkit.queries.sql_parts import BUSINESS_RECORDS, JSON_RECORDS, miles, placed
 
+# The standing searches: a city pattern, and categories within a radius of a (latitude, longitude).
 CITY_PATTERN = "tempe"
 CATEGORIES = ("Fashion", "Food", "Cafes")
 POINT = (40.0, 50.0)

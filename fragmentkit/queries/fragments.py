@@ -22,6 +22,7 @@ from fragmentkit.sources.archives import unpack_lines
 from fragmentkit.sources.ratings import RATING_COLUMNS
 from fragmentkit.sources.text import write_lines
 
+# The bounds of the standing range query, and the value of the standing point query.
 RATING_RANGE = (1.5, 3.5)
 RATING_POINT = 4.5
 

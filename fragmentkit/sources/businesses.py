@@ -14,6 +14,7 @@ from fragmentkit.session import configure
 from fragmentkit.sources.text import LOADED, TextFiles
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
+# The key of a file's array of records, and the fields that are taken from each record.
 ENVELOPE = "BusinessRecords"
 BUSINESS_COLUMNS = ("name", "full_address", "city", "state", "categories", "latitude", "longitude")
 

@@ -70,6 +70,7 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
     with warehouse.transaction():
         lines = files.lines(spark)
         if warehouse.has(log):
+            # These names are a part of the folder listing, which Spark holds in memory anyway.
             unlisted = files.names(spark).join(warehouse.read(log), "file_name", "left_anti").collect()
             if not unlisted:
                 return warehouse.read(log)

@@ -9,9 +9,9 @@ from fragmentkit.models.offsets import fit_offsets
 from fragmentkit.models.recommendations import recommend_movies
 from fragmentkit.models.regions import business_regions
 from fragmentkit.models.training import hold_out_last
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
 from tests.helpers import RATINGS
-from tests.open_results import plain_movie_scores
+from tests.open_results import check_business_regions, plain_movie_scores
 
 
 def test_held_out_rating_and_its_earlier_versions_stay_out_of_training(spark):
@@ -50,3 +50,12 @@ def test_a_business_never_predicts_its_own_category(spark):
 def test_each_of_a_few_close_places_gets_its_own_region(spark, places):
     businesses = spark.range(60).selectExpr("id AS business_id", f"id % {places} / 1e5 AS latitude", "180 AS longitude")
     assert business_regions(businesses).select("region_no").distinct().count() == places
+
+
+def test_regions_settle_inside_a_single_town(spark, tmp_path):
+    place = "40 + rand(1) / 9 AS latitude", "50 + rand(2) / 3 AS longitude"
+    town = spark.range(2000, numPartitions=2).selectExpr("id AS business_id", *place)
+    town.write.parquet(f"{tmp_path}/businesses.parquet")
+    with connect(tmp_path) as database:
+        database.register("result", business_regions(town).toArrow())
+        check_business_regions(database)
