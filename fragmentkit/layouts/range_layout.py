@@ -87,6 +87,5 @@ class RangeLayout(Layout):
         return bounds.withColumns({"key_column": F.lit(scheme.column), "is_routed": F.lit(is_routed)})
 
     def _open(self) -> tuple[RangeScheme, bool]:
-        fragments = sorted(self._read_metadata())
-        edges = (fragments[0].lower_edge, *(row.upper_edge for row in fragments))
-        return RangeScheme(edges, fragments[0].key_column), fragments[0].is_routed
+        fragments = self._read_metadata()
+        return RangeScheme.from_bounds(fragments, fragments[0].key_column), fragments[0].is_routed

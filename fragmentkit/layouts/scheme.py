@@ -1,10 +1,11 @@
 """The rule that sends a value to its range fragment."""
 
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fragmentkit.errors import require_positive_int
@@ -35,6 +36,11 @@ class RangeScheme:
         low, high = float(low), float(high)
         return cls((low, *equal_width_edges(low, high, count), high), column)
 
+    @classmethod
+    def from_bounds(cls, bounds: Iterable[Row], column: str = "rating") -> "RangeScheme":
+        """The scheme of adjoining fragments that are given by their `lower_edge` and `upper_edge`."""
+        return cls(tuple(sorted({edge for row in bounds for edge in (row.lower_edge, row.upper_edge)})), column)
+
     @property
     def count(self) -> int:
         return len(self.edges) - 1

@@ -56,8 +56,8 @@ def fit_offsets(
     partitions = min(shuffle_partitions(spark), total // partition_rows + 1)
     by_user, by_movie = concurrently(
         spark,
-        lambda: _Side(residuals, "userid", partitions, total),
-        lambda: _Side(residuals, "movieid", partitions, total),
+        lambda: KeyedRatings(residuals, "userid", partitions, total),
+        lambda: KeyedRatings(residuals, "movieid", partitions, total),
     )
     offset = F.expr("sum(residual - offset)") / (F.count("*") + damping)
     totals = F.count("*").alias("rating_count"), offset.alias("offset")
@@ -72,7 +72,7 @@ def fit_offsets(
         return Offsets(mean, materialize(users), movies)
 
 
-class _Side:
+class KeyedRatings:
     """Ratings partitioned by one key, ready to be joined with that key's offsets again and again.
 
     A key with more than a partition's fair share of the ratings is salted over all partitions. There cannot be
@@ -82,6 +82,7 @@ class _Side:
     def __init__(self, residuals: DataFrame, key: str, partitions: int, total: int):
         overfull = residuals.groupBy(key).count().where(F.col("count") > total / partitions)
         hot_keys = [row[key] for row in overfull.collect()]
+        self._partitions = partitions
         self._salts = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
         self._on = [key, "salt"] if hot_keys else [key]
         if hot_keys:
@@ -91,4 +92,5 @@ class _Side:
     def join(self, offsets: DataFrame) -> DataFrame:
         if "salt" in self._on:
             offsets = offsets.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return self.rows.join(offsets.hint("shuffle_hash"), self._on)
+        # Left to itself, Spark may move the ratings to the offsets' partitions instead.
+        return self.rows.join(offsets.repartition(self._partitions, *self._on).hint("shuffle_hash"), self._on)

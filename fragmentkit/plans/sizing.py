@@ -33,8 +33,10 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def spread_larger(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`spread` the side of a join that will not be broadcast, since even small inputs can give many pairs."""
-    return (spread(left), right) if estimated_bytes(left) >= estimated_bytes(right) else (left, spread(right))
+    """`spread` the larger side of a broadcast join, since even small inputs can give many pairs."""
+    if estimated_bytes(left) >= estimated_bytes(right):
+        return spread(left) if fits_broadcast(right) else left, right
+    return left, spread(right) if fits_broadcast(left) else right
 
 
 def pack(rows: DataFrame) -> DataFrame:

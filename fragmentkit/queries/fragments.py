@@ -7,7 +7,7 @@ from fragmentkit.jobs.fragmenting import RANGE_REPORT, Layouts, fragment_and_ins
 from fragmentkit.layouts import lookup
 from fragmentkit.layouts.range_layout import latest_rows
 from fragmentkit.layouts.round_robin import Rotation
-from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT
+from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT, RangeScheme
 from fragmentkit.layouts.workload import answer_queries, tune_edges
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.queries.inputs import labelled_reports, new_warehouse, read_table
@@ -207,3 +207,18 @@ JOIN spans USING (i, j)"""
 def tune_range_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five fragments, cut at tenths, under which the logged queries read the fewest rows."""
     return tune_edges(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_queries"))
+
+
+TUNED_RANGE_PARTITION_SQL = f"""
+SELECT load_seq, userid, movieid, rating, fragment
+FROM ratings JOIN ({TUNE_RANGE_EDGES_SQL}) ON rating <= upper_edge AND (rating > lower_edge OR fragment = 0)
+WHERE {VALID_RATING}"""
+
+
+def tuned_range_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings as stored in the five fragments that `tune_range_edges` chooses for the logged queries."""
+    warehouse = new_warehouse(spark, data_dir)
+    layout = Layouts.of(warehouse).by_range
+    scheme = RangeScheme.from_bounds(tune_range_edges(spark, data_dir).collect())
+    layout.create(warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), scheme)
+    return layout.rows()

@@ -5,12 +5,12 @@ import random
 import pytest
 
 from fragmentkit.models.categories import predict_categories
-from fragmentkit.models.offsets import fit_offsets
+from fragmentkit.models.offsets import KeyedRatings, fit_offsets
 from fragmentkit.models.recommendations import recommend_movies
 from fragmentkit.models.regions import business_regions
 from fragmentkit.models.training import hold_out_last
 from tests.comparing import assert_same_rows, connect
-from tests.helpers import RATINGS
+from tests.helpers import RATINGS, plan_of
 from tests.open_results import check_business_regions, plain_movie_scores
 
 
@@ -31,6 +31,13 @@ def test_salting_hot_users_and_movies_leaves_offsets_unchanged(spark, as_if_larg
     assert strangers.first().predicted_rating == model.mean
 
 
+def test_only_the_offsets_move_in_a_sweep(spark):
+    ratings = spark.range(90).selectExpr("id % 30 AS userid", "id AS movieid")
+    by_user = KeyedRatings(ratings, "userid", partitions=3, total=90)
+    plan = plan_of(by_user.join(spark.range(30).toDF("userid").repartition(8, "userid")))
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_heavy_user_gets_the_few_movies_that_are_left(spark):
     rated = [(1, movie) for movie in range(697)] + [(2, movie) for movie in range(690, 700)]
     training = spark.createDataFrame(rated + [(3, movie) for movie in range(700)], ["userid", "movieid"])
