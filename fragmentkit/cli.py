@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fragmentkit.jobs import business_reports, fragmenting, mixed_join, tables
+from fragmentkit.plans.scratch import scratch_scope
 from fragmentkit.session import get_session
 from fragmentkit.sources.ratings import append_rating_files
 from fragmentkit.sources.schemas import TABLE_SCHEMAS
@@ -22,7 +23,9 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        args.run(Warehouse(get_session(), args.warehouse, args.inputs), args)
+        spark = get_session()
+        with scratch_scope(spark):
+            args.run(Warehouse(spark, args.warehouse, args.inputs), args)
     except (PySparkException, Py4JJavaError, RuntimeError, LookupError, ValueError, OSError) as error:
         print(f"{args.job} failed: {error}", file=sys.stderr)
         return 1

@@ -10,6 +10,9 @@ from fragmentkit.layouts.scheme import FRAGMENT
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.sources.warehouse import Warehouse, metadata
 
+# A task writes one file per fragment. With more fragments than this, a shuffle is better than so many tiny files.
+MAX_FILES_PER_TASK = 16
+
 
 def is_declared(fragment_count: int) -> Column:
     return F.col(FRAGMENT).between(0, fragment_count - 1)
@@ -63,8 +66,10 @@ class Layout(ABC):
                 self.warehouse.ensure(self.name, like.withColumn(FRAGMENT, F.lit(0)).schema, FRAGMENT)
                 self._write_metadata(description)
 
-    def _write(self, placed: DataFrame, description: DataFrame, append: bool = False) -> None:
-        """Store rows and metadata together. Every task writes its own rows, so no fragment is a bottleneck."""
+    def _write(self, placed: DataFrame, fragment_count: int, description: DataFrame, append: bool = False) -> None:
+        """Store rows and metadata together. Many tasks write each fragment, so a large one is no bottleneck."""
+        if fragment_count > MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", FRAGMENT)
         write = self.warehouse.append if append else self.warehouse.replace
         with self.warehouse.transaction():
             concurrently(

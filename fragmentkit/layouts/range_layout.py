@@ -9,7 +9,7 @@ from fragmentkit.layouts.base import Layout
 from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT, RangeScheme
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.scratch import materialize, scratch_scope
-from fragmentkit.sources.warehouse import FILE, rejected
+from fragmentkit.sources.warehouse import FILE, is_in_files, rejected
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -23,8 +23,8 @@ class RangeLayout(Layout):
     scheme_name = "range"
 
     def create(self, rows: DataFrame, scheme: RangeScheme = FIVE_STARS) -> None:
-        """Replace the layout by those `rows` that have a fragment. Nothing is shuffled."""
-        self._write(scheme.route(rows), self._describe(scheme, is_routed=True))
+        """Replace the layout by those `rows` that have a fragment. A few fragments need no shuffle."""
+        self._write(scheme.route(rows), scheme.count, self._describe(scheme, is_routed=True))
 
     def ensure(self, like: DataFrame, scheme: RangeScheme = FIVE_STARS) -> None:
         """Create the layout empty, with the columns of `like`, unless it exists."""
@@ -35,7 +35,7 @@ class RangeLayout(Layout):
 
         Some may be misplaced, so searches read every fragment until the layout is repaired or resized.
         """
-        self._write(stored, self._describe(scheme, is_routed=False))
+        self._write(stored, scheme.count, self._describe(scheme, is_routed=False))
 
     def scheme(self) -> RangeScheme:
         return self._open()[0]
@@ -79,7 +79,7 @@ class RangeLayout(Layout):
             won, lost = duels.where("_won"), duels.where("NOT _won")
             # At most one name per file of the table, all of which Spark has just listed.
             files = [row[FILE] for row in won.select(FILE).distinct().collect()]
-            kept = stored.where(F.col(FILE).isin(files)).drop(FILE).join(won, keys, "left_anti")
+            kept = stored.where(is_in_files(files)).drop(FILE).join(won, keys, "left_anti")
             self.warehouse.swap_files(self.name, files, kept.unionByName(offered.join(lost, keys, "left_anti")))
 
     def _describe(self, scheme: RangeScheme, is_routed: bool) -> DataFrame:

@@ -56,7 +56,7 @@ class RoundRobinLayout(Layout):
 
     def adopt(self, balanced: DataFrame, rotation: Rotation) -> None:
         """Replace the layout by rows whose fragments already have the sizes that `rotation` implies."""
-        self._write(balanced, rotation.describe(self.warehouse.spark))
+        self._write(balanced, rotation.fragment_count, rotation.describe(self.warehouse.spark))
 
     def rotation(self) -> Rotation:
         (row,) = self._read_metadata()
@@ -78,4 +78,4 @@ class RoundRobinLayout(Layout):
         fragment = F.expr(f"int(({_TURN} - 1 + {before.next_insert}) % {before.fragment_count})")
         after = Rotation(before.fragment_count, before.row_count + numbered.total)
         dealt = numbered.rows.withColumn(FRAGMENT, fragment).drop(_TURN)
-        self._write(dealt, after.describe(self.warehouse.spark), append)
+        self._write(dealt, after.fragment_count, after.describe(self.warehouse.spark), append)

@@ -77,7 +77,10 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
             lines = lines.where(F.col("file_name").isin([row.file_name for row in unlisted]))
         parsed = parse_rating_lines(lines)
         good = with_status(parsed, LOADED).select(*RATING_COLUMNS)
-        warehouse.append_all({table: good, rejected(table): rejected_lines(parsed), log: _log_entries(parsed)})
+        # The log and the quarantine share one scan, of which only the rejected lines keep their text.
+        rejected_text = F.when(F.col("status") == REJECTED, F.col("line")).alias("line")
+        with cached(parsed.select("file_name", "status", rejected_text)) as outcomes:
+            warehouse.append_all({table: good, rejected(table): rejected_lines(outcomes), log: _log_entries(outcomes)})
     return warehouse.read(log)
 
 

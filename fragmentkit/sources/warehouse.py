@@ -51,6 +51,11 @@ def metadata(table: str) -> str:
     return f"{table}_metadata"
 
 
+def is_in_files(files: Sequence[str]) -> Column:
+    """Whether a row's `FILE` is among `files`. The names are URL-escaped, so they can stand in SQL as they are."""
+    return F.expr(f"{FILE} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+
 class Warehouse:
     """The tables under `path`.
 
@@ -119,7 +124,7 @@ class Warehouse:
         scan = reader.parquet(*(self._folder(name, write_id) for write_id in table["folders"]))
         rows = scan.select(*columns, _file_name().alias(FILE))
         retired = [file for files in table["folders"].values() for file in files]
-        return rows.where(~F.col(FILE).isin(retired)) if retired else rows
+        return rows.where(~is_in_files(retired)) if retired else rows
 
     def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless one of that name exists."""

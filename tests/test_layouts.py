@@ -76,11 +76,18 @@ def test_creating_again_replaces_and_a_failure_keeps_the_layout(by_range, rating
     assert by_range.warehouse.tables() == []
 
 
+def test_many_fragments_do_not_multiply_the_files(spark, by_range):
+    rows = spark.range(2000, numPartitions=8).selectExpr("id % 50 / 10 AS rating")
+    by_range.create(rows, RangeScheme.equal_width(25))
+    assert len(by_range.rows().inputFiles()) == 25 and by_range.rows().count() == 2000
+
+
 def test_dealing_does_not_depend_on_how_the_input_is_stored(dealt, ratings, as_if_large):
     for stored in (ratings.coalesce(1), ratings.repartition(7), ratings.orderBy(F.desc("load_seq"))):
         dealt.create(stored, "load_seq", 3)
         assert fragments_of(dealt.rows()) == [turn % 3 for turn in range(11)]
         assert dealt.rotation().next_insert == 2
+    assert_same_rows(dealt.reconstruct(), HALF_STEPS)
 
 
 def test_one_batch_equals_single_inserts(spark, warehouse, ratings):

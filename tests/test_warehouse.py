@@ -63,6 +63,8 @@ def test_swapped_files_are_no_longer_read_and_compaction_keeps_the_rest(spark, w
         warehouse.append("t", spark.range(start, start + 2, numPartitions=1))
     middle = warehouse.read_with_files("t").where("id = 10").first()[FILE]
     warehouse.swap_files("t", [middle], spark.range(99, 100))
+    # The retired file is ruined on purpose, so that opening it would fail.
+    Path(warehouse.path, "t", f"_write={middle}").write_bytes(b"not parquet")
     warehouse.compact("t")
     assert ids(warehouse, "t") == [0, 1, 20, 21, 99]
     assert len(warehouse.read("t").inputFiles()) == 1
