@@ -63,7 +63,7 @@ def _shared_likes(likes: DataFrame) -> DataFrame:
 
 
 def _best_by_heavy_fans(movies: DataFrame, bits: int, count: int, min_shared_fans: int) -> DataFrame:
-    """The pairs that could reach the top with heavy fans alone.
+    """Each movie's `count` best partners by heavy fans alone. Any other needs a light fan in common to beat them.
 
     Among partners with the same mask, fewer fans mean a greater similarity. So only the first `count` of each
     mask matter, plus one because a movie is not its own partner. Two masks meet at their lowest common bit.
@@ -74,7 +74,9 @@ def _best_by_heavy_fans(movies: DataFrame, bits: int, count: int, min_shared_fan
     seekers, partners = spread(eligible).selectExpr("*", set_bits), _as_other(leaders.selectExpr("*", set_bits))
     met = balanced_join(seekers, partners, ["bit"]).withColumn("common", F.expr("mask & other_mask"))
     once = met.where("(common & -common) = shiftleft(1L, bit) AND movieid != other_movieid")
-    return _as_pairs(once.where(F.bit_count("common") >= min_shared_fans), light_fans=0)
+    qualified = once.withColumn("shared", F.bit_count("common")).where(F.col("shared") >= min_shared_fans)
+    order = [F.expr("shared / (fans + other_fans - shared)").desc(), "other_movieid"]
+    return _as_pairs(first_rows(qualified, ["movieid"], order, count), light_fans=0)
 
 
 def _as_other(movies: DataFrame) -> DataFrame:
