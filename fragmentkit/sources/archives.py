@@ -11,6 +11,9 @@ from fragmentkit.plans.scratch import new_folder
 from fragmentkit.sources.locations import Location
 from fragmentkit.sources.text import TextFiles
 
+# Spark's line reader drops this character at the start of a file.
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def unpack_lines(lines: DataFrame, order_by: str | None = None) -> TextFiles:
     """Write the column `line` as text files; in file name order they follow `order_by`, if given."""
@@ -49,12 +52,13 @@ def unpack_bodies(files: DataFrame) -> str:
 
 
 def _write_text(lines: DataFrame, *partition_by: str) -> TextFiles:
-    """A line that itself holds a line feed must stay one line; such a delivery gets a line end of its own."""
+    """Write plain text files, or files with framed lines if any line turns out not to survive in plain ones."""
     spark, seen = lines.sparkSession, Observation()
     files = TextFiles(new_folder(spark, "delivery"))
-    watched = lines.observe(seen, F.bool_or(F.col("line").contains(files.line_end)).alias("line_feed"))
-    watched.write.partitionBy(*partition_by).text(files.path)
-    if seen.get["line_feed"]:
-        files = TextFiles(new_folder(spark, "delivery"), line_end=f"\x1e{uuid.uuid4().hex}\n")
-        lines.write.partitionBy(*partition_by).text(files.path, lineSep=files.line_end)
+    is_fragile = F.col("line").contains("\n") | F.col("line").startswith(BYTE_ORDER_MARK)
+    lines.observe(seen, F.bool_or(is_fragile).alias("fragile")).write.partitionBy(*partition_by).text(files.path)
+    if seen.get["fragile"]:
+        files = TextFiles(new_folder(spark, "delivery"), line_end=f"\x1e{uuid.uuid4().hex}\n", line_start=">")
+        framed = lines.withColumn("line", F.concat(F.lit(files.line_start), "line"))
+        framed.write.partitionBy(*partition_by).text(files.path, lineSep=files.line_end)
     return files

@@ -32,12 +32,14 @@ TEXT_OUTPUT_ENTRIES = "{part-*.txt,_SUCCESS,_temporary,.*.crc}"
 class TextFiles:
     """A text file, a folder of them, or a glob.
 
-    Only `line_end` ends a line, so by default a carriage return is data. A file that is too large for one
-    writer may come as a folder of parts named `file_name=<name>`. Pass a stream `reader` to get a stream.
+    Only `line_end` ends a line, so by default a carriage return is data. `line_start` is a prefix of every line
+    that reading leaves out. A file that is too large for one writer may come as a folder of parts named
+    `file_name=<name>`. Pass a stream `reader` to get a stream.
     """
 
     path: str
     line_end: str = "\n"
+    line_start: str = ""
 
     @classmethod
     def of(cls, source: "str | TextFiles") -> "TextFiles":
@@ -47,7 +49,8 @@ class TextFiles:
         """One row per line: `file_name`, `line`, and the `file_path` and `block_start` it was read from."""
         by_line = (reader or spark.read).format("text").option("lineSep", self.line_end)
         origin = "_metadata.file_path", "_metadata.file_block_start AS block_start"
-        return self._scan(spark, by_line, "value string", "value AS line", *origin)
+        line = f"substring(value, {len(self.line_start) + 1})" if self.line_start else "value"
+        return self._scan(spark, by_line, "value string", f"{line} AS line", *origin)
 
     def bodies(self, spark: SparkSession, reader: Reader | None = None) -> DataFrame:
         """One row per file: `file_name` and `body`. Spark passes over files of length 0."""

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fragmentkit.functions.salts import row_salt
 from fragmentkit.operators import components, similarity
 from fragmentkit.operators.joins import balanced_join, equi_join
 from fragmentkit.operators.tagged_joins import join_relations
@@ -41,6 +42,12 @@ def test_hot_key_is_spread_and_no_pair_is_lost_or_doubled(spark, as_if_large, le
     assert plan_of(balanced).count(") Exchange") == 2
 
 
+def test_salt_is_the_same_when_a_retried_task_meets_its_rows_in_another_order(spark):
+    rows = spark.range(100, numPartitions=4)
+    retried = rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(retried.select("id", row_salt(retried)), rows.select("id", row_salt(rows)))
+
+
 def test_left_join_never_doubles_a_left_row(spark, as_if_large):
     left, right = keyed(spark, "a", 0, 100), keyed(spark, "b", 200_000, 50)
     assert_same_rows(balanced_join(left, right, ["key"], "left"), left.join(right, "key", "left"))

@@ -103,8 +103,9 @@ def test_bad_json_line_spoils_only_itself(warehouse, tmp_path):
     assert warehouse.read("shops_rejected").count() == 1
 
 
-def test_unpacked_lines_read_back_exactly(spark):
-    lines = [("plain",), ("",), ("ends\r",), ("two\nlines",), ("\n",)]
+@pytest.mark.parametrize("odd_lines", [[], ["two\nlines", "\n"], ["\N{ZERO WIDTH NO-BREAK SPACE}marked"]])
+def test_unpacked_lines_read_back_exactly(spark, odd_lines):
+    lines = [(line,) for line in (*odd_lines, "plain", "", "ends\r")]
     assert_same_rows(unpack_lines(spark.createDataFrame(lines, "line string")).lines(spark).select("line"), lines)
 
 
