@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.scratch import materialize
+from fragmentkit.plans.sizing import SMALLEST_SCAN_BYTES, estimated_bytes
 
 # A task holds at most about this many edges in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -74,5 +75,5 @@ def _solve_shares(edges: DataFrame, locality: Column) -> DataFrame:
             yield solve(chunk)
 
     placed = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"), locality.alias("home"))
-    shares = placed.hint("rebalance", "home").sortWithinPartitions("home").drop("home")
-    return shares.mapInArrow(solve_in_chunks, "node bigint, root bigint")
+    shares = placed.coalesce(1) if estimated_bytes(edges) <= SMALLEST_SCAN_BYTES else placed.hint("rebalance", "home")
+    return shares.sortWithinPartitions("home").drop("home").mapInArrow(solve_in_chunks, "node bigint, root bigint")

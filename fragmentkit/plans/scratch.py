@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="fragmentkit-")
     if not in_use:
@@ -58,14 +58,21 @@ def outliving_scope() -> Iterator[None]:
         _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table and return a scan of it.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table, with the writer's `options`, and return a scan of it.
 
     The scan prunes columns and has a measured size, so later joins broadcast it only if it is small.
     """
-    folder = _scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, _scratch_folder(rows.sparkSession), options)
+
+
+def materialize_result(
+    spark: SparkSession, steps: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`materialize` what `steps` returns, and remove the intermediate tables that it wrote on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(spark):
+        return _stored(steps(), folder, options)
 
 
 def materialize_each(rows: DataFrame, column: str, values: Sequence[int]) -> list[DataFrame]:
@@ -94,6 +101,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: str, options: Mapping[str, str] | None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     scope = _scope_folder.get()
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
