@@ -32,6 +32,11 @@ def sha256(value: Column) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
+def lower_hex(value: Column) -> Column:
+    """Avoids `lower`, whose first use makes every executor build Unicode case tables for several seconds."""
+    return F.translate(F.hex(value), "ABCDEF", "abcdef")
+
+
 def document_key() -> Column:
     """Stands for a row's id and text together. It is never null, and it sorts by id with a null id last."""
     content = F.xxhash64(doc_id(), raw_text()).alias("content")
