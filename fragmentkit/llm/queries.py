@@ -1,15 +1,65 @@
-"""Ready-made runs of every operator over a folder of Parquet tables."""
+"""Ready-made runs of every operator over a folder of Parquet tables, some beside DuckDB SQL for their result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragmentkit.llm.classifier import train_classifier
+from fragmentkit.llm.decontamination import flag_contaminated
+from fragmentkit.llm.documents import doc_id, lower_hex, raw_text
+from fragmentkit.llm.exact_dedup import exact_duplicates
+from fragmentkit.llm.language_id import identify_language, train_language_models
+from fragmentkit.llm.line_dedup import remove_repeated_lines
+from fragmentkit.llm.mixing import cyclic_weights, draw_copies, word_count
+from fragmentkit.llm.near_dedup import near_duplicates
+from fragmentkit.llm.quality import score_quality
+from fragmentkit.llm.sharding import assign_shards
 from fragmentkit.llm.substring_dedup import remove_repeated_passages
 
+SHARDS = 16
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the newest one that has the same text, which is the one that stays."""
+    judged = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return judged.withColumn("text_sha256", lower_hex(F.col("digest"))).drop("digest")
+
+
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth keeping: likely of good quality, and likely not toxic.
+
+    Documents have no address, so the source stands for the host, and its section in one language for the path.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    classifier = train_classifier(docs, read_table(spark, data_dir, "labels"), ["quality", "toxic"])
+    return score_quality(docs, classifier, F.col("source"), F.col("lang")).selectExpr(
+        "doc_id",
+        "quality.posterior >= 0.5 AND toxic.posterior <= 0.5 AS keep",
+        "quality.posterior AS quality",
+        "toxic.posterior AS toxicity",
+        "quality.evidence AS text_quality",
+        "quality.host_rate AS host_quality",
+        "quality.path_rate AS path_quality",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near duplicates: five-word shingles, weighted Jaccard similarity from 0.8."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document loses to 100-byte strings that start earlier, and a digest of what is left."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
@@ -19,3 +69,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and where the closest one is."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document. The balance is by rows, so no shard is stated for a grown ring."""
+    size = (F.octet_length(raw_text()).cast("bigint") + 1).alias("size")
+    checksum = F.crc32(raw_text().cast("binary")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select(doc_id(), size, checksum)
+    return assign_shards(docs, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that came earlier, exactly or within up to three edits."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, with sources weighted 5, 2, 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select(doc_id(), "source", word_count().alias("size"))
+    drawn = draw_copies(sized, cyclic_weights(docs, SOURCE_WEIGHTS), F.col("size"))
+    return drawn.selectExpr("doc.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models that never saw the quarter of them that is marked `held_out`."""
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    docs = read_table(spark, data_dir, "documents").select(doc_id(), held_out.alias("held_out"), "text", "lang")
+    models = train_language_models(docs.where("NOT held_out"))
+    return identify_language(docs.drop("lang"), models).drop("text")
