@@ -15,22 +15,19 @@ def is_open(chances: np.ndarray) -> np.ndarray:
 def fly(chances: np.ndarray, sizes: np.ndarray, leave: int, random: np.random.Generator) -> np.ndarray:
     """Decide all but `leave` units, at least two, keeping both totals and every unit's expectation as they are.
 
-    Any three open units have a direction that changes neither total. They move along it, forwards or backwards with
-    the odds that make the move fair, until one reaches 0 or 1. Disjoint triples move at the same time.
+    Each step takes a direction in the null space of the two totals, and follows it, forwards or backwards with the
+    odds that make the move fair, until some unit reaches 0 or 1. The direction moves the largest open unit and lets
+    all others share in making up for it. So large units are decided first, and small ones are left for the landing.
     """
-    chances = chances.copy()
-    while len(undecided := np.flatnonzero(is_open(chances))) > leave:
-        units = undecided[: 3 * min(len(undecided) // 3, len(undecided) - leave)].reshape(-1, 3)
-        now, size = chances[units], sizes[units].astype(np.float64)
-        direction = np.roll(size, -1, axis=1) - np.roll(size, 1, axis=1)
-        direction[~direction.any(axis=1)] = [1, -1, 0]
-
+    chances, units = chances.copy(), np.argsort(-sizes, kind="stable")
+    while len(units := units[is_open(chances[units])]) > leave:
+        now = chances[units]
+        direction = _balanced_direction(sizes[units], now * (1 - now))
         with np.errstate(divide="ignore"):
-            ahead = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
-            back = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        step = np.where(random.random(len(units)) * (ahead + back) < back, ahead, -back)
-        moved = now + step[:, None] * direction
-        chances[units] = np.where(np.minimum(moved, 1 - moved) < SETTLED, np.round(moved), moved)
+            ahead = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min()
+            back = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min()
+        moved = now + direction * (ahead if random.random() * (ahead + back) < back else -back)
+        chances[units] = np.where(np.minimum(moved, 1 - moved) < SETTLED, moved > 0.5, moved)
     return chances
 
 
@@ -43,3 +40,13 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         token_gap = np.abs((gaps * sizes[units]).sum(axis=1)) / max(sizes.mean(), 1)
         chances[units] = roundings[np.argmin(token_gap + DOCUMENT_GAP_COST * np.abs(gaps.sum(axis=1)))]
     return chances
+
+
+def _balanced_direction(sizes: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+    """A move of the first of three or more units by falling size, offset by the others as their `leeway` allows."""
+    shares = leeway[1:] / leeway[1:].sum()
+    if sizes[1] == sizes[-1]:
+        # Units of one size can only make up for one of their own.
+        return np.concatenate([[0, 1], -shares[1:] / shares[1:].sum()])
+    gaps = sizes - sizes[-1] - (shares * (sizes[1:] - sizes[-1])).sum()
+    return np.concatenate([[1], -shares * (1 + gaps[0] * gaps[1:] / (shares * gaps[1:] ** 2).sum())])

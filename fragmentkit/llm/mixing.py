@@ -124,10 +124,9 @@ def _round_fractions(units: DataFrame, most_flights: int) -> DataFrame:
 
 
 def _fly(units: pa.Table) -> pa.Table:
-    """Units of like size move together, which also keeps the spread of lengths."""
-    units = units.sort_by([("size", "descending"), ("lot", "ascending")])
+    units = units.sort_by("lot")
     sizes, flights = units["size"].to_numpy(), units["flights"][0].as_py()
     random = np.random.default_rng([flights, units["lot"][0].as_py() % 2**64])
     chances = fly(units["chance"].to_numpy(), sizes, LANDING_UNITS, random)
-    chances = np.abs(land(chances, sizes) if flights == 1 else chances)
+    chances = land(chances, sizes) if flights == 1 else chances
     return units.drop_columns(["flight", "chance"]).append_column("chance", [chances])
