@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their text is made up from random syllables."""
 
 import random
+from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +60,13 @@ def odd_rows() -> list[tuple]:
         (-(2**63), "12345 !!! \x00 \U0001f600", None, ""),
         (2**63 - 1, prose(rng, 30, "east"), "east", "é"),
     ]
+
+
+def classes_of(count: int, is_linked: Callable[[int, int], bool]) -> list[int]:
+    """For each of `count` items, the first item that a chain of links connects it to, by trying all pairs."""
+    classes = list(range(count))
+    for a, b in combinations(range(count), 2):
+        if classes[a] != classes[b] and is_linked(a, b):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if label == high else label for label in classes]
+    return classes
