@@ -1,5 +1,9 @@
 """Fragmented tables, large sorts and joins, and business search, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from fragmentkit.layouts.lookup import point_query, range_query
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.round_robin import RoundRobinLayout
@@ -13,7 +17,10 @@ from fragmentkit.sources.movies import load_movies
 from fragmentkit.sources.ratings import load_ratings
 from fragmentkit.sources.warehouse import Warehouse
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "RangeLayout",

@@ -1,11 +1,22 @@
 """Small file operations on any file system that Spark can reach."""
 
+import os
 import re
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems whose rename is atomic and refuses to overwrite.
+SAFE_RENAME_SCHEMES = ("hdfs", "webhdfs", "viewfs", "abfs", "abfss")
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Location:
     """A path, resolved with the session's own file system settings and credentials."""
@@ -15,6 +26,13 @@ class Location:
         self.hadoop_path = self._path_class(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The whole path with its scheme, as Spark reports it for files."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def scheme(self) -> str:
+        return self.qualified().partition(":")[0]
+
     def mounted_path(self) -> Path | None:
         """The path for plain file operations, or None on a file system that only Spark's connectors can reach."""
         uri = self.file_system.makeQualified(self.hadoop_path).toUri()
@@ -25,8 +43,10 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.hadoop_path.toString())
-        return len(self.file_system.globStatus(self._path_class(f"{folder}/{pattern}")) or ())
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def has(self, name: str) -> bool:
         return self.file_system.exists(self.hadoop_path.suffix(f"/{name}"))
@@ -39,11 +59,39 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole in this folder. Returns False if the name is already taken."""
-        draft = self.hadoop_path.suffix(f"/.draft-{uuid.uuid4().hex}")
-        stream = self.file_system.create(draft, False)
+        """Make a file appear whole in this folder, or return False if the name is taken.
+
+        Taking the name is one exclusive step: a hard link on a mounted file system, a rename where that refuses to
+        overwrite, and otherwise the creation of an object, which a store shows only when it is complete.
+        """
+        mounted, draft = self.mounted_path(), f".draft-{uuid.uuid4().hex}"
+        try:
+            if mounted:
+                mounted.mkdir(parents=True, exist_ok=True)
+                (mounted / draft).write_bytes(text.encode())
+                try:
+                    os.link(mounted / draft, mounted / name)
+                finally:
+                    (mounted / draft).unlink()
+            elif self.scheme() in SAFE_RENAME_SCHEMES:
+                self._create(draft, text)
+                source, target = (self.hadoop_path.suffix(f"/{file}") for file in (draft, name))
+                return not self.has(name) and self.file_system.rename(source, target)
+            else:
+                self._create(name, text)
+        except (FileExistsError, Py4JJavaError):
+            if not self.has(name):
+                raise
+            return False
+        return True
+
+    def _matches(self, pattern: str) -> Sequence:
+        folder = escape_glob(self.hadoop_path.toString())
+        return self.file_system.globStatus(self._path_class(f"{folder}/{pattern}")) or ()
+
+    def _create(self, name: str, text: str) -> None:
+        stream = self.file_system.create(self.hadoop_path.suffix(f"/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self.file_system.rename(draft, self.hadoop_path.suffix(f"/{name}"))
