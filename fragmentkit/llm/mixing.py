@@ -124,9 +124,14 @@ def _round_fractions(units: DataFrame, most_flights: int) -> DataFrame:
 
 
 def _fly(units: pa.Table) -> pa.Table:
-    units = units.sort_by("lot")
+    units = units.sort_by([("size", "descending"), ("lot", "ascending")])
     sizes, flights = units["size"].to_numpy(), units["flights"][0].as_py()
     random = np.random.default_rng([flights, units["lot"][0].as_py() % 2**64])
-    chances = fly(units["chance"].to_numpy(), sizes, LANDING_UNITS, random)
-    chances = land(chances, sizes) if flights == 1 else chances
+    chances = units["chance"].to_numpy().copy()
+    # The largest unit may prove too large to settle, so a few of graded sizes are saved as its counterweights.
+    ranks = np.unique(np.geomspace(1, max(len(sizes) // 2, 1), LANDING_UNITS // 2).round().astype(int))
+    flying = np.setdiff1d(np.arange(len(sizes)), ranks)
+    chances[flying] = fly(chances[flying], sizes[flying], LANDING_UNITS - len(ranks), random)
+    if flights == 1:
+        chances = land(chances, sizes)
     return units.drop_columns(["flight", "chance"]).append_column("chance", [chances])
