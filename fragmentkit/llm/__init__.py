@@ -4,10 +4,3 @@ A document table has an integer `doc_id` and a `text`, and for some operators a
 operator says otherwise, a null text is an empty one, a null `doc_id` is the last choice when one row has to be
 picked, further columns are ignored or passed on whatever their names, and no rows give no rows.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

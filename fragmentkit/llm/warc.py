@@ -4,14 +4,12 @@ Tasks stream the files through PyArrow's file systems, so a folder may be on a s
 """
 
 import hashlib
-import io
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,7 @@ from fragmentkit.llm.kernels.warc_format import CHUNK, chunks, gzip_member, reso
 from fragmentkit.llm.staging import stage
 from fragmentkit.plans.sizing import cores
 from fragmentkit.sources.locations import Location
+from fragmentkit.sources.task_files import file_system_of, open_for_reading
 
 # Files are read in ranges of this size, so one huge file is shared among many tasks.
 RANGE_BYTES = 128 << 20
@@ -48,13 +47,13 @@ def write_warc(pages: DataFrame, folder: str, date: str, gzipped: bool = True) -
     """
     if Location(pages.sparkSession, folder).count("*"):
         raise FileExistsError(f"{folder} is not empty")
-    address = _qualified(pages.sparkSession, folder)
+    address = Location(pages.sparkSession, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         if (first := next(rows, None)) is None:
             return
-        files, root = _open_folder(address)
+        files, root = file_system_of(address)
         name = f"pages-{TaskContext.get().partitionId():06}.warc{'.gz' * gzipped}"
         draft, records = f"{root}/.draft-{uuid.uuid4().hex}", 0
         with files.open_output_stream(draft, compression=None, buffer_size=CHUNK) as out:
@@ -66,7 +65,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, gzipped: bool = True) -
         files.move(draft, f"{root}/{name}")
         yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
-    files, root = _open_folder(address)
+    files, root = file_system_of(address)
     files.create_dir(root)
     page_id, url, html = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("page_id", "url", "html"))
     fields = pages.select(page_id, F.make_valid_utf8(url), html.cast("binary")).toDF("page_id", "url", "html")
@@ -79,14 +78,13 @@ def hash_spans(spark: SparkSession, replicas: Sequence[str]) -> DataFrame:
     A `.warc.gz` file has one gzip member for each record. `replica` is the index of the folder, and `file` the path
     below it. A span `is_record` if its framing, its gzip checksum and its block digest all hold.
     """
-    addresses = [_qualified(spark, folder) for folder in replicas]
+    addresses = [Location(spark, folder).qualified() for folder in replicas]
     listed = stage(reduce(DataFrame.union, (_list(spark, address, index) for index, address in enumerate(addresses))))
     ranges = listed.withColumn("start", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {RANGE_BYTES}))"))
     tasks = max(2 * cores(spark), (listed.select(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
 
     def read(replica: int, file: str, size: int, start: int) -> Iterator[tuple]:
-        files, root = _open_folder(addresses[replica])
-        with io.BufferedReader(files.open_input_file(f"{root}/{file}"), CHUNK) as stream:
+        with open_for_reading(f"{addresses[replica]}/{file}") as stream:
             for offset, end, headers in scan(stream, size, start, start + RANGE_BYTES, file.endswith(".gz")):
                 digest = hashlib.sha256()
                 for chunk in chunks(stream, offset, end):
@@ -106,14 +104,3 @@ def _list(spark: SparkSession, address: str, replica: int) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     below = F.substr("path", F.lit(len(address) + 2)).alias("file")
     return reader.load(address).select(F.lit(replica).alias("replica"), below, F.col("length").alias("size"))
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    location = Location(spark, folder)
-    return location.file_system.makeQualified(location.hadoop_path).toString()
-
-
-def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
