@@ -14,6 +14,8 @@ from fragmentkit.plans.sizing import shuffle_partitions
 
 # Every sweep visits every partition twice, so small inputs are not cut finer than this.
 MIN_PARTITION_ROWS = 100_000
+# A partition has at most as many offsets as ratings. Up to this many are joined through a hash table in memory.
+MAX_HASHED_ROWS = 4_000_000
 
 
 class Offsets(NamedTuple):
@@ -83,6 +85,7 @@ class KeyedRatings:
         overfull = residuals.groupBy(key).count().where(F.col("count") > total / partitions)
         hot_keys = [row[key] for row in overfull.collect()]
         self._partitions = partitions
+        self._strategy = "shuffle_hash" if total / partitions <= MAX_HASHED_ROWS else "merge"
         self._salts = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
         self._on = [key, "salt"] if hot_keys else [key]
         if hot_keys:
@@ -93,4 +96,4 @@ class KeyedRatings:
         if "salt" in self._on:
             offsets = offsets.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         # Left to itself, Spark may move the ratings to the offsets' partitions instead.
-        return self.rows.join(offsets.repartition(self._partitions, *self._on).hint("shuffle_hash"), self._on)
+        return self.rows.join(offsets.repartition(self._partitions, *self._on).hint(self._strategy), self._on)

@@ -1,18 +1,15 @@
 """Recommendations from taste groups.
 
-Users are clustered by which well-known movies they have rated. Each group then ranks all movies by how many of
+Users are clustered by all the movies that they have rated. Each group then ranks all movies by how many of
 its members rated them, and a user gets the first movies of that ranking that are new to them. No user is ever
 scored against the whole catalogue, and no two movies or users are paired, so the work is linear in the ratings.
 """
 
-import math
-
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.operators.ordering import number_rows
@@ -20,8 +17,10 @@ from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.scratch import materialize
 from fragmentkit.plans.sizing import spread
 
-# How many of the most rated movies describe a user's taste. All other movies are still ranked and recommended.
-LANDMARKS = 2000
+# Every movie is hashed, with a sign, to one of this many features, which keeps the likeness of users unbiased.
+FEATURES = 1 << 15
+# One more feature that all users have, so that nobody's vector is zero.
+COMMON_WEIGHT = 1e-3
 # The weight of overall popularity beside a group's own counts, for a group of average size.
 POPULARITY_WEIGHT = 0.2
 # A ranking is searched in pages of this many places, which bounds every list that is built for a user.
@@ -47,33 +46,34 @@ def recommend_movies(
 
 
 def taste_groups(rated: DataFrame, popularity: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each user's `taste` and number of `rated` movies. Users with no landmark share the extra group `groups`."""
-    landmarks = popularity.orderBy(F.desc("raters"), "movieid").limit(LANDMARKS).collect()
-    vocabulary = [str(row.movieid) for row in landmarks]
-    words = F.expr(f"collect_list(if(movieid IN ({', '.join(vocabulary) or 'NULL'}), string(movieid), NULL)) AS words")
-    profiles = materialize(rated.groupBy("userid").agg(F.count("*").alias("rated"), words))
-    described = profiles.where("size(words) > 0")
-    undescribed = profiles.where("size(words) = 0").selectExpr("userid", "rated", f"{groups} AS taste")
-    if not landmarks:
-        return undescribed
-    # The more users rate a movie, the less it says about any one of them.
-    weights = [1 / math.sqrt(row.raters) for row in landmarks]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"),
-        KMeans(k=groups, seed=seed, initMode="random", maxIter=10, distanceMeasure="cosine", predictionCol="taste"),
-    ]
-    clustered = Pipeline(stages=stages).fit(spread(described)).transform(described)
-    return materialize(clustered.select("userid", "rated", "taste").union(undescribed))
+    """Each user's `taste`, learned from every one of their ratings, and their number of `rated` movies."""
+    # The more users rate a movie, the less it says about any one of them; with a single rater it links nobody.
+    weighed = balanced_join(rated, popularity, ["movieid"]).selectExpr(
+        "userid",
+        f"int(pmod(xxhash64(movieid), {FEATURES})) AS feature",
+        "signum(xxhash64(movieid)) * sqrt(raters - 1) / raters AS weight",
+    )
+    entries = weighed.groupBy("userid", "feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("rated"))
+    listed = F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("entries")
+    sparse = f"""struct(0Y AS type, {FEATURES + 1} AS size, array_append(entries.feature, {FEATURES}) AS indices,
+        array_append(entries.weight, {COMMON_WEIGHT}D) AS values) AS features"""
+    users = entries.groupBy("userid").agg(F.sum("rated").alias("rated"), listed)
+    vector = F.from_json(F.to_json(F.struct(F.expr(sparse))), StructType().add("features", VectorUDT()))["features"]
+    profiles = materialize(users.select("userid", "rated", vector.alias("features")))
+    if profiles.isEmpty():
+        return profiles.selectExpr("userid", "rated", "0 AS taste")
+    clustering = KMeans(k=groups, seed=seed, initMode="random", maxIter=10, distanceMeasure="cosine")
+    clustered = clustering.fit(spread(profiles)).transform(profiles)
+    return materialize(clustered.selectExpr("userid", "rated", "prediction AS taste"))
 
 
 def _rankings(grouped: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:
     """Every movie's `score` and `place`, from 0, in the ranking of every taste group."""
-    entries = popularity.selectExpr(f"explode(sequence(0, {groups})) AS taste", "movieid", "raters", "0 AS votes")
+    entries = popularity.selectExpr(f"explode(sequence(0, {groups - 1})) AS taste", "movieid", "raters", "0 AS votes")
     score = F.expr(f"sum(votes) + sum(raters) * {POPULARITY_WEIGHT}D / {groups} AS score")
     scores = entries.union(grouped.selectExpr("taste", "movieid", "0", "1")).groupBy("taste", "movieid").agg(score)
     ordered, total = number_rows(scores, ["taste", F.desc("score"), "movieid"], "place")
-    return materialize(ordered.withColumn("place", F.expr(f"place - 1 - taste * {total // (groups + 1)}L")))
+    return materialize(ordered.withColumn("place", F.expr(f"place - 1 - taste * {total // groups}L")))
 
 
 def _first_unseen_places(tastes: DataFrame, seen: DataFrame, count: int) -> DataFrame:

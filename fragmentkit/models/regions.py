@@ -13,7 +13,6 @@ from fragmentkit.plans.scratch import materialize
 # Starting centres are chosen on a map of cubes of this side, of which fewer than 5,000 touch the sphere.
 MAP_CUBE_SIDE = 1 / 16
 MAP_RESTARTS, MAP_STEPS = 12, 20
-MAX_PASSES = 200
 
 
 def business_regions(businesses: DataFrame, count: int = 5, tolerance: float = 0.001, seed: int = 0) -> DataFrame:
@@ -22,6 +21,8 @@ def business_regions(businesses: DataFrame, count: int = 5, tolerance: float = 0
     Centres move until one more move would lower the sum of squared distances by less than `tolerance` of it.
     """
     require_positive_int(count, "the number of regions")
+    if not tolerance > 0:
+        raise ValueError(f"the tolerance must be positive, got {tolerance!r}")
     points = materialize(with_unit_vector(located(businesses)).select("business_id", *AXES))
     centres = _refine(points, _starting_centres(points, count, np.random.default_rng(seed)), tolerance)
     x, y, z = centres.T
@@ -35,14 +36,17 @@ def business_regions(businesses: DataFrame, count: int = 5, tolerance: float = 0
 
 
 def _refine(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
-    """Lloyd's passes over all points. An empty region restarts at the point that is worst served."""
+    """Lloyd's passes over all points until they settle, which they must, since each lowers the cost by a set share.
+
+    An empty region restarts at the point that is worst served.
+    """
     totals = (
         F.array(*map(F.sum, AXES)).alias("pull"),
         F.sum("gap").alias("cost"),
         F.max("gap").alias("worst_gap"),
         F.array(*(F.max_by(axis, "gap") for axis in AXES)).alias("worst_point"),
     )
-    for _ in range(MAX_PASSES):
+    while True:
         regions = _with_region(points, centres).groupBy("region_no").agg(*totals).collect()
         worst = max(regions, key=lambda region: region.worst_gap, default=None)
         if worst is None or worst.worst_gap <= CHORD_SLACK**2:

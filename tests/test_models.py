@@ -6,7 +6,7 @@ import pytest
 
 from fragmentkit.models.categories import predict_categories
 from fragmentkit.models.offsets import KeyedRatings, fit_offsets
-from fragmentkit.models.recommendations import recommend_movies
+from fragmentkit.models.recommendations import recommend_movies, taste_groups
 from fragmentkit.models.regions import business_regions
 from fragmentkit.models.training import hold_out_last
 from tests.comparing import assert_same_rows, connect
@@ -46,6 +46,15 @@ def test_heavy_user_gets_the_few_movies_that_are_left(spark):
     assert sorted((pick.userid, pick.pick_rank) for pick in picks if pick.userid > 1) == [(2, r) for r in range(1, 11)]
 
 
+def test_users_who_differ_only_in_rare_movies_get_different_tastes(spark):
+    everywhere = spark.range(60 * 2100).selectExpr("id % 60 AS userid", "id div 60 AS movieid")
+    niche = spark.range(60 * 600).selectExpr("id % 60 AS userid", "3000 + id % 2 * 1000 + id div 60 AS movieid")
+    rated = everywhere.union(niche.where("xxhash64(userid, movieid) > 0"))
+    tastes = taste_groups(rated, rated.groupBy("movieid").count().toDF("movieid", "raters"), groups=6, seed=0).collect()
+    even, odd = ({row.taste for row in tastes if row.userid % 2 == side} for side in (0, 1))
+    assert len(tastes) == 60 and not even & odd
+
+
 def test_a_business_never_predicts_its_own_category(spark):
     rows = [(i, f"word{i}", [f"only{i}"]) for i in range(50)] + [(99, " WORD7 ", None)]
     predicted = predict_categories(spark.createDataFrame(rows, ["business_id", "name", "categories"])).collect()
