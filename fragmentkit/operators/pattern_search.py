@@ -5,9 +5,11 @@ Most patterns contain a piece of plain text that any match must contain too. A s
 with no such piece gets the empty gram, which every city has, so no match is ever missed.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fragmentkit.functions.patterns import required_texts
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.operators.search import IGNORE_CASE
 from fragmentkit.operators.selection import first_rows
@@ -17,13 +19,6 @@ from fragmentkit.plans.sizing import spread_larger
 
 GRAM_LENGTH = 4
 
-# Pattern syntax that plain text can safely be read from: simple classes and escapes, counted repeats, and no
-# group other than one around the whole.
-WILDCARD = r"\[[^\\\[\]]+\]|\\[dDwWsSbB.\- ]"
-COUNTED_REPEAT = r"\{\d+(?:,\d*)?\}"
-PLAIN_PATTERN = rf"\A(?:[^\\\[\](){{}}]|{WILDCARD}|{COUNTED_REPEAT})*+\z"
-WHOLE_GROUP = r"\A\^?\((?:\?:)?(?!\?)([^()]*)\)\$?\z"
-
 
 def batch_city_search(businesses: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request's `city_pattern`: `is_valid`, and the `business_count` and `city_count` that match.
@@ -52,15 +47,6 @@ def fold_case(text: Column) -> Column:
     return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
 
-def required_texts(pattern: Column) -> Column:
-    """For each alternative of a valid pattern, the longest text that its matches must contain; it may be empty."""
-    body = F.regexp_replace(pattern, WHOLE_GROUP, "$1")
-    simplified = F.regexp_replace(F.regexp_replace(body, WILDCARD, "."), COUNTED_REPEAT, "*")
-    without_repeats = F.regexp_replace(simplified, r"[^|]?[?*+]+", ".")
-    alternatives = F.split(F.when(body.rlike(PLAIN_PATTERN), without_repeats).otherwise(""), r"\|")
-    return F.transform(alternatives, lambda text: _longest(F.split(text, r"[.^$]")))
-
-
 def _city_grams(businesses: DataFrame) -> DataFrame:
     """Each distinct `city`, its `size` in businesses, and each `gram` of any length up to `GRAM_LENGTH`."""
     cities = businesses.where("city IS NOT NULL").groupBy("city").agg(F.count("*").alias("size"))
@@ -70,7 +56,12 @@ def _city_grams(businesses: DataFrame) -> DataFrame:
 
 def _rarest_grams(patterns: DataFrame, city_grams: DataFrame) -> DataFrame:
     """For each alternative of each pattern, the required `gram` that the fewest cities have."""
-    texts = patterns.select("*", F.posexplode(required_texts(F.col("city_pattern"))).alias("alternative", "text"))
+
+    @F.arrow_udf("array<string>")
+    def texts_of(some: pa.Array) -> pa.Array:
+        return pa.array(map(required_texts, some.to_pylist()), pa.list_(pa.string()))
+
+    texts = materialize(patterns.select("*", F.posexplode(texts_of("city_pattern")).alias("alternative", "text")))
     folded = fold_case(F.col("text"))
     grams = texts.withColumn("gram", F.explode(_grams(folded, F.least(F.length(folded), F.lit(GRAM_LENGTH)))))
     rated = balanced_join(grams, city_grams.groupBy("gram").count(), ["gram"], "left")

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fragmentkit.operators.pattern_search import batch_city_search, fold_case, required_texts
+from fragmentkit.functions.patterns import required_texts
+from fragmentkit.operators.pattern_search import batch_city_search, fold_case
 from fragmentkit.operators.search import category_filter, city_search, nearby_search, with_distance
 from tests.comparing import assert_same_rows
 from tests.helpers import plan_of
@@ -53,17 +54,31 @@ def test_nearby_search_is_one_scan_of_the_columns_it_needs(spark, data_root):
 
 @pytest.mark.parametrize(
     ("pattern", "texts"),
-    [("^tempe$", ["tempe"]), ("(Mesa|St. Io)", ["Mesa", " Io"]), ("Tor[a-z]+by", ["Tor"]), ("abc?", ["ab"])],
+    [
+        ("^tempe$", ["tempe"]),
+        ("(Mesa|St. Io)", ["Mesa", " Io"]),
+        ("Tor[a-z]+by", ["Tor"]),
+        ("abc?", ["ab"]),
+        ("(north|south) tempe", [" tempe"]),
+        ("tempe(ville)?", ["tempe"]),
+        ("(?i)tempe", ["tempe"]),
+        (r"\Qtempe\E", ["tempe"]),
+        (r"\QSt. (Io\E*", ["St. (I"]),
+        (r"(?!flagstaff)(?:(?<n>mesa)|yuma)+\p{Alpha}[]a[bcdefg]]", ["mesa", "yuma"]),
+        ("(?x) t e m p e", [""]),
+        ("tempe|.", [""]),
+    ],
 )
-def test_plain_text_is_found_in_usual_patterns(spark, pattern, texts):
-    assert spark.range(1).select(required_texts(F.lit(pattern))).first()[0] == texts
+def test_plain_text_is_found_in_usual_patterns(pattern, texts):
+    assert required_texts(pattern) == texts
 
 
 def test_batch_of_random_patterns_equals_trying_each_on_every_city(spark):
     draw = random.Random(4)
     pieces = [*"abcABßİıςΣ𝄞 " * 3, *".^$|?*+()[]{}\\"]
     pieces += ["{0}", "{1,2}", "[^a]", "[a|b]", "(?:", "(?x)", r"\Q", r"\b", r"\."]
-    patterns = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(4000)]
+    pieces += ["(ab|c)", "(a)", "(?i)", "(?!a)", "(?<=b)", "(?>b|)", r"\E", r"\Qa.\E", r"\x61", r"\0142", r"\pL", r"\1"]
+    patterns = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(8000)]
     patterns += [f"({pattern})" for pattern in patterns[:1000]]
     cities = sorted({"".join(draw.choices("abcABẞiIσ𝄞 .", k=draw.randint(0, 8))) for _ in range(300)})
     requests = spark.createDataFrame(list(enumerate(patterns)), "request_id bigint, city_pattern string")
@@ -74,7 +89,10 @@ def test_batch_of_random_patterns_equals_trying_each_on_every_city(spark):
     assert_same_rows(found, requests.select("request_id", is_valid, matches.alias("a"), matches.alias("b")))
 
 
-def test_case_folding_agrees_with_the_pattern_engine_on_every_letter(spark):
+@pytest.mark.parametrize("with_icu", ["false", "true"])
+def test_case_folding_agrees_with_the_pattern_engine_on_every_letter(spark, with_icu):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.icu.caseMappings.enabled", with_icu)
     letters = [chr(code) for code in range(0x20000) if chr(code).isalpha()]
     pairs = [(a, b[0]) for a in letters for b in (a.upper(), a.lower(), a.title(), a.upper().lower()) if a != b]
     alike = spark.createDataFrame(pairs, "a string, b string").where("rlike(a, concat('(?iu)', b))")
