@@ -25,7 +25,7 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
 
     A right-hand column whose name is taken gets the suffix `_right`.
     """
-    renamed = _free_names(left.columns, right.columns)
+    renamed = free_names(left.columns, right.columns)
     left, right = spread_larger(left, right.withColumnsRenamed(renamed))
     return balanced_join(left, right, [left_key], right_on=[renamed.get(right_key, right_key)])
 
@@ -130,7 +130,7 @@ def _into_tiles(rows: DataFrame, key_hash: Column, plan: DataFrame, name: str, p
     )
 
 
-def _free_names(taken: Sequence[str], wanted: Sequence[str]) -> dict[str, str]:
+def free_names(taken: Sequence[str], wanted: Sequence[str]) -> dict[str, str]:
     """New names for those `wanted` that are `taken`. Spark compares names without regard to case."""
     clashing = {name.lower() for name in taken}
     used = clashing | {name.lower() for name in wanted}

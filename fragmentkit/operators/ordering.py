@@ -16,12 +16,16 @@ from fragmentkit.functions.salts import row_salt
 from fragmentkit.functions.text import natural_order, quoted
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.scratch import checkpoint, materialize
+from fragmentkit.plans.sizing import shuffle_partitions
 
 POSITION = "position"
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits, below the partition number.
 ROW_BITS = 33
-SEQUENCE_BLOCK_BITS = 14
+# A sequence is cut into about this many blocks for each shuffle partition, within a bound on their list.
+BLOCKS_PER_PARTITION, MAX_BLOCKS = 16, 1 << 16
+# A block of up to this many rows is never too large for a task.
+SMALL_BLOCK_ROWS = 100_000
 
 
 class Numbered(NamedTuple):
@@ -81,17 +85,25 @@ def with_totals_before(rows: DataFrame, order_by: Sequence[str | Column], sums:
 
 
 def number_by_sequence(rows: DataFrame, sequence: str, column: str = POSITION) -> Numbered:
-    """Like `number_rows`, for an integer column that is unique and never null, though it may have gaps.
+    """Like `number_rows`, for an integer column that may have gaps. A null in it raises `ValueError`.
 
-    A block of consecutive values cannot hold more rows than values. So blocks are numbered on their own, and the
-    rows need neither sampling nor a checkpoint.
+    The span of the values is cut into equal blocks, which are numbered on their own, so the rows need no
+    checkpoint. Only values so uneven that one block outgrows a task are sorted by sampled ranges instead.
+    `rows` is read three times, twice for its sequence alone.
     """
-    blocked = rows.withColumn("_block", F.shiftright(quoted(sequence), SEQUENCE_BLOCK_BITS))
-    blocks = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
-    placed, totals = with_totals_before(blocks, ["_block"], {"_before": "_size"})
-    position = F.col("_before") + F.row_number().over(Window.partitionBy("_block").orderBy(quoted(sequence)))
-    numbered = blocked.join(placed.drop("_size"), "_block").select(position.alias(column), *map(quoted, rows.columns))
-    return Numbered(numbered, totals["_size"])
+    value, partitions = F.col(quoted(sequence)).cast("bigint"), shuffle_partitions(rows.sparkSession)
+    low, high, nulls = rows.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
+    if nulls:
+        raise ValueError(f"{nulls} rows have no place in the order, because their {sequence!r} is null")
+    low, high = low or 0, high or 0
+    shift = ((high - low) // min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS)).bit_length()
+    block = (F.shiftright(value, shift) - (low >> shift)).cast("int")
+    sizes = dict(rows.groupBy(block).count().collect())
+    starts = _starts(sizes)
+    if max(sizes.values(), default=0) > max(2 * starts[-1] / partitions, SMALL_BLOCK_ROWS):
+        return number_rows(rows, [value], column)
+    position = number_array(starts)[block] + F.row_number().over(Window.partitionBy(block).orderBy(value))
+    return Numbered(rows.select(position.alias(column), *map(quoted, rows.columns)), starts[-1])
 
 
 def file_order_columns() -> list[Column]:

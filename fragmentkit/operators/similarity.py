@@ -1,23 +1,35 @@
 """The movies that share most of their fans, exactly.
 
-Joining fans with themselves by user costs the square of each user's likes, so a few users who like a large
-part of the catalogue would dominate it. Those heavy users stay out of that join. Each movie instead carries a
-bit mask of its heavy fans, and two masks give the heavy fans that a pair shares.
+Joining fans with themselves by user costs the square of each user's likes, so only light users go through that
+join. What it finds bounds each movie's last wanted similarity from below. Heavy users, however many, are packed into
+panels of bit masks. They pair two movies only where that bound can still be reached, and the pairs that are left
+are counted exactly.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.functions.literals import number_lookup
 from fragmentkit.operators.joins import balanced_join
+from fragmentkit.operators.ordering import number_rows
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.scratch import materialize
 from fragmentkit.plans.sizing import spread
 
 HEAVY_USER_LIKES = 500
-# The bits of a mask. Any further heavy users go through the join, which cuts their work into tiles.
+# The users of one panel. The mask of the first panel, the heaviest users, travels with each movie.
 MASK_BITS = 63
 
+PAIR = ["movieid", "other_movieid"]
+
+
+class Candidates(NamedTuple):
+    """The `pairs` that may be among the best, and the `panels` in which their `uncounted` fans may lie."""
+
+    pairs: DataFrame
+    panels: DataFrame | None
+
 
 def similar_movies(
     ratings: DataFrame,
@@ -27,67 +39,99 @@ def similar_movies(
     heavy_user_likes: int = HEAVY_USER_LIKES,
 ) -> DataFrame:
     """For each movie, the `count` others with the greatest `similarity`: shared fans over fans of either."""
-    likes = ratings.where(F.col("rating").between(*fan_ratings)).select("userid", "movieid").dropna()
-    likes = materialize(likes.distinct())
-    busiest = likes.groupBy("userid").count().where(F.col("count") > heavy_user_likes)
-    heavy_users = [row.userid for row in busiest.orderBy(F.desc("count")).limit(MASK_BITS).collect()]
+    likes = ratings.where(F.col("rating").between(*fan_ratings)).select("userid", "movieid").dropna().distinct()
+    pairs, panels = find_candidates(materialize(likes), count, min_shared_fans, heavy_user_likes)
+    if panels is not None:
+        pairs = _with_remaining_fans(materialize(pairs), panels)
+    best = _best(pairs, count, min_shared_fans)
+    return best.select("movieid", "similar_rank", "other_movieid", "shared_fans", "similarity")
 
-    bit = number_lookup({user: 1 << index for index, user in enumerate(heavy_users)}, F.col("userid"))
-    movies = likes.groupBy("movieid").agg(
-        F.count("*").alias("fans"), F.bit_or(F.coalesce(bit.cast("bigint"), F.lit(0))).alias("mask")
+
+def find_candidates(likes: DataFrame, count: int, min_shared_fans: int, heavy_user_likes: int) -> Candidates:
+    """Pairs in both directions, with `all_fans`, the `shared_fans` known so far, and how many more there may be."""
+    busiest = likes.groupBy("userid").count().where(F.col("count") > heavy_user_likes)
+    numbered, heavy_users = number_rows(materialize(busiest), [F.desc("count"), "userid"], "seat")
+    seat = f"(seat - 1) div {MASK_BITS} AS panel", f"int((seat - 1) % {MASK_BITS}) AS bit"
+    seated = balanced_join(likes, materialize(numbered.selectExpr("userid", *seat)), ["userid"], "left")
+    movies = seated.groupBy("movieid").agg(
+        F.count("*").alias("fans"),
+        F.expr("bit_or(if(panel = 0, shiftleft(1L, bit), 0)) AS first_mask"),
+        F.expr("count_if(panel > 0) AS later_fans"),
     )
     movies = materialize(movies.where(F.col("fans") >= min_shared_fans))
+    described = materialize(balanced_join(seated, movies, ["movieid"]))
+
+    light = described.where("panel IS NULL").drop("panel", "bit")
+    met = balanced_join(spread(light), _as_other(light, "userid"), ["userid"]).where("movieid < other_movieid")
+    counted = _as_pairs(met).groupBy(*PAIR, "all_fans", "shared_fans", "uncounted").count()
+    pairs = counted.selectExpr(
+        "stack(2, movieid, other_movieid, other_movieid, movieid) AS (movieid, other_movieid)",
+        "all_fans",
+        "shared_fans + count AS shared_fans",
+        "uncounted",
+    ).where(f"shared_fans + uncounted >= {min_shared_fans}")
+    if heavy_users < min_shared_fans and heavy_users <= MASK_BITS:
+        return Candidates(pairs, None)
+
+    pairs = materialize(pairs)
+    last = _best(pairs, count, min_shared_fans).where(F.col("similar_rank") == count)
+    floors = materialize(last.selectExpr("movieid", "similarity AS floor"))
+    hopeful = balanced_join(pairs, floors, ["movieid"], "left").where(_reaches_floor("shared_fans + uncounted"))
+    by_panel = described.where("panel IS NOT NULL").groupBy(*movies.columns, "panel")
+    panels = materialize(by_panel.agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
+    found = hopeful.drop("floor").union(_pairs_by_heavy_fans(panels, floors, count, min_shared_fans))
+    once = found.groupBy(*PAIR, "all_fans", "uncounted").agg(F.max("shared_fans").alias("shared_fans"))
+    return Candidates(once, panels.where("panel > 0") if heavy_users > MASK_BITS else None)
+
+
+def _pairs_by_heavy_fans(panels: DataFrame, floors: DataFrame, count: int, min_shared_fans: int) -> DataFrame:
+    """The pairs that may reach a movie's floor without a light fan in common.
+
+    A pair meets at the lightest heavy fan that it shares, so it shares at most that fan and the heavier ones of
+    either movie: their `reach`. Among partners with the same heavy fans, fewer fans mean a greater similarity, so
+    only the first `count` of them matter, plus one because a movie is not its own partner.
+    """
+    crowd = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "panel", "mask")) for half in range(2))).alias("crowd")
+    leaders = first_rows(panels.groupBy("movieid", "fans").agg(crowd), ["crowd"], ["fans", "movieid"], count + 1)
+    fans = panels.selectExpr("*", "sum(bit_count(mask)) OVER (PARTITION BY movieid ORDER BY panel) AS reach")
+    fans = fans.selectExpr("*", f"explode(filter(sequence(0, {MASK_BITS - 1}), i -> bit_get(mask, i) = 1)) AS bit")
+    fans = fans.withColumn("reach", F.expr("reach - bit_count(shiftright(mask, bit + 1))"))
+    fans = materialize(fans.where(F.col("reach") >= min_shared_fans))
 
-    pairs = _shared_likes(balanced_join(likes.where(~F.col("userid").isin(heavy_users)), movies, ["movieid"]))
-    if len(heavy_users) >= min_shared_fans:
-        pairs = pairs.union(_best_by_heavy_fans(movies, len(heavy_users), count, min_shared_fans))
-    scored = (
-        pairs.groupBy("first", "second")
-        .agg(F.expr("sum(light_fans) + max(heavy_fans) AS shared_fans"), F.max("all_fans").alias("all_fans"))
-        .where(F.col("shared_fans") >= min_shared_fans)
-        .selectExpr(
-            "stack(2, first, second, second, first) AS (movieid, other_movieid)",
-            "shared_fans",
-            "shared_fans / (all_fans - shared_fans) AS similarity",
-        )
-    )
-    best = first_rows(scored, ["movieid"], [F.desc("similarity"), "other_movieid"], count, rank="similar_rank")
-    return best.select("movieid", "similar_rank", "other_movieid", "shared_fans", "similarity")
+    seekers = materialize(balanced_join(fans, floors, ["movieid"], "left").where("reach / fans >= coalesce(floor, 0)"))
+    partners = materialize(balanced_join(fans, leaders.select("movieid"), ["movieid"]))
+    met = balanced_join(spread(seekers), _as_other(partners, "panel", "bit"), ["panel", "bit"])
+    once = met.where("shiftright(mask & other_mask, bit) = 1 AND movieid != other_movieid")
+    return _as_pairs(once.where(_reaches_floor("least(reach, other_reach)", "fans + other_fans")))
 
 
-def _shared_likes(likes: DataFrame) -> DataFrame:
-    """One row for each user and two movies that they like."""
-    likes = materialize(likes)
-    both = balanced_join(spread(likes), _as_other(likes), ["userid"])
-    return _as_pairs(both.where("movieid < other_movieid"), light_fans=1)
+def _with_remaining_fans(pairs: DataFrame, panels: DataFrame) -> DataFrame:
+    masks = panels.select("movieid", "panel", "mask")
+    own = balanced_join(pairs.where("uncounted > 0"), masks, ["movieid"])
+    both = balanced_join(own, _as_other(masks, "panel"), ["other_movieid", "panel"])
+    more = both.selectExpr(*PAIR, "all_fans", "bit_count(mask & other_mask)")
+    parts = pairs.select(*PAIR, "all_fans", "shared_fans").union(more)
+    return parts.groupBy(*PAIR, "all_fans").agg(F.sum("shared_fans").alias("shared_fans"))
 
 
-def _best_by_heavy_fans(movies: DataFrame, bits: int, count: int, min_shared_fans: int) -> DataFrame:
-    """Each movie's `count` best partners by heavy fans alone. Any other needs a light fan in common to beat them.
+def _best(pairs: DataFrame, count: int, min_shared_fans: int) -> DataFrame:
+    qualified = pairs.where(F.col("shared_fans") >= min_shared_fans)
+    scored = qualified.withColumn("similarity", F.expr("shared_fans / (all_fans - shared_fans)"))
+    return first_rows(scored, ["movieid"], [F.desc("similarity"), "other_movieid"], count, rank="similar_rank")
 
-    Among partners with the same mask, fewer fans mean a greater similarity. So only the first `count` of each
-    mask matter, plus one because a movie is not its own partner. Two masks meet at their lowest common bit.
-    """
-    eligible = movies.where(F.bit_count("mask") >= min_shared_fans)
-    leaders = first_rows(eligible, ["mask"], ["fans", "movieid"], count + 1)
-    set_bits = f"explode(filter(sequence(0, {bits - 1}), i -> bit_get(mask, i) = 1)) AS bit"
-    seekers, partners = spread(eligible).selectExpr("*", set_bits), _as_other(leaders.selectExpr("*", set_bits))
-    met = balanced_join(seekers, partners, ["bit"]).withColumn("common", F.expr("mask & other_mask"))
-    once = met.where("(common & -common) = shiftleft(1L, bit) AND movieid != other_movieid")
-    qualified = once.withColumn("shared", F.bit_count("common")).where(F.col("shared") >= min_shared_fans)
-    order = [F.expr("shared / (fans + other_fans - shared)").desc(), "other_movieid"]
-    return _as_pairs(first_rows(qualified, ["movieid"], order, count), light_fans=0)
+
+def _reaches_floor(shared: str, all_fans: str = "all_fans") -> str:
+    return f"({shared}) / ({all_fans} - ({shared})) >= coalesce(floor, 0)"
 
 
-def _as_other(movies: DataFrame) -> DataFrame:
-    return movies.withColumnsRenamed({name: f"other_{name}" for name in ("movieid", "fans", "mask")})
+def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keys})
 
 
-def _as_pairs(joined: DataFrame, light_fans: int) -> DataFrame:
-    return joined.selectExpr(
-        "least(movieid, other_movieid) AS first",
-        "greatest(movieid, other_movieid) AS second",
+def _as_pairs(met: DataFrame) -> DataFrame:
+    return met.selectExpr(
+        *PAIR,
         "fans + other_fans AS all_fans",
-        "bit_count(mask & other_mask) AS heavy_fans",
-        f"{light_fans} AS light_fans",
+        "bigint(bit_count(first_mask & other_first_mask)) AS shared_fans",
+        "least(later_fans, other_later_fans) AS uncounted",
     )

@@ -1,32 +1,36 @@
 """Checks of a sort's or a join's output that do not repeat the sort or the join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from fragmentkit.functions.text import quoted
-from fragmentkit.operators.buckets import key_counts
 from fragmentkit.operators.join_profiles import join_key_counts
+from fragmentkit.operators.joins import free_names
 from fragmentkit.operators.ordering import POSITION
 
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def verify_sort(source: DataFrame, output: DataFrame, key: str) -> DataFrame:
     """One row that tells whether `output` is `source` without its null keys, numbered in the order of `key`.
 
-    `bad_positions` counts the positions that are repeated or follow a gap, and `inversions` those whose key is
-    smaller than the one before. `same_rows` compares checksums that do not depend on the order of rows.
+    `bad_positions` counts the positions that are null, repeated or follow a gap, and `inversions` those whose key
+    is smaller than the one before. `same_rows` compares checksums that do not depend on the order of rows.
     """
     name = quoted(key)
     # Each row is sent to its own position and to the next one, where it meets its successor.
-    visits = output.selectExpr(f"stack(2, {POSITION}, true, {POSITION} + 1, false) AS (slot, is_own)", f"{name} AS key")
+    both = f"stack(2, bigint({POSITION}), true, try_add({POSITION}, 1L), false) AS (slot, is_own)"
+    visits = output.selectExpr(both, f"{name} AS key")
     slots = visits.groupBy("slot").agg(
         F.expr("count_if(is_own) AS holders"),
         F.expr("count_if(NOT is_own) > 0 OR slot <=> 1 AS follows"),
         F.expr("min(if(is_own, key, NULL)) < max(if(is_own, NULL, key)) AS is_inverted"),
     )
-    checksum = F.xxhash64(F.to_json(F.struct(*map(quoted, source.columns)))).cast("decimal(20,0)")
+    checksum = _checksum(source.schema)
     due = source.where(f"{name} IS NOT NULL")
     evidence = (
-        slots.selectExpr("holders", "holders > 1 OR NOT follows AS is_bad", "is_inverted")
+        slots.selectExpr("holders", "holders > int(slot IS NOT NULL) OR NOT follows AS is_bad", "is_inverted")
         .unionByName(output.select(checksum.alias("checksum")), allowMissingColumns=True)
         .unionByName(due.select((-checksum).alias("checksum")), allowMissingColumns=True)
     )
@@ -40,13 +44,30 @@ def verify_sort(source: DataFrame, output: DataFrame, key: str) -> DataFrame:
 
 
 def verify_join(left: DataFrame, right: DataFrame, output: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """One row that compares, key by key, the rows of a join's `output` with the product of its inputs' rows."""
+    """One row that compares, key by key, the rows of a join's `output` with the product of its inputs' rows.
+
+    `stray_rows` counts the output rows whose two keys are null or unequal, which no join can have made.
+    """
+    other_key = free_names(left.columns, right.columns).get(right_key, right_key)
+    key = F.when(F.col(quoted(left_key)) == F.col(quoted(other_key)), F.col(quoted(left_key)))
     due = join_key_counts(left, right, left_key, right_key).selectExpr("key", "left_rows * right_rows AS due")
-    keys = due.join(key_counts(output, left_key), "key", "full").fillna(0, ["due", "row_count"])
+    both = due.withColumn("made", F.lit(0)).union(output.select(key, F.lit(0), F.lit(1)))
+    keys = both.groupBy("key").agg(F.sum("due").alias("due"), F.sum("made").alias("made"))
     report = keys.selectExpr(
         "sum(due) AS due_rows",
-        "sum(row_count) AS output_rows",
-        "count_if(row_count < due) AS keys_short",
-        "count_if(row_count > due) AS keys_over",
+        "sum(made) AS output_rows",
+        "count_if(made < due) AS keys_short",
+        "count_if(made > due AND key IS NOT NULL) AS keys_over",
+        "sum(if(key IS NULL, made, 0)) AS stray_rows",
     )
-    return report.fillna(0).withColumn("is_sound", F.expr("keys_short + keys_over = 0"))
+    return report.fillna(0).withColumn("is_sound", F.expr("keys_short + keys_over + stray_rows = 0"))
+
+
+def _checksum(schema: StructType) -> Column:
+    """A hash of a row's values. Spark's hash passes over nulls, so they are flagged, and nested values spelled out."""
+    parts = []
+    for field in schema:
+        value = F.col(quoted(field.name))
+        is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        parts += [value.isNull(), value if is_plain else F.to_json(F.struct(value), EXACT_JSON)]
+    return F.xxhash64(*parts).cast("decimal(20,0)")

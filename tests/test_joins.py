@@ -6,11 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.salts import row_salt
 from fragmentkit.operators import components, similarity
 from fragmentkit.operators.joins import balanced_join, equi_join
 from fragmentkit.operators.tagged_joins import join_relations
 from fragmentkit.operators.verification import verify_join
+from fragmentkit.plans.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.helpers import plan_of
 
@@ -64,9 +66,18 @@ def test_equi_join_keeps_both_keys_and_frees_taken_names(spark, as_if_large):
     assert verify_join(left, right, joined, "key", "KEY").first().is_sound
 
 
-def test_damaged_join_output_is_noticed(spark):
-    keys = spark.range(3)
-    assert_same_rows(verify_join(keys, keys, keys.selectExpr("least(id, 1) AS id"), "id", "id"), [(3, 3, 1, 1, False)])
+@pytest.mark.parametrize(
+    ("output", "report"),
+    [
+        ([(1, 1), (2, 2)], (2, 2, 0, 0, 0, True)),
+        ([(1, 1), (1, 1)], (2, 2, 1, 1, 0, False)),
+        ([(1, 1), (2, 2), (None, None)], (2, 3, 0, 0, 1, False)),
+        ([(1, 2), (2, 1)], (2, 2, 2, 0, 2, False)),
+    ],
+)
+def test_damaged_join_output_is_noticed(spark, output, report):
+    keys, pairs = spark.range(3).selectExpr("nullif(id, 0) AS id"), spark.createDataFrame(output, ["id", "id_right"])
+    assert_same_rows(verify_join(keys, keys, pairs, "id", "id"), [report])
 
 
 def test_key_that_one_relation_lacks_is_never_multiplied(spark):
@@ -75,20 +86,42 @@ def test_key_that_one_relation_lacks_is_never_multiplied(spark):
     assert_same_rows(join_relations(crowd.union(complete), ["R", "S", "T"]), [(2.0, "r, s, t")])
 
 
+def ratings_by(spark, fans):
+    rows = [(user, movie, 4.0) for movie in fans for user in fans[movie]]
+    return literal_table(spark, rows, "userid bigint, movieid bigint, rating double")
+
+
+def most_similar(fans, count):
+    expected = []
+    for a in fans:
+        shared = {b: len(fans[a] & fans[b]) for b in fans if b != a}
+        best = sorted((-n / (len(fans[a]) + len(fans[b]) - n), b, n) for b, n in shared.items() if n >= 3)[:count]
+        expected += [(a, rank, b, n, -score) for rank, (score, b, n) in enumerate(best, start=1)]
+    return expected
+
+
 @pytest.mark.parametrize(("heavy_user_likes", "mask_bits"), [(1000, 63), (8, 2), (8, 4), (0, 63)])
 def test_similar_movies_are_exact_however_many_users_count_as_heavy(spark, monkeypatch, heavy_user_likes, mask_bits):
     draw, fans = random.Random(8), defaultdict(set)
     for user in range(90):
         for movie in draw.sample(range(60), 50 if user < 6 else 4):
             fans[movie].add(user)
-    expected = []
-    for a in fans:
-        partners = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b, len(fans[a] & fans[b])) for b in fans]
-        best = sorted(partner for partner in partners if partner[1] != a and partner[2] >= 3)[:3]
-        expected += [(a, rank, b, shared, -score) for rank, (score, b, shared) in enumerate(best, start=1)]
-    ratings = spark.createDataFrame([(u, m, 4.0) for m in fans for u in fans[m]], ["userid", "movieid", "rating"])
     monkeypatch.setattr(similarity, "MASK_BITS", mask_bits)
-    assert_same_rows(similarity.similar_movies(ratings, count=3, heavy_user_likes=heavy_user_likes), expected)
+    found = similarity.similar_movies(ratings_by(spark, fans), count=3, heavy_user_likes=heavy_user_likes)
+    assert_same_rows(found, most_similar(fans, 3))
+
+
+def test_200_heavy_users_form_far_fewer_pairs_than_their_square(spark):
+    draw, fans = random.Random(3), defaultdict(set)
+    for user in range(200):
+        for movie in draw.sample(range(1200), 520):
+            fans[movie].add(user)
+    for movie in range(1200):
+        circle = 1000 + movie // 12 * 150
+        fans[movie].update(draw.sample(range(circle, circle + 150), 110))
+    ratings = materialize(ratings_by(spark, fans))
+    assert similarity.find_candidates(ratings.drop("rating"), 10, 3, 500).pairs.count() < 200 * 520**2 / 30
+    assert_same_rows(similarity.similar_movies(ratings), most_similar(fans, 10))
 
 
 def test_users_who_like_everything_do_not_pair_everything(spark):

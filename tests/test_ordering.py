@@ -2,12 +2,20 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from fragmentkit.operators.ordering import number_in_file_order, number_rows, sort_rows, with_totals_before
+from fragmentkit.operators import ordering
+from fragmentkit.operators.ordering import (
+    number_by_sequence,
+    number_in_file_order,
+    number_rows,
+    sort_rows,
+    with_totals_before,
+)
 from fragmentkit.operators.selection import first_rows, keys_at_ranks
 from fragmentkit.operators.verification import verify_sort
 from fragmentkit.session import overridden
@@ -34,6 +42,15 @@ def test_sort_puts_nan_last_and_drops_or_keeps_nulls(spark):
         sort_rows(rows.toDF("position"), "position")
 
 
+@pytest.mark.parametrize("spacing", ["id", "(id - 2000) * 4000000000000000", "if(id = 0, -9000000000000000000, id)"])
+def test_any_spacing_of_a_sequence_is_numbered_by_many_tasks(spark, as_if_large, monkeypatch, spacing):
+    monkeypatch.setattr(ordering, "SMALL_BLOCK_ROWS", 10)
+    numbered, total = number_by_sequence(spark.range(4000).selectExpr("id", f"{spacing} AS sequence"), "sequence")
+    found = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert total == 4000 and all(row.position == row.id + 1 for row in found)
+    assert max(Counter(row.task for row in found).values()) < 1300
+
+
 def test_running_totals_cross_ranges_and_may_exceed_64_bits(spark, as_if_large):
     rows = spark.range(100).selectExpr("id", "cast(id AS decimal(10,0)) * 1000000000000000000 AS size")
     placed, totals = with_totals_before(rows, ["id"], {"before": "size"})
@@ -73,8 +90,23 @@ def test_first_rows_are_cut_before_the_shuffle(spark):
         ([(1, 1), (2, 5), (3, 1)], (3, 0, 1, True, False)),
         ([(1, 1), (1, 1), (4, 5)], (3, 2, 0, True, False)),
         ([(1, 1), (2, 5), (3, 5)], (3, 0, 0, False, False)),
+        ([(1, 1), (2, 5), (None, 1)], (3, 1, 0, True, False)),
     ],
 )
 def test_damaged_sort_output_is_noticed(spark, output, report):
     source = spark.createDataFrame([(5,), (None,), (1,), (1,)], "key int")
     assert_same_rows(verify_sort(source, spark.createDataFrame(output, "position bigint, key int"), "key"), [report])
+
+
+@pytest.mark.parametrize(
+    ("stored", "changed"),
+    [
+        ("timestamp_micros(1000001), 0", "timestamp_micros(1000999), 0"),
+        ("map(1, timestamp_micros(1)), 0", "map(1, timestamp_micros(2)), 0"),
+        ("int(NULL), 7", "7, int(NULL)"),
+        ("array(NULL, 7), 0", "array(7, NULL), 0"),
+    ],
+)
+def test_the_least_change_to_a_sorted_row_is_noticed(spark, stored, changed):
+    source, output = (spark.sql(f"SELECT 1L, 1, {row}").toDF("position", "key", "a", "b") for row in (stored, changed))
+    assert [verify_sort(source.drop("position"), rows, "key").first().is_sound for rows in (source, output)] == [1, 0]
