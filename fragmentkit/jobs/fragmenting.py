@@ -1,15 +1,17 @@
 """From rating files to both layouts, and on to inserts or query reports."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fragmentkit.layouts.audit import check_range_layout, check_round_robin_layout
+from fragmentkit.layouts.audit import check_layouts
 from fragmentkit.layouts.lookup import point_query, range_query, report_lines
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.round_robin import RoundRobinLayout
 from fragmentkit.layouts.scheme import RangeScheme
 from fragmentkit.plans.concurrency import concurrently
+from fragmentkit.plans.scratch import cached
 from fragmentkit.sources.ratings import RATING_COLUMNS, load_ratings
 from fragmentkit.sources.text import TextFiles, write_lines
 from fragmentkit.sources.warehouse import Warehouse
@@ -18,6 +20,7 @@ BASE_TABLE = "ratings"
 
 # Folder names of the two query reports.
 RANGE_REPORT, POINT_REPORT = "RangeQueryOut", "PointQueryOut"
+REPORT_FOLDERS = {"range": RANGE_REPORT, "point": POINT_REPORT}
 
 _INSERT_JOB = "fragment_and_insert"
 
@@ -40,31 +43,18 @@ def fragment_and_insert(
 
     Each of the three steps is published whole, together with a note of progress. A run that stopped goes on
     after its last finished step when it is started again with the same files and fragment count. After a
-    finished run the next one starts afresh, so rows are never lost or doubled.
+    finished run the next one starts afresh from the files; to keep the layouts and only add to them, use `add_inserts`.
     """
     scheme, layouts = RangeScheme.equal_width(fragment_count), Layouts.of(warehouse)
-    inserts = inserts.select("insert_id", *RATING_COLUMNS)
 
     def load() -> None:
         load_ratings(warehouse, BASE_TABLE, rating_files, keep_file_order=True)
 
     def fragment() -> None:
         _write_layouts(warehouse, scheme)
-        base = warehouse.read(BASE_TABLE).select(*RATING_COLUMNS)
-        concurrently(
-            warehouse.spark,
-            lambda: check_range_layout(layouts.by_range, base),
-            lambda: check_round_robin_layout(layouts.round_robin, base),
-        )
-
-    def insert() -> None:
-        concurrently(
-            warehouse.spark,
-            lambda: layouts.by_range.insert(inserts, id_column="insert_id"),
-            lambda: layouts.round_robin.insert(inserts, "insert_id"),
-        )
+        check_layouts(warehouse.read(BASE_TABLE).select(*RATING_COLUMNS), fragment_count, *layouts)
 
-    steps = (load, fragment, insert)
+    steps = (load, fragment, lambda: add_inserts(warehouse, inserts))
     run = {"files": TextFiles.of(rating_files).path, "fragment_count": fragment_count}
     noted = warehouse.progress(_INSERT_JOB)
     done = noted["steps"] % len(steps) if noted and noted["run"] == run else 0
@@ -75,6 +65,25 @@ def fragment_and_insert(
     return layouts
 
 
+def add_inserts(warehouse: Warehouse, inserts: DataFrame) -> None:
+    """Add inserts to both stored layouts at once, by their own fragment counts. Each `insert_id` is stored once."""
+    layouts, once = Layouts.of(warehouse), inserts.select("insert_id", *RATING_COLUMNS).dropDuplicates(["insert_id"])
+    with warehouse.transaction(), cached(once):
+        is_first = "insert_id" not in layouts.round_robin.rows().columns
+        concurrently(
+            warehouse.spark,
+            lambda: layouts.by_range.insert(once, id_column="insert_id"),
+            lambda: layouts.round_robin.insert(once, "insert_id", may_repeat=not is_first),
+        )
+
+
+def delete_unlisted_movies(warehouse: Warehouse, movies: DataFrame) -> None:
+    """Delete from both stored layouts at once the ratings of movies that a catalogue does not list."""
+    deletions = (partial(each.delete_unlisted, "movieid", movies.select("movieid1")) for each in Layouts.of(warehouse))
+    with warehouse.transaction():
+        concurrently(warehouse.spark, *deletions)
+
+
 def fragment_and_query(
     warehouse: Warehouse,
     rating_files: str | TextFiles,
@@ -83,18 +92,34 @@ def fragment_and_query(
     fragment_count: int = 5,
 ) -> dict[str, TextFiles]:
     """Load rating files into both layouts, drop the base table, and write the `range` and `point` reports."""
-    scheme, layouts = RangeScheme.equal_width(fragment_count), Layouts.of(warehouse)
+    scheme = RangeScheme.equal_width(fragment_count)
     load_ratings(warehouse, BASE_TABLE, rating_files, keep_file_order=True)
     with warehouse.transaction():
         _write_layouts(warehouse, scheme)
         warehouse.drop(BASE_TABLE)
-    range_report, point_report = (TextFiles(f"{warehouse.path}/{name}") for name in (RANGE_REPORT, POINT_REPORT))
-    concurrently(
-        warehouse.spark,
-        lambda: write_lines(report_lines(range_query(layouts, *rating_range)), range_report),
-        lambda: write_lines(report_lines(point_query(layouts, rating_point)), point_report),
-    )
-    return {"range": range_report, "point": point_report}
+    write_reports(warehouse, rating_range, rating_point)
+    return {name: TextFiles(f"{warehouse.path}/{folder}") for name, folder in REPORT_FOLDERS.items()}
+
+
+def write_reports(
+    warehouse: Warehouse, rating_range: tuple[float, float] | None = None, rating_point: float | None = None
+) -> dict[str, DataFrame]:
+    """Answer a `range` query, a `point` query or both from the stored layouts, and overwrite their reports."""
+    layouts, matches = Layouts.of(warehouse), {}
+    if rating_range is not None:
+        matches["range"] = partial(range_query, layouts, *rating_range)
+    if rating_point is not None:
+        matches["point"] = partial(point_query, layouts, rating_point)
+    if not matches:
+        raise ValueError("ask for a range, a point or both")
+
+    def report(name: str) -> DataFrame:
+        found = matches[name]()
+        lines = report_lines(found.select("fragment_name", *RATING_COLUMNS))
+        write_lines(lines, f"{warehouse.path}/{REPORT_FOLDERS[name]}")
+        return found
+
+    return dict(zip(matches, concurrently(warehouse.spark, *(partial(report, name) for name in matches)), strict=True))
 
 
 def _write_layouts(warehouse: Warehouse, scheme: RangeScheme) -> None:

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragmentkit.functions.text import natural_order, quoted
+from fragmentkit.operators.joins import balanced_join, equi_join
 from fragmentkit.operators.merges import business_listings, has_business_keys, merge_businesses, merge_movies
+from fragmentkit.operators.ordering import file_order_columns
+from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.plans.scratch import cached, materialize
-from fragmentkit.sources.businesses import business_records, parse_files, unloadable_files
-from fragmentkit.sources.movies import parse_movie_lines
-from fragmentkit.sources.text import LOADED, rejected_lines, with_status
+from fragmentkit.plans.scratch import materialize
+from fragmentkit.sources.businesses import BUSINESSES, business_records, unloadable_files
+from fragmentkit.sources.envelopes import parsed_files
+from fragmentkit.sources.movies import MOVIE_COLUMNS, parse_movie_lines
+from fragmentkit.sources.text import LOADED, TextFiles, rejected_lines, with_status
 from fragmentkit.sources.warehouse import Warehouse, rejected
 
 
@@ -25,12 +30,43 @@ def merge_movie_lines(warehouse: Warehouse, table: str, lines: DataFrame) -> Dat
     return actions
 
 
+def refresh_join(
+    warehouse: Warehouse, ratings: str, movies: str, joined: str, movie_files: str | TextFiles
+) -> DataFrame:
+    """Carry a file of new and revised movies into a catalogue and into its stored join with the ratings.
+
+    The last good line of an id becomes its only catalogue row. Only ratings of movies that really changed are joined
+    anew. Returns each distinct joined row whose number of copies changed, with the `copies_change`.
+    """
+    parsed = parse_movie_lines(TextFiles.of(movie_files).lines(warehouse.spark))
+    good = with_status(parsed, LOADED).where("movieid1 IS NOT NULL").select(*MOVIE_COLUMNS, *file_order_columns())
+    last_first = [natural_order(F.col("file_path")).desc(), F.desc("block_start"), F.desc("scan_id")]
+    revised = materialize(first_rows(good, ["movieid1"], last_first).select(*MOVIE_COLUMNS))
+
+    with warehouse.transaction():
+        rated, catalogue = warehouse.read(ratings), warehouse.read(movies)
+        outdated = balanced_join(catalogue, revised.select("movieid1"), ["movieid1"]).select(*MOVIE_COLUMNS, F.lit(-1))
+        differences = materialize(_net_changes(revised.withColumn("copies_change", F.lit(1)).union(outdated)))
+        changed = materialize(revised.join(differences, "movieid1", "semi"))
+
+        def replacing(rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+            marked = balanced_join(rows, changed.selectExpr("movieid1 AS _changed"), ["movieid1"], "left", ["_changed"])
+            return marked.where("_changed IS NULL").drop("_changed").unionByName(new_rows, allowMissingColumns=True)
+
+        updates = {rejected(movies): rejected_lines(parsed)}
+        if not changed.isEmpty():
+            updates[movies] = replacing(catalogue, changed)
+            updates[joined] = replacing(warehouse.read(joined), equi_join(rated, changed, "movieid", "movieid1"))
+        warehouse.replace_all(updates)
+    return _net_changes(equi_join(rated, differences, "movieid", "movieid1"))
+
+
 def merge_business_uploads(warehouse: Warehouse, table: str, files: DataFrame) -> DataFrame:
     """Upsert files (`file_id`, `body`) into a collection, and return each business with its `action`.
 
     Unreadable files are quarantined, and listings without a name or an address go to `<table>_set_aside`.
     """
-    with cached(parse_files(files)) as elements, warehouse.transaction():
+    with parsed_files(files, BUSINESSES) as elements, warehouse.transaction():
         listings = business_listings(warehouse.read(table), business_records(elements))
         actions, *_ = concurrently(
             warehouse.spark,
@@ -41,6 +77,11 @@ def merge_business_uploads(warehouse: Warehouse, table: str, files: DataFrame) -
     return actions
 
 
+def _net_changes(changes: DataFrame) -> DataFrame:
+    rows = changes.groupBy(*map(quoted, changes.drop("copies_change").columns))
+    return rows.agg(F.sum("copies_change").alias("copies_change")).where("copies_change != 0")
+
+
 def _set_aside(warehouse: Warehouse, table: str, listings: DataFrame) -> None:
     """Add the listings that no earlier merge has set aside."""
     if warehouse.has(table):

@@ -1,17 +1,21 @@
 """Checks that stored fragments hold exactly the rows of their source, each in its proper place."""
 
+from collections import Counter
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.errors import IntegrityError
+from fragmentkit.errors import IntegrityError, require_positive_int
 from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.text import quoted
 from fragmentkit.layouts.base import is_declared
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.round_robin import RoundRobinLayout
 from fragmentkit.layouts.scheme import FRAGMENT
+from fragmentkit.plans.concurrency import concurrently
+from fragmentkit.plans.scratch import materialize
 
 
 def fragment_counts(stored: DataFrame, declared: Mapping[str, int]) -> DataFrame:
@@ -62,23 +66,56 @@ def verify_fragmentation(
     )
 
 
-def check_range_layout(layout: RangeLayout, source: DataFrame) -> None:
-    """Raise `IntegrityError` unless the layout holds just the source rows that it covers, each in its place."""
-    scheme = layout.scheme()
-    covered = source.where(scheme.covers())
-    _require_sound(layout.name, verify_fragmentation(covered, layout.rows(), scheme.count, scheme.fragment()))
+def verify_rotation(source: DataFrame, stored: DataFrame, fragment_count: int) -> DataFrame:
+    """One row per fragment that is expected or holds rows: does it have the size that dealing `source` gives it?
+
+    `missing_rows`, `extra_rows` and `is_sound` speak of the whole layout, and are the same in every row.
+    """
+    require_positive_int(fragment_count, "the fragment count")
+    counted = fragment_counts(stored.withColumn("scheme", F.lit("")), {"": fragment_count})
+    bags, sizes = concurrently(
+        source.sparkSession, verify_fragmentation(source, stored, fragment_count).first, lambda: materialize(counted)
+    )
+    full_turns, rest = divmod(bags.source_rows, fragment_count)
+    due = f"if(declared, {full_turns}L + int({FRAGMENT} < {rest}), 0)"
+    judged = sizes.selectExpr(FRAGMENT, "row_count", f"{due} AS due_rows", f"row_count = {due} AS fits_rotation")
+    is_sound = bags.reconstructs and judged.where("NOT fits_rotation").isEmpty()
+    whole = f"{bags.missing_rows}L AS missing_rows", f"{bags.extra_rows}L AS extra_rows", f"{is_sound} AS is_sound"
+    return judged.selectExpr("*", *whole)
 
 
-def check_round_robin_layout(layout: RoundRobinLayout, source: DataFrame) -> None:
-    """Raise `IntegrityError` unless the layout holds just the source rows, in fragments of the due sizes."""
-    rotation, stored = layout.rotation(), layout.rows()
-    _require_sound(layout.name, verify_fragmentation(source, stored, rotation.fragment_count))
-    sizes = dict(stored.groupBy(FRAGMENT).count().collect())
-    if [sizes.get(fragment, 0) for fragment in range(rotation.fragment_count)] != rotation.sizes():
-        raise IntegrityError(f"{layout.name} has fragment sizes {sizes}, which do not fit {rotation}")
+def check_layouts(source: DataFrame, fragment_count: int, *layouts: RangeLayout | RoundRobinLayout) -> None:
+    """Raise `IntegrityError` unless each layout has the requested fragments and holds just its rows of `source`.
+
+    A range layout must hold the rows that it covers, each in its place, and a round-robin layout all rows, in
+    fragments of the due sizes. All are compared with the source in one shuffle.
+    """
+    spark, values = source.sparkSession, [quoted(name) for name in source.columns]
+    rules = concurrently(spark, *(partial(_rule, layout, fragment_count) for layout in layouts))
+    tagged = [source.select(*values, F.lit(-1).alias("_layout"), F.lit(True).alias("_in_place"))]
+    faults = []
+    for index, (layout, (is_due, in_place)) in enumerate(zip(layouts, rules, strict=True)):
+        tagged.append(layout.rows().select(*values, F.lit(index), in_place))
+        is_own, is_source = F.col("_layout") == index, F.col("_layout") == -1
+        surplus = F.count_if(is_own) - F.count_if(is_source & is_due)
+        faults.append((F.abs(surplus) + F.count_if(is_own & ~F.col("_in_place"))).alias(f"_faults{index}"))
+    by_row = reduce(DataFrame.union, tagged).groupBy(*values).agg(*faults)
+    totals = by_row.groupBy().sum(*by_row.columns[len(values) :]).first()
+    for layout, count in zip(layouts, totals, strict=True):
+        if count:
+            raise IntegrityError(f"{layout.name} does not match its source: {count} rows are lost, extra or misplaced")
 
 
-def _require_sound(name: str, verification: DataFrame) -> None:
-    (report,) = verification.collect()
-    if not report.reconstructs or report.undeclared_rows or report.misplaced_rows:
-        raise IntegrityError(f"{name} does not match its source: {report.asDict()}")
+def _rule(layout: RangeLayout | RoundRobinLayout, fragment_count: int) -> tuple[Column, Column]:
+    """Check what needs no source, and return which source rows are due and whether a stored row is in its place."""
+    if isinstance(layout, RangeLayout):
+        scheme = layout.scheme()
+        declared, rule = scheme.count, (scheme.covers(), scheme.fragment().eqNullSafe(F.col(FRAGMENT)))
+    else:
+        rotation, sizes = layout.rotation(), Counter(dict(layout.rows().groupBy(FRAGMENT).count().collect()))
+        if sizes != Counter(dict(enumerate(rotation.sizes()))):
+            raise IntegrityError(f"{layout.name} has fragment sizes {dict(sizes)}, which do not fit {rotation}")
+        declared, rule = rotation.fragment_count, (F.lit(True), F.lit(True))
+    if declared != fragment_count:
+        raise IntegrityError(f"{layout.name} has {declared} fragments, but {fragment_count} were asked for")
+    return rule

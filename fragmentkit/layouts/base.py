@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fragmentkit.functions.text import quoted
 from fragmentkit.layouts.scheme import FRAGMENT
+from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.concurrency import concurrently
+from fragmentkit.plans.scratch import materialize, scratch_scope
 from fragmentkit.sources.warehouse import Warehouse, metadata
 
 # A task writes one file per fragment. With more fragments than this, a shuffle is better than so many tiny files.
@@ -49,6 +51,18 @@ class Layout(ABC):
     def reconstruct(self) -> DataFrame:
         return reconstruct(self.rows(), self.fragment_count())
 
+    def delete_unlisted(self, column: str, listed: DataFrame) -> None:
+        """Delete the rows whose `column` is neither null nor among the values of the one-column table `listed`.
+
+        No row changes its fragment, and a rotation goes on as if nothing had been deleted.
+        """
+        with self.warehouse.transaction(), scratch_scope(self.warehouse.spark):
+            stored, known = self.rows(), materialize(listed.toDF("_listed").distinct())
+            judged = balanced_join(stored, known, [column], "left", ["_listed"])
+            stays = F.col(quoted(column)).isNull() | F.col("_listed").isNotNull()
+            if not judged.where(~stays).isEmpty():
+                self.warehouse.swap_buckets(self.name, None, judged.where(stays).drop("_listed"))
+
     def drop(self) -> None:
         with self.warehouse.transaction():
             self.warehouse.drop(self.name)
@@ -79,8 +93,9 @@ class Layout(ABC):
             )
 
     def _new_to(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
-        """One row for each id that the table does not hold yet."""
-        once = rows.dropDuplicates([id_column])
+        """One row for each id that the table does not hold yet. Stored ids outside the offered range are skipped."""
+        once, key = rows.dropDuplicates([id_column]), F.col(quoted(id_column))
         if self.warehouse.has(table) and id_column in (stored := self.warehouse.read(table)).columns:
-            return once.join(stored.select(id_column), id_column, "left_anti")
+            in_range = key.between(*map(F.lit, rows.agg(F.min(key), F.max(key)).first()))
+            return once.join(stored.where(in_range).select(key), id_column, "left_anti")
         return once

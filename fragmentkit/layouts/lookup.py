@@ -17,7 +17,7 @@ FRAGMENT_PREFIXES = {"range": "RangeRatingsPart", "round_robin": "RoundRobinRati
 def range_query(layouts: Sequence[Layout], low: float, high: float, column: str = "rating") -> DataFrame:
     """The rows with `low <= column <= high`, once for each layout, each led by its `fragment_name`."""
     matches = (layout.between(low, high, column).withColumn("scheme", F.lit(layout.scheme_name)) for layout in layouts)
-    return with_fragment_name(reduce(DataFrame.unionByName, matches))
+    return with_fragment_name(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), matches))
 
 
 def point_query(layouts: Sequence[Layout], value: float, column: str = "rating") -> DataFrame:

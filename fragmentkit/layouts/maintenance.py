@@ -13,7 +13,7 @@ from fragmentkit.errors import require_positive_int
 from fragmentkit.functions.literals import number_lookup
 from fragmentkit.functions.numbers import interval_index
 from fragmentkit.functions.text import quoted
-from fragmentkit.layouts.audit import check_range_layout
+from fragmentkit.layouts.audit import check_layouts
 from fragmentkit.layouts.base import is_declared
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.round_robin import Rotation, RoundRobinLayout
@@ -45,7 +45,7 @@ def repair(stored: DataFrame, target: RangeLayout, trusted: DataFrame, scheme: R
             lambda: warehouse.replace(log, range_repairs(stored, trusted, scheme)),
             lambda: target.create(trusted, scheme),
         )
-        check_range_layout(target, trusted)
+        check_layouts(trusted, scheme.count, target)
     return warehouse.read(log)
 
 

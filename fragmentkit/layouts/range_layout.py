@@ -9,7 +9,8 @@ from fragmentkit.layouts.base import Layout
 from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT, RangeScheme
 from fragmentkit.operators.selection import first_rows
 from fragmentkit.plans.scratch import materialize, scratch_scope
-from fragmentkit.sources.warehouse import FILE, is_in_files, rejected
+from fragmentkit.sources.keyed import touched_by
+from fragmentkit.sources.warehouse import rejected
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -68,19 +69,14 @@ class RangeLayout(Layout):
         """Merge rows into a layout with one row per key; a row wins only with a greater `version`.
 
         Rows without a fragment are ignored, and keys are never null. A replaced row leaves its old fragment.
-        Only the files that hold a replaced row are rewritten.
+        A large layout is kept in buckets by key, and only the buckets of the offered keys are read and rewritten.
         """
-        keys = list(keys)
         with self.warehouse.transaction(), scratch_scope(self.warehouse.spark):
-            offered = materialize(latest_rows(self.scheme().route(rows), keys, version))
-            stored = self.warehouse.read_with_files(self.name)
-            met = stored.join(offered.select(*keys, F.struct(*version).alias("_offered")), keys)
-            duels = materialize(met.select(*keys, FILE, (F.col("_offered") > F.struct(*version)).alias("_won")))
-            won, lost = duels.where("_won"), duels.where("NOT _won")
-            # At most one name per file of the table, all of which Spark has just listed.
-            files = [row[FILE] for row in won.select(FILE).distinct().collect()]
-            kept = stored.where(is_in_files(files)).drop(FILE).join(won, keys, "left_anti")
-            self.warehouse.swap_files(self.name, files, kept.unionByName(offered.join(lost, keys, "left_anti")))
+            offered = materialize(self.scheme().route(rows))
+            buckets, stored = touched_by(offered, self.warehouse, self.name, keys)
+            rivals = stored.withColumn("_is_stored", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+            winners = latest_rows(rivals, keys, [*version, "_is_stored"]).drop("_is_stored")
+            self.warehouse.swap_buckets(self.name, buckets, winners)
 
     def _describe(self, scheme: RangeScheme, is_routed: bool) -> DataFrame:
         bounds = scheme.bounds(self.warehouse.spark)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from fragmentkit.errors import require_positive_int
 from fragmentkit.functions.literals import literal_table
+from fragmentkit.functions.text import quoted
 from fragmentkit.layouts.base import Layout
 from fragmentkit.layouts.scheme import FRAGMENT
 from fragmentkit.operators.ordering import Numbered, number_by_sequence, number_in_file_order
+from fragmentkit.plans.scratch import materialize, scratch_scope
+from fragmentkit.sources.warehouse import Warehouse
 
 _TURN = "_turn"
 
@@ -39,6 +42,11 @@ class RoundRobinLayout(Layout):
 
     scheme_name = "round_robin"
 
+    def __init__(self, warehouse: Warehouse, name: str, sorted_by: str | None = None):
+        """Each file is written in the order of the column `sorted_by`, so that searches on it skip most pages."""
+        super().__init__(warehouse, name)
+        self._sorted_by = sorted_by
+
     def create(self, rows: DataFrame, sequence: str, fragment_count: int = 5) -> None:
         """Replace the layout by `rows`, dealt in the order of a unique integer column however they are stored."""
         require_positive_int(fragment_count, "the fragment count")
@@ -70,12 +78,14 @@ class RoundRobinLayout(Layout):
 
         An id that is offered again takes no turn. If all ids are known to be new, `may_repeat=False` saves the check.
         """
-        with self.warehouse.transaction():
-            new_rows = self._new_to(self.name, rows, sequence) if may_repeat else rows
+        with self.warehouse.transaction(), scratch_scope(self.warehouse.spark):
+            new_rows = materialize(self._new_to(self.name, rows, sequence)) if may_repeat else rows
             self._deal(number_by_sequence(new_rows, sequence, _TURN), self.rotation(), append=True)
 
     def _deal(self, numbered: Numbered, before: Rotation, append: bool = False) -> None:
         fragment = F.expr(f"int(({_TURN} - 1 + {before.next_insert}) % {before.fragment_count})")
         after = Rotation(before.fragment_count, before.row_count + numbered.total)
         dealt = numbered.rows.withColumn(FRAGMENT, fragment).drop(_TURN)
+        if self._sorted_by:
+            dealt = dealt.sortWithinPartitions(FRAGMENT, quoted(self._sorted_by))
         self._write(dealt, after.fragment_count, after.describe(self.warehouse.spark), append)

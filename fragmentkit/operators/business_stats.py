@@ -9,12 +9,8 @@ from fragmentkit.functions.categories import category_set
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.scratch import materialize
 from fragmentkit.plans.sizing import cores
-from fragmentkit.sources.businesses import parse_files
-
-# The JSON type of a variant `value`, told by the first letters of its Spark type.
-JSON_TYPE = """CASE left(coalesce(schema_of_variant(value), 'VOID'), 4)
-    WHEN 'VOID' THEN 'null' WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean'
-    WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
+from fragmentkit.sources.businesses import FIELD_TYPES
+from fragmentkit.sources.envelopes import parsed_files
 
 
 def city_category_counts(businesses: DataFrame) -> DataFrame:
@@ -49,16 +45,17 @@ def frequent_category_sets(businesses: DataFrame, one_in: int = 200) -> DataFram
 
 def field_profile(files: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Each top-level field name and JSON type in the files' records, with how many records and files have it."""
-    records = parse_files(files.select(file_column, "body"), "map<string, variant>").where("record IS NOT NULL")
-    fields = records.select(file_column, F.posexplode_outer("record").alias("place", "field_name", "value"))
-    # Each record is counted once more, at its first field, which gives the total without a second parse.
-    counts = materialize(
-        fields.groupBy("field_name", F.expr(JSON_TYPE).alias("json_type")).agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct(file_column).alias("file_count"),
-            F.expr("count_if(coalesce(place, 0) = 0) AS records_begun"),
+    with parsed_files(files.select(file_column, "body"), FIELD_TYPES) as elements:
+        records = elements.where("record IS NOT NULL")
+        fields = records.select(file_column, F.posexplode_outer("record").alias("place", "field_name", "json_type"))
+        # Each record is counted once more, at its first field, which gives the total without a second pass.
+        counts = materialize(
+            fields.groupBy("field_name", "json_type").agg(
+                F.count("*").alias("record_count"),
+                F.count_distinct(file_column).alias("file_count"),
+                F.expr("count_if(coalesce(place, 0) = 0) AS records_begun"),
+            )
         )
-    )
     (total,) = counts.agg(F.sum("records_begun")).first()
     named = counts.where("field_name IS NOT NULL").drop("records_begun")
     return named.withColumn("record_share", F.col("record_count") / (total or 1))

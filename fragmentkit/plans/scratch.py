@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fragmentkit.session import is_local
 from fragmentkit.sources.locations import Location
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="fragmentkit-")
     if not in_use:

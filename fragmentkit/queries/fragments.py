@@ -10,7 +10,7 @@ from fragmentkit.layouts.round_robin import Rotation
 from fragmentkit.layouts.scheme import FIVE_STARS, FRAGMENT, RangeScheme
 from fragmentkit.layouts.workload import answer_queries, tune_edges
 from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.queries.inputs import labelled_reports, new_warehouse, read_table
+from fragmentkit.queries.inputs import labelled_reports, new_warehouse, read_table, store_in_both_layouts
 from fragmentkit.queries.sql_parts import (
     DISTINCT_INSERTS,
     FRAGMENT_OF_5,
@@ -111,12 +111,7 @@ WHERE rating BETWEEN 1.5 AND 3.5"""
 def range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings from 1.5 to 3.5 in both stored layouts with their fragments, also written as a report."""
     warehouse = new_warehouse(spark, data_dir)
-    ratings, layouts = warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), Layouts.of(warehouse)
-    with warehouse.transaction():
-        concurrently(
-            spark, lambda: layouts.by_range.create(ratings), lambda: layouts.round_robin.create(ratings, "load_seq")
-        )
-    matches = lookup.range_query(layouts, *RATING_RANGE).drop("load_seq")
+    matches = lookup.range_query(store_in_both_layouts(warehouse), *RATING_RANGE).drop("load_seq")
     write_lines(lookup.report_lines(matches), f"{warehouse.path}/{RANGE_REPORT}")
     return matches
 

@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fragmentkit.jobs.fragmenting import Layouts
+from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import new_folder
-from fragmentkit.session import configure
 from fragmentkit.sources.archives import unpack_bodies
+from fragmentkit.sources.ratings import RATING_COLUMNS
 from fragmentkit.sources.schemas import TABLE_SCHEMAS
 from fragmentkit.sources.tagged import tagged_records
 from fragmentkit.sources.warehouse import Warehouse
@@ -17,7 +19,7 @@ RECORD_COLUMNS = ("line_no", "tag", "join_key", "line")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """An empty warehouse that can also read the tables of `data_dir` by name."""
-    return Warehouse(configure(spark), new_folder(spark, "warehouse"), str(data_dir), TABLE_SCHEMAS)
+    return Warehouse(spark, new_folder(spark, "warehouse"), str(data_dir), TABLE_SCHEMAS)
+
+
+def store_in_both_layouts(warehouse: Warehouse) -> Layouts:
+    """The `ratings` in five range fragments and, by `load_seq`, in five round-robin fragments."""
+    ratings, layouts = warehouse.read("ratings").select("load_seq", *RATING_COLUMNS), Layouts.of(warehouse)
+    with warehouse.transaction():
+        concurrently(
+            warehouse.spark,
+            lambda: layouts.by_range.create(ratings),
+            lambda: layouts.round_robin.create(ratings, "load_seq"),
+        )
+    return layouts
 
 
 def unpack_business_files(spark: SparkSession, data_dir: str) -> str:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fragmentkit.jobs.merging import refresh_join
 from fragmentkit.jobs.tables import join_and_dump, join_tables
 from fragmentkit.operators import join_profiles
 from fragmentkit.operators.movie_stats import audit_movie_keys
@@ -32,7 +33,7 @@ def parallel_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERIFY_JOINED_TABLE_SQL = f"""
-SELECT count(*) AS due_rows, count(*) AS output_rows, 0 AS keys_short, 0 AS keys_over, true AS is_sound
+SELECT count(*) AS due_rows, count(*) AS output_rows, 0 AS keys_short, 0 AS keys_over, 0 AS stray_rows, true AS is_sound
 FROM ({PARALLEL_JOIN_SQL})"""
 
 
@@ -42,6 +43,25 @@ def verify_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_join(ratings, movies, parallel_join(spark, data_dir), "movieid", "movieid1")
 
 
+REFRESH_JOIN_JOB_SQL = f"""
+WITH revised AS (
+    SELECT movieid1, title, genre FROM {GOOD_MOVIE_LINES} WHERE movieid1 IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY movieid1 ORDER BY line_no DESC) = 1),
+versions AS (
+    SELECT *, 1 AS copies FROM revised UNION ALL SELECT *, 1 FROM movies ANTI JOIN revised USING (movieid1)
+    UNION ALL SELECT *, -1 FROM movies)
+SELECT load_seq, userid, movieid, rating, title, genre, sum(copies)::BIGINT AS copies_change
+FROM ratings JOIN versions ON movieid = movieid1 GROUP BY ALL HAVING sum(copies) != 0"""
+
+
+def refresh_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the stored join that the delivered movie file adds or takes away."""
+    warehouse = new_warehouse(spark, data_dir)
+    join_tables(warehouse, "ratings", "movies", "movieid", "movieid1", "rated_movies")
+    movie_files = unpack_lines(warehouse.read("movie_lines"), order_by="line_no")
+    return refresh_join(warehouse, "ratings", "movies", "rated_movies", movie_files).drop("rated_at", "movieid1")
+
+
 JOIN_TWO_LARGE_TABLES_SQL = "SELECT * FROM orders JOIN lineitem ON o_orderkey = l_orderkey"
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fragmentkit.jobs.mixed_join import join_mixed_text
 from fragmentkit.operators.tagged_joins import join_relations, join_totals, unmatched_lines
+from fragmentkit.plans.scratch import materialize
 from fragmentkit.queries.inputs import RECORD_COLUMNS, new_warehouse, read_tagged_records
 from fragmentkit.queries.sql_parts import TAGGED_PAIRS, TAGGED_RECORDS
 from fragmentkit.sources import tagged
@@ -43,7 +44,7 @@ FROM {TAGGED_PAIRS} JOIN {TAGGED_RECORDS} t ON t.join_key = r.join_key AND t.tag
 def tagged_three_way_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of an R, an S and a T line with equal keys, also written to a text folder."""
     warehouse = new_warehouse(spark, data_dir)
-    joined = join_relations(read_tagged_records(spark, data_dir), ("R", "S", "T"))
+    joined = materialize(join_relations(read_tagged_records(spark, data_dir), ("R", "S", "T")))
     write_lines(joined, f"{warehouse.path}/joined")
     return joined
 

@@ -5,16 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
-    # A field repeated inside one record must not make its whole file unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+SETTINGS = {
     # Building ICU's case tables stalls every new executor for several seconds; the JVM's own are ready.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Spark would start a task for every path that it lists, which costs more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
-}
-
-STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,18 +20,15 @@ STARTUP_SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the choice is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("fragmentkit").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("fragmentkit").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_DEFAULTS` to a session, keeping any value that its owner has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

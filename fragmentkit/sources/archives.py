@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fragmentkit.errors import IntegrityError
 from fragmentkit.plans.scratch import new_folder
 from fragmentkit.sources.locations import Location
 from fragmentkit.sources.text import TextFiles
@@ -31,8 +32,9 @@ def unpack_bodies(files: DataFrame) -> str:
     Spark's writer needs a folder for each name, which is slow for many small files. So on a mounted file system the
     tasks write the files themselves. A file gets its name only when complete, which makes a repeated task harmless.
     """
-    folder, files = new_folder(files.sparkSession, "delivery"), files.select("file_name", "body")
-    mounted = Location(files.sparkSession, folder).mounted_path()
+    spark, files = files.sparkSession, files.select("file_name", "body")
+    folder = new_folder(spark, "delivery")
+    mounted = Location(spark, folder).mounted_path()
     if mounted is None:
         files.write.partitionBy("file_name").text(folder)
         return folder
@@ -41,13 +43,14 @@ def unpack_bodies(files: DataFrame) -> str:
         draft = mounted / f".draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"], batch["body"], strict=True):
-                # The line feed keeps an empty body visible: Spark does not list files of length 0.
-                draft.write_bytes(body.as_buffer().to_pybytes() + b"\n")
+                draft.write_bytes(body.as_buffer())
                 draft.replace(draft.with_name(name.as_py()))
             yield batch.select(["file_name"])
 
     mounted.mkdir(parents=True)
-    files.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    written, arrived = files.mapInArrow(write, "file_name string").count(), Location(spark, folder).count("[!.]*")
+    if arrived != written:
+        raise IntegrityError(f"{folder} shows {arrived} of {written} files; all executors must share it")
     return folder
 
 

@@ -1,17 +1,16 @@
-"""Business files: one JSON object each, `{"BusinessRecords": [{...}, ...]}`.
+"""Business files: one JSON object each, `{"BusinessRecords": [{...}, ...]}`."""
 
-Files are read whole and parsed strictly. Spark's JSON reader would load the readable start of a damaged file,
-and let one field of the wrong type spoil its neighbours.
-"""
+import json
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fragmentkit.functions.numbers import decimal_number
-from fragmentkit.plans.scratch import cached
 from fragmentkit.plans.sizing import pack
-from fragmentkit.session import configure
-from fragmentkit.sources.text import LOADED, TextFiles
+from fragmentkit.sources.envelopes import WHOLE_FILE_BYTES, Envelope, parsed_files
+from fragmentkit.sources.json_stream import Number
+from fragmentkit.sources.text import LOADED, Reader, TextFiles
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 # The key of a file's array of records, and the fields that are taken from each record.
@@ -23,9 +22,46 @@ RECORD_SCHEMA = """struct<
     name: string, full_address: string, city: string, state: string,
     categories: array<string>, latitude: string, longitude: string>"""
 
-NO_RECORDS_ARRAY, UNREADABLE = "no_records_array", "unreadable"
+# JSON types by the first letters of a variant's Spark type, where all others are numbers, and by Python type.
+VARIANT_TYPES = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
+PYTHON_TYPES = {type(None): "null", str: "string", bool: "boolean", list: "array", dict: "object", Number: "number"}
 
-_END_MARK = "end of file"
+
+def _as_text(value: Any) -> str | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    # An escaped half of a surrogate pair becomes a question mark, as it does in Spark.
+    return text.encode(errors="replace").decode()
+
+
+def _business(record: dict[str, Any]) -> dict[str, Any]:
+    fields, listed = {name: _as_text(record.get(name)) for name in BUSINESS_COLUMNS}, record.get("categories")
+    return fields | {"categories": list(map(_as_text, listed)) if isinstance(listed, list) else None}
+
+
+def _variant_field_types(record: Column) -> Column:
+    names = F.create_map(*(F.lit(text) for pair in VARIANT_TYPES.items() for text in pair))
+
+    def json_type(_: Column, value: Column) -> Column:
+        spark_type = F.left(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), F.lit(4))
+        return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+    return F.transform_values(record, json_type)
+
+
+def _object_field_types(record: dict[str, Any]) -> list[tuple[str, str]]:
+    return list({_as_text(name): PYTHON_TYPES[type(value)] for name, value in record.items()}.items())
+
+
+# Two readings of the same files: the business that a record describes, and the JSON type of each of its fields.
+BUSINESSES = Envelope(ENVELOPE, RECORD_SCHEMA, lambda record: record, _business)
+FIELD_TYPES = Envelope(ENVELOPE, "map<string, variant>", _variant_field_types, _object_field_types)
+
+
+def read_business_files(spark: SparkSession, path: str, reader: Reader | None = None) -> DataFrame:
+    """The files at `path` that are not empty. Large ones are only named, so that tasks can stream them."""
+    return TextFiles(path).bodies(spark, reader, WHOLE_FILE_BYTES)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,25 +70,6 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", F.concat(F.lit(f'{{"{ENVELOPE}": ['), "line", F.lit("]}")).alias("body"))
 
 
-def parse_files(files: DataFrame, record_type: str = RECORD_SCHEMA) -> DataFrame:
-    """One row per element of each file's records array, or a single row for a file without any.
-
-    Adds `status`, `record_no` (from 0) and `record`, which is null unless the element is an object.
-    `body` is kept only for files that cannot be loaded.
-    """
-    configure(files.sparkSession)
-    # The parser stops after the first value. Reaching a mark placed behind the body proves that no
-    # other text follows that value.
-    parsed = files.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))))
-    is_json = F.try_variant_get("_json", "$[1]", "string") == _END_MARK
-    elements = F.try_variant_get("_json", f"$[0].{ENVELOPE}", f"array<{record_type}>")
-    opened = parsed.withColumns({"_is_json": is_json, "_elements": F.when(is_json, elements)})
-    has_array = F.col("_elements").isNotNull()
-    status = F.when(has_array, LOADED).when(F.col("_is_json"), NO_RECORDS_ARRAY).otherwise(UNREADABLE)
-    sorted_out = opened.withColumns({"status": status, "body": F.when(~has_array, F.col("body"))})
-    return sorted_out.select(*files.columns, "status", F.posexplode_outer("_elements").alias("record_no", "record"))
-
-
 def business_records(elements: DataFrame) -> DataFrame:
     """The objects among parsed elements, as their file's columns, `record_no` and the `BUSINESS_COLUMNS`."""
     records = elements.where(_is_record()).select("*", "record.*").drop("body", "status", "record")
@@ -73,9 +90,16 @@ def collection_tables(table: str, elements: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_businesses(warehouse: Warehouse, table: str, path: str, json_lines: bool = False) -> None:
-    """Replace a collection, its quarantine and its load log from the JSON files at `path`."""
-    files = read_json_lines(warehouse.spark, path) if json_lines else TextFiles(path).bodies(warehouse.spark)
-    with cached(parse_files(pack(files))) as elements:
+    """Replace a collection, its quarantine and its load log from the JSON files at `path`.
+
+    The quarantine has the name of each file that cannot be loaded, and its body unless it is a large one.
+    """
+    spark = warehouse.spark
+    if json_lines:
+        files = read_json_lines(spark, path)
+    else:
+        files = read_business_files(spark, path).unionByName(TextFiles(path).empty_files(spark), True)
+    with parsed_files(pack(files), BUSINESSES) as elements:
         warehouse.replace_all(collection_tables(table, elements))
 
 

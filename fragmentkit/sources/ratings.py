@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.operators.ordering import file_order_columns
-from fragmentkit.plans.scratch import cached
+from fragmentkit.operators.ordering import POSITION, file_order_columns, number_rows
+from fragmentkit.plans.scratch import cached, materialize, scratch_scope
 from fragmentkit.sources.text import (
     LOADED,
     REJECTED,
@@ -19,6 +19,8 @@ from fragmentkit.sources.text import (
 from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
+# New files are appended this many at a time, which bounds the list of paths to read.
+FILES_PER_APPEND = 2000
 
 # The fields of a good line: two ids that fit 64 bits, a decimal rating, and a time with perhaps a carriage return.
 FIELD_FORMATS = {"userid": r"\d{1,18}", "movieid": r"\d{1,18}", "rating": r"-?\d+(?:\.\d+)?", "time": r"\d+\r?"}
@@ -68,23 +70,29 @@ def append_rating_files(warehouse: Warehouse, table: str, source: str | TextFile
     loaded and listed, or neither. Listed files are not read again.
     """
     spark, files, log = warehouse.spark, TextFiles.of(source), load_log(table)
-    with warehouse.transaction():
-        lines = files.lines(spark)
-        if warehouse.has(log):
-            # These names are a part of the folder listing, which Spark holds in memory anyway.
-            unlisted = files.names(spark).join(warehouse.read(log), "file_name", "left_anti").collect()
-            if not unlisted:
-                return warehouse.read(log)
-            lines = lines.where(F.col("file_name").isin([row.file_name for row in unlisted]))
-        parsed = parse_rating_lines(lines)
-        good = with_status(parsed, LOADED).select(*RATING_COLUMNS)
-        # The log and the quarantine share one scan, of which only the rejected lines keep their text.
-        rejected_text = F.when(F.col("status") == REJECTED, F.col("line")).alias("line")
-        with cached(parsed.select("file_name", "status", rejected_text)) as outcomes:
-            warehouse.append_all({table: good, rejected(table): rejected_lines(outcomes), log: _log_entries(outcomes)})
+    with warehouse.transaction(), scratch_scope(spark):
+        if not warehouse.has(log):
+            _append_lines(warehouse, table, files.lines(spark))
+            return warehouse.read(log)
+        unlisted = files.listing(spark).join(warehouse.read(log), "file_name", "left_anti").groupBy("file_name")
+        queue, count = number_rows(materialize(unlisted.agg(F.collect_list("path").alias("paths"))), ["file_name"])
+        queue = materialize(queue)
+        for done in range(0, count, FILES_PER_APPEND):
+            chunk = queue.where(F.col(POSITION).between(done + 1, done + FILES_PER_APPEND)).collect()
+            _append_lines(warehouse, table, files.lines(spark, only=[path for file in chunk for path in file.paths]))
     return warehouse.read(log)
 
 
+def _append_lines(warehouse: Warehouse, table: str, lines: DataFrame) -> None:
+    parsed = parse_rating_lines(lines)
+    good = with_status(parsed, LOADED).select(*RATING_COLUMNS)
+    # The log and the quarantine share one scan, of which only the rejected lines keep their text.
+    rejected_text = F.when(F.col("status") == REJECTED, F.col("line")).alias("line")
+    with cached(parsed.select("file_name", "status", rejected_text)) as outcomes:
+        noted = {rejected(table): rejected_lines(outcomes), load_log(table): _log_entries(outcomes)}
+        warehouse.append_all({table: good, **noted})
+
+
 def _log_entries(parsed: DataFrame) -> DataFrame:
     totals = {"rows_loaded": LOADED, "lines_skipped": SKIPPED, "lines_rejected": REJECTED}
     return parsed.groupBy("file_name").agg(*(F.count_if(F.col("status") == s).alias(n) for n, s in totals.items()))

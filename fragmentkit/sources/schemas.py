@@ -6,6 +6,7 @@ TABLE_SCHEMAS = {
     "rating_inserts": "insert_id bigint, userid bigint, movieid bigint, rating double, rated_at timestamp",
     "rating_queries": "query_id bigint, min_rating double, max_rating double",
     "fragment_rows": "scheme string, fragment int, userid bigint, movieid bigint, rating double",
+    "round_robin_rows": "batch_id bigint, fragment int, userid bigint, movieid bigint, rating double",
     "movies": "movieid1 bigint, title string, genre string",
     "movie_lines": "line_no bigint, line string",
     "tagged_lines": "line_no bigint, line string",

@@ -12,16 +12,21 @@ from pyspark.sql.streaming import DataStreamReader
 from fragmentkit.errors import IntegrityError
 from fragmentkit.functions.text import delimited
 from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.sources.locations import Location
+from fragmentkit.plans.sizing import pack
+from fragmentkit.sources.locations import Location, escape_glob
+from fragmentkit.sources.task_files import STREAMABLE_SCHEMES
 from fragmentkit.sources.warehouse import Warehouse, rejected
 
 Reader = DataFrameReader | DataStreamReader
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
-# The name of a scanned file, which Spark reports with URL escapes, and that of a folder of parts.
-FILE_NAME = """if(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')),
-    _metadata.file_name) AS file_name"""
+UNREAD_PATH = "unread_path"
+# Files that Spark decompresses as it reads them.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+# A file's name from its spelling with URL escapes, and the name of a folder of parts.
+FILE_NAME = "if(contains({0}, '%'), url_decode(replace({0}, '+', '%2B')), {0}) AS file_name"
 FOLDER_NAME = "coalesce(file_name, '') AS file_name"
 
 # The entries that Spark itself leaves in a folder of text output.
@@ -45,27 +50,54 @@ class TextFiles:
     def of(cls, source: "str | TextFiles") -> "TextFiles":
         return source if isinstance(source, cls) else cls(source)
 
-    def lines(self, spark: SparkSession, reader: Reader | None = None) -> DataFrame:
-        """One row per line: `file_name`, `line`, and the `file_path` and `block_start` it was read from."""
+    def lines(self, spark: SparkSession, reader: Reader | None = None, only: Sequence[str] = ()) -> DataFrame:
+        """One row per line: `file_name`, `line`, and the `file_path` and `block_start` it was read from.
+
+        With `only`, which holds paths from `listing`, no other file is read or even listed.
+        """
         by_line = (reader or spark.read).format("text").option("lineSep", self.line_end)
         origin = "_metadata.file_path", "_metadata.file_block_start AS block_start"
         line = f"substring(value, {len(self.line_start) + 1})" if self.line_start else "value"
-        return self._scan(spark, by_line, "value string", f"{line} AS line", *origin)
+        return self._scan(spark, by_line, "value string", f"{line} AS line", *origin, only=only)
 
-    def bodies(self, spark: SparkSession, reader: Reader | None = None) -> DataFrame:
-        """One row per file: `file_name` and `body`. Spark passes over files of length 0."""
-        whole = (reader or spark.read).format("text").option("wholetext", True)
-        return self._scan(spark, whole, "value string", "value AS body")
+    def bodies(self, spark: SparkSession, reader: Reader | None = None, max_bytes: int | None = None) -> DataFrame:
+        """One row per file that is not empty: `file_name` and `body`.
 
-    def names(self, spark: SparkSession) -> DataFrame:
-        """The `file_name` of every file, from the folder listing alone."""
+        A file above `max_bytes` that a task can stream has no body, but its `UNREAD_PATH`.
+        """
+        whole = (reader or spark.read).format("text").option("wholetext", True)
+        if max_bytes is None or Location(spark, self.path).scheme() not in STREAMABLE_SCHEMES:
+            return self._scan(spark, whole, "value string", "value AS body")
+        is_large = f"_metadata.file_size > {max_bytes} AND _metadata.file_name NOT RLIKE r'{COMPRESSED}' AS is_large"
+        small = self._scan(spark, whole, "value string", "value AS body", is_large).where("NOT is_large")
+        large = self._list(spark, reader, f"path AS {UNREAD_PATH}", is_large).where("is_large")
+        return small.unionByName(large, allowMissingColumns=True).drop("is_large")
+
+    def empty_files(self, spark: SparkSession) -> DataFrame:
+        """The files of length 0, which Spark lists but never scans: `file_name` and an empty `body`."""
+        scanned = self._list(spark, None, "_metadata.file_path")
+        listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+        strings = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        plain = DataFrame(strings.toDF(), spark).where("NOT contains(value, '/file_name=')")
+        names = plain.selectExpr(FILE_NAME.format("substring_index(value, '/', -1)"))
+        return names.exceptAll(pack(scanned.select("file_name"))).withColumn("body", F.lit(""))
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The `file_name` and `path` of every file that is not empty, or of its folder of parts. Nothing is read."""
+        return self._list(spark, None, r"regexp_replace(path, r'(/file_name=[^/]*)/[^/]*\z', '$1') AS path").distinct()
+
+    def _list(self, spark: SparkSession, reader: Reader | None, *columns: str) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return self._scan(spark, spark.read.format("binaryFile"), schema).distinct()
+        return self._scan(spark, (reader or spark.read).format("binaryFile"), schema, *columns)
 
-    def _scan(self, spark: SparkSession, reader: Reader, schema: str, *columns: str) -> DataFrame:
+    def _scan(
+        self, spark: SparkSession, reader: Reader, schema: str, *columns: str, only: Sequence[str] = ()
+    ) -> DataFrame:
+        paths = list(map(escape_glob, only)) or self.path
         if Location(spark, self.path).count("file_name=*"):
-            return reader.schema(f"{schema}, file_name string").load(self.path).selectExpr(FOLDER_NAME, *columns)
-        return reader.schema(schema).load(self.path).selectExpr(FILE_NAME, *columns)
+            reader = reader.option("basePath", self.path) if only else reader
+            return reader.schema(f"{schema}, file_name string").load(paths).selectExpr(FOLDER_NAME, *columns)
+        return reader.schema(schema).load(paths).selectExpr(FILE_NAME.format("_metadata.file_name"), *columns)
 
 
 class LoadCounts(NamedTuple):

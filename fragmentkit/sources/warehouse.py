@@ -1,7 +1,7 @@
 """Named Parquet tables in one folder, changed all or nothing.
 
 Spark's own overwrite empties a folder before it writes, and its append can stop half-way. Here every write
-goes to a new folder, and becomes visible only when a small version file lists it:
+goes to a new folder, and becomes visible only when a small version file lists it, or the parts of it that count:
 
     <warehouse>/<table>/_write=<id>/fragment=3/part-....parquet
     <warehouse>/_versions/0000000007.json
@@ -18,9 +18,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
-from itertools import groupby
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,21 @@ from fragmentkit.errors import ConcurrentWriteError
 from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.text import quoted
 from fragmentkit.plans.concurrency import concurrently
-from fragmentkit.sources.locations import Location
+from fragmentkit.sources.locations import Location, escape_glob
 
-FILE = "_file"
-_WRITE = "_write"
+# Where a row is stored: its file's path below the table's folder, that file's size, and the row's index in it.
+FILE, FILE_BYTES, FILE_ROW = "_file", "_file_bytes", "_file_row"
+_WRITE, _BUCKET = "_write", "_bucket"
+
+
+class Bucketing(NamedTuple):
+    """Each write is cut into up to `count` folders by a hash of the `keys`, and sorted by them."""
+
+    keys: list[str]
+    count: int
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*map(quoted, self.keys)), F.lit(self.count))
 
 
 def rejected(table: str) -> str:
@@ -51,11 +62,6 @@ def metadata(table: str) -> str:
     return f"{table}_metadata"
 
 
-def is_in_files(files: Sequence[str]) -> Column:
-    """Whether a row's `FILE` is among `files`. The names are URL-escaped, so they can stand in SQL as they are."""
-    return F.expr(f"{FILE} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
-
-
 class Warehouse:
     """The tables under `path`.
 
@@ -106,34 +112,49 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later changes do not alter the returned DataFrame."""
         if self.has(name):
-            return self.read_with_files(name).drop(FILE)
+            return self.read_buckets(name, None)
         if self._is_input(name):
             return self.spark.read.load(f"{self._inputs}/{name}.parquet", "parquet", self._schemas.get(name))
         if self.spark.catalog.tableExists(name):
             return self.spark.table(name)
         raise LookupError(f"there is no table named {name!r}")
 
-    def read_with_files(self, name: str) -> DataFrame:
-        """The table with a column `FILE` that names each row's file. A filter on it skips whole files."""
+    def read_buckets(self, name: str, buckets: Sequence[int] | None) -> DataFrame:
+        """The rows in some buckets of a table, or in all for None. No other bucket is even listed."""
+        return self.read_with_files(name, buckets).drop(FILE, FILE_BYTES, FILE_ROW)
+
+    def read_with_files(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table with the columns `FILE`, `FILE_BYTES` and `FILE_ROW`."""
         table = self._state()["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return literal_table(self.spark, [], schema.add(FILE, "string"))
+        writes = table["writes"] if buckets is None else _in_buckets(table["writes"], buckets, True)
+        if not writes:
+            described = schema.add(FILE, "string").add(FILE_BYTES, "long").add(FILE_ROW, "long")
+            return literal_table(self.spark, [], described)
         columns = [quoted(column) for column in schema.names]
+        paths = [f"{self._folder(name, write_id)}/{part}" for write_id, parts in writes.items() for part in parts]
         reader = self.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", f"{self.path}/{name}")
-        scan = reader.parquet(*(self._folder(name, write_id) for write_id in table["folders"]))
-        rows = scan.select(*columns, _file_name().alias(FILE))
-        retired = [file for files in table["folders"].values() for file in files]
-        return rows.where(~is_in_files(retired)) if retired else rows
+        return reader.parquet(*map(escape_glob, paths)).selectExpr(
+            *columns,
+            f"substring_index(_metadata.file_path, '/{_WRITE}=', -1) AS {FILE}",
+            f"_metadata.file_size AS {FILE_BYTES}",
+            f"_metadata.row_index AS {FILE_ROW}",
+        )
+
+    def bucketing(self, name: str) -> Bucketing | None:
+        stored = self._state()["tables"][name]["bucketing"]
+        return stored and Bucketing(*stored)
 
     def ensure(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless one of that name exists."""
         with self.transaction():
             self._state()["tables"].setdefault(name, _empty_table(name, schema, partition_by))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, bucketing: Bucketing | None = None
+    ) -> None:
         """Make `rows` the whole content of a table."""
-        table = _empty_table(name, rows.schema, partition_by)
+        table = _empty_table(name, rows.schema, partition_by) | {"bucketing": bucketing}
         self._add_folder(name, table, rows)
         with self.transaction():
             self._state()["tables"][name] = table
@@ -144,7 +165,7 @@ class Warehouse:
             if not self.has(name) and self._is_input(name):
                 self.replace(name, self.read(name), partition_by)
             self.ensure(name, rows.schema, partition_by)
-            self.swap_files(name, [], rows)
+            self._add_folder(name, self._state()["tables"][name], rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables as one change, writing them side by side."""
@@ -156,19 +177,34 @@ class Warehouse:
         with self.transaction():
             concurrently(self.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
 
-    def swap_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
-        """Put `rows` in the place of some files of a table, as named by `read_with_files`."""
+    def swap_buckets(self, name: str, buckets: Sequence[int] | None, rows: DataFrame) -> None:
+        """Put `rows` in the place of some buckets of a table, or of all for None."""
         with self.transaction():
             table = self._state()["tables"][name]
+            table["writes"] = {} if buckets is None else _in_buckets(table["writes"], buckets, False)
             self._add_folder(name, table, rows)
-            self._retire(name, table, files)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files."""
+    def swap_files(self, name: str, retired: DataFrame, staying: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of the `retired` files of a table; `staying` has the `FILE` of all the others.
+
+        A write whose files all go is dropped whole. Only one that keeps some of them has those listed by name.
+        """
+        write_id = F.substring_index(FILE, "/", 1).alias("write_id")
+        survivors = staying.select(write_id, F.regexp_replace(FILE, "^[^/]*/", "").alias("part"))
+        affected = retired.select(write_id).distinct().join(survivors, "write_id", "left")
+        listed = affected.groupBy("write_id").agg(F.collect_list("part"))
         with self.transaction():
-            partition_by = self._state()["tables"][name]["partition_by"]
-            columns = [partition_by] if partition_by else []
-            self.replace(name, self.read(name).hint("rebalance", *columns), partition_by)
+            table = self._state()["tables"][name]
+            left = {write: list(map(unquote, parts)) for write, parts in listed.collect()}
+            table["writes"] = {write: parts for write, parts in (table["writes"] | left).items() if parts}
+            self._add_folder(name, table, rows)
+
+    def compact(self, name: str, bucketing: Bucketing | None = None) -> None:
+        """Rewrite a whole table that many appends have left in small files, if wanted with a new `bucketing`."""
+        with self.transaction():
+            partition_by, bucketing = self._state()["tables"][name]["partition_by"], bucketing or self.bucketing(name)
+            rows = self.read(name) if bucketing else self.read(name).hint("rebalance", *filter(None, [partition_by]))
+            self.replace(name, rows, partition_by, bucketing)
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse, if it is there. Its files stay for readers that are still running."""
@@ -186,19 +222,19 @@ class Warehouse:
 
     def _add_folder(self, name: str, table: dict[str, Any], rows: DataFrame) -> None:
         schema = _widened(StructType.fromJson(table["schema"]), rows.schema.toNullable())
-        write_id = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name, write_id), partitionBy=table["partition_by"])
-        table["folders"][write_id] = []
+        write_id, parts = uuid.uuid4().hex, [""]
+        folder, columns = self._folder(name, write_id), list(filter(None, [table["partition_by"]]))
+        if table["bucketing"]:
+            bucketing, columns = Bucketing(*table["bucketing"]), [_BUCKET, *columns]
+            rows = rows.withColumn(_BUCKET, bucketing.bucket()).hint("rebalance", _BUCKET)
+            rows.sortWithinPartitions(*map(quoted, columns + bucketing.keys)).write.parquet(folder, partitionBy=columns)
+            parts = Location(self.spark, folder).names(f"{_BUCKET}=*")
+        else:
+            rows.write.parquet(folder, partitionBy=columns)
+        if parts:
+            table["writes"][write_id] = parts
         table["schema"] = schema.jsonValue()
 
-    def _retire(self, name: str, table: dict[str, Any], files: Sequence[str]) -> None:
-        """Each listed folder keeps the names of its files that no longer count, until none of them does."""
-        pattern = "*/part-*" if table["partition_by"] else "part-*"
-        for write_id, retired in groupby(sorted(files), key=lambda file: file.split("/")[0]):
-            table["folders"][write_id].extend(retired)
-            if len(table["folders"][write_id]) == Location(self.spark, self._folder(name, write_id)).count(pattern):
-                del table["folders"][write_id]
-
     def _folder(self, name: str, write_id: str) -> str:
         return f"{self.path}/{name}/{_WRITE}={write_id}"
 
@@ -223,16 +259,18 @@ class Warehouse:
 def _empty_table(name: str, schema: StructType, partition_by: str | None) -> dict[str, Any]:
     if not re.fullmatch(r"[A-Za-z]\w*", name):
         raise ValueError(f"a table name is a letter followed by letters, digits or _, got {name!r}")
-    return {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "folders": {}}
+    return {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "bucketing": None, "writes": {}}
 
 
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _file_name() -> Column:
-    """A file's path below its table's folder, which stays the same when the warehouse is copied."""
-    return F.expr(f"substring_index(_metadata.file_path, '/{_WRITE}=', -1)")
+def _in_buckets(writes: dict[str, list[str]], buckets: Sequence[int], inside: bool) -> dict[str, list[str]]:
+    """The parts of each write that lie inside the given buckets, or outside them."""
+    folders = {f"{_BUCKET}={bucket}" for bucket in buckets}
+    chosen = {write: [p for p in parts if (p.split("/")[0] in folders) == inside] for write, parts in writes.items()}
+    return {write: parts for write, parts in chosen.items() if parts}
 
 
 def _widened(stored: StructType, added: StructType) -> StructType:

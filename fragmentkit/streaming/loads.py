@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fragmentkit.functions.literals import literal_table
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.scheme import FIVE_STARS, RangeScheme
 from fragmentkit.plans.sizing import pack
-from fragmentkit.sources.businesses import collection_tables, parse_files
+from fragmentkit.sources.businesses import BUSINESSES, collection_tables, read_business_files
+from fragmentkit.sources.envelopes import parsed_files
 from fragmentkit.sources.ratings import RATING_COLUMNS, parse_rating_lines
-from fragmentkit.sources.text import LOADED
-from fragmentkit.sources.warehouse import Warehouse, rejected
+from fragmentkit.sources.text import LOADED, TextFiles
+from fragmentkit.sources.warehouse import Warehouse, load_log, rejected
+from fragmentkit.streaming.feeds import file_feed
 from fragmentkit.streaming.sink import start_stream
 
 
@@ -33,14 +36,21 @@ def load_rating_lines(
 
 
 def load_business_files(
-    files: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+    folder: str, warehouse: Warehouse, table: str, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append the records of arriving files (`file_name`, `body`) to a collection, and log every file."""
-    elements = parse_files(files)
-    for name, rows in collection_tables(table, elements).items():
-        warehouse.ensure(name, rows.schema)
+    """Append the records of the files that arrive in a folder to a collection, and log every file.
+
+    A file of length 0 starts a batch but gives it no row, so each batch also looks for those that are not logged yet.
+    """
+    spark = warehouse.spark
+    with parsed_files(literal_table(spark, [], "file_name string, body string"), BUSINESSES) as nothing:
+        for name, rows in collection_tables(table, nothing).items():
+            warehouse.ensure(name, rows.schema)
 
     def append(batch: DataFrame) -> None:
-        warehouse.append_all(collection_tables(table, pack(batch)))
+        empty = TextFiles(folder).empty_files(spark).join(warehouse.read(rejected(table)), "file_name", "anti")
+        with parsed_files(pack(batch.unionByName(empty, allowMissingColumns=True)), BUSINESSES) as elements:
+            warehouse.append_all(collection_tables(table, elements))
 
-    return start_stream(elements, warehouse, f"load_{table}", append, interval)
+    files = read_business_files(spark, folder, file_feed(spark, files_per_batch))
+    return start_stream(files, warehouse, f"load_{table}", append, interval)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fragmentkit.errors import IntegrityError
 from fragmentkit.plans.scratch import cached, scratch_scope
 from fragmentkit.plans.sizing import cores
-from fragmentkit.session import overridden
+from fragmentkit.session import is_local, overridden
 from fragmentkit.sources.locations import Location
 from fragmentkit.sources.warehouse import Warehouse
 
@@ -20,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A cluster that is still starting reports only a few of its cores.
+MIN_CLUSTER_PARTITIONS = 200
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -38,8 +41,8 @@ def start_stream(
     two are valid only together.
 
     Without `interval` the stream works through what has arrived and stops; with one, such as "1 minute", it
-    keeps going. State gets `spark.sql.shuffle.partitions` partitions, or one per core if that is not set. Spark
-    fixes this number at the first start, so allow for growth.
+    keeps going. State gets `spark.sql.shuffle.partitions` partitions, or if that is not set, one per core, and on
+    a cluster at least `MIN_CLUSTER_PARTITIONS`. Spark fixes this number at the first start, so allow for growth.
     """
     spark, job, checkpoint = warehouse.spark, f"stream:{name}", f"{warehouse.path}/_streams/{name}"
     published = warehouse.progress(job)
@@ -57,5 +60,6 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
-    with overridden(spark, {**STATE_SETTINGS, _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(cores(spark))}):
+    partitions = cores(spark) if is_local(spark) else max(cores(spark), MIN_CLUSTER_PARTITIONS)
+    with overridden(spark, {**STATE_SETTINGS, _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(partitions)}):
         return writer.start(checkpointLocation=checkpoint)

@@ -90,6 +90,7 @@ class _Maker:
             "search_requests": self.numbered(200, self.request),
             "orders": [(key,) for key in range(10)],
             "lineitem": [(pick([1, 1, 2, 99]),) for _ in range(30)],
+            "round_robin_rows": [(pick([-BIGGEST, 0, 0, 7]), pick(fragments[:9]), *self.rating()) for _ in range(300)],
         }
 
     def numbered(self, count, make) -> list[tuple]:

@@ -7,11 +7,12 @@ import pytest
 from fragmentkit.session import get_session, overridden
 from fragmentkit.sources.warehouse import Warehouse
 from tests.helpers import NO_BROADCAST
+from tests.plan_log import PlanLog, event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {
+def spark(tmp_path_factory):
+    settings = event_log_settings(tmp_path_factory.mktemp("events")) | {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -21,9 +22,16 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def plan_log(spark):
+    return PlanLog(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

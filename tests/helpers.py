@@ -1,19 +1,19 @@
 """Small tools for building inputs and reading plans."""
 
-import contextlib
-import io
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from fragmentkit.sources.warehouse import Warehouse
+
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 RATINGS = "load_seq bigint, userid bigint, movieid bigint, rating double"
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
@@ -31,3 +31,17 @@ def read_output(folder: Path | str) -> list[str]:
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but every task that reads a row fails."""
     return rows.where("if(rand() >= 0, raise_error('planned failure'), true)")
+
+
+@contextmanager
+def only_bucket_readable(warehouse: Warehouse, table: str, condition: str) -> Iterator[None]:
+    """Ruin, for the length of the block, the files of all buckets but that of a row, so that opening one fails."""
+    (bucket,) = warehouse.read(table).where(condition).select(warehouse.bucketing(table).bucket()).first()
+    files = Path(warehouse.path, table).rglob("part-*")
+    ruined = {file: file.read_bytes() for file in files if f"_bucket={bucket}" not in file.parts}
+    assert warehouse.bucketing(table).count > 3
+    for file, content in ruined.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in ruined.items():
+        file.write_bytes(content)

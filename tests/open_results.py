@@ -233,3 +233,11 @@ def check_business_regions(database):
 def unit_vectors(latitudes, longitudes):
     lat, lon = np.radians(latitudes), np.radians(longitudes)
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def check_compact_fragments(db):
+    kept = db.sql("SELECT batch_id, fragment, userid, movieid, rating FROM result").fetchall()
+    assert_same_rows(kept, db.sql("FROM round_robin_rows").fetchall())
+    files = "SELECT fragment, file_no, count(*) AS size FROM result GROUP BY ALL"
+    is_right = "min(file_no) = 0 AND max(file_no) + 1 = count(*) AND count(*) FILTER (size < 50000) <= 1"
+    assert all(right for (right,) in db.sql(f"SELECT {is_right} FROM ({files}) GROUP BY fragment").fetchall())

@@ -7,7 +7,7 @@ import pytest
 
 from fragmentkit.cli import main
 from fragmentkit.jobs import fragmenting
-from fragmentkit.jobs.merging import merge_business_uploads, merge_movie_lines
+from fragmentkit.jobs.merging import merge_business_uploads, merge_movie_lines, refresh_join
 from tests.comparing import assert_same_rows
 from tests.helpers import failing, read_output, write_files
 
@@ -51,6 +51,42 @@ def test_query_job_answers_without_the_base_table(warehouse, rating_files, run):
     assert at_point == ["RangeRatingsPart4,7,10,4.5", "RoundRobinRatingsPart0,7,10,4.5"]
 
 
+def test_stored_layouts_take_inserts_queries_and_deletions_without_a_reload(spark, warehouse, rating_files, run):
+    def report_at(rating):
+        assert run("query", "--point", rating) == 0
+        return sorted(read_output(Path(warehouse.path, "PointQueryOut")))
+
+    assert run("fragment-query", rating_files, "--fragments", 3, "--range", 0, 5, "--point", 3) == 0
+    for offered in (1, 2):
+        columns = "id AS insert_id", "id AS userid", "20 + id AS movieid", "2D AS rating"
+        warehouse.replace("inserts", spark.range(offered).selectExpr(*columns))
+        assert run("insert", "inserts") == 0
+    first = ["RangeRatingsPart1,0,20,2.0", "RoundRobinRatingsPart1,0,20,2.0"]
+    second = ["RangeRatingsPart1,1,21,2.0", "RoundRobinRatingsPart2,1,21,2.0"]
+    assert run("compact-fragments", "round_robin_ratings") == 0
+    assert report_at(2) == sorted(first + second)
+
+    warehouse.replace("movies", spark.sql("SELECT explode(array(21L, 21L, NULL)) AS movieid1"))
+    assert run("delete-unlisted", "movies") == 0
+    files = warehouse.read("range_ratings").inputFiles()
+    assert run("delete-unlisted", "movies") == 0
+    assert report_at(2) == second and warehouse.read("range_ratings").inputFiles() == files
+    assert run("query") == 1
+
+
+def test_refreshed_join_equals_a_fresh_one(warehouse, tmp_path, rating_files, run):
+    movies = write_files(tmp_path / "movies", {"m.dat": "10_Old_A\n10_Twice_A\n11_Same_B\n\\N_Unknown_C\n"})
+    revisions = {"9.dat": "10_Early_A\n11_Same_B\nbroken\n", "10.dat": "010_Twice_A\n12_New_\\N\n"}
+    assert run("join-dump", rating_files, movies, tmp_path / "dump") == 0
+    assert run("refresh-join", write_files(tmp_path / "new", revisions)) == 0
+    catalogue = [(10, "Twice", "A"), (11, "Same", "B"), (12, "New", None), (None, "Unknown", "C")]
+    assert_same_rows(warehouse.read("movies"), catalogue)
+    assert_same_rows(warehouse.read("movies_rejected"), [("9.dat", "broken")])
+    assert run("join", "ratings", "movies", "movieid", "movieid1", "fresh") == 0
+    assert_same_rows(warehouse.read("rated_movies"), warehouse.read("fresh"))
+    assert refresh_join(warehouse, "ratings", "movies", "rated_movies", str(tmp_path / "new")).isEmpty()
+
+
 def test_sorted_dump_is_in_order_across_its_files(tmp_path, run, as_if_large):
     folder = write_files(tmp_path / "in", {"r.dat": "".join(f"1::{i * 37 % 500}::2::1\n" for i in range(500))})
     assert run("sort-dump", folder, "movieid", tmp_path / "dump") == 0
@@ -89,6 +125,10 @@ def test_business_search_writes_both_reports(tmp_path, run):
     assert run("business-search", folder, tmp_path / "city", tmp_path / "near", *options) == 0
     assert (read_output(tmp_path / "city"), read_output(tmp_path / "near")) == (["CRÊPE$$SOUTH TEMPE$"], ["CRÊPE"])
 
+    assert run("city-search", "^mesa", tmp_path / "city") == 0
+    assert run("nearby-search", tmp_path / "near", "--categories", "Food", "--point", 42, 50, "--miles", 1) == 0
+    assert (len(read_output(tmp_path / "city")), read_output(tmp_path / "near")) == (2, ["FAR"])
+
 
 def test_catching_up_twice_loads_everything_once(warehouse, tmp_path, rating_files, data_root, run):
     uploads = write_files(tmp_path / "uploads", {"b.json": '{"BusinessRecords": [{"name": "Inn"}]}'})

@@ -11,15 +11,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fragmentkit.errors import IntegrityError
-from fragmentkit.layouts.audit import check_range_layout, check_round_robin_layout, verify_fragmentation
+from fragmentkit.layouts.audit import check_layouts, verify_fragmentation, verify_rotation
+from fragmentkit.layouts.compaction import compact_fragments, one_task_each
 from fragmentkit.layouts.lookup import point_query, range_query, report_lines
 from fragmentkit.layouts.maintenance import rebalance, repair, resize
 from fragmentkit.layouts.range_layout import RangeLayout
 from fragmentkit.layouts.round_robin import Rotation, RoundRobinLayout
 from fragmentkit.layouts.scheme import FIVE_STARS, RangeScheme
+from fragmentkit.sources import keyed
+from fragmentkit.sources.locations import Location
 from fragmentkit.sources.warehouse import FILE
 from tests.comparing import assert_same_rows
-from tests.helpers import RATINGS, failing, plan_of
+from tests.helpers import RATINGS, failing, only_bucket_readable, plan_of
 
 HALF_STEPS = [(step * 10_000, 1, 100 + step, step / 2) for step in range(11)]
 
@@ -118,19 +121,67 @@ def test_lookups_name_the_full_fragment_and_read_only_what_they_need(by_range, d
         assert range_query([by_range, dealt], low, high).count() == matches
 
 
-def test_upsert_moves_a_rating_and_rewrites_only_its_file(spark, warehouse, by_range, ratings):
-    by_range.create(ratings.coalesce(1))
+def test_upsert_moves_a_rating_unless_it_is_late(spark, by_range, ratings):
+    by_range.create(ratings)
     changes = spark.createDataFrame([(999_999, 1, 100, 4.5), (-1, 1, 105, 0.0), (5, 2, 100, 1.5)], RATINGS)
+    for _ in range(2):
+        by_range.upsert(changes, ["userid", "movieid"], ["load_seq"])
+        assert_same_rows(by_range.reconstruct(), [(999_999, 1, 100, 4.5), (5, 2, 100, 1.5), *HALF_STEPS[1:]])
+        check_layouts(by_range.reconstruct(), 5, by_range)
+
+
+def test_small_upsert_reads_and_rewrites_only_its_own_bucket(spark, warehouse, by_range, monkeypatch):
+    def upsert(userid):
+        change = spark.sql(f"SELECT 1L AS load_seq, {userid} AS userid, 0L AS movieid, 5D AS rating")
+        by_range.upsert(change, ["userid", "movieid"], ["load_seq"])
+
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 8000)
+    by_range.create(spark.range(20_000).selectExpr("0L AS load_seq", "id AS userid", "0L AS movieid", "1D AS rating"))
+    upsert(7)
+    with only_bucket_readable(warehouse, "by_range", "userid = 8"):
+        upsert(8)
+    assert_same_rows(by_range.rows().where("fragment != 0"), [(1, 7, 0, 5.0, 4), (1, 8, 0, 5.0, 4)])
+    assert by_range.rows().count() == 20_000
+
 
+def test_compaction_merges_small_files_and_leaves_the_others(spark, warehouse, monkeypatch):
     def files():
-        return {row[FILE] for row in warehouse.read_with_files("by_range").collect()}
+        stored = warehouse.read_with_files("layout").groupBy(FILE, "fragment").count()
+        return {name: (fragment, size) for name, fragment, size in stored.collect()}
 
+    sizes = {(0, 0): 25, (1, 0): 5, (0, 1): 4, (1, 1): 4, (2, 1): 4, (3, 1): 4, (4, 1): 4, (5, 1): 3, (0, -9): 1}
+    rows = spark.createDataFrame(list(Counter(sizes).elements()), "batch int, fragment int")
+    warehouse.replace("layout", one_task_each(rows, rows.columns), "fragment")
     before = files()
-    for _ in range(2):
-        by_range.upsert(changes, ["userid", "movieid"], ["load_seq"])
-        assert_same_rows(by_range.reconstruct(), [(999_999, 1, 100, 4.5), (5, 2, 100, 1.5), *HALF_STEPS[1:]])
-        check_range_layout(by_range, by_range.reconstruct())
-    assert [name.split("/")[1] for name in before - files()] == ["fragment=0"]
+    assert sorted(before.values()) == sorted((fragment, size) for (_, fragment), size in sizes.items())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "publish_text", lambda *_: 1 / 0)
+        compact_fragments(warehouse, "layout", 10)
+    assert files() == before
+
+    compact_fragments(warehouse, "layout", 10)
+    after = files()
+    assert sorted(after[name] for name in after.keys() & before) == [(-9, 1), (0, 5), (0, 25)]
+    assert sorted(after[name] for name in after.keys() - before) == [(1, 3), (1, 10), (1, 10)]
+    assert_same_rows(warehouse.read("layout"), rows)
+    compact_fragments(warehouse, "layout", 10)
+    assert files() == after
+
+
+def test_layouts_are_held_to_the_requested_fragment_count(by_range, dealt, ratings):
+    by_range.create(ratings, RangeScheme.equal_width(4))
+    dealt.create(ratings, "load_seq", 4)
+    check_layouts(ratings, 4, by_range, dealt)
+    for layout in (by_range, dealt):
+        with pytest.raises(IntegrityError, match="asked for"):
+            check_layouts(ratings, 5, layout)
+    assert [verify_rotation(ratings, dealt.rows(), count).first().is_sound for count in (4, 5)] == [True, False]
+
+
+def test_row_without_a_place_in_the_sequence_is_refused(warehouse, dealt, ratings):
+    with pytest.raises(ValueError, match="load_seq"):
+        dealt.create(ratings.withColumn("load_seq", F.expr("if(rating = 1, NULL, load_seq)")), "load_seq")
+    assert warehouse.tables() == []
 
 
 def test_lost_row_and_doubled_row_do_not_cancel(ratings):
@@ -143,7 +194,7 @@ def test_misplaced_rows_are_found_and_repaired_in_place(by_range, ratings):
     by_range.adopt(ratings.withColumn("fragment", F.lit(4)), FIVE_STARS)
     assert point_query([by_range], 0.5).first().fragment_name == "RangeRatingsPart4"
     with pytest.raises(IntegrityError):
-        check_range_layout(by_range, ratings)
+        check_layouts(ratings, 5, by_range)
     assert repair(by_range.rows(), by_range, ratings, FIVE_STARS).count() == 18
     assert repair(by_range.rows(), by_range, ratings, FIVE_STARS).count() == 0
 
@@ -153,14 +204,14 @@ def test_resize_in_place_quarantines_what_no_longer_fits(warehouse, by_range, ra
     moves = resize(by_range.rows(), by_range, RangeScheme((1.0, 2.0, 5.0)))
     assert_same_rows(moves, [(0, -1, 2), (0, 0, 3), (0, 1, 1), (1, 1, 5)])
     assert warehouse.read("by_range_rejected").count() == 2
-    check_range_layout(by_range, ratings)
+    check_layouts(ratings, 2, by_range)
 
 
 @pytest.mark.parametrize("sizes", [{0: 3, 1: 2, 2: 2}, {2: 50}, {-4: 2, 0: 30, 1: 1, 2: 40, 7: 3}])
 def test_rebalance_makes_the_fewest_moves_even_among_identical_rows(spark, dealt, sizes, as_if_large):
     stored = spark.createDataFrame([(1.0, f) for f in Counter(sizes).elements()], "rating double, fragment int")
     moves = rebalance(stored, dealt, 3)
-    check_round_robin_layout(dealt, stored.drop("fragment"))
+    check_layouts(stored.drop("fragment"), 3, dealt)
     due = Counter(dict(enumerate(dealt.rotation().sizes())))
     assert moves.where("old_fragment != new_fragment").count() == (Counter(sizes) - due).total()
 
@@ -168,4 +219,4 @@ def test_rebalance_makes_the_fewest_moves_even_among_identical_rows(spark, dealt
 def test_uneven_round_robin_layout_fails_its_check(dealt, ratings):
     dealt.adopt(ratings.withColumn("fragment", F.lit(0)), Rotation(2, 11))
     with pytest.raises(IntegrityError, match="sizes"):
-        check_round_robin_layout(dealt, ratings)
+        check_layouts(ratings, 2, dealt)

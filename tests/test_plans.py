@@ -11,8 +11,11 @@ from fragmentkit.plans.barriers import with_columns_once
 from fragmentkit.plans.concurrency import concurrently
 from fragmentkit.plans.scratch import materialize, scratch_scope, shared_folder
 from fragmentkit.plans.sizing import fits_broadcast, spread
-from fragmentkit.session import configure, overridden
+from fragmentkit.queries.loading import load_businesses
+from fragmentkit.streaming.feeds import parquet_feed
+from fragmentkit.streaming.sink import start_stream
 from tests.helpers import plan_of
+from tests.plan_log import UNSCALABLE_STEPS
 
 
 def session_on(master, checkpoint_dir):
@@ -31,8 +34,9 @@ def test_shared_folder_is_the_one_that_the_cluster_names():
 
 def test_only_a_local_session_falls_back_on_a_temporary_folder():
     assert Path(shared_folder(session_on("local[2]", None))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", None))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_on(master, None))
 
 
 def test_scope_removes_only_its_own_tables(spark):
@@ -61,8 +65,28 @@ def test_costly_column_is_not_copied_into_filters(spark):
     assert plan_of(rows).count("CBRT") == 1
 
 
-def test_settings_of_the_sessions_owner_are_kept(spark):
-    session, key = spark.newSession(), "spark.sql.icu.caseMappings.enabled"
-    with overridden(session, {key: "true"}):
-        assert configure(session).conf.get(key) == "true"
-    assert configure(session).conf.get(key) == "false"
+def test_a_query_leaves_the_callers_settings_alone(spark, data_root):
+    session = spark.newSession()
+    before = session.conf.getAll
+    load_businesses(session, f"{data_root}/sf0.001")
+    assert session.conf.getAll == before
+
+
+def test_plan_guard_sees_a_cross_join_ahead_of_a_stored_result(spark, warehouse, plan_log):
+    with plan_log.watch() as steps:
+        warehouse.replace_all({"pairs": spark.range(3).crossJoin(spark.range(3).toDF("other"))})
+        warehouse.read("pairs").collect()
+    with plan_log.watch() as later_steps:
+        warehouse.read("pairs").collect()
+    assert steps & UNSCALABLE_STEPS and not later_steps & UNSCALABLE_STEPS
+
+
+def test_plan_guard_sees_into_the_batches_of_a_stream(spark, warehouse, plan_log, tmp_path):
+    def store_doubled(batch):
+        warehouse.append("doubled", batch.select(F.udf(lambda value: 2 * value, "bigint", useArrow=False)("id")))
+
+    spark.range(3).write.parquet(str(tmp_path / "feed"))
+    with plan_log.watch() as steps:
+        feed = parquet_feed(spark, str(tmp_path / "feed"), "id bigint")
+        start_stream(feed, warehouse, "doubling", store_doubled).awaitTermination()
+    assert steps & UNSCALABLE_STEPS == {"BatchEvalPython"}

@@ -17,7 +17,8 @@ from fragmentkit.operators import joins
 from tests import open_results
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.comparing import assert_same_rows, connect
-from tests.helpers import NO_BROADCAST, plan_of
+from tests.helpers import NO_BROADCAST
+from tests.plan_log import UNSCALABLE_STEPS
 
 # The awkward tables also get awkward settings: the plans of large tables, several scan tasks, and a far time zone.
 AWKWARD_SETTINGS = NO_BROADCAST | {
@@ -43,7 +44,7 @@ QUERIES = find_queries()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, data_root, tmp_path_factory):
+def runs(request, spark, plan_log, data_root, tmp_path_factory):
     """A folder of tables and the coming result of each selected query on it; a few run at a time."""
     kind, folder = request.param, Path(data_root) / "sf0.01"
     if kind != "sample":
@@ -54,8 +55,8 @@ def runs(request, spark, data_root, tmp_path_factory):
         session = spark.newSession()
         for key, value in AWKWARD_SETTINGS.items() if kind == "awkward" else ():
             session.conf.set(key, value)
-        result = QUERIES[name][0](session, str(folder))
-        return plan_of(result), result.toArrow()
+        with plan_log.watch() as steps:
+            return steps, QUERIES[name][0](session, str(folder)).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch:
@@ -71,8 +72,8 @@ def runs(request, spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, runs):
     kind, folder, results = runs
-    plan, result = results[name].result()
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    steps, result = results[name].result()
+    assert steps and not steps & UNSCALABLE_STEPS
     with connect(folder) as database:
         if sql := QUERIES[name][1]:
             expected = pa.table(database.sql(sql))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from fragmentkit.errors import IntegrityError
+from fragmentkit.sources import ratings
 from fragmentkit.sources.archives import unpack_bodies, unpack_lines, unpack_named_files
 from fragmentkit.sources.businesses import load_businesses
 from fragmentkit.sources.locations import Location
@@ -56,6 +57,18 @@ def test_each_rating_file_is_appended_once_even_after_a_stop(warehouse, tmp_path
         assert_same_rows(warehouse.read("ratings_rejected"), [("day 1.dat", "bad")])
 
 
+def test_new_files_are_read_by_path_in_chunks_of_fixed_size(warehouse, tmp_path, monkeypatch):
+    folder, read, lines = write_files(tmp_path / "in", {"old": "0::0::0::0\n"}), [], TextFiles.lines
+    append_rating_files(warehouse, "ratings", folder)
+    names = ["a b", "a*", "a[1]", "{a,b}", "100%"]
+    write_files(tmp_path / "in", dict.fromkeys(names, "1::1::1::1\n"))
+    monkeypatch.setattr(ratings, "FILES_PER_APPEND", 2)
+    monkeypatch.setattr(TextFiles, "lines", lambda *args, only: read.append(only) or lines(*args, only=only))
+    log = append_rating_files(warehouse, "ratings", folder)
+    assert_same_rows(log, [(name, 1, 0, 0) for name in ["old", *names]])
+    assert list(map(len, read)) == [2, 2, 1]
+
+
 def test_files_that_come_as_folders_of_parts_are_appended_once(spark, warehouse):
     lines = [(name, "1::1::1::1") for name in ("", "007", "7", "a/b: 100%.dat", "7", "new")]
     for offered in (lines[:1], lines[:5], lines, lines):
@@ -114,7 +127,15 @@ def test_unpacked_bodies_keep_their_names_on_any_file_system(spark, monkeypatch,
     if not is_mounted:
         monkeypatch.setattr(Location, "mounted_path", lambda _: None)
     folder = unpack_bodies(spark.createDataFrame([("1.json", "{\n}"), ("-2.json", "")], ["file_name", "body"]))
-    assert_same_rows(TextFiles(folder).bodies(spark), [("1.json", "{\n}\n"), ("-2.json", "\n")])
+    files, ending = TextFiles(folder), "" if is_mounted else "\n"
+    expected = [("1.json", "{\n}" + ending), ("-2.json", ending)]
+    assert_same_rows(files.bodies(spark).union(files.empty_files(spark)), expected)
+
+
+def test_unpacking_fails_if_files_do_not_arrive(spark, monkeypatch):
+    monkeypatch.setattr(Location, "count", lambda *_: 0)
+    with pytest.raises(IntegrityError, match="share"):
+        unpack_bodies(spark.sql("SELECT '1.json' AS file_name, '{}' AS body"))
 
 
 def test_ratings_print_in_their_shortest_form(spark):

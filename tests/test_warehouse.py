@@ -1,10 +1,13 @@
 """Stored tables change all or nothing."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from fragmentkit.errors import ConcurrentWriteError
+from fragmentkit.plans.concurrency import concurrently
+from fragmentkit.sources.locations import Location
 from fragmentkit.sources.warehouse import FILE, Warehouse
 from tests.comparing import assert_same_rows
 from tests.helpers import failing
@@ -50,6 +53,22 @@ def test_second_writer_is_refused(spark, warehouse):
     assert warehouse.progress("job") == "quick"
 
 
+def test_only_one_of_many_racing_writers_takes_a_name(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    outcomes = concurrently(spark, *(partial(folder.publish_text, "name", str(writer)) for writer in range(12)))
+    assert outcomes.count(True) == 1 and folder.read_text("name") == str(outcomes.index(True))
+    assert [path.name for path in tmp_path.iterdir()] == ["name"]
+
+
+@pytest.mark.parametrize("scheme", ["hdfs", "s3a"])
+def test_a_name_is_taken_once_on_other_file_systems(spark, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    monkeypatch.setattr(Location, "scheme", lambda _: scheme)
+    folder = Location(spark, str(tmp_path))
+    assert (folder.publish_text("name", "first"), folder.publish_text("name", "second")) == (True, False)
+    assert folder.read_text("name") == "first"
+
+
 def test_append_adds_columns_but_never_changes_a_type(spark, warehouse):
     warehouse.replace("t", spark.sql("SELECT 1 AS id, '007' AS part"), "part")
     warehouse.append("t", spark.sql("SELECT 'x' AS `a.note`, '7' AS part, 2 AS id"))
@@ -59,10 +78,11 @@ def test_append_adds_columns_but_never_changes_a_type(spark, warehouse):
 
 
 def test_swapped_files_are_no_longer_read_and_compaction_keeps_the_rest(spark, warehouse):
-    for start in (0, 10, 20):
-        warehouse.append("t", spark.range(start, start + 2, numPartitions=1))
-    middle = warehouse.read_with_files("t").where("id = 10").first()[FILE]
-    warehouse.swap_files("t", [middle], spark.range(99, 100))
+    warehouse.append("t", spark.range(0, 2, numPartitions=1))
+    warehouse.append("t", spark.range(10, 22, numPartitions=2).where("id % 10 < 2"))
+    stored = warehouse.read_with_files("t")
+    middle = stored.where("id = 10").first()[FILE]
+    warehouse.swap_files("t", stored.where("id = 10"), stored.where("id IN (0, 20)"), spark.range(99, 100))
     # The retired file is ruined on purpose, so that opening it would fail.
     Path(warehouse.path, "t", f"_write={middle}").write_bytes(b"not parquet")
     warehouse.compact("t")
