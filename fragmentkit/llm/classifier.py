@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from fragmentkit.errors import require_positive_int
 from fragmentkit.functions.text import quoted
 from fragmentkit.llm.documents import doc_id, valid_text
-from fragmentkit.llm.kernels.arrays import list_array, owners, slices
-from fragmentkit.llm.kernels.text_signals import features, fit_logistic, word_uses
+from fragmentkit.llm.kernels.arrays import list_array, slices
+from fragmentkit.llm.kernels.text_signals import features, fit_logistic, terms
 from fragmentkit.llm.kernels.words import split_words
 from fragmentkit.llm.staging import stage
 from fragmentkit.plans.scratch import scratch_scope
 
-# Each label contributes the words most strongly tied to it, if the tie is far beyond chance.
-CUES_PER_LABEL = 64
-MIN_CHI_SQUARED = 30
+# Each label contributes the terms most strongly tied to it, if a G-test puts the tie far beyond chance.
+CUES_PER_LABEL = 160
+MIN_TIE = 20
 RIDGE = 0.01
 
 
@@ -40,12 +40,12 @@ def train_classifier(docs: DataFrame, labels: DataFrame, names: Sequence[str], m
     """
     require_positive_int(max_rows, "max_rows")
     means = F.array(*(F.avg(F.col(quoted(name)).cast("double")) for name in names)).alias("outcomes")
-    judged = labels.where("doc_id IS NOT NULL").groupBy(doc_id()).agg(means).join(docs.select(doc_id()), "doc_id", "semi")
+    judged = labels.groupBy(doc_id()).agg(means).join(docs.select(doc_id()).distinct(), "doc_id", "semi")
     with scratch_scope(docs.sparkSession):
         chosen = F.broadcast(stage(judged.orderBy(F.xxhash64("doc_id")).limit(max_rows)))
         texts = docs.select(doc_id(), valid_text()).join(chosen, "doc_id")
         sample = stage(texts.groupBy("doc_id", "outcomes").agg(F.max("text").alias("text")))
-        cues = _cue_words(sample, len(names))
+        cues = _cue_terms(sample, len(names))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
@@ -74,27 +74,31 @@ def log_odds(classifier: Classifier) -> Column:
     return score(valid_text())
 
 
-def _cue_words(sample: DataFrame, label_count: int) -> np.ndarray:
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cue_terms(sample: DataFrame, label_count: int) -> np.ndarray:
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(batch["text"])
-            text_no, used, _ = word_uses(words.hashes, owners(words.counts))
+            text_no, used = terms(batch["text"], split_words(batch["text"]))
             listed = list_array(used, np.bincount(text_no, minlength=len(batch)))
-            yield pa.record_batch({"outcomes": batch["outcomes"], "words": listed})
+            yield pa.record_batch({"outcomes": batch["outcomes"], "terms": listed})
 
     tallies = [
         F.expr(f"struct(double(count(outcomes[{label}])) AS judged, sum(outcomes[{label}]) AS yes) AS label_{label}")
         for label in range(label_count)
     ]
-    uses = sample.mapInArrow(list_words, "outcomes array<double>, words array<bigint>")
-    by_word = stage(uses.select("outcomes", F.explode("words").alias("word")).groupBy("word").agg(*tallies))
+    uses = sample.mapInArrow(list_terms, "outcomes array<double>, terms array<bigint>")
+    by_term = stage(uses.select("outcomes", F.explode("terms").alias("term")).groupBy("term").agg(*tallies))
 
     cues = set()
     for name, (judged, yes) in sample.agg(*tallies).first().asDict().items():
         if judged and 0 < yes < judged:
-            users, rate = F.col(name)["judged"], yes / judged
-            variance = users * (1 - users / judged) * rate * (1 - rate)
-            ties = by_word.select("word", F.try_divide((F.col(name)["yes"] - users * rate) ** 2, variance).alias("tie"))
-            strongest = ties.where(F.col("tie") >= MIN_CHI_SQUARED).orderBy(F.desc("tie"), "word").limit(CUES_PER_LABEL)
-            cues.update(row.word for row in strongest.collect())
+            users, agreeing = F.col(name)["judged"], F.col(name)["yes"]
+            apart = _log_likelihood(agreeing, users) + _log_likelihood(yes - agreeing, judged - users)
+            ties = by_term.select("term", (2 * (apart - _log_likelihood(F.lit(yes), F.lit(judged)))).alias("tie"))
+            strongest = ties.where(F.col("tie") >= MIN_TIE).orderBy(F.desc("tie"), "term").limit(CUES_PER_LABEL)
+            cues.update(row.term for row in strongest.collect())
     return np.array(sorted(cues), np.int64)
+
+
+def _log_likelihood(yes: Column, judged: Column) -> Column:
+    """Of some judgements under their own rate."""
+    return sum(F.coalesce(count * F.log(F.try_divide(count, judged)), F.lit(0)) for count in (yes, judged - yes))

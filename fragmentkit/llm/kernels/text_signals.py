@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from fragmentkit.llm.kernels.arrays import flat_bytes, owners, runs
-from fragmentkit.llm.kernels.words import split_words
+from fragmentkit.llm.kernels.words import Words, split_words
 
 # Kinds of ASCII characters. Any other ASCII character is a symbol, and the rest are counted by their first byte.
 KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t\r", "\n", ".,;:?'\"()-"]
@@ -19,6 +19,8 @@ KIND_OF_BYTE = np.array(
 )
 # A word is known by this many bits of its hash, which leaves room beside it for the number of its text.
 WORD_BITS = 44
+# The start of a word is a term too, so that what is learned of one form carries over to others.
+STEM_BYTES = 4
 
 
 def word_uses(hashes: np.ndarray, text_no: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,6 +31,12 @@ def word_uses(hashes: np.ndarray, text_no: np.ndarray) -> tuple[np.ndarray, np.n
     return text_no.astype(np.int64), words.astype(np.int64), uses
 
 
+def terms(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of text number and term, given the texts' `words`."""
+    hashes = np.concatenate([words.hashes, split_words(texts, STEM_BYTES).hashes])
+    return word_uses(hashes, np.tile(owners(words.counts), 2))[:2]
+
+
 def features(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
     """For each text: its length, its shares of kinds of characters and of repetition, and which `cues` it uses."""
     count, kinds = len(texts), CONTINUATION + 1
@@ -38,13 +46,13 @@ def features(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
     characters = np.bincount(cells, minlength=count * kinds).reshape(count, kinds)[:, :CONTINUATION]
 
     words = split_words(texts)
-    text_no, used, uses = word_uses(words.hashes, owners(words.counts))
+    text_no, _, uses = word_uses(words.hashes, owners(words.counts))
     commonest = np.zeros(count, np.int64)
     np.maximum.at(commonest, text_no, uses - 1)
     phrase_text_no, _, phrase_uses = word_uses(*words.ngrams(3)[:2])
     repeats = [commonest, np.bincount(text_no, uses - 1, count), np.bincount(phrase_text_no, phrase_uses - 1, count)]
 
-    has_cue = np.zeros((count, len(cues)))
+    has_cue, (text_no, used) = np.zeros((count, len(cues))), terms(texts, words)
     is_cue = np.append(cues, -1)[cue_no := np.searchsorted(cues, used)] == used
     has_cue[text_no[is_cue], cue_no[is_cue]] = 1
 

@@ -38,10 +38,12 @@ class Words(NamedTuple):
         return NGrams(RangeHasher(self.hashes)(starts, ends), text_no, starts)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The words of texts that are valid UTF-8 and not null."""
+def split_words(texts: pa.Array | pa.ChunkedArray, stem_bytes: int | None = None) -> Words:
+    """The words of texts that are valid UTF-8 and not null, or only the first `stem_bytes` of each word."""
     folded = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), WIDE_SEPARATOR, " ")
     data, offsets = flat_bytes(pc.binary_join_element_wise(folded, "", " "))
     edges = np.flatnonzero(np.diff(IS_WORD_BYTE[data], prepend=False))
     starts, ends = edges[::2], edges[1::2]
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
     return Words(RangeHasher(data)(starts, ends), np.searchsorted(starts, offsets))
