@@ -33,7 +33,8 @@ class Layouts(NamedTuple):
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Layouts":
-        return cls(RangeLayout(warehouse, "range_ratings"), RoundRobinLayout(warehouse, "round_robin_ratings"))
+        round_robin = RoundRobinLayout(warehouse, "round_robin_ratings", sorted_by="rating")
+        return cls(RangeLayout(warehouse, "range_ratings"), round_robin)
 
 
 def fragment_and_insert(

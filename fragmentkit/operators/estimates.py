@@ -20,6 +20,7 @@ ALL_GROUPS = -1
 # Sketch sizes, for a standard error of 0.8% in distinct counts and a rank error of about 0.02% in quantiles.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 16_384
+MERGE_LANES = 1024
 
 # Rows and counters per row of the join size sketch, and the share above which a key gets its own counter.
 JOIN_SKETCH_DEPTH = 3
@@ -37,7 +38,10 @@ def sort_boundaries(rows: DataFrame, key: str, ranges: int = 100) -> DataFrame:
     is_time = isinstance(key_type, TimestampType)
     kind = "bigint" if is_time or isinstance(key_type, IntegralType) else "double"
     values = rows.select((F.unix_micros(column) if is_time else column.cast(kind)).alias("value"))
-    sketch = values.selectExpr(f"kll_sketch_agg_{kind}(value, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    # Sketches are merged in two levels, so that no task gets one from every scan task.
+    lanes = values.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
+    parts = lanes.agg(F.expr(f"kll_sketch_agg_{kind}(value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+    sketch = parts.selectExpr(f"kll_merge_agg_{kind}(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
     shares = number_array(i / ranges for i in range(1, ranges)).cast("array<double>")
     quantiles = F.call_function(f"kll_sketch_get_quantile_{kind}", "sketch", shares)
     found = sketch.where(f"kll_sketch_get_n_{kind}(sketch) > 0").select(F.posexplode(quantiles))

@@ -33,6 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Like `new_folder`, but it goes when the surrounding `scratch_scope` ends."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables written inside the block when it ends.
@@ -64,14 +70,14 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 
     The scan prunes columns and has a measured size, so later joins broadcast it only if it is small.
     """
-    return _stored(rows, _scratch_folder(rows.sparkSession), options)
+    return _stored(rows, scratch_folder(rows.sparkSession), options)
 
 
 def materialize_result(
     spark: SparkSession, steps: Callable[[], DataFrame], options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """`materialize` what `steps` returns, and remove the intermediate tables that it wrote on the way."""
-    folder = _scratch_folder(spark)
+    folder = scratch_folder(spark)
     with scratch_scope(spark):
         return _stored(steps(), folder, options)
 
@@ -80,7 +86,7 @@ def materialize_each(rows: DataFrame, column: str, values: Sequence[int]) -> lis
     """Materialize `rows` in one job as a separate table for each of the `values`, which all occur."""
     if not values:
         return []
-    folder = _scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.partitionBy(column).parquet(folder)
     reader = rows.sparkSession.read.schema(rows.drop(column).schema)
     return [reader.parquet(f"{folder}/{column}={value}") for value in values]
@@ -105,8 +111,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, folder: str, options: Mapping[str, str] | None) -> DataFrame:
     rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _scratch_folder(spark: SparkSession) -> str:
-    scope = _scope_folder.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")

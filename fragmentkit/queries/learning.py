@@ -16,7 +16,7 @@ def adjusted_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's held-out last rating beside its prediction from all the other ratings."""
     training, held_out = hold_out_last(read_table(spark, data_dir, "ratings"))
-    return fit_offsets(training, sweeps=2, damping=3.0).predict(held_out)
+    return fit_offsets(training, sweeps=2, damping=2.0).predict(held_out)
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:

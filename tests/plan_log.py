@@ -16,12 +16,13 @@ UNWANTED_EVENTS = "TaskStart TaskEnd StageSubmitted StageCompleted JobStart JobE
 
 def event_log_settings(folder: Path) -> dict[str, str]:
     replanning = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+    unwanted = [replanning, *(f"SparkListener{kind}" for kind in UNWANTED_EVENTS)]
     return {
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(folder),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": ",".join([replanning, *(f"SparkListener{kind}" for kind in UNWANTED_EVENTS)]),
+        "spark.eventLog.excludedPatterns": ",".join(unwanted),
     }
 
 

@@ -19,7 +19,7 @@ from tests.awkward_tables import DAMAGED_FILES
 from tests.comparing import assert_same_rows
 from tests.helpers import write_files
 
-JSON_PIECES = [*"{}[],: \n", '"a"', '"\\u00e9\\n"', '"a":', '"', "-1.5e3", "0", "01", "true", "null", "NaN", "[1]", "{}"]
+JSON_PIECES = [*"{}[],: \n", '"a"', '"\\u00e9\\n"', '"a":', '"', *"-1.5e3 0 01 true null NaN [1] {}".split()]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -41,7 +41,7 @@ def test_the_stream_accepts_just_what_is_valid_wherever_its_reads_end(pieces, re
 
 def test_both_parsers_give_the_same_rows(spark, data_root, monkeypatch):
     odd = [
-        '{"BusinessRecords": [{"name": "first"}], "x": [1], "BusinessRecords": [{"name": "half \\ud800", "name": "b"}]}',
+        '{"BusinessRecords": [{"name": "a"}], "x": [1], "BusinessRecords": [{"name": "half \\ud800", "name": "b"}]}',
         '{"BusinessRecords": [{"name": "\\ud800 \\ud83d\\ude00", "city": true, "categories": [null, 7, "a"]}, [], 1]}',
         '{"BusinessRecords": [], "BusinessRecords": 1}',
     ]
@@ -71,7 +71,7 @@ def test_valid_files_load_whatever_their_ignored_fields_hold(warehouse, tmp_path
         name: f'{{{extra}, "BusinessRecords": [{{{extra}, "name": "{name}", "categories": ["Food"]}}]}}'
         for name, extra in extras.items()
     }
-    broken = {"mark": '{"BusinessRecords": [{}]},"end of file"] garbage {{{', "no bytes": "", "cut": files["string"][:-1]}
+    broken = {"mark": '{"BusinessRecords": [{}]},"end of file"] garbage {{{', "none": "", "cut": files["string"][:-1]}
     folder = write_files(tmp_path / "in", files | broken)
     (tmp_path / "in" / "zipped.gz").write_bytes(gzip.compress(files["string"].encode()))
     load_businesses(warehouse, "shops", folder)
