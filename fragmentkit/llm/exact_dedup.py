@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from fragmentkit.errors import require_positive_int
 from fragmentkit.llm.documents import doc_id, elect_keepers, raw_text, sha256
 from fragmentkit.llm.kernels.binary_fuse import FuseFilter
-from fragmentkit.llm.staging import stage
+from fragmentkit.llm.staging import stage, stage_result
 from fragmentkit.operators.joins import balanced_join
-from fragmentkit.plans.scratch import new_folder
+from fragmentkit.plans.scratch import scratch_folder
 from fragmentkit.plans.sizing import shuffle_partitions
 from fragmentkit.sources.bucketed import MAX_BUCKETS, bucket_of, read_bucketed, write_bucketed
 from fragmentkit.sources.locations import Location
@@ -30,6 +30,7 @@ from fragmentkit.sources.locations import Location
 FILTER_KEYS = 500_000
 SEAL = "snapshot.json"
 ENTRY_SCHEMA = "digest binary, texts array<string>, variants int, bucket int"
+FILTER_SCHEMA = "share bigint, bits binary"
 
 Digest = Callable[[Column], Column]
 
@@ -57,8 +58,8 @@ class Snapshot:
         stored = spark.read.schema(ENTRY_SCHEMA).parquet(f"{path}/texts")
         digests, collisions = stored.select(F.count("*"), F.count_if(F.col("variants") > 1)).first()
         filters = max(math.ceil(digests / FILTER_KEYS), buckets)
-        built = _keyed(stored, filters).drop("digest").groupBy("share").applyInArrow(_build, "share bigint, bits binary")
-        built.write.parquet(f"{path}/filters")
+        shares = _keyed(stored, filters).drop("digest").groupBy("share")
+        shares.applyInArrow(_build, FILTER_SCHEMA).write.parquet(f"{path}/filters")
         facts = {"buckets": buckets, "filters": filters, "digests": digests, "collisions": collisions}
         Location(spark, path).publish_text(SEAL, json.dumps(facts))
         return cls(spark, path, **facts)
@@ -73,7 +74,7 @@ class Snapshot:
     def screen(self, incoming: "Snapshot") -> DataFrame:
         """The digests of `incoming` that this snapshot may hold. No text is read."""
         shares = self.filters * max(math.ceil(incoming.digests / (self.filters * FILTER_KEYS)), 1)
-        filters = self.spark.read.schema("share bigint, bits binary").parquet(f"{self.path}/filters")
+        filters = self.spark.read.schema(FILTER_SCHEMA).parquet(f"{self.path}/filters")
         copies = filters.selectExpr(f"explode(sequence(share, {shares - 1}, {self.filters})) AS copy", "bits")
         asked = _keyed(incoming.entries(), shares).groupBy("share")
         return asked.cogroup(copies.groupBy("copy")).applyInArrow(_probe, "digest binary")
@@ -108,7 +109,7 @@ def ingest(
     origin = F.expr(f"struct({len(history)} AS first_seen, variant)")
     if history:
         sightings = (
-            snapshot.matches(own).withColumn("origin", F.expr(f"struct({index} AS first_seen, known_variant AS variant)"))
+            snapshot.matches(own).selectExpr("*", f"struct({index} AS first_seen, known_variant AS variant) AS origin")
             for index, snapshot in enumerate(history)
         )
         earliest = reduce(DataFrame.union, sightings).groupBy("digest", "variant").agg(F.min("origin").alias("origin"))
@@ -125,19 +126,23 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, digest: Digest = sha256)
     is no other. Of rows that tie, or are repeated in full, exactly one is `kept`.
     """
     require_positive_int(batches, "batches")
-    folder, history, members = new_folder(docs.sparkSession, "snapshots"), [], []
-    for batch in _id_ranges(docs.select(doc_id(), "text"), batches):
-        snapshot, rows = ingest(batch, history, f"{folder}/{len(history)}", digest)
-        history.append(snapshot)
-        members.append(rows)
-    judged = elect_keepers(reduce(DataFrame.union, members), ["digest", "first_seen", "variant"], F.col("doc_id"))
-    return judged.select("doc_id", "keep_id", "group_size", "kept", "digest")
+
+    def ingest_all() -> DataFrame:
+        history, members = [], []
+        for batch in _id_ranges(docs.select(doc_id(), "text"), batches):
+            snapshot, rows = ingest(batch, history, scratch_folder(docs.sparkSession), digest)
+            history.append(snapshot)
+            members.append(rows)
+        judged = elect_keepers(reduce(DataFrame.union, members), ["digest", "first_seen", "variant"], F.col("doc_id"))
+        return judged.select("doc_id", "keep_id", "group_size", "kept", "digest")
+
+    return stage_result(docs.sparkSession, ingest_all)
 
 
 def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:
     """About equal ranges of ids that together hold every row; null ids go with the first."""
-    shares = [index / count for index in range(1, count)]
-    edges = sorted(set(shares and docs.select(F.percentile_approx("doc_id", shares)).first()[0] or []))
+    (quantiles,) = docs.select(F.percentile_approx("doc_id", [index / count for index in range(count)])).first()
+    edges = sorted(set((quantiles or [])[1:]))
     if not edges:
         return [docs]
     key = F.col("doc_id")

@@ -47,7 +47,8 @@ def score_quality(docs: DataFrame, classifier: Classifier, host: Column, path: C
     site. Repeated rows count again and get equal scores; the id plays no part.
     """
     site = F.struct(host.cast("string").alias("host"), path.cast("string").alias("path")).alias("site")
-    scored = stage(spread(docs.select(doc_id(), site, "text")).select("doc_id", "site", log_odds(classifier).alias("odds")))
+    texts = spread(docs.select(doc_id(), site, "text"))
+    scored = stage(texts.select("doc_id", "site", log_odds(classifier).alias("odds")))
     evidence = scored.select("site", F.posexplode("odds").alias("label", "odds"))
     chance = _chance(F.col("odds"))
     sums = F.count("*").cast("double").alias("n"), F.sum(chance).alias("total"), F.sum(chance**2).alias("squares")

@@ -75,7 +75,8 @@ def _with_cell(rows: DataFrame, key: str, nodes: DataFrame) -> DataFrame:
     keyed = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(0), *exact).alias("content"))
     drawn = with_lot(keyed, F.col("row")[key], F.col("content")).withColumn("sector", F.shiftright("lot", low_bits))
 
-    sectors = nodes.groupBy(F.shiftright("token", low_bits).alias("sector")).agg(F.collect_list("token").alias("tokens"))
+    by_sector = nodes.groupBy(F.shiftright("token", low_bits).alias("sector"))
+    sectors = by_sector.agg(F.collect_list("token").alias("tokens"))
     next_node = F.array_min(F.filter("tokens", lambda token: token >= F.col("lot")))
     cell = F.coalesce(next_node, F.col("lot").bitwiseOR((1 << low_bits) - 1))
     return drawn.join(F.broadcast(sectors), "sector", "left").select("row", "lot", cell.alias("cell"))

@@ -1,5 +1,7 @@
 """Removing long passages that occur earlier in the corpus, found with a distributed suffix sort."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
 
     originals = long_texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     corpus = pack_blocks(_in_corpus_order(originals), "text", TEXT_BLOCK_BYTES)
-    repeats = stage_result(docs.sparkSession, lambda: _repeated_ranges(_suspect_stretches(corpus, min_bytes), min_bytes))
+    repeats = stage_result(docs.sparkSession, lambda: _repeated_ranges(corpus, min_bytes))
 
     listed = stage(corpus.map(_sizes, "doc_id bigint, n_bytes bigint"))
     copies = long_texts.select("doc_id", "n_bytes").exceptAll(listed)
@@ -49,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
 
 
 def _in_corpus_order(texts: DataFrame) -> DataFrame:
-    """Range bounds are sampled to the session's own process, so they hold a hash of the text and not the text."""
+    """Spark collects a sample of the sort keys, so ties are broken by hashes and not by the text itself."""
     return texts.orderBy(F.col("doc_id").asc_nulls_last(), F.crc32("text"), F.xxhash64("text"))
 
 
@@ -64,7 +66,7 @@ def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
     def fingerprints(content: pa.Table) -> np.ndarray:
         return screen.anchors(*flat_bytes(content["text"]))[1]
 
-    def extract(block: int, content: pa.Table, counts) -> pa.Table:
+    def extract(block: int, content: pa.Table, counts: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         data, offsets = flat_bytes(content["text"])
         anchors, prints = screen.anchors(data, offsets)
         order = np.argsort(prints)
@@ -80,12 +82,13 @@ def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
     return pack_blocks(gathered, "symbols", STRETCH_BLOCK_BYTES)
 
 
-def _repeated_ranges(stretches: Blocks, min_bytes: int) -> DataFrame:
+def _repeated_ranges(corpus: Blocks, min_bytes: int) -> DataFrame:
     def covered(places: np.ndarray, _: np.ndarray, is_repeat: np.ndarray) -> pa.Table:
         first, after = merge_intervals(places[is_repeat], places[is_repeat] + 1)
         start = first & ((1 << OFFSET_BITS) - 1)
         return pa.table({"owner": first >> OFFSET_BITS, "start": start, "end": start + after - first + min_bytes - 1})
 
+    stretches = _suspect_stretches(corpus, min_bytes)
     return sort_suffixes(stretches, min_bytes, covered, "owner bigint, start bigint, end bigint")
 
 

@@ -66,8 +66,8 @@ def test_each_kind_of_damage_is_located(spark, tmp_path, monkeypatch):
         replica["everywhere.warc"][3] = rotten
 
     report = audit_replicas(spark, store(tmp_path, replicas)).collect()
-    wanted = [(0, "deep/rot.warc", "unreadable", 3, 1), (1, "forged.warc", "altered", 7, 0), (2, "cut.warc", "missing", 19, 0)]
-    wanted += [(1, "lost.warc", "missing", n, 0) for n in range(20)]
+    wanted = [(0, "deep/rot.warc", "unreadable", 3, 1), (1, "forged.warc", "altered", 7, 0)]
+    wanted += [(2, "cut.warc", "missing", 19, 0)] + [(1, "lost.warc", "missing", n, 0) for n in range(20)]
     wanted += [(r, "split.warc", "disputed", 7, None) for r in range(3)]
     wanted += [(r, "everywhere.warc", "unreadable", 3, None) for r in range(3)]
     findings = [row for row in report if row.verdict != "intact"]
@@ -82,7 +82,7 @@ def test_only_the_branch_above_the_damage_is_followed(spark, tmp_path, monkeypat
     monkeypatch.setattr(fixity, "FAN_OUT_BITS", 3)
     sound = [record(n) for n in range(150)]
     damaged = [*sound[:77], flipped(sound[77], 600), *sound[78:]]
-    forest = build_forest(spark, store(tmp_path, [{"a.warc": sound, "b.warc": sound}, {"a.warc": damaged, "b.warc": sound}]))
+    forest = build_forest(spark, store(tmp_path, [{"a.warc": first, "b.warc": sound} for first in (sound, damaged)]))
     assert forest.roots.count() == 4
     assert [level.count() for level in descend(forest)] == [1, 1, 1, 1]
 
@@ -106,7 +106,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
 
     shutil.copytree(tmp_path / "a", tmp_path / "b")
     report = audit_replicas(spark, [str(tmp_path / "a"), f"file://{tmp_path}/b/"])
-    assert_same_rows(report.select("file", "verdict", "length"), [(row.file, "intact", row.bytes) for row in written] * 2)
+    whole_files = [(row.file, "intact", row.bytes) for row in written]
+    assert_same_rows(report.select("file", "verdict", "length"), whole_files * 2)
 
 
 def test_no_pages(spark, tmp_path):

@@ -60,14 +60,16 @@ def test_sources_meet_their_targets_however_the_rows_lie(spark, tiny_limits, mon
         assert all(abs(row.copies - rate) < 1 for row in own)
         assert sum(row.copies * row.size for row in own) == pytest.approx(target, rel=0.005)
         assert sum(row.copies for row in own) == pytest.approx(rate * len(own), abs=6)
-    assert_same_rows(draw_copies(literal_table(spark, rows[::-1], SIZED).coalesce(2), weights, F.col("size")).collect(), drawn)
+    reordered = literal_table(spark, rows[::-1], SIZED).coalesce(2)
+    assert_same_rows(draw_copies(reordered, weights, F.col("size")).collect(), drawn)
 
 
 def test_sources_without_weight_are_left_out_and_a_mix_too_large_stops_at_the_limit(spark):
     docs = literal_table(spark, [(i, "abc"[i % 3], 10) for i in range(9)], SIZED)
     weights = literal_table(spark, [("a", 1.0), ("b", 0.0), ("absent", 9.0)], "source string, weight double")
     drawn = draw_copies(docs, weights, F.col("size"), Recipe(scale=5, max_repeats=2))
-    assert {(row.doc.source, row.target, row.copies) for row in drawn.collect()} == {("a", 60, 2), ("b", 0, 0), ("c", 0, 0)}
+    outcomes = {(row.doc.source, row.target, row.copies) for row in drawn.collect()}
+    assert outcomes == {("a", 60, 2), ("b", 0, 0), ("c", 0, 0)}
 
 
 def test_odd_rows(odd_docs):

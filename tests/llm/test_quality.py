@@ -39,7 +39,8 @@ def test_moments_recover_the_variances_of_a_simulated_web(spark):
         for _ in range(rng.integers(1, 8)):
             values = rng.normal(rng.normal(host_rate, 0.05), 0.2, rng.integers(1, 30))
             paths.append((0, host, float(len(values)), values.sum(), (values**2).sum()))
-    prior = estimate_priors(literal_table(spark, paths, "label int, host int, n double, total double, squares double"))[0]
+    sums = literal_table(spark, paths, "label int, host int, n double, total double, squares double")
+    prior = estimate_priors(sums)[0]
     assert (prior.rate, prior.host_strength, prior.path_strength) == pytest.approx((0.5, 4, 16), rel=0.2)
 
 
@@ -54,7 +55,7 @@ def test_a_doubtful_text_follows_its_path_then_its_host_then_the_corpus(spark, t
         for path in "abcd":
             texts = ["junk" if (path in junk_paths) == (page < 27) else "fine" for page in range(30)]
             pages += [(f"https://WWW.{host}.example/{path}/{page}?x=1", text) for page, text in enumerate(texts)]
-    places = ["good.example/a", "good.example/new", "mixed.example/d", "bad.example/new", "sparse.example/b", "new.example/a"]
+    places = [place.replace("/", ".example/") for place in "good/a good/new mixed/d bad/new sparse/b new/a".split()]
     pages += [(f"http://{place}/doubt", "doubtful") for place in places]
     docs = literal_table(spark, [(i, *page) for i, page in enumerate(pages)], "doc_id bigint, url string, text string")
     scored = score_quality(docs, Classifier(("good",), cues, weights), *url_site(F.col("url")))
@@ -66,7 +67,8 @@ def test_a_doubtful_text_follows_its_path_then_its_host_then_the_corpus(spark, t
 
 
 def test_odd_rows(spark, odd_docs):
-    labels = [(4, 1, None), (4, 1, None), (5, 1, None), (5, 0, None), (8, 0, None), (1, 0, None), (None, 1, 1), (99, 1, 1)]
+    labels = [(4, 1, None), (4, 1, None), (5, 1, None), (5, 0, None), (8, 0, None), (1, 0, None)]
+    labels += [(None, 1, 1), (99, 1, 1)]
     classifier = train_classifier(odd_docs, literal_table(spark, labels, LABELS), ["good", "rude"])
     rows = score_quality(odd_docs, classifier, F.col("source"), F.col("lang")).collect()
     assert_same_rows([row[:3] for row in rows], [(doc_id, source, lang) for doc_id, _, lang, source in odd_rows()])

@@ -17,6 +17,14 @@ from tests.llm.test_decontamination import ITEMS
 from tests.llm.test_mixing import targets_for
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_substring_dedup import brute_force
+from tests.plan_log import UNSCALABLE_STEPS
+
+
+@pytest.fixture(autouse=True)
+def scalable_plans(plan_log):
+    with plan_log.watch() as steps:
+        yield
+    assert not steps & UNSCALABLE_STEPS
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """The bounded-load ring, against walking it key by key."""
 
+import re
 from bisect import bisect_left
 from collections import Counter, deque
 
@@ -43,7 +44,8 @@ def test_few_rows_move_when_shards_or_rows_are_added(spark):
         return {row.id: row.shard for row in rows}
 
     before = shard_of(30_000, 16, 2)
-    for after, share in [(shard_of(30_000, 16, 5), 0), (shard_of(30_000, 17, 2), 0.11), (shard_of(31_500, 16, 2), 0.03)]:
+    for change, share in [((30_000, 16, 5), 0), ((30_000, 17, 2), 0.11), ((31_500, 16, 2), 0.03)]:
+        after = shard_of(*change)
         assert sum(after[key] != shard for key, shard in before.items()) <= share * len(before)
 
 
@@ -61,6 +63,12 @@ def test_odd_rows(odd_docs):
     assert_same_rows([(*row[:4], row.lot) for row in rows], [(*row, "own") for row in odd_rows()])
 
 
+def test_no_step_runs_python(spark, plan_log):
+    with plan_log.watch() as steps:
+        assign_shards(spark.range(100), 4, "id").collect()
+    assert "Window" in steps and not re.search("Python|Pandas|Arrow|RDD", " ".join(steps))
+
+
 def test_no_rows(no_docs):
     assert assign_shards(no_docs, 16).collect() == []
 
