@@ -1,5 +1,6 @@
 """Filters and the exact check for strings that lie within a few edits of each other."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,8 +69,9 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     One integer holds the vertical steps of the 2 * limit + 1 cells around the diagonal, and slides down by one row
     with each column. The distance is followed along the diagonal that ends in the last cell, where it never falls.
     """
-    if len(a) < len(b):
-        a, b = b, a
+    b, a = sorted((a, b), key=len)
+    agreed = bisect_left(range(len(b)), True, key=lambda at: a[: at + 1] != b[: at + 1])
+    a, b = a[agreed:], b[agreed:]
     distance = len(a) - len(b)
     newest, final_diagonal = 1 << 2 * limit, 1 << min(limit + distance, 2 * limit)
     band = 2 * newest - 1

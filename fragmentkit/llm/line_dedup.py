@@ -13,7 +13,7 @@ from fragmentkit.llm.documents import document_key, sha256, valid_text, with_ver
 from fragmentkit.llm.exchange import with_corpus_counts
 from fragmentkit.llm.kernels.arrays import flat_bytes, list_array, offsets_of, runs
 from fragmentkit.llm.kernels.edit_distance import SKETCH_BITS_PER_EDIT, SKETCH_WORDS, EditRule, pair_sketches
-from fragmentkit.llm.linking import link_classes
+from fragmentkit.llm.linking import Judge, Summaries, link_classes
 from fragmentkit.llm.staging import stage, stage_result
 from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.barriers import with_columns_once
@@ -57,15 +57,13 @@ def _lines_to_remove(docs: DataFrame, rule: EditRule) -> DataFrame:
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(PADDING))).where("line != ''")
 
-    def could_match(a: Column, b: Column) -> Column:
-        edits = F.least(F.lit(rule.max_edits), F.floor(F.least(a["length"], b["length"]) / rule.chars_per_edit))
-        return sum(F.bit_count(a[name].bitwiseXOR(b[name])) for name in SKETCH) <= SKETCH_BITS_PER_EDIT * edits
-
-    def confirm(a: pa.Array, b: pa.Array) -> np.ndarray:
-        return np.fromiter((rule.matches(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)), bool)
+    def could_match(a: Summaries, b: Summaries) -> np.ndarray:
+        flipped = sum(np.bitwise_count((a[name] ^ b[name]).view(np.uint64)).astype(np.int64) for name in SKETCH)
+        return flipped <= SKETCH_BITS_PER_EDIT * rule.edits(np.minimum(a["length"], b["length"]))
 
     def find_classes() -> DataFrame:
-        return link_classes(stage_result(spark, lambda: _lines_with_shared_segments(lines, rule)), could_match, confirm)
+        suspects = stage_result(spark, lambda: _lines_with_shared_segments(lines, rule))
+        return link_classes(suspects, Judge(could_match, lambda some: some.to_pylist(), rule.matches))
 
     classes = stage_result(spark, find_classes)
     placed = stage(lines.select(F.struct("document", "line_no").alias("place"), _digest()))

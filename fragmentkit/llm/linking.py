@@ -1,69 +1,160 @@
-"""Classes of similar items from the buckets that they share, without forming all pairs of a bucket.
+"""Classes of similar items from the buckets that they share, without emitting the pairs of a bucket.
 
 Every member of a bucket is first compared with the bucket's hub. That joins a family of copies with as many
-comparisons as it has members. Afterwards only pairs from different classes can still change the result, and only
-those are looked at. The classes are therefore exactly those that checking every pair of every bucket would give.
+comparisons as it has members. Afterwards only pairs from different classes can still change the result. Buckets that
+have such pairs are cut into tiles, and a task returns no more than a spanning forest of the links in its tiles. The
+classes are therefore exactly those that checking every pair of every bucket would give.
 """
 
 from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fragmentkit.llm.kernels.arrays import offsets_of, runs, spans
 from fragmentkit.llm.staging import stage
 from fragmentkit.operators.components import connected_components
 from fragmentkit.operators.joins import balanced_join
+from fragmentkit.plans.sizing import shuffle_partitions
 
-Confirm = Callable[[pa.Array, pa.Array], np.ndarray]
+# A tile sets about this many members of a bucket against as many others, and so many pairs are screened at a time.
+TILE_SIDE = 512
+SCREENED_PAIRS = 1 << 18
 
+Summaries = dict[str, np.ndarray]
 
-def link_classes(items: DataFrame, could_match: Callable[[Column, Column], Column], confirm: Confirm) -> DataFrame:
+
+class Judge(NamedTuple):
+    """`could_match` rules pairs out by their summaries. `matches` decides on two contents, as `read` lists them."""
+
+    could_match: Callable[[Summaries, Summaries], np.ndarray]
+    read: Callable[[pa.Array], list]
+    matches: Callable[[Any, Any], bool]
+
+
+def link_classes(items: DataFrame, judge: Judge) -> DataFrame:
     """For the `digest` of each item with a link, the digest of one item of its class as `class_key`.
 
-    An item has a unique `node`, a `digest`, `postings` of (`key`, `indexed`), a small `summary` and a `content`.
-    Two items are candidates if they post the same key, at least one as indexed. `could_match` rules candidates out
-    by their summaries, and `confirm` decides by their contents. A bucket's hub has its least summary.
+    An item has a unique `node`, a `digest`, `postings` of (`key`, `indexed`), a `summary` of a few numbers and a
+    `content`. Two items are candidates if they post the same key, at least one as indexed. The hub of a bucket is
+    the indexed member with the least summary.
     """
     postings = items.select("node", "summary", F.inline("postings"))
-    hubs = postings.where("indexed").groupBy("key").agg(F.min(F.struct("summary", "node")).alias("other"))
-    spokes = balanced_join(postings, stage(hubs), ["key"]).where("node != other.node")
-    links = _confirmed(spokes, items, could_match, confirm)
+    links = _links_to_hubs(postings, items, judge)
     classes = connected_components(links)
 
-    further = _confirmed(_pairs_across_classes(postings, classes), items, could_match, confirm)
-    if not further.isEmpty():
-        classes = connected_components(links.union(further))
+    suspects = stage(_each_tile(_tiles(postings, classes), lambda tiles: _plausible_members(tiles, judge)))
+    if not suspects.isEmpty():
+        loaded = balanced_join(suspects, items.select("node", "content"), ["node"])
+        further = _each_tile(loaded, lambda tiles: _spanning_links(tiles, judge), "a bigint, b bigint")
+        classes = connected_components(links.union(stage(further)))
     digests = items.select("node", "digest")
     named = balanced_join(classes, digests.toDF("component", "class_key"), ["component"])
     return named.join(digests, "node").select("digest", "class_key")
 
 
-def _pairs_across_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pair the members outside a bucket's largest class with those of other classes. Large buckets are tiled."""
+def _links_to_hubs(postings: DataFrame, items: DataFrame, judge: Judge) -> DataFrame:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(judge.could_match(*map(_fields, batch.columns[2:])))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = map(judge.matches, judge.read(batch["content_a"]), judge.read(batch["content_b"]))
+            yield batch.select(["a", "b"]).filter(np.fromiter(verdicts, bool))
+
+    hubs = postings.where("indexed").groupBy("key").agg(F.min(F.struct("summary", "node")).alias("hub"))
+    spokes = balanced_join(postings, stage(hubs), ["key"]).where("node != hub.node")
+    spokes = spokes.selectExpr("node AS a", "hub.node AS b", "summary", "hub.summary AS hub_summary")
+    pairs = stage(spokes.mapInArrow(screen, "a bigint, b bigint").distinct())
+    for side in "ab":
+        pairs = balanced_join(pairs, items.selectExpr(f"node AS {side}", f"content AS content_{side}"), [side])
+    return stage(pairs.mapInArrow(check, "a bigint, b bigint"))
+
+
+def _tiles(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    """In each bucket of several classes, the members outside the largest are seekers, and all are partners.
+
+    A seeker visits one row of the bucket's tiles and a partner one column, so any two meet in exactly one `tile`.
+    """
     labelled = stage(postings.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
     shares = labelled.groupBy("key", "component").agg(F.count("*").alias("size"), F.bool_or("indexed").alias("listed"))
-    mixed = shares.groupBy("key").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        ((F.count("*") > 1) & F.bool_or("listed")).alias("is_mixed"),
+    buckets = shares.groupBy("key").agg(
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr(f"if(bool_or(listed), ceil((sum(size) - max(size)) / {TILE_SIDE}), 0) AS rows"),
+        F.expr(f"ceil(sum(size) / {TILE_SIDE}) AS columns"),
     )
-    members = stage(balanced_join(labelled, stage(mixed.where("is_mixed").drop("is_mixed")), ["key"]))
-    others = members.select("key", F.struct("node", "summary", "indexed", "component").alias("other"))
-    return balanced_join(members.where("component != largest"), others, ["key"]).where(
-        "(indexed OR other.indexed) AND (other.component = largest OR other.component < component)"
+    members = balanced_join(labelled, stage(buckets.where("rows > 0")), ["key"])
+    row = "transform(sequence(0, columns - 1), c -> struct(true, pmod(xxhash64(node), rows) * columns + c))"
+    column = "transform(sequence(0, rows - 1), r -> struct(false, r * columns + pmod(xxhash64(node), columns)))"
+    visits = members.selectExpr("*", f"inline(if(component = largest, {column}, {row} || {column})) AS (seeks, place)")
+    return visits.selectExpr(
+        "xxhash64(key) + place AS tile", "seeks", "node", "summary", "indexed", "component", "largest"
     )
 
 
-def _confirmed(
-    candidates: DataFrame, items: DataFrame, could_match: Callable[[Column, Column], Column], confirm: Confirm
-) -> DataFrame:
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_tile(visits: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str | None = None) -> DataFrame:
+    """Apply `work` to a few whole tiles at a time; each has its partners first and its seekers last."""
+
+    def in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(confirm(batch["content_a"], batch["content_b"]))
+            if cut := int(np.searchsorted(batch["tile"], batch["tile"][-1].as_py())):
+                yield from work(pa.Table.from_batches([*held, batch[:cut]])).to_batches()
+                held = []
+            held.append(batch[cut:])
+        if held:
+            yield from work(pa.Table.from_batches(held)).to_batches()
 
-    plausible = candidates.where(could_match(F.col("summary"), F.col("other.summary")))
-    pairs = stage(plausible.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct())
-    for side in "ab":
-        pairs = balanced_join(pairs, items.selectExpr(f"node AS {side}", f"content AS content_{side}"), [side])
-    return stage(pairs.mapInArrow(check, "a bigint, b bigint"))
+    dealt = visits.repartition(shuffle_partitions(visits.sparkSession), "tile").sortWithinPartitions("tile", "seeks")
+    return dealt.mapInArrow(in_whole_tiles, schema or visits.schema)
+
+
+def _plausible_pairs(tiles: pa.Table, judge: Judge) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each seeker and partner of different classes that their summaries do not rule out."""
+    tile, seeks, indexed, component, largest = (
+        tiles[name].to_numpy() for name in ("tile", "seeks", "indexed", "component", "largest")
+    )
+    summaries, (starts, sizes), seekers = _fields(tiles["summary"].combine_chunks()), runs(tile), np.flatnonzero(seeks)
+    first_partner = np.repeat(starts, sizes)[seekers]
+    partners = np.repeat(np.add.reduceat(~seeks, starts, dtype=np.int64), sizes)[seekers]
+    for start, count in zip(*runs(offsets_of(partners)[:-1] // SCREENED_PAIRS), strict=True):
+        some = slice(start, start + count)
+        a, b = np.repeat(seekers[some], partners[some]), spans(first_partner[some], partners[some])
+        is_due = (indexed[a] | indexed[b]) & ((component[b] == largest[b]) | (component[b] < component[a]))
+        a, b = a[is_due], b[is_due]
+        passes = judge.could_match(*({name: values[side] for name, values in summaries.items()} for side in (a, b)))
+        yield a[passes], b[passes]
+
+
+def _plausible_members(tiles: pa.Table, judge: Judge) -> pa.Table:
+    """Only these need their content."""
+    is_wanted = np.zeros(len(tiles), bool)
+    for a, b in _plausible_pairs(tiles, judge):
+        is_wanted[a] = is_wanted[b] = True
+    return tiles.filter(is_wanted)
+
+
+def _spanning_links(tiles: pa.Table, judge: Judge) -> pa.Table:
+    """Links between classes. Two that the links so far already connect are not compared."""
+    contents, component = judge.read(tiles["content"].combine_chunks()), tiles["component"].to_pylist()
+    joined_to = {}
+
+    def root(label: int) -> int:
+        while label in joined_to:
+            joined_to[label] = label = joined_to.get(joined_to[label], joined_to[label])
+        return label
+
+    for seekers, partners in _plausible_pairs(tiles, judge):
+        for a, b in zip(seekers.tolist(), partners.tolist(), strict=True):
+            own, other = root(component[a]), root(component[b])
+            if own != other and judge.matches(contents[a], contents[b]):
+                joined_to[own] = other
+    return pa.table({"a": pa.array(joined_to.keys(), pa.int64()), "b": pa.array(joined_to.values(), pa.int64())})
+
+
+def _fields(summaries: pa.StructArray) -> Summaries:
+    return {field.name: summaries.field(field.name).to_numpy() for field in summaries.type}

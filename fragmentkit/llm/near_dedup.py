@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragmentkit.llm.blocks import pack_blocks
@@ -15,7 +15,7 @@ from fragmentkit.llm.exchange import with_corpus_counts
 from fragmentkit.llm.kernels.arrays import list_array, list_rows, mix, offsets_of, runs
 from fragmentkit.llm.kernels.weighted_sampling import WeightedSampler, shared_weight
 from fragmentkit.llm.kernels.words import split_words
-from fragmentkit.llm.linking import link_classes
+from fragmentkit.llm.linking import Judge, Summaries, link_classes
 from fragmentkit.llm.staging import stage, stage_result
 from fragmentkit.operators.joins import balanced_join
 
@@ -77,17 +77,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark, least = docs.sparkSession, similarity.threshold - ROUNDING
 
-    def could_match(a: Column, b: Column) -> Column:
-        at_most = F.least(a["total"] - a["private"], b["total"] - b["private"])
+    def could_match(a: Summaries, b: Summaries) -> np.ndarray:
+        at_most = np.minimum(a["total"] - a["private"], b["total"] - b["private"])
         return at_most >= least * (a["total"] + b["total"] - at_most)
 
-    def confirm(a: pa.StructArray, b: pa.StructArray) -> np.ndarray:
-        sides = (list_rows(side.field(name)) for side in (a, b) for name in ("shingles", "weights"))
-        common = np.array([shared_weight(*pair) for pair in zip(*sides, strict=True)])
-        return common >= least * (a.field("total").to_numpy() + b.field("total").to_numpy() - common)
+    def read(vectors: pa.StructArray) -> list[tuple]:
+        shingles, weights, totals = vectors.flatten()
+        return list(zip(list_rows(shingles), list_rows(weights), totals.to_pylist(), strict=True))
+
+    def matches(a: tuple, b: tuple) -> bool:
+        common = shared_weight(*a[:2], *b[:2])
+        return common >= least * (a[2] + b[2] - common)
 
     def find_classes() -> DataFrame:
-        return link_classes(stage_result(spark, lambda: _sketches(docs, similarity)), could_match, confirm)
+        sketches = stage_result(spark, lambda: _sketches(docs, similarity))
+        return link_classes(sketches, Judge(could_match, read, matches))
 
     classes = stage_result(spark, find_classes)
     rows = stage(docs.select(doc_id(), document_key(), sha256(valid_text()).alias("digest")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fragmentkit.llm import documents, exchange
+from fragmentkit.llm import documents, exchange, linking
 from fragmentkit.llm.kernels import arrays
 from fragmentkit.operators import joins
 from fragmentkit.session import overridden
@@ -26,8 +26,10 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(arrays, "SLICE_BYTES", 5000)
     monkeypatch.setattr(exchange, "FAN_OUT", 6)
     monkeypatch.setattr(exchange, "GROUP_KEYS", 500)
+    monkeypatch.setattr(linking, "TILE_SIDE", 4)
+    monkeypatch.setattr(linking, "SCREENED_PAIRS", 50)
     monkeypatch.setattr(documents, "CROWD_ROWS", 50)
     monkeypatch.setattr(joins, "SAMPLE_STEP", 1)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 20)
-    with overridden(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST | {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         yield

@@ -12,7 +12,7 @@ from fragmentkit.functions.literals import literal_table
 from fragmentkit.llm import near_dedup
 from fragmentkit.llm.kernels.arrays import mix
 from fragmentkit.llm.kernels.weighted_sampling import WeightedSampler
-from fragmentkit.llm.linking import link_classes
+from fragmentkit.llm.linking import Judge, link_classes
 from fragmentkit.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import classes_of, documents, odd_rows, prose, words
@@ -65,15 +65,17 @@ def test_classes_equal_those_of_all_pairs(spark, tiny_limits, monkeypatch):
 
 def test_a_family_costs_one_comparison_a_member_and_links_beside_the_hub_are_found(spark):
     values = [5] * 500 + [100, 101, 102, 300]
-    schema = "node bigint, digest binary, postings array<struct<key: bigint, indexed: boolean>>, summary int, content int"
-    rows = [(node, b"%d" % node, [{"key": 0, "indexed": True}], node, value) for node, value in enumerate(values)]
+    schema = """node bigint, digest binary, postings array<struct<key: bigint, indexed: boolean>>,
+        summary struct<value: int>, content int"""
+    rows = [(node, b"%d" % node, [(0, True)], (value,), value) for node, value in enumerate(values)]
     inside_family = spark.sparkContext.accumulator(0)
 
-    def confirm(a, b):
-        inside_family.add(int(((a.to_numpy() == 5) & (b.to_numpy() == 5)).sum()))
-        return np.abs(a.to_numpy() - b.to_numpy()) <= 1
+    def matches(a, b):
+        inside_family.add(int(a == b == 5))
+        return abs(a - b) <= 1
 
-    classes = link_classes(literal_table(spark, rows, schema), lambda a, b: a != b, confirm)
+    judge = Judge(lambda a, b: abs(a["value"] - b["value"]) < 150, lambda some: some.to_pylist(), matches)
+    classes = link_classes(literal_table(spark, rows, schema), judge)
     assert sorted(Counter(bytes(row.class_key) for row in classes.collect()).values()) == [3, 500]
     assert inside_family.value == 499
 
