@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from fragmentkit.llm.blocks import Blocks, unpack
 from fragmentkit.llm.kernels.arrays import runs
+from fragmentkit.plans.sizing import shuffle_partitions
 
 FAN_OUT = 1024
-# A group of `with_corpus_counts` gets about this many keys.
+# No group is worth a task of its own for fewer records than this.
+MIN_GROUP_RECORDS = 10_000
+# A group of `with_corpus_counts` gets at most about this many keys.
 GROUP_KEYS = 500_000
 
 PARCEL_SCHEMA = "stop bigint, size bigint, parcel binary"
@@ -43,6 +46,12 @@ class Service:
     answer: Callable[[int, np.ndarray], np.ndarray]
 
 
+def group_count(blocks: Blocks, records: int, group_records: int) -> int:
+    """Enough groups that none gets over `group_records`, and if the records allow, one for each shuffle partition."""
+    spread_out = min(shuffle_partitions(blocks.table.sparkSession), records // MIN_GROUP_RECORDS)
+    return max(records // group_records + 1, spread_out)
+
+
 def round_trip(
     blocks: Blocks,
     ask: Callable[[pa.Table], Questions],
@@ -87,7 +96,7 @@ def with_corpus_counts(
     `counts` takes the block's keys, all of them and in ascending order, and tells how often each occurs in the
     corpus. A block sends each distinct key once, so a very frequent key costs one record for each block.
     """
-    groups = expected_keys // GROUP_KEYS + 1
+    groups = group_count(blocks, expected_keys, GROUP_KEYS)
     counted = np.dtype([("key", np.uint64), ("count", np.uint32)])
 
     def ask(content: pa.Table) -> Questions:
