@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampType
 
@@ -38,9 +38,7 @@ def sort_boundaries(rows: DataFrame, key: str, ranges: int = 100) -> DataFrame:
     is_time = isinstance(key_type, TimestampType)
     kind = "bigint" if is_time or isinstance(key_type, IntegralType) else "double"
     values = rows.select((F.unix_micros(column) if is_time else column.cast(kind)).alias("value"))
-    # Sketches are merged in two levels, so that no task gets one from every scan task.
-    lanes = values.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
-    parts = lanes.agg(F.expr(f"kll_sketch_agg_{kind}(value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
+    parts = _in_lanes(values).agg(F.expr(f"kll_sketch_agg_{kind}(value, {QUANTILE_SKETCH_SIZE}) AS sketch"))
     sketch = parts.selectExpr(f"kll_merge_agg_{kind}(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
     shares = number_array(i / ranges for i in range(1, ranges)).cast("array<double>")
     quantiles = F.call_function(f"kll_sketch_get_quantile_{kind}", "sketch", shares)
@@ -139,8 +137,18 @@ def stratified_sample(rows: DataFrame, group: str, id_column: str, one_in: int =
     return drawn.withColumn("weight", weight.cast("double"))
 
 
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    """Sketches are merged within lanes first, so that no task gets one from every scan task."""
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
+
+
 def _key_if_frequent(keys: DataFrame, share: float) -> Column:
-    """`key` for at most 1/`share` values, among them all with more than that share of the rows; else null."""
+    """`key` for at most 2/`share` values, among them all with more than that share of the rows; else null."""
     # Adding 0 turns -0.0 into 0.0; a join finds them equal, but a lookup in a set does not.
-    candidates = keys.selectExpr("key + 0 AS key").freqItems(["key"], share).first()[0]
+    lanes = _in_lanes(keys.selectExpr("key + 0 AS key"))
+    # With this many counters, a count is off by less than half of `share`.
+    tracked, wanted = math.ceil(8 / share), math.ceil(2 / share)
+    parts = lanes.agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"))
+    merged = parts.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    candidates = [row.item for row in merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {wanted}))").collect()]
     return F.expr(f"if(key + 0 IN ({', '.join(map(number_sql, candidates)) or 'NULL'}), key, NULL)")
