@@ -65,8 +65,12 @@ class PrefixKeys:
     def count(self, lengths: np.ndarray) -> int:
         return int((sample_counts(lengths) if self.sampled_only else window_counts(lengths, self.depth)).sum())
 
+    def byte_order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the keys as byte strings, and the keys in that order."""
+        return _sort_rows(keys, _leading_bits(keys))
+
     def order(self, keys: np.ndarray) -> np.ndarray:
-        return np.argsort(as_strings(keys), kind="stable")
+        return self.byte_order(keys)[0]
 
     def adjacent_equal(self, ordered: np.ndarray) -> np.ndarray:
         strings = as_strings(ordered)
@@ -112,10 +116,19 @@ class CoverKeys:
     def count(self, lengths: np.ndarray) -> int:
         return int(window_counts(lengths, self.depth).sum())
 
+    def byte_order(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the keys as byte strings, which is by residue and then by suffix, and the keys in that order.
+
+        It is nearly settled by a sample's own rank, and by the first symbol and the next rank of any other suffix.
+        """
+        own, following = (_leading_bits(keys[:, self._rank_at(shift) : self._rank_at(shift + 1)]) for shift in (0, 1))
+        unsampled = _leading_bits(keys[:, 1 : 1 + self.symbol_bytes]) | following >> 8 * self.symbol_bytes
+        return _sort_rows(keys, keys[:, 0].astype(np.uint64) << 62 | np.where(keys[:, 0], own, unsampled) >> 2)
+
     def order(self, keys: np.ndarray) -> np.ndarray:
         """Sort the suffixes of each residue, then merge the three runs pair by pair."""
-        by_residue = np.argsort(as_strings(keys), kind="stable")
-        runs = self._residues(keys.take(by_residue, axis=0))
+        by_residue, ordered = self.byte_order(keys)
+        runs = self._residues(ordered)
         places = [np.arange(len(run)) for run in runs]
         for a, b in combinations(range(3), 2):
             shift = COMMON_SHIFT[a, b]
@@ -169,6 +182,23 @@ def _windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return overlapping[starts].view(np.uint8).reshape(-1, width)
 
 
+def _leading_bits(rows: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each row, padded with zeros, as a number."""
+    padded = np.zeros((len(rows), 8), np.uint8)
+    padded[:, : rows.shape[1]] = rows[:, :8]
+    return padded.view(">u8").ravel().astype(np.uint64)
+
+
+def _sort_rows(rows: np.ndarray, hints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers sort several times faster than strings, and good `hints` leave the string sort little to do."""
+    index_bits = len(rows).bit_length()
+    tagged = np.sort(hints >> index_bits << index_bits | np.arange(len(rows), dtype=np.uint64))
+    rough = (tagged & ((1 << index_bits) - 1)).view(np.int64)
+    rows = rows.take(rough, axis=0)
+    exact = np.argsort(as_strings(rows), kind="stable")
+    return rough[exact], rows.take(exact, axis=0)
+
+
 def _steps(cuts: np.ndarray, length: int) -> np.ndarray:
     """For each index below `length`, how many cuts are at or before it."""
     return np.cumsum(np.bincount(cuts, minlength=length + 1)[:length])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fragmentkit.llm.blocks import BLOCK_SCHEMA, Blocks, block_row
-from fragmentkit.llm.exchange import Questions, Service, round_trip
+from fragmentkit.llm.exchange import Questions, Service, group_count, round_trip
 from fragmentkit.llm.kernels.arrays import binary_array, changes, flat_bytes, spans
 from fragmentkit.llm.kernels.suffix_keys import (
     CoverKeys,
@@ -29,7 +29,7 @@ from fragmentkit.llm.kernels.suffix_keys import (
 )
 from fragmentkit.llm.staging import stage, stage_result
 
-# A range holds about this many suffixes before equal ones are combined.
+# A range holds at most about this many suffixes before equal ones are combined.
 RANGE_SUFFIXES = 400_000
 # Range bounds are picked from a sample of this many keys for each range, and of about `MAX_SAMPLE` keys at most.
 SAMPLE_PER_RANGE = 32
@@ -59,16 +59,17 @@ def sort_suffixes(
     def with_places(_: int, content: pa.Table, ranks: np.ndarray, is_repeat: np.ndarray) -> pa.Table:
         return finish(_places(content, depth), ranks, is_repeat)
 
-    return _Sorter(strings.bytes).sort_level(strings, 1, depth, Outcome(strings, with_places, schema))
+    return _Sorter(strings).sort_level(strings, 1, depth, Outcome(strings, with_places, schema))
 
 
 class _Sorter:
-    def __init__(self, suffixes: int):
-        range_suffixes = max(RANGE_SUFFIXES, suffixes * SAMPLE_PER_RANGE // MAX_SAMPLE)
+    def __init__(self, strings: Blocks):
+        ranges = min(group_count(strings, strings.bytes, RANGE_SUFFIXES), MAX_SAMPLE // SAMPLE_PER_RANGE)
+        range_suffixes = strings.bytes // ranges + 1
         self.sample_rate = min(SAMPLE_PER_RANGE / range_suffixes, 1)
         # Each range has its own span of ranks, with room for far more than chance would ever put into it.
         self.stride = 5 * range_suffixes
-        self.max_ranges = 2 * (suffixes // range_suffixes + 1)
+        self.max_ranges = 2 * ranges
         self.rank_bytes = math.ceil((self.stride * self.max_ranges).bit_length() / 8)
 
     def sort_level(self, strings: Blocks, symbol_bytes: int, depth: int, outcome: Outcome) -> DataFrame:
@@ -114,10 +115,9 @@ class _Sorter:
 
         # The lowest bit of a memo or an answer tells whether an equal suffix lies at a smaller place.
         def ask(content: pa.Table) -> Questions:
-            keys = layout.build(content)
-            order = np.argsort(as_strings(keys), kind="stable")
-            is_first = changes(as_strings(keys).take(order))
-            keys = keys.take(order[is_first], axis=0)
+            order, keys = layout.byte_order(layout.build(content))
+            is_first = changes(as_strings(keys))
+            keys = keys.compress(is_first, axis=0)
             key_no = np.cumsum(is_first, dtype=np.int32) - 1
             records, memo = np.zeros(len(keys), suffix), np.zeros(len(order), np.uint32)
             records["key"] = keys
