@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fragmentkit.session import is_local
 from fragmentkit.sources.locations import Location
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# The folders of the open scopes, innermost last.
+_scopes: ContextVar[tuple[str, ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +36,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Like `new_folder`, but it goes when the surrounding `scratch_scope` ends."""
-    scope = _scope_folder.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    scopes = _scopes.get()
+    return f"{scopes[-1]}/{uuid.uuid4().hex}" if scopes else new_folder(spark, "scratch")
 
 
 @contextmanager
@@ -46,23 +47,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     They go to a folder made for this block alone. No DataFrame built on them may be used afterwards.
     """
     folder = new_folder(spark, "scratch")
-    token = _scope_folder.set(folder)
+    token = _scopes.set((*_scopes.get(), folder))
     try:
         yield
     finally:
-        _scope_folder.reset(token)
+        _scopes.reset(token)
         own = Location(spark, folder)
         own.file_system.delete(own.hadoop_path, True)
 
 
 @contextmanager
 def outliving_scope() -> Iterator[None]:
-    """Keep the intermediate tables written inside the block when the surrounding `scratch_scope` ends."""
-    token = _scope_folder.set(None)
+    """Keep the intermediate tables written inside the block when the innermost `scratch_scope` ends."""
+    token = _scopes.set(_scopes.get()[:-1])
     try:
         yield
     finally:
-        _scope_folder.reset(token)
+        _scopes.reset(token)
 
 
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
