@@ -8,6 +8,7 @@ position. With more groups than `FAN_OUT`, parcels are regrouped on the way, whi
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -68,9 +69,7 @@ def round_trip(
         records, group, memo = ask(content)
         return pa.concat_tables([out.post(records, block, group), _parcels([~block], [memo.astype(np.uint32)])])
 
-    def reply(parcels: pa.Table) -> pa.Table:
-        if (group := parcels["stop"][0].as_py()) < 0:
-            return parcels
+    def reply(group: int, parcels: pa.Table) -> pa.Table:
         mail = out.open(parcels)
         return back.post(service.answer(group, mail["record"]), group, mail["sender"])
 
@@ -79,7 +78,7 @@ def round_trip(
         answers, memo = back.open(parcels.filter(~is_memo))["record"], _records(parcels.filter(is_memo), np.uint32)
         return finish(own["block"][0].as_py(), unpack(own["payload"][0]), answers, memo)
 
-    replies = out.relay(blocks.map(send, PARCEL_SCHEMA)).groupBy("stop").applyInArrow(reply, PARCEL_SCHEMA)
+    replies = _at_each_stop(out.relay(blocks.map(send, PARCEL_SCHEMA)), reply)
     returned = back.relay(replies).withColumn("owner", F.expr("greatest(stop, ~stop)"))
     return home.table.groupBy("block").cogroup(returned.groupBy("owner")).applyInArrow(receive, schema)
 
@@ -134,19 +133,15 @@ class _Route:
     def relay(self, parcels: DataFrame) -> DataFrame:
         """Regroup posted parcels until the `stop` of each is its address."""
         for span in self._spans[1:]:
-            parcels = parcels.groupBy("stop").applyInArrow(self._regrouping(span), PARCEL_SCHEMA)
+            parcels = _at_each_stop(parcels, partial(self._regroup, span))
         return parcels
 
     def open(self, parcels: pa.Table) -> np.ndarray:
         """The mail of one destination by sender, and each sender's in the order in which it was posted."""
         return self._sorted(parcels, "sender")
 
-    def _regrouping(self, span: int) -> Callable[[pa.Table], pa.Table]:
-        def regroup(parcels: pa.Table) -> pa.Table:
-            stop = parcels["stop"][0].as_py()
-            return parcels if stop < 0 else self._forward(self._sorted(parcels, "address"), stop, span)
-
-        return regroup
+    def _regroup(self, span: int, stop: int, parcels: pa.Table) -> pa.Table:
+        return self._forward(self._sorted(parcels, "address"), stop, span)
 
     def _sorted(self, parcels: pa.Table, field: str) -> np.ndarray:
         mail = _records(parcels, self._mail)
@@ -161,6 +156,18 @@ class _Route:
         return _parcels(ranges[starts].astype(np.int64) * span + here % span, pieces)
 
 
+def _at_each_stop(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """Replace the parcels of each stop, and pass memos on. Stops are equally large, so tasks take them in turn."""
+
+    def visit(arrived: pa.Table) -> pa.Table:
+        stop = arrived["stop"][0].as_py()
+        return arrived.drop_columns("task") if stop < 0 else work(stop, arrived)
+
+    tasks = shuffle_partitions(parcels.sparkSession)
+    dealt = parcels.withColumn("task", F.expr(f"int(pmod(stop, {tasks}))")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "stop").applyInArrow(visit, PARCEL_SCHEMA)
+
+
 def _parcels(stops: np.ndarray | list[int], pieces: list[np.ndarray]) -> pa.Table:
     """Records are stored byte column by byte column, where constant and sorted bytes compress to nothing."""
     codec = pa.Codec("zstd", 1)

@@ -78,8 +78,9 @@ def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
 
     schema = "likeness bigint, origin bigint, symbols binary"
     stretches = with_corpus_counts(corpus, fingerprints, 2 * corpus.bytes // (screen.gap + 1), extract, schema)
-    gathered = stretches.hint("rebalance", "likeness").sortWithinPartitions("likeness").drop("likeness")
-    return pack_blocks(gathered, "symbols", STRETCH_BLOCK_BYTES)
+    # Every task ends with a block that is not full, so there are no more tasks than blocks of text.
+    gathered = stretches.hint("rebalance", "likeness").coalesce(max(corpus.count, 1)).sortWithinPartitions("likeness")
+    return pack_blocks(gathered.drop("likeness"), "symbols", STRETCH_BLOCK_BYTES)
 
 
 def _repeated_ranges(corpus: Blocks, min_bytes: int) -> DataFrame:
