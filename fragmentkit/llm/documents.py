@@ -10,6 +10,7 @@ from fragmentkit.operators.joins import balanced_join
 from fragmentkit.plans.sizing import shuffle_partitions
 
 LARGEST_ID = 2**63 - 1
+DOCUMENT_KEY_TYPE = "struct<id: bigint, content: bigint>"
 # Equal rows beyond this number are no longer brought together to be told apart.
 CROWD_ROWS = 100_000
 

@@ -6,16 +6,25 @@ twice where anchors with recurring fingerprints follow one another at most `gap`
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from fragmentkit.llm.kernels.arrays import GOLDEN, RangeHasher, owners, spans
+from fragmentkit.llm.kernels.arrays import GOLDEN, RangeHasher, owners, runs, spans
 
 SLAB = 1 << 16
 # Longer stretches are cut up, so that a huge repeated document is spread over many tasks.
 STRETCH_WINDOWS = 1 << 15
 
 
+class Anchors(NamedTuple):
+    """Ascending offsets, where the last run of offsets that picks each of them starts, and their fingerprints."""
+
+    at: np.ndarray
+    last_pick: np.ndarray
+    prints: np.ndarray
+
+
 @dataclass(frozen=True)
 class Screen:
     window: int
@@ -28,34 +37,41 @@ class Screen:
     def reach(self) -> int:
         return max(self.window // 2, 1)
 
-    def anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending anchors of the texts that `offsets` cut out of `data`, and their fingerprints."""
-        is_anchor = np.zeros(len(data), bool)
+    def anchors(self, data: np.ndarray, offsets: np.ndarray) -> Anchors:
+        """The anchors of the texts that `offsets` cut out of `data`."""
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
         next_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
-        used = (1 << 8 * min(self.reach, 8)) - 1
+        used, found = (1 << 8 * min(self.reach, 8)) - 1, [np.zeros((2, 0), np.int64)]
         for start in range(0, len(data) - self.gap + 1, SLAB):
             lowest = ((next_bytes[start : start + SLAB + self.gap - 1] & used) * GOLDEN) >> 32 << 32
             lowest |= np.arange(len(lowest), dtype=np.uint64)
             covered = 1
             while step := min(covered, self.gap - covered):
                 lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-            is_anchor[start:][lowest.astype(np.uint32)] = True
-        at = np.flatnonzero(is_anchor)
-        at = at[at + self.reach <= np.repeat(offsets[1:], np.diff(np.searchsorted(at, offsets)))]
-        return at, RangeHasher(data)(at, at + self.reach)
-
-    def stretches(self, recurring: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Byte ranges that hold every window that may repeat, each once, with the index of an anchor in each."""
-        if not len(recurring):
-            return recurring, recurring, recurring
-        text_no = np.searchsorted(offsets, recurring, side="right") - 1
-        breaks = np.flatnonzero((np.diff(recurring) > self.gap) | (np.diff(text_no) > 0))
-        first, last = np.append(0, breaks + 1), np.append(breaks, len(recurring) - 1)
-        starts = np.maximum(recurring[first] - self.gap + 1, offsets[text_no[first]])
-        ends = np.minimum(recurring[last] + self.reach + self.gap - 1, offsets[text_no[first] + 1])
+            firsts, picks = runs(lowest)
+            found.append(start + np.stack([lowest[firsts].astype(np.uint32), firsts + picks - 1]))
+        at, last_pick = np.hstack(found)
+        fits = at + self.reach <= np.repeat(offsets[1:], np.diff(np.searchsorted(at, offsets)))
+        kept = fits & (np.diff(at, append=-1) != 0)
+        return Anchors(at[kept], last_pick[kept], RangeHasher(data)(at[kept], at[kept] + self.reach))
+
+    def stretches(
+        self, anchors: Anchors, recurs: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Byte ranges that hold every window that may repeat, each once, with the first fingerprint of each.
+
+        A range starts a fixed way before its first anchor, so that copies of a passage line up with each other.
+        """
+        at, last_pick, prints = (column[recurs] for column in anchors)
+        if not len(at):
+            return at, at, prints
+        text_no = np.searchsorted(offsets, at, side="right") - 1
+        breaks = np.flatnonzero((np.diff(at) > self.gap) | (np.diff(text_no) > 0))
+        first, last = np.append(0, breaks + 1), np.append(breaks, len(at) - 1)
+        starts = np.maximum(at[first] - self.gap + 1, offsets[text_no[first]])
+        ends = np.minimum(last_pick[last] + self.reach + self.gap - 1, offsets[text_no[first] + 1])
 
         pieces = np.maximum((ends - starts - self.window) // STRETCH_WINDOWS + 1, 0)
         whole, starts = owners(pieces), spans(starts, pieces, STRETCH_WINDOWS)
         ends = np.minimum(ends[whole], starts + STRETCH_WINDOWS + self.window - 1)
-        return starts, ends, np.minimum(np.searchsorted(recurring, starts), last[whole])
+        return starts, ends, prints[np.minimum(np.searchsorted(at, starts), last[whole])]

@@ -1,4 +1,9 @@
-"""Removing long passages that occur earlier in the corpus, found with a distributed suffix sort."""
+"""Removing long passages that occur earlier in the corpus, found with a distributed suffix sort.
+
+Sorting costs tens of bytes of shuffle for each suffix, so two lossless steps come first: identical texts collapse
+into their earliest copy, and a screen leaves out the stretches that cannot be part of any repeat. Among the sorted
+suffixes of the rest, each that equals an earlier one marks its bytes for removal.
+"""
 
 from collections.abc import Callable
 
@@ -7,20 +12,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.errors import require_positive_int
-from fragmentkit.llm.blocks import Blocks, pack_blocks, unpack
-from fragmentkit.llm.documents import doc_id, raw_text
+from fragmentkit.llm.blocks import Blocks, pack_blocks
+from fragmentkit.llm.documents import DOCUMENT_KEY_TYPE, doc_id, document_key, raw_text
 from fragmentkit.llm.exchange import with_corpus_counts
 from fragmentkit.llm.kernels.anchors import Screen
-from fragmentkit.llm.kernels.arrays import binary_array, flat_bytes, list_array, merge_intervals
+from fragmentkit.llm.kernels.arrays import flat_bytes, list_array, merge_intervals
 from fragmentkit.llm.staging import stage, stage_result
 from fragmentkit.llm.suffix_sort import sort_suffixes
+from fragmentkit.plans.scratch import outliving_scope, scratch_scope
 
 TEXT_BLOCK_BYTES = 4 << 20
 STRETCH_BLOCK_BYTES = 1 << 20
 # A byte's place in the corpus is the number of its block above this many bits of offset.
 OFFSET_BITS = 32
 
+ORIGINAL_SCHEMA = f"document {DOCUMENT_KEY_TYPE}, original struct<doc_id: bigint, n_bytes: bigint>"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -34,29 +40,42 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     Documents are ordered by `doc_id`, null last, and then by their CRC-32. Of rows repeated in full, one counts as
     the earliest. Null, empty and short texts lose nothing, and a text may be of any length.
     """
-    require_positive_int(min_bytes, "min_bytes")
+    if min_bytes < 2:
+        raise ValueError(f"a passage has at least 2 bytes, got {min_bytes!r}")
     texts = docs.select(doc_id(), raw_text().cast("binary").alias("text"))
     texts = texts.withColumn("n_bytes", F.length("text").cast("bigint"))
     long_texts = texts.where(F.col("n_bytes") >= min_bytes)
+    cuts = stage_result(docs.sparkSession, lambda: _cuts(long_texts, min_bytes))
 
-    originals = long_texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    corpus = pack_blocks(_in_corpus_order(originals), "text", TEXT_BLOCK_BYTES)
-    repeats = stage_result(docs.sparkSession, lambda: _repeated_ranges(corpus, min_bytes))
-
-    listed = stage(corpus.map(_sizes, "doc_id bigint, n_bytes bigint"))
-    copies = long_texts.select("doc_id", "n_bytes").exceptAll(listed)
+    originals = long_texts.withColumn("document", document_key()).dropDuplicates(["document"]).join(cuts, "document")
+    pieces = """zip_with(array(0L) || removed.end, removed.start || array(n_bytes),
+        (start, end) -> string(substring(text, int(start) + 1, int(end - start))))"""
+    shortened = originals.selectExpr("doc_id", "n_bytes", "removed", f"binary(array_join({pieces}, '')) AS kept")
+    copies = long_texts.select("doc_id", "n_bytes").exceptAll(cuts.select("original.*"))
     emptied = copies.selectExpr("*", "array(named_struct('start', 0L, 'end', n_bytes))", "X''")
     untouched = texts.where(F.col("n_bytes") < min_bytes).selectExpr("doc_id", "n_bytes", "array()", "text")
-    return _cut_out(corpus, repeats).union(emptied).union(untouched)
+    return shortened.union(emptied).union(untouched)
 
 
-def _in_corpus_order(texts: DataFrame) -> DataFrame:
-    """Spark collects a sample of the sort keys, so ties are broken by hashes and not by the text itself."""
-    return texts.orderBy(F.col("doc_id").asc_nulls_last(), F.crc32("text"), F.xxhash64("text"))
+def _cuts(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The `removed` ranges of the earliest `document` with each text. Any later one loses everything."""
+    originals = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id")).withColumn("document", document_key())
+    # Spark collects a sample of the sort keys, so ties are broken by hashes and not by the text itself.
+    ordered = originals.orderBy(F.col("doc_id").asc_nulls_last(), F.crc32("text"), "document")
+    with scratch_scope(texts.sparkSession):
+        corpus = pack_blocks(ordered, "text", TEXT_BLOCK_BYTES)
+        with outliving_scope():
+            directory = stage(corpus.map(_list_texts, f"block bigint, start bigint, {ORIGINAL_SCHEMA}"))
+            stretches = _suspect_stretches(corpus, min_bytes)
+    repeats = _repeated_ranges(stretches, min_bytes).groupBy("owner")
+    return directory.groupBy("block").cogroup(repeats).applyInArrow(_by_text, f"{ORIGINAL_SCHEMA}, removed {SPANS}")
 
 
-def _sizes(_: int, content: pa.Table) -> pa.Table:
-    return pa.table({"doc_id": content["doc_id"], "n_bytes": np.diff(flat_bytes(content["text"])[1])})
+def _list_texts(block: int, content: pa.Table) -> pa.Table:
+    _, offsets = flat_bytes(content["text"])
+    original = pa.table({"doc_id": content["doc_id"], "n_bytes": np.diff(offsets)}).to_struct_array()
+    places = {"block": np.full(len(content), block), "start": offsets[:-1]}
+    return pa.table(places | {"document": content["document"], "original": original})
 
 
 def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
@@ -64,17 +83,17 @@ def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
     screen = Screen(min_bytes)
 
     def fingerprints(content: pa.Table) -> np.ndarray:
-        return screen.anchors(*flat_bytes(content["text"]))[1]
+        return screen.anchors(*flat_bytes(content["text"])).prints
 
     def extract(block: int, content: pa.Table, counts: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         data, offsets = flat_bytes(content["text"])
-        anchors, prints = screen.anchors(data, offsets)
-        order = np.argsort(prints)
-        recurring = np.sort(order[counts(prints[order]) > 1])
-        starts, ends, anchor_no = screen.stretches(anchors[recurring], offsets)
+        anchors = screen.anchors(data, offsets)
+        order, recurs = np.argsort(anchors.prints), np.empty(len(anchors.prints), bool)
+        recurs[order] = counts(anchors.prints[order]) > 1
+        starts, ends, prints = screen.stretches(anchors, recurs, offsets)
         symbols = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)], pa.binary())
-        likeness = prints[recurring[anchor_no]].view(np.int64)
-        return pa.table({"likeness": likeness, "origin": (block << OFFSET_BITS) + starts, "symbols": symbols})
+        origins = (block << OFFSET_BITS) + starts
+        return pa.table({"likeness": prints.view(np.int64), "origin": origins, "symbols": symbols})
 
     schema = "likeness bigint, origin bigint, symbols binary"
     stretches = with_corpus_counts(corpus, fingerprints, 2 * corpus.bytes // (screen.gap + 1), extract, schema)
@@ -83,39 +102,22 @@ def _suspect_stretches(corpus: Blocks, min_bytes: int) -> Blocks:
     return pack_blocks(gathered.drop("likeness"), "symbols", STRETCH_BLOCK_BYTES)
 
 
-def _repeated_ranges(corpus: Blocks, min_bytes: int) -> DataFrame:
+def _repeated_ranges(stretches: Blocks, min_bytes: int) -> DataFrame:
     def covered(places: np.ndarray, _: np.ndarray, is_repeat: np.ndarray) -> pa.Table:
         first, after = merge_intervals(places[is_repeat], places[is_repeat] + 1)
         start = first & ((1 << OFFSET_BITS) - 1)
         return pa.table({"owner": first >> OFFSET_BITS, "start": start, "end": start + after - first + min_bytes - 1})
 
-    stretches = _suspect_stretches(corpus, min_bytes)
     return sort_suffixes(stretches, min_bytes, covered, "owner bigint, start bigint, end bigint")
 
 
-def _cut_out(corpus: Blocks, repeats: DataFrame) -> DataFrame:
-    def cut(own: pa.Table, ranges: pa.Table) -> pa.Table:
-        content = unpack(own["payload"][0])
-        data, offsets = flat_bytes(content["text"])
-        stays = np.ones(len(data), bool)
-        starts, ends = merge_intervals(ranges["start"].to_numpy(), ranges["end"].to_numpy())
-        for start, end in zip(starts, ends, strict=True):
-            stays[start:end] = False
-
-        borders = offsets[1:-1]
-        crossed = borders[~stays[borders - 1] & ~stays[borders]]
-        starts, ends = np.union1d(starts, crossed), np.union1d(ends, crossed)
-        text_no = np.searchsorted(offsets, starts, side="right") - 1
-        removed = pa.StructArray.from_arrays([starts - offsets[text_no], ends - offsets[text_no]], ["start", "end"])
-        lost = np.bincount(text_no, ends - starts, len(content)).astype(np.int64)
-        return pa.table(
-            {
-                "doc_id": content["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "removed": list_array(removed, np.bincount(text_no, minlength=len(content))),
-                "kept": binary_array(data[stays], np.diff(offsets) - lost),
-            }
-        )
-
-    schema = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
-    return corpus.table.groupBy("block").cogroup(repeats.groupBy("owner")).applyInArrow(cut, schema)
+def _by_text(texts: pa.Table, ranges: pa.Table) -> pa.Table:
+    """Join the ranges of one block within each of its texts. A byte of room between texts keeps them apart."""
+    texts = texts.sort_by("start")
+    offsets, starts, ends = (column.to_numpy() for column in (texts["start"], ranges["start"], ranges["end"]))
+    room = np.searchsorted(offsets, starts, side="right") - 1
+    (starts, ends), offsets = merge_intervals(starts + room, ends + room), offsets + np.arange(len(texts))
+    text_no = np.searchsorted(offsets, starts, side="right") - 1
+    removed = pa.StructArray.from_arrays([starts - offsets[text_no], ends - offsets[text_no]], ["start", "end"])
+    by_text = list_array(removed, np.bincount(text_no, minlength=len(texts)))
+    return texts.select(["document", "original"]).append_column("removed", by_text)

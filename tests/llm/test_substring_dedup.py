@@ -73,9 +73,9 @@ def test_the_screen_keeps_every_repeated_window_once(window, rng):
     texts = [rng.randbytes(rng.randrange(9)) + base[rng.randrange(30) : rng.randrange(30, 61)] for _ in range(4)]
     data, offsets = flat_bytes(pa.array([text + rng.randbytes(rng.randrange(9)) for text in texts]))
     screen = anchors.Screen(window)
-    at, prints = screen.anchors(data, offsets)
-    _, print_no, counts = np.unique(prints, return_inverse=True, return_counts=True)
-    starts, ends, _ = screen.stretches(at[counts[print_no] > 1], offsets)
+    found = screen.anchors(data, offsets)
+    _, print_no, counts = np.unique(found.prints, return_inverse=True, return_counts=True)
+    starts, ends, _ = screen.stretches(found, counts[print_no] > 1, offsets)
 
     passed = [k for start, end in zip(starts, ends, strict=True) for k in range(start, end - window + 1)]
     inside = [k for start, end in zip(offsets, offsets[1:], strict=False) for k in range(start, end - window + 1)]
@@ -88,6 +88,7 @@ def test_shared_passages_are_cut_as_brute_force_does(spark, tiny_limits, monkeyp
     monkeypatch.setattr(substring_dedup, "TEXT_BLOCK_BYTES", 6000)
     monkeypatch.setattr(substring_dedup, "STRETCH_BLOCK_BYTES", 5000)
     monkeypatch.setattr(suffix_sort, "RANGE_SUFFIXES", 6000)
+    monkeypatch.setattr(anchors, "SLAB", 333)
     monkeypatch.setattr(anchors, "STRETCH_WINDOWS", 150)
     rng = random.Random(1)
     common, edge = prose(rng, 80, "south"), prose(rng, 40)
