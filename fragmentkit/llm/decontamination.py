@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fragmentkit.llm.documents import doc_id, document_key, valid_text, with_verdicts
+from fragmentkit.llm.documents import DOCUMENT_KEY_TYPE, doc_id, document_key, valid_text, with_verdicts
 from fragmentkit.llm.kernels.alignment import MATCH, best_alignment
 from fragmentkit.llm.kernels.arrays import list_array, list_rows, runs, slices, spans
 from fragmentkit.llm.kernels.words import split_words
@@ -23,13 +23,14 @@ from fragmentkit.plans.sizing import spread
 
 # Scans are screened by a bitmap of at most 16 MB. A larger benchmark only lets more through to the joins.
 MAX_BITMAP_WORDS = 1 << 21
+BIT_SHIFTS = (40, 46, 52, 58)
 # An n-gram that more items than this share is part of a template, however rare its words are.
 TEMPLATE_ITEMS = 8
 # Insertions may stretch a copy to this many times the length of its item.
 STRETCH = 2
 
-FINDING_SCHEMA = """
-    document struct<id: bigint, content: bigint>, doc_id bigint, item_id bigint,
+FINDING_SCHEMA = f"""
+    document {DOCUMENT_KEY_TYPE}, doc_id bigint, item_id bigint,
     score bigint, similarity double, start_word bigint, end_word bigint
 """
 
@@ -152,7 +153,7 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes = split_words(batch["text"]).hashes
-            words, counts = np.unique(hashes[_is_set(wanted.value, hashes)], return_counts=True)
+            words, counts = np.unique(hashes[_passing(wanted.value, hashes)], return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "count": counts})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(hashes) - counts.sum()]})
 
@@ -167,7 +168,7 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
             grams = words.ngrams(seed_words)
-            found = np.flatnonzero(_is_set(seeds.value, grams.hashes))
+            found = _passing(seeds.value, grams.hashes)
             text_no = grams.text_no[found]
             at = grams.starts[found] - words.offsets[text_no]
 
@@ -187,7 +188,7 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
                 }
             )
 
-    schema = """document struct<id: bigint, content: bigint>, doc_id bigint, start bigint,
+    schema = f"""document {DOCUMENT_KEY_TYPE}, doc_id bigint, start bigint,
         words array<bigint>, hits array<struct<seed: bigint, at: bigint>>"""
     return stage(texts.mapInArrow(cut, schema).withColumn("passage_no", F.monotonically_increasing_id()))
 
@@ -211,14 +212,23 @@ def _align(pairs: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _bitmap(hashes: DataFrame) -> Broadcast:
-    """One bit for each of a column of hashes, among about 64 times as many."""
-    size = min(1 << hashes.count().bit_length(), MAX_BITMAP_WORDS)
-    grouped = hashes.toDF("hash").groupBy(F.expr(f"shiftright(hash, 6) & {size - 1} AS at"))
-    words = grouped.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
+    """A Bloom filter in which each of a column of hashes sets a few bits of one word.
+
+    It is probed once for every word of the corpus, so it is sized for about one false hit in 100,000.
+    """
+    size = min(8 << hashes.count().bit_length(), MAX_BITMAP_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in BIT_SHIFTS)
+    grouped = hashes.toDF("hash").groupBy(F.expr(f"hash & {size - 1} AS at"))
+    words = grouped.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     bitmap = np.zeros(size, np.int64)
     bitmap[words["at"].to_numpy()] = words["bits"].to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
 
 
-def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bitmap[((hashes >> 6) & (len(bitmap) - 1)).view(np.int64)] >> (hashes & 63)) & 1 == 1
+def _passing(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indexes of the hashes that may be in the bitmap."""
+    found, words = np.arange(len(hashes)), bitmap[(hashes & (len(bitmap) - 1)).view(np.int64)]
+    for shift in BIT_SHIFTS:
+        is_set = (words >> (hashes >> shift & 63) & 1).astype(bool)
+        found, words, hashes = found[is_set], words[is_set], hashes[is_set]
+    return found
