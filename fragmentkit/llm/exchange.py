@@ -171,7 +171,7 @@ def _at_each_stop(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table])
 def _parcels(stops: np.ndarray | list[int], pieces: list[np.ndarray]) -> pa.Table:
     """Records are stored byte column by byte column, where constant and sorted bytes compress to nothing."""
     codec = pa.Codec("zstd", 1)
-    columns = (piece.view(np.uint8).reshape(len(piece), piece.itemsize).T.tobytes() for piece in pieces)
+    columns = (piece.view(np.uint8).reshape(len(piece), piece.itemsize).T.ravel() for piece in pieces)
     return pa.table(
         {
             "stop": pa.array(stops, pa.int64()),
