@@ -60,7 +60,7 @@ FIELD_TYPES = Envelope(ENVELOPE, "map<string, variant>", _variant_field_types, _
 
 
 def read_business_files(spark: SparkSession, path: str, reader: Reader | None = None) -> DataFrame:
-    """The files at `path` that are not empty. Large ones are only named, so that tasks can stream them."""
+    """The files at `path`. Large ones are only named, so that tasks can stream them."""
     return TextFiles(path).bodies(spark, reader, WHOLE_FILE_BYTES)
 
 
@@ -94,11 +94,7 @@ def load_businesses(warehouse: Warehouse, table: str, path: str, json_lines: boo
 
     The quarantine has the name of each file that cannot be loaded, and its body unless it is a large one.
     """
-    spark = warehouse.spark
-    if json_lines:
-        files = read_json_lines(spark, path)
-    else:
-        files = read_business_files(spark, path).unionByName(TextFiles(path).empty_files(spark), True)
+    files = (read_json_lines if json_lines else read_business_files)(warehouse.spark, path)
     with parsed_files(pack(files), BUSINESSES) as elements:
         warehouse.replace_all(collection_tables(table, elements))
 

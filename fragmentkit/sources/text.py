@@ -61,26 +61,30 @@ class TextFiles:
         return self._scan(spark, by_line, "value string", f"{line} AS line", *origin, only=only)
 
     def bodies(self, spark: SparkSession, reader: Reader | None = None, max_bytes: int | None = None) -> DataFrame:
-        """One row per file that is not empty: `file_name` and `body`.
+        """One row per file: `file_name` and `body`. A stream passes over files of length 0; see `empty_files`.
 
         A file above `max_bytes` that a task can stream has no body, but its `UNREAD_PATH`.
         """
-        whole = (reader or spark.read).format("text").option("wholetext", True)
-        if max_bytes is None or Location(spark, self.path).scheme() not in STREAMABLE_SCHEMES:
-            return self._scan(spark, whole, "value string", "value AS body")
-        is_large = f"_metadata.file_size > {max_bytes} AND _metadata.file_name NOT RLIKE r'{COMPRESSED}' AS is_large"
-        small = self._scan(spark, whole, "value string", "value AS body", is_large).where("NOT is_large")
-        large = self._list(spark, reader, f"path AS {UNREAD_PATH}", is_large).where("is_large")
-        return small.unionByName(large, allowMissingColumns=True).drop("is_large")
+        can_stream = max_bytes is not None and Location(spark, self.path).scheme() in STREAMABLE_SCHEMES
+        too_large = f"_metadata.file_size > {max_bytes} AND _metadata.file_name NOT RLIKE r'{COMPRESSED}'"
+        is_large = f"{too_large if can_stream else 'false'} AS is_large"
+
+        def read() -> DataFrame:
+            whole = (reader or spark.read).format("text").option("wholetext", True)
+            return self._scan(spark, whole, "value string", "value AS body", is_large).where("NOT is_large")
+
+        def unread() -> DataFrame:
+            listed = self._list(spark, reader, f"path AS {UNREAD_PATH}", is_large)
+            if listed.isStreaming:
+                return listed.where("is_large")
+            return pack(listed).where("is_large").unionByName(_never_scanned(listed), allowMissingColumns=True)
+
+        small, others = (read(), unread()) if reader else concurrently(spark, read, unread)
+        return small.unionByName(others, allowMissingColumns=True).drop("is_large")
 
     def empty_files(self, spark: SparkSession) -> DataFrame:
-        """The files of length 0, which Spark lists but never scans: `file_name` and an empty `body`."""
-        scanned = self._list(spark, None, "_metadata.file_path")
-        listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-        strings = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        plain = DataFrame(strings.toDF(), spark).where("NOT contains(value, '/file_name=')")
-        names = plain.selectExpr(FILE_NAME.format("substring_index(value, '/', -1)"))
-        return names.exceptAll(pack(scanned.select("file_name"))).withColumn("body", F.lit(""))
+        """The files of length 0: `file_name` and an empty `body`."""
+        return _never_scanned(self._list(spark, None))
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """The `file_name` and `path` of every file that is not empty, or of its folder of parts. Nothing is read."""
@@ -163,3 +167,13 @@ def write_lines(rows: DataFrame, target: str | TextFiles) -> None:
 def with_dump_line(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add `line`: the `columns`, by default all, each followed by a comma, as in `7,1020,4.0,`."""
     return rows.withColumn("line", delimited(*(columns or rows.columns), trailing=True))
+
+
+def _never_scanned(scanned: DataFrame) -> DataFrame:
+    """Spark lists files of length 0 but gives them no row. Its listing becomes a table without leaving the JVM."""
+    spark = scanned.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    plain = DataFrame(strings.toDF(), spark).where("NOT contains(value, '/file_name=')")
+    names = plain.selectExpr(FILE_NAME.format("substring_index(value, '/', -1)"))
+    return names.exceptAll(pack(scanned.select("file_name"))).withColumn("body", F.lit(""))

@@ -129,7 +129,7 @@ def test_unpacked_bodies_keep_their_names_on_any_file_system(spark, monkeypatch,
     folder = unpack_bodies(spark.createDataFrame([("1.json", "{\n}"), ("-2.json", "")], ["file_name", "body"]))
     files, ending = TextFiles(folder), "" if is_mounted else "\n"
     expected = [("1.json", "{\n}" + ending), ("-2.json", ending)]
-    assert_same_rows(files.bodies(spark).union(files.empty_files(spark)), expected)
+    assert_same_rows(files.bodies(spark).select("file_name", "body"), expected)
 
 
 def test_unpacking_fails_if_files_do_not_arrive(spark, monkeypatch):
