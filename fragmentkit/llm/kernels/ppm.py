@@ -4,7 +4,7 @@ A *gram* is a byte with the bytes before it, packed into one integer with the ne
 list of levels, one for each context length from 0, and each level is a few sorted arrays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ LABEL_BITS = 24
 MAX_ORDER = 4
 SLAB = 1 << 21
 
-Tree = list[dict[str, np.ndarray]]
+Level = dict[str, np.ndarray]
+Tree = list[Level]
 
 
 def count_grams(texts: pa.Array, labels: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -39,17 +40,20 @@ def count_grams(texts: pa.Array, labels: np.ndarray, order: int) -> Iterator[tup
         yield grams.astype(np.int64), label.astype(np.int64), counts
 
 
-def build_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> Tree:
-    """The tree for some counts of full-length grams; shorter contexts add up the counts of the longer ones."""
-    tree = []
-    for depth in range(order + 1):
+def build_tree(grams: np.ndarray, counts: np.ndarray, order: int, root: Sequence[Level] = ()) -> Tree:
+    """The tree for some counts of full-length grams; shorter contexts add up the counts of the longer ones.
+
+    Given the `root` of a larger tree, the grams need only be those of one branch: all that follow the same byte.
+    """
+    tree = list(root)
+    for depth in range(len(tree), order + 1):
         nodes, node_no = np.unique(_newest(grams, depth + 1), return_inverse=True)
         node_counts = np.bincount(node_no, counts)
         firsts, symbols = runs(nodes >> 8)
         level = {"grams": nodes, "counts": node_counts, "contexts": nodes[firsts] >> 8, "symbols": symbols}
         level["totals"] = np.add.reduceat(node_counts, firsts)
         # What the bytes seen in a context count for in the next shorter one, where an escape excludes them.
-        shorter = tree[-1]["counts"][_find(tree[-1]["grams"], _newest(nodes, depth))[0]] if tree else node_counts
+        shorter = tree[-1]["counts"][find(tree[-1]["grams"], _newest(nodes, depth))[0]] if tree else node_counts
         level["excluded"] = np.add.reduceat(shorter, firsts)
         tree.append(level)
     return tree
@@ -61,8 +65,8 @@ def code_lengths(tree: Tree, grams: np.ndarray) -> np.ndarray:
     excluded_count, excluded_symbols = np.zeros(len(grams)), np.zeros(len(grams))
     for depth in reversed(range(len(tree))):
         level, wanted = tree[depth], _newest(grams[pending], depth + 1)
-        context, has_context = _find(level["contexts"], wanted >> 8)
-        node, is_seen = _find(level["grams"], wanted)
+        context, has_context = find(level["contexts"], wanted >> 8)
+        node, is_seen = find(level["grams"], wanted)
         rows, context = pending[has_context], context[has_context]
 
         escapes = level["symbols"][context] - excluded_symbols[rows]
@@ -80,6 +84,7 @@ def _newest(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & ((1 << 8 * count) - 1)
 
 
-def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An index into a non-empty sorted array for each wanted value, and whether the value is there."""
     at = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
     return at, ascending[at] == wanted

@@ -1,20 +1,18 @@
 """Language identification by compression: a text is in the language whose PPM model codes it in the fewest bits."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fragmentkit.errors import require_positive_int
+from fragmentkit.llm.context_trees import bits_by_join, collect_roots, collect_trees, count_leaves
 from fragmentkit.llm.documents import valid_text
 from fragmentkit.llm.kernels.arrays import runs, slices
-from fragmentkit.llm.kernels.ppm import MAX_ORDER, Tree, build_tree, code_lengths, count_grams
-from fragmentkit.llm.staging import stage
-from fragmentkit.operators.ordering import POSITION, number_rows
+from fragmentkit.llm.kernels.ppm import MAX_ORDER, Tree, code_lengths, count_grams
 from fragmentkit.plans.sizing import spread
 
 UNDETERMINED = "und"
@@ -23,37 +21,31 @@ VERDICT_SCHEMA = "lang_pred string, score double, bits_per_byte double"
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A frozen tree of byte contexts of up to `order` bytes for each language."""
+    """A frozen tree of byte contexts of up to `order` bytes for each language.
+
+    Of models with more than `broadcast_leaves` leaves, `trees` has only the roots, and `stored_leaves` all counts.
+    """
 
     order: int
+    broadcast_leaves: int
     trees: dict[str, Tree]
+    stored_leaves: DataFrame | None = None
 
 
-def train_language_models(docs: DataFrame, order: int = 3, max_leaves: int = 4_000_000) -> LanguageModels:
-    """Count every byte of every `text` that has a `lang`; repeated rows count again.
+def train_language_models(docs: DataFrame, order: int = 3, broadcast_leaves: int = 4_000_000) -> LanguageModels:
+    """Count every byte of every `text` that has a `lang`; repeated rows count again. No count is pruned.
 
-    The models are broadcast, so together they have at most `max_leaves` leaves. Should there be more, the rarest are
-    left to the escape mechanism.
+    Models of up to `broadcast_leaves` leaves in all are broadcast. Larger ones stay in a table and are joined to the
+    texts, which gives the same code lengths.
     """
-    require_positive_int(max_leaves, "max_leaves")
+    require_positive_int(broadcast_leaves, "broadcast_leaves")
     if order not in range(MAX_ORDER + 1):
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, got {order!r}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            langs = batch["lang"].dictionary_encode()
-            for grams, lang_no, counts in count_grams(batch["text"], langs.indices.to_numpy(), order):
-                yield pa.record_batch({"lang": langs.dictionary.take(lang_no), "gram": grams, "count": counts})
-
     labelled = spread(docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text()))
-    counted = labelled.mapInArrow(count, "lang string, gram bigint, count bigint")
-    totals = stage(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    if totals.count() > max_leaves:
-        totals = number_rows(totals, [F.desc("count"), "lang", "gram"]).rows.where(F.col(POSITION) <= max_leaves)
-    leaves = totals.toArrow().group_by("lang").aggregate([("gram", "list"), ("count", "list")]).sort_by("lang")
-    each = zip(leaves["lang"].to_pylist(), leaves["gram_list"], leaves["count_list"], strict=True)
-    trees = {lang: build_tree(grams.values.to_numpy(), counts.values.to_numpy(), order) for lang, grams, counts in each}
-    return LanguageModels(order, trees)
+    leaves = count_leaves(labelled, order)
+    if leaves.count() > broadcast_leaves:
+        return LanguageModels(order, broadcast_leaves, collect_roots(leaves), leaves)
+    return LanguageModels(order, broadcast_leaves, collect_trees(leaves, order))
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -62,8 +54,7 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Only the text decides, and all of it, so repeated rows agree. Ties go to the first language by code point. A text
     that is null or has no letter, and any text if no language was learned, is `und` with score 0 and null bits.
     """
-    judged = spread(docs).select(F.struct("*").alias("doc"), _verdict(docs.sparkSession, models).alias("verdict"))
-    doc = F.col("doc")
+    judged, doc = _judged(docs, models), F.col("doc")
     for name in judged.schema["verdict"].dataType.names:
         doc = doc.withField(name, F.col("verdict")[name])
     return judged.select(doc.alias("doc")).select("doc.*")
@@ -73,27 +64,8 @@ def keep_identified(
     docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows, unchanged, that are in a known language: not `und`, not in doubt, and shortened by their model."""
-    judged = spread(docs).select(F.struct("*").alias("doc"), _verdict(docs.sparkSession, models).alias("verdict"))
     accepted = (F.col("verdict.score") >= min_score) & (F.col("verdict.bits_per_byte") <= max_bits_per_byte)
-    return judged.where(accepted).select("doc.*")
-
-
-def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
-    order, names = models.order, [*models.trees, UNDETERMINED]
-    trees = spark.sparkContext.broadcast(list(models.trees.values()))
-
-    @F.arrow_udf(VERDICT_SCHEMA)
-    def judge(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], "text")
-        bits = np.concatenate([text_bits(part["text"], trees.value, order) for part in parts])
-        sizes, least = pc.binary_length(texts).to_numpy(), bits.min(axis=1, initial=np.inf)
-        is_known = (sizes > 0) & np.isfinite(least)
-        best = np.where(is_known, np.column_stack([bits, least]).argmin(axis=1), len(names) - 1)
-        score = is_known / np.maximum(np.exp2(least[:, None] - bits).sum(axis=1), 1)
-        columns = [pa.array(names).take(best), score, pa.array(least / np.maximum(sizes, 1), mask=~is_known)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
-
-    return judge(F.when(F.col("text").rlike(r"\p{L}"), valid_text()).otherwise(""))
+    return _judged(docs, models).where(accepted).select("doc.*")
 
 
 def text_bits(texts: pa.Array, trees: list[Tree], order: int) -> np.ndarray:
@@ -105,3 +77,46 @@ def text_bits(texts: pa.Array, trees: list[Tree], order: int) -> np.ndarray:
             costs = np.repeat(code_lengths(tree, grams[firsts]), repeats) * counts
             bits[:, column] += np.bincount(text_no, costs, len(texts))
     return bits
+
+
+def _judged(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each row whole in a struct `doc`, beside its `verdict`."""
+    text = F.when(F.col("text").rlike(r"\p{L}"), valid_text()).otherwise("")
+    rows = spread(docs).select(F.struct("*").alias("doc"), text.alias("text"))
+    return _by_broadcast(rows, models) if models.stored_leaves is None else _by_join(rows, models)
+
+
+def _by_broadcast(rows: DataFrame, models: LanguageModels) -> DataFrame:
+    order, languages = models.order, list(models.trees)
+    trees = rows.sparkSession.sparkContext.broadcast(list(models.trees.values()))
+
+    @F.arrow_udf(VERDICT_SCHEMA)
+    def judge(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        bits = np.concatenate([text_bits(part["text"], trees.value, order) for part in parts])
+        return _verdicts(bits, pc.binary_length(texts).to_numpy(), languages)
+
+    return rows.select("doc", judge("text").alias("verdict"))
+
+
+def _by_join(rows: DataFrame, models: LanguageModels) -> DataFrame:
+    languages = list(models.trees)
+
+    @F.arrow_udf(VERDICT_SCHEMA)
+    def judge(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _verdicts(bits.flatten().to_numpy().reshape(-1, len(languages)), sizes.to_numpy(), languages)
+
+    coded = bits_by_join(rows, models.trees, models.stored_leaves, models.order, models.broadcast_leaves)
+    return coded.select("doc", judge("bits", "size").alias("verdict"))
+
+
+def _verdicts(bits: np.ndarray, sizes: np.ndarray, languages: list[str]) -> pa.Array:
+    least = bits.min(axis=1, initial=np.inf)
+    is_known = (sizes > 0) & np.isfinite(least)
+    best = np.where(is_known, np.column_stack([bits, least]).argmin(axis=1), len(languages))
+    columns = {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
+        "score": is_known / np.maximum(np.exp2(least[:, None] - bits).sum(axis=1), 1),
+        "bits_per_byte": pa.array(least / np.maximum(sizes, 1), mask=~is_known),
+    }
+    return pa.record_batch(columns).to_struct_array()

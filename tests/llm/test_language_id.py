@@ -21,6 +21,11 @@ def models(spark):
     return train_language_models(documents(spark, TRAINING))
 
 
+@pytest.fixture(scope="module", params=[400, 1_000_000], ids=["joined", "broadcast"])
+def either_models(spark, request):
+    return train_language_models(documents(spark, TRAINING), broadcast_leaves=request.param)
+
+
 def plain_code_length(training: list[str], text: str, order: int) -> float:
     def steps(sample: str) -> list[tuple[list[bytes], int]]:
         data = b"\xff" * order + sample.encode()
@@ -57,32 +62,48 @@ def test_the_chances_of_the_next_byte_add_up_to_one(models, context):
     assert np.exp2(-ppm.code_lengths(models.trees["north"], grams)).sum() == pytest.approx(1)
 
 
-def test_pruned_models_still_tell_held_out_texts_apart(spark):
-    pruned = train_language_models(documents(spark, TRAINING), max_leaves=400)
-    assert sum(len(tree[-1]["grams"]) for tree in pruned.trees.values()) == 400
+def test_held_out_texts_are_told_apart(spark, either_models):
     held_out = [(i, prose(random.Random(-i - 50), 6, lang), lang) for i, lang in enumerate([*SYLLABLES] * 20)]
-    assert all(row.lang_pred == row.lang for row in identify_language(documents(spark, held_out), pruned).collect())
-
-
-def test_a_tie_goes_to_the_first_language(spark):
+    judged = identify_language(documents(spark, held_out), either_models).collect()
+    assert len(judged) == len(held_out) and all(row.lang_pred == row.lang for row in judged)
+
+
+@pytest.mark.parametrize(("order", "broadcast_leaves"), [(0, 1), (3, 400), (4, 30)])
+def test_models_too_large_to_broadcast_lose_no_count(spark, tiny_limits, order, broadcast_leaves):
+    stored = train_language_models(documents(spark, TRAINING), order, broadcast_leaves)
+    assert {len(tree) for tree in stored.trees.values()} == {1}
+    texts = ["k", "ka " * 200, "QQ \x00\U0001f600", *(prose(random.Random(99), 25, lang) for lang in SYLLABLES)]
+    samples = {lang: [text for _, text, label in TRAINING if label == lang] for lang in sorted(SYLLABLES)}
+    judged = identify_language(documents(spark, list(enumerate(texts))), stored).collect()
+    assert sorted(row.text for row in judged) == sorted(texts)
+    for row in judged:
+        bits = {lang: plain_code_length(own, row.text, order) for lang, own in samples.items()}
+        least = min(bits.values())
+        assert row.lang_pred == min(bits, key=bits.get)
+        assert row.bits_per_byte == pytest.approx(least / len(row.text.encode()))
+        assert row.score == pytest.approx(1 / sum(2 ** (least - other) for other in bits.values()))
+
+
+@pytest.mark.parametrize("broadcast_leaves", [4, 1000])
+def test_a_tie_goes_to_the_first_language(spark, broadcast_leaves):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
-    assert {(row.lang_pred, row.score) for row in identify_language(docs, train_language_models(docs)).collect()} == {
-        ("a", 0.5)
-    }
+    judged = identify_language(docs, train_language_models(docs, broadcast_leaves=broadcast_leaves))
+    assert {(row.lang_pred, row.score) for row in judged.collect()} == {("a", 0.5)}
 
 
-def test_odd_rows(odd_docs, models):
-    for row in identify_language(odd_docs, train_language_models(odd_docs)).collect():
+def test_odd_rows(odd_docs, either_models):
+    own_models = train_language_models(odd_docs, broadcast_leaves=either_models.broadcast_leaves)
+    for row in identify_language(odd_docs, own_models).collect():
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred == (row.lang or row.lang_pred) != "und" and 0 < row.score <= 1
         else:
             assert (row.lang_pred, row.score, row.bits_per_byte) == ("und", 0, None)
-    kept = keep_identified(odd_docs, models)
+    kept = keep_identified(odd_docs, either_models)
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept.select(kept.columns[:4]), [odd_rows()[place] for place in (3, 4, 5, 6, 7, 8, 9, 11, 14)])
 
 
-def test_no_rows_or_nothing_learned(spark, no_docs, models):
-    assert identify_language(no_docs, models).collect() == []
+def test_no_rows_or_nothing_learned(spark, no_docs, either_models):
+    assert identify_language(no_docs, either_models).collect() == []
     (row,) = identify_language(documents(spark, [(1, "some text")]), train_language_models(no_docs)).collect()
     assert (row.lang_pred, row.score, row.bits_per_byte) == ("und", 0, None)
