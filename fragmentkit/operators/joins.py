@@ -10,7 +10,7 @@ from fragmentkit.functions.literals import literal_table
 from fragmentkit.functions.salts import row_salt
 from fragmentkit.functions.text import quoted
 from fragmentkit.plans.scratch import materialize
-from fragmentkit.plans.sizing import fits_broadcast, shuffle_partitions, spread_larger
+from fragmentkit.plans.sizing import estimated_bytes, fits_broadcast, leaves_cores_idle, shuffle_partitions, spread
 
 # One row in this many is looked at to find the hot keys.
 SAMPLE_STEP = 100
@@ -18,6 +18,8 @@ SAMPLE_STEP = 100
 ROWS_PER_TILE = 50_000
 # Only this many of the hottest keys are tiled, which bounds the broadcast plan. The rest join as usual.
 MAX_TILED_KEYS = 10_000
+# A row with more partners than this in a broadcast side is worth a shuffle before it multiplies.
+MAX_LOCAL_FAN_OUT = 100
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -26,8 +28,29 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     A right-hand column whose name is taken gets the suffix `_right`.
     """
     renamed = free_names(left.columns, right.columns)
-    left, right = spread_larger(left, right.withColumnsRenamed(renamed))
-    return balanced_join(left, right, [left_key], right_on=[renamed.get(right_key, right_key)])
+    right, right_key = right.withColumnsRenamed(renamed), renamed.get(right_key, right_key)
+    return balanced_join(*spread_fan_out(left, right, left_key, right_key), [left_key], right_on=[right_key])
+
+
+def spread_fan_out(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[DataFrame, DataFrame]:
+    """The same two tables, laid out so that no task of a broadcast join between them makes most of the pairs.
+
+    A broadcast join multiplies rows in the task that scans them. So the larger side's rows with very many partners
+    are dealt out in turn, which parts identical ones too, at the price of a second scan. Its other rows stay put.
+    """
+    if estimated_bytes(left) < estimated_bytes(right):
+        return spread_fan_out(right, left, right_key, left_key)[::-1]
+    if not fits_broadcast(right):
+        return left, right
+    if leaves_cores_idle(left):
+        return spread(left), right
+    partners = _without_null_keys(right, [right_key]).groupBy(F.col(quoted(right_key)).alias("_crowded")).count()
+    crowded = F.broadcast(partners.where(F.col("count") > MAX_LOCAL_FAN_OUT).select("_crowded"))
+    if crowded.isEmpty():
+        return left, right
+    multiplies = F.col(quoted(left_key)) == F.col("_crowded")
+    dealt = left.join(crowded, multiplies, "semi").repartition(shuffle_partitions(left.sparkSession))
+    return left.join(crowded, multiplies, "anti").union(dealt), right
 
 
 def balanced_join(
@@ -40,7 +63,7 @@ def balanced_join(
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, for an inner or left join, with hot keys spread over tasks.
 
-    A side within the broadcast limit needs no shuffle, and so no help. Otherwise a sample finds the keys with
+    A side within the broadcast limit needs no tiles; see `spread_fan_out`. Otherwise a sample finds the keys with
     many rows or many pairs, and each is cut into a grid of tiles: a left row picks one grid row and visits
     all its tiles, a right row does so with one grid column, and every pair meets exactly once. Spark's
     adaptive skew join sees only input bytes, and would miss a key that is moderate on both sides.

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fragmentkit.operators.joins import balanced_join
+from fragmentkit.operators.joins import balanced_join, spread_fan_out
 from fragmentkit.plans.scratch import materialize
-from fragmentkit.plans.sizing import spread_larger
 from fragmentkit.sources.tagged import FIELD_SEPARATOR
 
 
@@ -28,7 +27,7 @@ def join_relations(records: DataFrame, tags: Sequence[str] = ("R", "S")) -> Data
         smallest_first = sorted(range(len(tags)), key=lambda i: sizes[i])
         relations = [shared.select("join_key"), *(relations[i] for i in smallest_first)]
 
-    joined = balanced_join(*spread_larger(*relations[:2]), ["join_key"])
+    joined = balanced_join(*spread_fan_out(*relations[:2], "join_key", "join_key"), ["join_key"])
     for relation in relations[2:]:
         joined = balanced_join(joined, relation, ["join_key"], costly_left=True)
     return joined.select("join_key", F.concat_ws(FIELD_SEPARATOR, *parts).alias("line"))

@@ -31,10 +31,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether `rows` is too small for its scan to give every core a task."""
+    return estimated_bytes(rows) < cores(rows.sparkSession) * SMALLEST_SCAN_BYTES
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input over all cores ahead of costly per-row work. A large input is not shuffled."""
-    tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks, *by) if estimated_bytes(rows) < tasks * SMALLEST_SCAN_BYTES else rows
+    return rows.repartition(cores(rows.sparkSession), *by) if leaves_cores_idle(rows) else rows
 
 
 def spread_larger(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:

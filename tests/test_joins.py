@@ -12,6 +12,7 @@ from fragmentkit.operators import components, similarity
 from fragmentkit.operators.joins import balanced_join, equi_join
 from fragmentkit.operators.tagged_joins import join_relations
 from fragmentkit.operators.verification import verify_join
+from fragmentkit.plans import sizing
 from fragmentkit.plans.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.helpers import plan_of
@@ -44,6 +45,31 @@ def test_hot_key_is_spread_and_no_pair_is_lost_or_doubled(spark, as_if_large, le
     assert plan_of(balanced).count(") Exchange") == 2
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["small right", "small left"])
+def test_rows_that_multiply_against_a_broadcast_side_are_dealt_out(spark, monkeypatch, step):
+    monkeypatch.setattr(sizing, "SMALLEST_SCAN_BYTES", 1)
+    identical_when_hot = keyed(spark, "a", 2000, 100_000).selectExpr("key", "key AS a")
+    left, right = [identical_when_hot, keyed(spark, "b", 500, 300, "int").toDF("count", "b")][::step]
+    joined = equi_join(left, right, left.columns[0], right.columns[0])
+    plain = left.join(right, F.col("key") == F.col("count"))
+    assert joined.columns == plain.columns and fingerprint(joined) == fingerprint(plain)
+    assert largest_task_share(joined) < 0.2 < 0.9 < largest_task_share(plain)
+
+
+def test_large_side_is_not_shuffled_when_its_rows_have_few_partners(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALLEST_SCAN_BYTES", 1)
+    joined = equi_join(keyed(spark, "a", 50_000, 50_000), keyed(spark, "b", 2, 3000), "key", "key")
+    assert ") Exchange" not in plan_of(joined)
+
+
+def test_relations_of_one_input_join_whole_when_their_rows_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALLEST_SCAN_BYTES", 1)
+    rows = [(tag, float(n >= 120), f"{tag}{n}") for tag in "RS" for n in range(123)]
+    records = materialize(literal_table(spark, rows, "tag string, join_key double, line string"))
+    pairs = [(r[1], f"{r[2]}, {s[2]}") for r in rows[:123] for s in rows[123:] if r[1] == s[1]]
+    assert_same_rows(join_relations(records), pairs)
+
+
 def test_salt_is_the_same_when_a_retried_task_meets_its_rows_in_another_order(spark):
     rows = spark.range(100, numPartitions=4)
     retried = rows.sortWithinPartitions(F.desc("id"))
