@@ -35,18 +35,29 @@ ITEM_SCHEMA = """
 class Similarity:
     """When two texts are near duplicates, and how hard to look.
 
-    A shingle weighs (1 + ln tf) * (1 + ln((1 + texts) / (1 + df))), counted over all distinct texts. The default
-    bands miss a pair at a weighted Jaccard similarity of 0.8 three times in a million.
+    A shingle weighs (1 + ln tf) * (1 + ln((s + texts) / (s + df))), counted over all distinct texts, where s is the
+    share `smoothing` of those texts, and at least 1. With a fixed s, an edited word would weigh ever more as the
+    corpus grows, until the largest families of near copies fell apart.
+
+    The default bands miss a pair at a weighted Jaccard similarity of 0.8 three times in a million.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_samples: int = 5
+    smoothing: float = 0.01
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
             raise ValueError(f"the threshold must lie in (0, 1] and all counts must be positive, got {self}")
+        if not 0 <= self.smoothing <= 1:
+            raise ValueError(f"smoothing must lie in [0, 1], got {self.smoothing!r}")
+
+    def weights(self, frequency: np.ndarray, spread: np.ndarray, texts: int) -> np.ndarray:
+        """The weights of shingles that occur `frequency` times in their text, and in `spread` of all `texts`."""
+        added = max(self.smoothing * texts, 1)
+        return ((1 + np.log(frequency)) * (1 + np.log((added + texts) / (added + spread)))).astype(np.float32)
 
 
 DEFAULT_SIMILARITY = Similarity()
@@ -119,7 +130,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(block: int, content: pa.Table, counts: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         shingles, text_no, frequency = shingle(content)
         spread = counts(shingles)
-        weights = ((1 + np.log(frequency)) * (1 + np.log((1 + corpus_texts) / (1 + spread)))).astype(np.float32)
+        weights = similarity.weights(frequency, spread, corpus_texts)
         total = np.bincount(text_no, weights, len(content)).astype(np.float64)
         private = np.bincount(text_no, weights * (spread == 1), len(content)).astype(np.float64)
         is_open = (total > 0) & (total - private >= (similarity.threshold - ROUNDING) * total)

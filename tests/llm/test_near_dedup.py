@@ -63,6 +63,21 @@ def test_classes_equal_those_of_all_pairs(spark, tiny_limits, monkeypatch):
     assert_same_rows(near_duplicates(documents(spark, list(enumerate(texts)))), wanted)
 
 
+def test_weights_do_not_grow_with_the_corpus():
+    small, huge = (Similarity().weights(np.ones(2), np.array([1, texts // 3]), texts) for texts in (30_000, 3 * 10**10))
+    assert small[0] > 2 * small[1]
+    assert huge == pytest.approx(small, rel=0.001)
+
+
+@pytest.mark.parametrize(("similarity", "family_classes"), [(Similarity(), 1), (Similarity(smoothing=0), 600)])
+def test_smoothing_holds_together_a_family_that_is_a_third_of_the_corpus(spark, similarity, family_classes):
+    rng = random.Random(4)
+    opening, ending = prose(rng, 70), prose(rng, 70)
+    texts = [f"{opening} {serial} {ending}" for serial in range(600)] + [prose(rng, 20) for _ in range(1200)]
+    kept = near_duplicates(documents(spark, list(enumerate(texts))), similarity).where("kept").collect()
+    assert sorted(row.doc_id for row in kept) == [*range(family_classes), *range(600, 1800)]
+
+
 def test_a_family_costs_one_comparison_a_member_and_links_beside_the_hub_are_found(spark):
     values = [5] * 500 + [100, 101, 102, 300]
     schema = """node bigint, digest binary, postings array<struct<key: bigint, indexed: boolean>>,
@@ -95,3 +110,5 @@ def test_no_rows(no_docs):
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)
+    with pytest.raises(ValueError, match="smoothing"):
+        Similarity(smoothing=-1)
