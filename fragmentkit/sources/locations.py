@@ -3,7 +3,8 @@
 import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # File systems whose rename is atomic and refuses to overwrite.
 SAFE_RENAME_SCHEMES = ("hdfs", "webhdfs", "viewfs", "abfs", "abfss")
+# Replaced folders are kept under this name, which Spark's readers pass over.
+SUPERSEDED = "_superseded"
 
 
 def escape_glob(path: str) -> str:
@@ -85,6 +88,23 @@ class Location:
             return False
         return True
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """An unused path for the block to write a folder to, which lies here afterwards.
+
+        An earlier folder stays in place until the block has succeeded, and is then kept in `SUPERSEDED` beside it.
+        """
+        here = self.file_system.makeQualified(self.hadoop_path)
+        if not self.file_system.exists(here):
+            yield here.toString()
+            return
+        earlier = self._path_class(here.getParent(), f"{SUPERSEDED}/{here.getName()}-{uuid.uuid4().hex}")
+        draft = earlier.suffix(".draft")
+        yield draft.toString()
+        for source, target in ((here, earlier), (draft, here)):
+            if not self.file_system.rename(source, target):
+                raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
     def _matches(self, pattern: str) -> Sequence:
         folder = escape_glob(self.hadoop_path.toString())
         return self.file_system.globStatus(self._path_class(f"{folder}/{pattern}")) or ()

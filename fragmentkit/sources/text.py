@@ -155,13 +155,15 @@ def load_lines(
 def write_lines(rows: DataFrame, target: str | TextFiles) -> None:
     """Write the column `line` as a folder of text files. Sorted rows stay sorted across the file names.
 
-    Only an earlier text output is overwritten; a path that holds anything else is refused.
+    An earlier text output is replaced once the new one is whole, and is kept aside; see `Location.replacement`. A path
+    that holds anything else is refused.
     """
     target = TextFiles.of(target)
     folder = Location(rows.sparkSession, target.path)
     if folder.is_file() or folder.count("*") != folder.count(TEXT_OUTPUT_ENTRIES):
         raise FileExistsError(f"{target.path} holds something other than an earlier text output")
-    rows.select("line").write.mode("overwrite").text(target.path, lineSep=target.line_end)
+    with folder.replacement() as path:
+        rows.select("line").write.text(path, lineSep=target.line_end)
 
 
 def with_dump_line(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ import random
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from fragmentkit.errors import IntegrityError
 from fragmentkit.sources import ratings
 from fragmentkit.sources.archives import unpack_bodies, unpack_lines, unpack_named_files
 from fragmentkit.sources.businesses import load_businesses
-from fragmentkit.sources.locations import Location
+from fragmentkit.sources.locations import SUPERSEDED, Location
 from fragmentkit.sources.movies import load_movies
 from fragmentkit.sources.ratings import append_rating_files, line_faults, load_ratings
 from fragmentkit.sources.tagged import load_tagged_records
@@ -156,6 +158,21 @@ def test_only_an_earlier_text_output_is_overwritten(spark, tmp_path):
     assert (tmp_path / "mine" / "notes.txt").read_text() == "keep"
 
 
+def test_a_replaced_text_output_is_kept(spark, tmp_path):
+    report = tmp_path / "daily report"
+    for text in ("first", "second", "third"):
+        write_lines(spark.sql(f"SELECT '{text}' AS line"), str(report))
+    assert [row.value for row in spark.read.text(str(report)).collect()] == ["third"]
+    assert sorted(map(read_output, (tmp_path / SUPERSEDED).iterdir())) == [["first"], ["second"]]
+
+
+def test_a_failed_write_leaves_the_earlier_text_output_in_place(spark, tmp_path):
+    write_lines(spark.sql("SELECT 'first' AS line"), str(tmp_path / "out"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        write_lines(spark.range(4).selectExpr("if(id < 3, 'x', raise_error('stopped')) AS line"), str(tmp_path / "out"))
+    assert read_output(tmp_path / "out") == ["first"]
+
+
 def test_pattern_characters_in_a_path_do_not_hide_its_files(spark, tmp_path):
     folder = write_files(tmp_path / "mine [1]", {"notes.txt": "keep"})
     with pytest.raises(FileExistsError):
