@@ -1,7 +1,7 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
 Each item is represented by its rare word n-grams. Passages around those seeds are joined to the items that have
-them, and each such pair is scored by a Smith-Waterman alignment.
+them, and each such pair is scored by a Smith-Waterman alignment. Items with the same words are aligned as one.
 """
 
 from collections.abc import Iterator
@@ -14,23 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fragmentkit.llm.documents import DOCUMENT_KEY_TYPE, doc_id, document_key, valid_text, with_verdicts
-from fragmentkit.llm.kernels.alignment import MATCH, best_alignment
+from fragmentkit.llm.kernels.alignment import MATCH, best_alignments
 from fragmentkit.llm.kernels.arrays import list_array, list_rows, runs, slices, spans
 from fragmentkit.llm.kernels.words import split_words
 from fragmentkit.llm.staging import stage, stage_result
-from fragmentkit.operators.joins import balanced_join
+from fragmentkit.operators.joins import balanced_join, spread_fan_out
 from fragmentkit.plans.sizing import spread
 
 # Scans are screened by a bitmap of at most 16 MB. A larger benchmark only lets more through to the joins.
 MAX_BITMAP_WORDS = 1 << 21
 BIT_SHIFTS = (40, 46, 52, 58)
-# An n-gram that more items than this share is part of a template, however rare its words are.
-TEMPLATE_ITEMS = 8
 # Insertions may stretch a copy to this many times the length of its item.
 STRETCH = 2
 
 FINDING_SCHEMA = f"""
-    document {DOCUMENT_KEY_TYPE}, doc_id bigint, item_id bigint,
+    document {DOCUMENT_KEY_TYPE}, doc_id bigint, item_no bigint,
     score bigint, similarity double, start_word bigint, end_word bigint
 """
 
@@ -41,7 +39,7 @@ class Matching:
 
     An n-gram is a seed if the corpus frequencies of its words put its chance at a given place below `max_chance`.
     The rarer half of an item's n-grams always are. Rarity does not rest on the n-gram's own count, so an item that
-    has leaked into very many documents keeps its seeds.
+    has leaked into very many documents keeps its seeds, and so does a passage that very many items share.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or dropped one. It counts if it is worth
     `min_share` of an exact copy, but always from `sure_words` exact words on, and never below `least_words`, or
@@ -95,22 +93,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     def search() -> DataFrame:
         texts = spread(docs.select(doc_id(), "text")).select(document_key(), "doc_id", valid_text())
-        items = _items(benchmark, matching.seed_words)
+        items, ids = _items(benchmark, matching.seed_words)
         seeds = _rare_seeds(items, texts, matching)
         longest = items.select(F.max(F.size("item_words"))).first()[0] or 1
         passages = _passages(texts, _bitmap(seeds.select("seed")), matching.seed_words, STRETCH * longest)
 
-        hits = balanced_join(passages.select("passage_no", F.inline("hits")), seeds, ["seed"])
-        pairs = hits.groupBy("passage_no", "item_no").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        pairs = spread(stage(pairs)).join(passages.drop("hits"), "passage_no")
-        aligned = _align(balanced_join(pairs, items.drop("grams"), ["item_no"]), matching)
+        pairs = balanced_join(spread(_candidates(passages, seeds)), passages.drop("hits"), ["passage_no"])
+        scored = stage(_align(balanced_join(pairs, items.drop("grams"), ["item_no"]), matching))
+        aligned = _multiply(scored, ids, "item_no")
         best = F.max(F.struct("score", "similarity", "start_word", "end_word")).alias("best")
         return aligned.groupBy("document", "doc_id", "item_id").agg(best).select("*", "best.*").drop("best")
 
     return stage_result(docs.sparkSession, search)
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _items(benchmark: DataFrame, seed_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct sequence of words under an `item_no`, and every `item_id` that an `item_no` stands for."""
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
@@ -125,7 +124,10 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
     distinct = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
     items = distinct.mapInArrow(tokenize, "item_id bigint, item_words array<bigint>, grams array<bigint>")
-    return stage(items.withColumn("item_no", F.monotonically_increasing_id()))
+    rows = stage(items.withColumn("row_no", F.monotonically_increasing_id()))
+    items = stage(rows.groupBy("item_words").agg(F.min("row_no").alias("item_no"), F.first("grams").alias("grams")))
+    ids = balanced_join(rows.select("item_words", "item_id"), items.drop("grams"), ["item_words"])
+    return items, stage(ids.select("item_no", "item_id"))
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -138,15 +140,32 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataF
     ahead = Window.partitionBy("item_no").orderBy("at").rowsBetween(0, matching.seed_words - 1)
     log_chance = F.sum(F.log((F.coalesce("count", F.lit(0)) + 1) / (total + 1))).over(ahead)
     grams = balanced_join(placed, frequencies, ["word"], "left").withColumn("chance", F.exp(log_chance))
-    grams = stage(grams.where("seed IS NOT NULL").groupBy("item_no", "seed").agg(F.min("chance").alias("chance")))
+    grams = grams.where("seed IS NOT NULL").groupBy("item_no", "seed").agg(F.min("chance").alias("chance"))
 
-    templates = grams.groupBy("seed").agg(F.count("*").alias("items")).where(F.col("items") > TEMPLATE_ITEMS)
-    rarest_first = Window.partitionBy("item_no").orderBy("items", "chance", "seed")
-    ranked = balanced_join(grams, templates, ["seed"], "left").withColumn("rank", F.percent_rank().over(rarest_first))
-    is_rare = F.col("items").isNull() & (F.col("chance") <= matching.max_chance)
+    ranked = grams.withColumn("rank", F.percent_rank().over(Window.partitionBy("item_no").orderBy("chance", "seed")))
+    is_rare = F.col("chance") <= matching.max_chance
     return stage(ranked.where(is_rare | (F.col("rank") <= 0.5)).select("item_no", "seed"))
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `passage_no` and `item_no` with a seed in common, and the `first` and `last` place of such a seed.
+
+    Seeds that belong to the same items, such as those of a shared stretch, are one `family`. A passage meets those
+    items once for the family, not once for each seed. Families whose hashes collide would only add candidates.
+    """
+    families = stage(seeds.groupBy("seed").agg(F.bit_xor(F.xxhash64("item_no")).alias("family")))
+    members = stage(balanced_join(seeds, families, ["seed"]).select("family", "item_no").distinct())
+    hits = balanced_join(passages.select("passage_no", F.inline("hits")), families, ["seed"])
+    met = stage(hits.groupBy("passage_no", "family").agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    pairs = _multiply(met, members, "family").groupBy("passage_no", "item_no")
+    return stage(pairs.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+
+def _multiply(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which rows with very many partners are spread over tasks, whatever the size of the sides."""
+    return balanced_join(*spread_fan_out(left, right, key, key), [key])
+
+
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     """How often each wanted `word` occurs in all texts. The other words are counted together under null."""
 
@@ -200,10 +219,10 @@ def _align(pairs: DataFrame, matching: Matching) -> DataFrame:
             sizes = np.array([len(item) for item in items], np.int64)
             lows = np.maximum(batch["first"].to_numpy() - STRETCH * sizes, 0)
             highs = batch["last"].to_numpy() + STRETCH * sizes
-            windows = (passage[low:high] for passage, low, high in zip(passages, lows, highs, strict=True))
-            scores, starts, ends = np.array(list(map(best_alignment, items, windows)), np.int64).reshape(-1, 3).T
+            windows = [passage[low:high] for passage, low, high in zip(passages, lows, highs, strict=True)]
+            scores, starts, ends = best_alignments(items, windows)
             before = batch["start"].to_numpy() + lows
-            findings = {name: batch[name] for name in ("document", "doc_id", "item_id")}
+            findings = {name: batch[name] for name in ("document", "doc_id", "item_no")}
             findings |= {"score": scores, "similarity": scores / (MATCH * sizes)}
             findings |= {"start_word": before + starts, "end_word": before + ends}
             yield pa.record_batch(findings).filter(scores >= matching.needed_score(sizes))

@@ -2,22 +2,43 @@
 
 import numpy as np
 
+from fragmentkit.llm.kernels.arrays import runs
+
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Pairs are aligned side by side in stacks of about this many passage words, which stay in the processor's cache.
+STACK_WORDS = 1 << 14
 
 
-def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def best_alignment(item: np.ndarray, passage: np.ndarray, is_word: np.ndarray | bool = True) -> np.ndarray:
     """The score of the best local alignment, and the half-open range of `passage` that it covers.
 
     The table is filled row by row; gaps along a row are a running maximum. Each cell holds its score times `unit`
-    plus the column where its alignment began, which saves tracing back.
+    plus the column where its alignment began, which saves tracing back. The arguments may also be stacks of as
+    many items as passages, with `is_word` false where a passage is padded at its end.
     """
-    unit = len(passage) + 1
-    columns = np.arange(unit)
+    unit = passage.shape[-1] + 1
+    columns = np.tile(np.arange(unit), (*passage.shape[:-1], 1))
     slope, row, best = columns * (GAP * unit), columns, columns
-    for word in item:
+    bonus = is_word * ((MATCH - MISMATCH) * unit)
+    for word in item.T[..., None]:
         cells = np.maximum(row + GAP * unit, columns)
-        np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * unit, MISMATCH * unit), out=cells[1:])
-        row = np.maximum.accumulate(cells - slope) + slope
+        np.maximum(cells[..., 1:], (passage == word) * bonus + MISMATCH * unit + row[..., :-1], out=cells[..., 1:])
+        row = np.maximum.accumulate(cells - slope, axis=-1) + slope
         best = np.maximum(best, row)
-    end = int(np.argmax(best // unit))
-    return *divmod(int(best[end]), unit), end
+    end = np.argmax(best // unit, axis=-1, keepdims=True)
+    return np.stack([*divmod(np.take_along_axis(best, end, -1), unit), end])[..., 0]
+
+
+def best_alignments(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    """The scores, starts and ends of the `best_alignment` of each item with its own passage."""
+    sizes, widths = (np.array([len(row) for row in rows], np.int64) for rows in (items, passages))
+    order, results = np.lexsort((widths, sizes)), np.zeros((3, len(items)), np.int64)
+    for start, count in zip(*runs(sizes[order]), strict=True):
+        alike = order[start : start + count]
+        height = STACK_WORDS // (widths[alike[-1]] + 1) + 1
+        for stack in np.split(alike, range(height, count, height)):
+            is_word = np.arange(widths[stack[-1]]) < widths[stack, None]
+            padded = np.zeros(is_word.shape, np.int64)
+            padded[is_word] = np.concatenate([passages[pair] for pair in stack])
+            results[:, stack] = best_alignment(np.stack([items[pair] for pair in stack]), padded, is_word)
+    return results

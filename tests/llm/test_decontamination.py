@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fragmentkit.functions.literals import literal_table
 from fragmentkit.llm import decontamination
 from fragmentkit.llm.decontamination import Matching, drop_contaminated, find_contamination, flag_contaminated
-from fragmentkit.llm.kernels.alignment import best_alignment
+from fragmentkit.llm.kernels.alignment import best_alignment, best_alignments
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, words
 
@@ -34,6 +34,13 @@ def test_alignment_scores_and_spans(item, passage):
     assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:end])
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=5), st.lists(st.integers(0, 3), max_size=20))))
+def test_pairs_align_side_by_side_as_they_do_alone(pairs):
+    items, passages = ([np.array(pair[side], np.int64) for pair in pairs] for side in (0, 1))
+    assert best_alignments(items, passages).T.tolist() == [list(one) for one in map(best_alignment, items, passages)]
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 1 << 21])
 def test_findings_equal_aligning_every_pair(spark, tiny_limits, monkeypatch, bitmap_words):
     monkeypatch.setattr(decontamination, "MAX_BITMAP_WORDS", bitmap_words)
@@ -53,6 +60,26 @@ def test_findings_equal_aligning_every_pair(spark, tiny_limits, monkeypatch, bit
     assert all(texts[r.doc_id][r.start_word : r.end_word] == items[r.item_id] for r in found if r.similarity == 1)
 
 
+@pytest.mark.parametrize("sharers, large", [(9, True), (1000, False)])
+def test_a_passage_is_found_however_many_items_share_it(spark, request, sharers, large):
+    if large:
+        request.getfixturevalue("tiny_limits")
+    # The passage, its questions and their quotations are made up for the test.
+    rng = random.Random(8)
+    passage = words(rng, 30)
+    items = [words(rng, k % 3) + passage + words(rng, 40) for k in range(sharers)]
+    items += [items[0]] * 9
+    texts = [words(rng, 5) + quote + words(rng, 5) for quote in (passage, items[1], passage[:6])]
+
+    scores = [(d, i, smith_waterman(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    wanted = [(d, i, score) for d, i, score in scores if score >= Matching().needed_score(len(items[i]))]
+    # A long text in another language has no word of any item, and makes all of them rare.
+    docs = documents(spark, [*enumerate(map(" ".join, texts)), (len(texts), prose(rng, 20_000, "east"))])
+    found = find_contamination(docs, literal_table(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert found.count() == len(wanted) == 2 * len(items)
+    assert_same_rows(found.select("doc_id", "item_id", "score"), wanted)
+
+
 def test_odd_rows(spark, odd_docs):
     rows = odd_rows()
     ending = rows[11][1][-200:]
