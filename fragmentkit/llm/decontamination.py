@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fragmentkit.llm.documents import DOCUMENT_KEY_TYPE, doc_id, document_key, valid_text, with_verdicts
 from fragmentkit.llm.kernels.alignment import MATCH, best_alignments
-from fragmentkit.llm.kernels.arrays import list_array, list_rows, runs, slices, spans
-from fragmentkit.llm.kernels.words import split_words
+from fragmentkit.llm.kernels.arrays import GOLDEN, list_array, list_rows, mix, runs, slices, spans
+from fragmentkit.llm.kernels.words import Words, split_words
 from fragmentkit.llm.staging import stage, stage_result
 from fragmentkit.operators.joins import balanced_join, spread_fan_out
 from fragmentkit.plans.sizing import spread
@@ -26,6 +26,8 @@ MAX_BITMAP_WORDS = 1 << 21
 BIT_SHIFTS = (40, 46, 52, 58)
 # Insertions may stretch a copy to this many times the length of its item.
 STRETCH = 2
+# How many words an n-gram may skip before its last one.
+SKIPS = (0, 1)
 
 FINDING_SCHEMA = f"""
     document {DOCUMENT_KEY_TYPE}, doc_id bigint, item_no bigint,
@@ -41,6 +43,9 @@ class Matching:
     The rarer half of an item's n-grams always are. Rarity does not rest on the n-gram's own count, so an item that
     has leaked into very many documents keeps its seeds, and so does a passage that very many items share.
 
+    An n-gram may also skip one word before its last, in the item, the document or both. So trigrams still meet a
+    copy in which every third word is changed, dropped or added. A copy that keeps no seed at all is not found.
+
     An alignment gains 2 for an equal word and loses 1 for a changed, added or dropped one. It counts if it is worth
     `min_share` of an exact copy, but always from `sure_words` exact words on, and never below `least_words`, or
     the whole item if that is shorter.
@@ -113,17 +118,19 @@ def _items(benchmark: DataFrame, seed_words: int) -> tuple[DataFrame, DataFrame]
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
-            grams = words.ngrams(seed_words)
+            places = np.arange(len(words.hashes))
+            grams = np.stack([_grams(words, seed_words, skip) for skip in SKIPS], axis=1)
+            whole = np.stack([_fits(words, places, seed_words + skip) for skip in SKIPS], axis=1)
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"],
                     "item_words": list_array(words.hashes.view(np.int64), words.counts),
-                    "grams": list_array(grams.hashes.view(np.int64), np.bincount(grams.text_no, minlength=len(batch))),
+                    "grams": list_array(list_array(grams[whole].view(np.int64), whole.sum(axis=1)), words.counts),
                 }
             )
 
     distinct = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
-    items = distinct.mapInArrow(tokenize, "item_id bigint, item_words array<bigint>, grams array<bigint>")
+    items = distinct.mapInArrow(tokenize, "item_id bigint, item_words array<bigint>, grams array<array<bigint>>")
     rows = stage(items.withColumn("row_no", F.monotonically_increasing_id()))
     items = stage(rows.groupBy("item_words").agg(F.min("row_no").alias("item_no"), F.first("grams").alias("grams")))
     ids = balanced_join(rows.select("item_words", "item_id"), items.drop("grams"), ["item_words"])
@@ -133,18 +140,22 @@ def _items(benchmark: DataFrame, seed_words: int) -> tuple[DataFrame, DataFrame]
 def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The distinct pairs of `item_no` and `seed`."""
     placed = items.select("item_no", F.posexplode(F.arrays_zip("item_words", "grams")).alias("at", "both"))
-    placed = placed.selectExpr("item_no", "at", "both.item_words AS word", "both.grams AS seed")
+    placed = placed.selectExpr("item_no", "at", "both.item_words AS word", "both.grams AS grams")
     frequencies = stage(_word_counts(texts, _bitmap(placed.select("word"))))
     total = frequencies.select(F.sum("count")).first()[0] or 0
 
-    ahead = Window.partitionBy("item_no").orderBy("at").rowsBetween(0, matching.seed_words - 1)
-    log_chance = F.sum(F.log((F.coalesce("count", F.lit(0)) + 1) / (total + 1))).over(ahead)
-    grams = balanced_join(placed, frequencies, ["word"], "left").withColumn("chance", F.exp(log_chance))
-    grams = grams.where("seed IS NOT NULL").groupBy("item_no", "seed").agg(F.min("chance").alias("chance"))
+    in_order = Window.partitionBy("item_no").orderBy("at")
+    log_share = F.log((F.coalesce("count", F.lit(0)) + 1) / (total + 1))
+    shapes = [_shape(matching.seed_words, skip) for skip in SKIPS]
+    chances = F.array(*(F.exp(sum(F.lead(log_share, step).over(in_order) for step in shape)) for shape in shapes))
+    grams = balanced_join(placed, frequencies, ["word"], "left").withColumn("chances", chances)
+    grams = grams.select("item_no", "chances", F.posexplode("grams").alias("shape", "seed"))
+    grams = grams.groupBy("item_no", "shape", "seed").agg(F.expr("min(chances[shape]) AS chance"))
 
-    ranked = grams.withColumn("rank", F.percent_rank().over(Window.partitionBy("item_no").orderBy("chance", "seed")))
+    rarest_first = Window.partitionBy("item_no", "shape").orderBy("chance", "seed")
+    ranked = grams.withColumn("rank", F.percent_rank().over(rarest_first))
     is_rare = F.col("chance") <= matching.max_chance
-    return stage(ranked.where(is_rare | (F.col("rank") <= 0.5)).select("item_no", "seed"))
+    return stage(ranked.where(is_rare | (F.col("rank") <= 0.5)).select("item_no", "seed").distinct())
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -186,16 +197,15 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch["text"])
-            grams = words.ngrams(seed_words)
-            found = _passing(seeds.value, grams.hashes)
-            text_no = grams.text_no[found]
-            at = grams.starts[found] - words.offsets[text_no]
+            places, hashes = _seed_places(words, seeds.value, seed_words)
+            text_no = np.searchsorted(words.offsets, places, "right") - 1
+            at = places - words.offsets[text_no]
 
             firsts, sizes = runs(text_no, at // reach)
             owner, stretch = text_no[firsts], at[firsts] // reach
             starts = np.maximum((stretch - 1) * reach, 0)
             lengths = np.minimum((stretch + 2) * reach, words.counts[owner]) - starts
-            hits = [grams.hashes[found].view(np.int64), at - np.repeat(starts, sizes)]
+            hits = [hashes.view(np.int64), at - np.repeat(starts, sizes)]
             content = words.hashes[spans(words.offsets[owner] + starts, lengths)]
             yield pa.record_batch(
                 {
@@ -212,6 +222,38 @@ def _passages(texts: DataFrame, seeds: Broadcast, seed_words: int, reach: int) -
     return stage(texts.mapInArrow(cut, schema).withColumn("passage_no", F.monotonically_increasing_id()))
 
 
+def _seed_places(words: Words, bitmap: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending indexes of the words at which a seed may start, and the hash of that n-gram."""
+    places, hashes = [], []
+    for skip in SKIPS:
+        grams = _grams(words, seed_words, skip)
+        found = _passing(bitmap, grams)
+        places.append(found[_fits(words, found, seed_words + skip)])
+        hashes.append(grams[places[-1]])
+    order = np.argsort(np.concatenate(places), kind="stable")
+    return np.concatenate(places)[order], np.concatenate(hashes)[order]
+
+
+def _shape(size: int, skip: int) -> list[int]:
+    """How far each word of an n-gram lies from its start."""
+    return [*range(size - 1), size - 1 + skip]
+
+
+def _grams(words: Words, size: int, skip: int) -> np.ndarray:
+    """The hash of the n-gram at each word, also where it overruns its text. Equal words hash alike in any shape."""
+    hashes = np.zeros_like(words.hashes)
+    for step in _shape(size, skip):
+        ahead = words.hashes[step:]
+        hashes *= GOLDEN
+        hashes[: len(ahead)] += ahead
+    return mix(hashes)
+
+
+def _fits(words: Words, places: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` words from each place on lie within one text."""
+    return places + length <= words.offsets[np.searchsorted(words.offsets, places, "right")]
+
+
 def _align(pairs: DataFrame, matching: Matching) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,6 +80,21 @@ def test_a_passage_is_found_however_many_items_share_it(spark, request, sharers,
     assert_same_rows(found.select("doc_id", "item_id", "score"), wanted)
 
 
+def test_copies_without_three_words_in_a_row_are_found(spark):
+    # The item and its corrupted copies are made up for the test.
+    rng = random.Random(9)
+    item = words(rng, 45)
+    changed = [word if k % 3 else "changed" for k, word in enumerate(item)]
+    dropped = [word for k, word in enumerate(item) if k % 3]
+    added = [word for k in range(0, len(item), 2) for word in (*item[k : k + 2], "added")]
+    texts = [words(rng, 100, "east") + copy for copy in (changed, dropped, added)]
+
+    # A long text in another language makes the item's words rare.
+    docs = documents(spark, [*enumerate(map(" ".join, texts)), (len(texts), prose(rng, 20_000, "east"))])
+    found = find_contamination(docs, literal_table(spark, [(1, " ".join(item))], ITEMS))
+    assert_same_rows(found.select("doc_id", "score"), [(d, smith_waterman(item, text)) for d, text in enumerate(texts)])
+
+
 def test_odd_rows(spark, odd_docs):
     rows = odd_rows()
     ending = rows[11][1][-200:]
