@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from fragmentkit.jobs.tables import partition_by_place, read_near
 from fragmentkit.operators.search import with_distance
-from fragmentkit.operators.spatial.blocks import BlockIndex, prepare_probes
+from fragmentkit.operators.spatial.blocks import BlockIndex, _blocks_in_reach, prepare_probes
 from fragmentkit.operators.spatial.clusters import districts, duplicate_groups
 from fragmentkit.operators.spatial.competitors import nearby_competitors
 from fragmentkit.operators.spatial.fragments import balanced_spatial_fragments
-from fragmentkit.operators.spatial.searches import NearbySummariser
+from fragmentkit.operators.spatial.searches import NearbySummariser, nearest_businesses
 from fragmentkit.plans.scratch import scratch_scope
 from fragmentkit.queries import places, streams
 from tests.comparing import assert_matches_sql
@@ -72,6 +72,44 @@ def test_work_in_a_crowd_is_far_below_its_pairs(spark):
     assert 10 * (blocks + cover.pairs.count()) < in_blocks
 
 
+def test_nearest_search_shuffles_few_blocks_for_each_probe(spark, monkeypatch):
+    shuffled = []
+
+    def recorded(frontier, level):
+        shuffled.append(_blocks_in_reach(frontier, level))
+        return shuffled[-1]
+
+    monkeypatch.setattr("fragmentkit.operators.spatial.blocks._blocks_in_reach", recorded)
+    sites = spark.range(40_000).selectExpr(
+        "0 AS layer", "id AS site", "hash(id, 1) / 4e7 AS lat", "hash(id, 2) / 2e7 AS lon", "1 AS weight"
+    )
+    probes = sites.where("site < 200").withColumnRenamed("site", "probe").withColumn("miles", F.lit(math.inf))
+    assert BlockIndex(sites).nearest(prepare_probes(probes), 5).count() == 5 * 200
+    assert 0 < sum(blocks.count() for blocks in shuffled) < 10 * 200
+
+
+def test_nearest_search_in_tiles_is_exact_for_ties_and_far_requests(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr("fragmentkit.operators.spatial.shortlists.VISITS_PER_TILE", 20)
+    draw = random.Random(3)
+    # Shops mirrored about the prime meridian are exactly as far from any request on it.
+    mirrored = [(row / 64, column / 64) for row in range(20) for column in range(-15, 16) if column]
+    polar = [(draw.uniform(89, 90), draw.uniform(-180, 180)) for _ in range(300)]
+    anywhere = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(60)]
+    shops = [(place, draw.sample(["A", "B", "C"], 2)) for place in mirrored + polar + [(-20, 180)] * 9]
+    asked = [(row / 64, 0) for row in range(20)] + anywhere + [(90, 0), (-20, -179.9)]
+    wishes = [(place, wanted) for place in asked for wanted in (["A"], ["B", "C"], ["Rare"], ["Unknown"])]
+    tables = []
+    for name, key, entries, more in (
+        ("businesses", "business_id", [*shops, ((5, 5), ["Rare"]), ((6, 6), ["Rare", "A"])], {}),
+        ("search_requests", "request_id", wishes, {"kind": "nearby", "max_distance": 1.0}),
+    ):
+        rows = [dict(more, categories=tags, latitude=str(lat), longitude=str(lon)) for (lat, lon), tags in entries]
+        table = pa.Table.from_pylist(rows).append_column(key, [draw.sample(range(10**6), len(rows))])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+        tables.append(spark.read.parquet(f"{tmp_path}/{name}.parquet"))
+    assert_matches_sql(nearest_businesses(*tables), places.NEAREST_BUSINESSES_SQL, tmp_path)
+
+
 def test_many_copies_of_one_listing_are_never_paired(spark):
     copies = spark.range(200_000).selectExpr(
         "id AS business_id", "'Chain' AS name", "array('A') AS categories", "'0' AS latitude", "'0' AS longitude"
